@@ -19,6 +19,7 @@ AREAS = (
     "risk",
     "graph",
     "sketches",
+    "learning",
 )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.graph import ties
+from strongroom.graph.communities import trading_communities
 from strongroom.graph.propagation import spread_risk
 from strongroom.sources.datasets import read_dataset, read_raw
 
@@ -25,3 +26,8 @@ def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_propagation(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """How exposed each customer and merchant is to the customers with confirmed fraud."""
     return spread_risk(read_raw(spark, data_dir), _confirmed_fraud(spark, data_dir), steps)
+
+
+def merchant_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of merchants and customers that trade mostly with each other."""
+    return trading_communities(read_raw(spark, data_dir))

@@ -1,69 +1,41 @@
-"""Customers of one country whose names are at most one typing error apart.
+"""Customers of one country whose names are at most one typing error apart."""
 
-Two names are that close exactly if they fit a common pattern with one blank: "an_a" is "anna" or
-"anja" with a character blanked, and "ana" with a blank put in. Joining on patterns misses no pair
-and compares none in vain, however long the names or common their beginnings.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import is_filled, trimmed_lower
+from strongroom.operators.fuzzy import digest, one_edit_apart
 from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
 
 
 def similar_names(customers: DataFrame) -> DataFrame:
-    """Each pair of customers with the same country and an equal or nearly equal name."""
+    """Each pair of customers with the same country and an equal or nearly equal name.
+
+    Distinct names are matched first and turned into customers last, so a common name is compared
+    once and no pair is formed that is not part of the result.
+    """
     named = materialize(
         customers.select(
             "customer_id", "customer_country", trimmed_lower("customer_name").alias("name")
         )
         .where(is_filled("name") & F.isnotnull("customer_country"))
-        .withColumn("name_id", _digest(F.col("customer_country"), F.col("name")))
-    )
-    names = named.groupBy("name_id", "customer_country", "name").count()
-    shared = names.where("count > 1").selectExpr(
-        "name_id", "name_id as other_name_id", "0 as edit_distance"
+        .withColumn("id", digest("customer_country", "name"))
     )
-    close = materialize(_one_edit_apart(names).withColumn("edit_distance", F.lit(1)).union(shared))
+    names = named.groupBy("id", "customer_country", "name").count()
+    shared = names.where("count > 1").selectExpr("id", "id as other_id", "0 as edit_distance")
+    close = one_edit_apart(names, "name", within=["customer_country"])
+    matches = materialize(close.withColumn("edit_distance", F.lit(1)).union(shared))
 
-    # Only now do names turn into customers, so that a common name is matched once.
-    first = skew_join(named.drop("name"), close, ["name_id"], stored=True)
-    others = named.selectExpr("name_id as other_name_id", "customer_id as other_id")
+    bearers = skew_join(named.drop("name"), matches, ["id"], stored=True)
+    partners = named.selectExpr("id as other_id", "customer_id as partner")
     return (
-        skew_join(first, others, ["other_name_id"])
-        .where("customer_id < other_id or (edit_distance = 1 and customer_id > other_id)")
+        skew_join(bearers, partners, ["other_id"])
+        .where("customer_id < partner or (edit_distance = 1 and customer_id > partner)")
         .selectExpr(
-            "least(customer_id, other_id) as customer_id",
-            "greatest(customer_id, other_id) as other_customer_id",
+            "least(customer_id, partner) as customer_id",
+            "greatest(customer_id, partner) as other_customer_id",
             "customer_country",
             "edit_distance",
         )
     )
-
-
-def _digest(*texts: Column) -> Column:
-    """A fixed-size stand-in for some texts, so that long names need not be shuffled."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
-
-
-def _one_edit_apart(names: DataFrame) -> DataFrame:
-    """The pairs of different names that fit a common pattern, each pair once."""
-    name, at = F.col("name"), F.col("at")
-
-    def patterns(blanked: int) -> DataFrame:
-        places = F.sequence(F.lit(0), F.length(name) - blanked)
-        around = (F.left(name, at), F.substr(name, at + 1 + blanked))
-        return names.withColumn("at", F.explode(places)).select(
-            _digest(F.col("customer_country"), *around).alias("pattern"), "name_id"
-        )
-
-    replaced = materialize(patterns(blanked=1))
-    others = replaced.withColumnRenamed("name_id", "other_id")
-    return (
-        skew_join(replaced.union(patterns(blanked=0)), others, ["pattern"])
-        .where("name_id != other_id")
-        .selectExpr("least(name_id, other_id) name_id", "greatest(name_id, other_id) other_name_id")
-        .distinct()
-    )

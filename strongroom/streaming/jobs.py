@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strongroom.analytics.payments import read_payments
 from strongroom.ingest.raw import RAW
-from strongroom.sources.datasets import read_messages, read_raw
-from strongroom.sources.scratch import scratch_path
+from strongroom.learning.fraud import FraudModel, observations, with_past
+from strongroom.sources.datasets import read_dataset, read_messages, read_raw
+from strongroom.sources.scratch import materialize, scratch_path
 from strongroom.sources.topic import FolderTopic, deliver, even_cuts
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming import alerts, dedup, pending, sessions, totals, windows
+from strongroom.streaming import alerts, dedup, pending, scoring, sessions, totals, windows
 from strongroom.streaming.ingest import start_ingest
 from strongroom.streaming.vault import start_vault_load
 from strongroom.vault.jobs import customer_current
@@ -88,6 +90,21 @@ def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(totals.MERCHANT_TOTALS).drop("as_of_batch")
 
 
+def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a fraud model on what was known before the topic, and score its messages."""
+    payments = materialize(read_payments(spark, data_dir))
+    chargebacks = read_dataset(spark, data_dir, "chargebacks")
+    (topic_start,) = read_messages(spark, data_dir).agg({"msg_time": "min"}).first()
+    model_path = scratch_path(spark, "fraud-model")
+    FraudModel.train(with_past(observations(payments)), chargebacks, topic_start).save(model_path)
+
+    def score(topic: FolderTopic, warehouse: Warehouse, every: None) -> StreamingQuery:
+        scoring.seed_history(warehouse, payments)
+        return scoring.start_fraud_scoring(topic, warehouse, model_path, every)
+
+    return replay_topic(spark, data_dir, score).batch_table(scoring.FRAUD_SCORES).read()
+
+
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty vault from the raw table as it grows; gives an overview of each link."""
     warehouse, source = Warehouse.scratch(spark), scratch_path(spark, "raw")

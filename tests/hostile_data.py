@@ -77,6 +77,19 @@ def _raw_rows(dice: random.Random, count: int) -> list[dict]:
     return rows + replays + dice.sample(rows, count // 10) + rows[:1] * (count // 10)
 
 
+def _series(dice: random.Random, gaps: list[timedelta], statuses: list[str]) -> list[dict]:
+    """Runs of otherwise equal payments, whose distances lie on either side of some rule's limit."""
+    rows = []
+    for _ in range(12):
+        occurred = dice.choice(DAYS[:3])
+        fields = _record(dice, occurred)
+        for _ in range(6):
+            fields |= {"transaction_id": f"S{dice.random()}", "status": dice.choice(statuses)}
+            rows.append(raw_row(DAYS[-1], **fields | {"event_timestamp": occurred.isoformat()}))
+            occurred += dice.choice(gaps)
+    return rows
+
+
 def _unchecked(dice: random.Random, fields: dict) -> dict:
     defects = [{name: None} for name in PAYMENT_FIELDS]
     defects += [{"amount": bad} for bad in (0.0, -1.0, float("nan"), float("inf"), -float("inf"))]
@@ -112,6 +125,10 @@ def _messages(dice: random.Random, count: int) -> list[dict]:
 def write(folder, seed: int = 1) -> str:
     dice = random.Random(seed)
     raw = _raw_rows(dice, 2000)
+    raw += _series(dice, [timedelta(days) for days in (0, 25, 26, 30, 30, 35, 36)], ["completed"])
+    raw += _series(dice, [timedelta(seconds=gap) for gap in (0, 120, 120.000001)], ["completed"])
+    attempts = [timedelta(seconds=gap) for gap in (0, 600, 600, 600.000001)]
+    raw += _series(dice, attempts, ["failed"] * 4 + ["completed"])
     older = [
         row | {"link_hash_key": row["transaction_hash_key"]} | dice.choice(strays)
         for row in dice.sample(raw, 200) + _raw_rows(dice, 100)
