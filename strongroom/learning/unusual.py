@@ -110,5 +110,6 @@ def _rarities(surprises: DataFrame) -> dict[str, Column]:
     rarities = {}
     for aspect, place in bins.items():
         at_least = np.maximum(counts[aspect][::-1].cumsum()[::-1], 1)
-        rarities[aspect] = F.get(F.lit(np.log(at_least[0] / at_least)), place.cast("int"))
+        per_bin = ", ".join(f"{rarity:e}" for rarity in np.log(at_least[0] / at_least))
+        rarities[aspect] = F.get(F.expr(f"array({per_bin})"), place.cast("int"))
     return rarities
