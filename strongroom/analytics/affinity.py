@@ -32,11 +32,11 @@ def nearest_merchants(
     breadths = visits.groupBy("customer_id").agg(F.count("*").alias("breadth"))
     wide_customers = materialize(breadths.where(F.col("breadth") > narrow_breadth))
 
-    narrow = skew_join(visits, wide_customers, ["customer_id"], "left_anti", stored=True)
+    narrow = skew_join(visits, wide_customers, ["customer_id"], "left_anti")
     overlaps = _narrow_overlaps(narrow)
     if not wide_customers.isEmpty():
         overlaps = materialize(overlaps)
-        wide = materialize(skew_join(visits, wide_customers, ["customer_id"], stored=True))
+        wide = materialize(skew_join(visits, wide_customers, ["customer_id"]))
         profiles = materialize(_wide_profiles(wide).join(sizes, "merchant_id"))
         bars = _rank(overlaps, sizes, count).where(F.col("affinity_rank") == count)
         proposed = _proposals(wide, profiles, bars, count).withColumn("shared", F.lit(0))
@@ -62,11 +62,12 @@ def _for_both(pairs: DataFrame, merchants: DataFrame, column: str) -> DataFrame:
     """Look up a column for both merchants of each pair; the second becomes `other_<column>`."""
     own = merchants.select("merchant_id", column)
     other = own.toDF("other_merchant_id", f"other_{column}")
-    return skew_join(skew_join(pairs, own, ["merchant_id"]), other, ["other_merchant_id"])
+    halfway = skew_join(pairs, own, ["merchant_id"])
+    return skew_join(halfway, other, ["other_merchant_id"], like=pairs)
 
 
 def _rank(overlaps: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    sized = _for_both(overlaps.where(F.col("shared") >= MIN_SHARED), sizes, "size")
+    sized = _for_both(materialize(overlaps.where(F.col("shared") >= MIN_SHARED)), sizes, "size")
     both_ways = sized.select(
         F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR),
         F.col("shared").alias("shared_customers"),
@@ -101,7 +102,7 @@ def _proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int
         .select("merchant_id", "needed")
     )
     widest_first = scan(
-        skew_join(wide, seekers, ["merchant_id"], stored=True).withColumn("order", -F.col("breadth")),
+        skew_join(wide, seekers, ["merchant_id"]).withColumn("order", -F.col("breadth")),
         key=["merchant_id"],
         order=["order", "customer_id"],
         place=row_number(),
@@ -110,11 +111,11 @@ def _proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int
 
     eligible = profiles.where(F.col("wide_count") >= MIN_SHARED)
     smallest = top_per_key(eligible, ["clientele"], ["size", "merchant_id"], count + 1, "place")
-    offers = skew_join(wide, smallest, ["merchant_id"], "left_semi", stored=True).selectExpr(
+    offers = skew_join(wide, smallest, ["merchant_id"], "left_semi").selectExpr(
         "customer_id", "merchant_id as other_merchant_id"
     )
     return (
-        skew_join(probes, offers, ["customer_id"])
+        skew_join(probes, offers, ["customer_id"], like=wide)
         .where("merchant_id != other_merchant_id")
         .select(F.least(*_PAIR), F.greatest(*_PAIR))
         .toDF(*_PAIR)
@@ -128,7 +129,8 @@ def _add_wide_overlaps(pairs: DataFrame, wide: DataFrame, profiles: DataFrame) -
     oriented = _for_both(pairs, profiles, "wide_count").select(
         *_PAIR, sides[0].alias("poorer"), sides[1].alias("richer")
     )
-    tried = skew_join(oriented, wide.selectExpr("merchant_id poorer", "customer_id"), ["poorer"])
+    poorer = wide.selectExpr("merchant_id poorer", "customer_id")
+    tried = materialize(skew_join(materialize(oriented), poorer, ["poorer"]))
     richer = wide.selectExpr("merchant_id richer", "customer_id")
     common = skew_join(tried, richer, richer.columns, "left_semi")
     return (

@@ -44,7 +44,8 @@ def value_scores(payments: DataFrame) -> DataFrame:
     scored = customers
     for name, level in levels.items():
         scale = grades.where(F.col("measure") == name).select("level", F.col("grade").alias(name))
-        scored = skew_join(scored.withColumn("level", level), scale, ["level"])
+        levels_held = customers.select(level.alias("level"))
+        scored = skew_join(scored.withColumn("level", level), scale, ["level"], like=levels_held)
     return scored.select(*customers.columns, *levels)
 
 

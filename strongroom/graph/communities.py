@@ -24,6 +24,7 @@ class _Search:
     """The graph and the moves on it. An assignment has a side's id, `degree` and `community`."""
 
     def __init__(self, edges: DataFrame):
+        self.edges = edges
         self.edge_count = max(edges.count(), 1)
         self.edges_by = {side: Salted(edges, [side]) for side in _OTHER_SIDE}
 
@@ -31,7 +32,7 @@ class _Search:
         """Put each node of a side where it has the most edges beyond those due to chance."""
         other = _OTHER_SIDE[side]
         volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
-        offers = skew_join(others.select(other, "community"), volumes, ["community"], stored=True)
+        offers = skew_join(others.select(other, "community"), volumes, ["community"])
         options = (
             self.edges_by[other]
             .join(offers)
@@ -50,7 +51,7 @@ class _Search:
         """The merchants' assignment after uniting communities that are each other's best match."""
 
         def with_volumes(side: str, nodes: DataFrame) -> DataFrame:
-            members = skew_join(nodes.select(side, "community"), volumes, ["community"], stored=True)
+            members = skew_join(nodes.select(side, "community"), volumes, ["community"])
             return members.select(side, F.struct(*volumes.columns).alias(f"{side}_in"))
 
         volumes = materialize(
@@ -64,6 +65,7 @@ class _Search:
                 self.edges_by["merchant_id"].join(with_volumes("merchant_id", merchants)),
                 materialize(with_volumes("customer_id", customers)),
                 ["customer_id"],
+                like=self.edges,
             )
             .where("customer_id_in != merchant_id_in")
             .selectExpr(
@@ -84,7 +86,7 @@ class _Search:
             .count()
             .where("count = 2")
         )
-        moved = skew_join(merchants, materialize(mutual), ["community"], "left", stored=True)
+        moved = skew_join(merchants, materialize(mutual), ["community"], "left")
         return moved.selectExpr("merchant_id", "degree", "coalesce(united, community) as community")
 
 
@@ -95,9 +97,10 @@ def trading_communities(raw: DataFrame) -> DataFrame:
     """
     edges = materialize(raw.select(*_OTHER_SIDE).distinct())
     degrees = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in _OTHER_SIDE}
+    weighed = edges
     for side, degree in degrees.items():
-        edges = skew_join(edges, degree.toDF(side, f"{side}_degree"), [side])
-    search = _Search(materialize(edges))
+        weighed = skew_join(weighed, degree.toDF(side, f"{side}_degree"), [side], like=edges)
+    search = _Search(materialize(weighed))
 
     merchants = materialize(degrees["merchant_id"].withColumn("community", F.col("merchant_id")))
     reached = float("-inf")
@@ -124,5 +127,5 @@ def _describe(customers: DataFrame, merchants: DataFrame) -> DataFrame:
         F.count_if(F.col("node_type") == "customer").alias("community_customers"),
         F.count_if(F.col("node_type") == "merchant").alias("community_merchants"),
     )
-    sized = skew_join(members, sizes, ["community_id"], stored=True)
+    sized = skew_join(members, sizes, ["community_id"])
     return sized.select(*members.columns, "community_customers", "community_merchants")

@@ -20,19 +20,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steps = []
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(steps)))
-        edges = _simplified(_follow(_follow(edges, "node", leaders), "other", leaders))
+        edges = _simplified(_follow(edges, leaders, "node", "other"))
         steps.append(leaders)
 
     # Composed from the last step backwards, so that most joins are between the smallest tables.
     while len(steps) > 1:
         later = steps.pop()
-        steps[-1] = materialize(_follow(steps[-1], "leader", later))
-    members = nodes.toDF("node").withColumn("leader", F.col("node"))
-    members = materialize(_follow(members, "leader", steps[0]) if steps else members)
+        steps[-1] = materialize(_follow(steps[-1], later, "leader"))
+    members = nodes.toDF("node")
+    leaders = steps[0] if steps else edges.toDF("node", "leader")
+    members = materialize(
+        members.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    )
     groups = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return skew_join(members, groups, ["leader"], stored=True).drop("leader")
+    return skew_join(members, groups, ["leader"]).drop("leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -52,10 +55,13 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lowest")["leader"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    return (
-        skew_join(rows, leaders.toDF(column, "next"), [column], "left")
-        .withColumn(column, F.coalesce("next", column))
-        .select(*rows.columns)
-    )
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their leaders, where they have one."""
+    followed = rows
+    for column in columns:
+        followed = (
+            skew_join(followed, leaders.toDF(column, "next"), [column], "left", like=rows)
+            .withColumn(column, F.coalesce("next", column))
+            .select(*rows.columns)
+        )
+    return followed

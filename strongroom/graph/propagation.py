@@ -24,7 +24,7 @@ def spread_risk(raw: DataFrame, sources: DataFrame, steps: int) -> DataFrame:
     both_ways = F.stack(F.lit(2), customer, merchant, merchant, customer).alias("node", "neighbour")
     edges = materialize(raw.select("customer_id", "merchant_id").distinct().select(both_ways))
     shares = materialize(edges.groupBy("node").agg((DAMPING / F.count("*")).alias("share")))
-    outflows = Salted(materialize(skew_join(edges, shares, ["node"], stored=True)), ["node"])
+    outflows = Salted(materialize(skew_join(edges, shares, ["node"])), ["node"])
 
     seeds = materialize(sources.select(customer.alias("node")))
     start = 1 / max(seeds.count(), 1)

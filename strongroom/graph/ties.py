@@ -28,7 +28,7 @@ def shared_values(raw: DataFrame) -> DataFrame:
     users = uses.groupBy(*_VALUE).agg(
         F.min("customer_id").alias("first_user"), F.count("*").alias("users")
     )
-    return skew_join(uses, users.where("users > 1").drop("users"), _VALUE, stored=True)
+    return skew_join(uses, users.where("users > 1").drop("users"), _VALUE)
 
 
 def identity_clusters(raw: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def defrauded_customers(raw: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """The customers named by any row of a transaction that was charged back as fraud."""
     frauds = chargebacks.where("reason = 'fraud'").select("transaction_id").distinct()
     rows = raw.select("transaction_id", "customer_id")
-    named = skew_join(rows, frauds, ["transaction_id"], "left_semi", stored=True)
+    named = skew_join(rows, frauds, ["transaction_id"], "left_semi")
     return named.select("customer_id").distinct()
 
 

@@ -27,6 +27,10 @@ RAW = TableSpec(
 # The same table with each row's place in the topic, for tracing a row back to its message.
 TRACEABLE_RAW = replace(RAW, columns={**RAW_COLUMNS, **POSITION_COLUMNS})
 
+# A task that holds rows of any time writes a file into every folder. If that would be more than
+# this many, the rows are gathered by time first.
+FOLDERS_PER_TASK = 24
+
 
 def this_second() -> datetime:
     """The `load_date` of rows that are written now."""
@@ -74,6 +78,6 @@ def remove_copies(raw: BatchTable) -> DataFrame:
             raw.read_folders(folders), content, ["load_date"], copies_removed=F.count("*") - 1
         )
     )
-    # Gathered by time again, or every task would write a file into every batch's folder.
-    raw.replace(kept.repartitionByRange(*raw.spec.order), folders)
+    scatters = len(folders) > FOLDERS_PER_TASK
+    raw.replace(kept.repartitionByRange(*raw.spec.order) if scatters else kept, folders)
     return kept.drop("batch")

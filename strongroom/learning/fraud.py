@@ -61,7 +61,8 @@ def with_past(observed: DataFrame) -> DataFrame:
         **{name: RunningSum(term) for name, term in terms.items()},
     )
     earlier = ((F.col(name) - term).alias(name) for name, term in terms.items())
-    return scanned.select(*observed.columns, F.struct("previous", *earlier).alias("past"))
+    past = F.struct("previous", *earlier).alias("past")
+    return materialize(scanned.select(*observed.columns, past))
 
 
 def _features() -> dict[str, Column]:
@@ -110,7 +111,7 @@ class FraudModel:
         examples = completed(rows).where(in_range("paid_at", until=until))
         usual = F.avg(F.col("log_amount").cast("decimal(9,6)")).alias("usual_log_amount")
         norms = materialize(examples.groupBy("merchant_id").agg(usual))
-        labelled = _with_features(with_disputes(examples, known), norms).selectExpr(
+        labelled = with_disputes(_with_features(examples, norms), known).selectExpr(
             "features", "double(is_fraud) as label", "1d as weight"
         )
         # A faint prior for either label keeps the fit finite while one of them is yet to be seen.

@@ -36,7 +36,7 @@ def best_details(raw: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"), F.max("load_date").alias("last_seen"))
     )
     options = materialize(
-        skew_join(stated, members, ["customer_id"])
+        skew_join(stated, members, ["customer_id"], like=raw)
         .groupBy("golden_id", "detail", "value")
         .agg((F.sum("times") > 1).alias("confirmed"), F.max("last_seen").alias("last_seen"))
     )
@@ -51,12 +51,12 @@ def best_details(raw: DataFrame, members: DataFrame) -> DataFrame:
         F.max(F.when(F.col("detail") == name, merit))["value"].alias(name)
         for name in PERSONAL_DETAILS
     )
-    marked = skew_join(options, borrowed, ["detail", "value"], "left", stored=True)
+    marked = skew_join(options, borrowed, ["detail", "value"], "left")
     return marked.groupBy("golden_id").agg(*winners)
 
 
 def golden_records(raw: DataFrame) -> DataFrame:
     """Each customer beside the golden record of the person that it is."""
     members = materialize(people(raw))
-    records = skew_join(members, best_details(raw, members), ["golden_id"], "left", stored=True)
+    records = skew_join(members, best_details(raw, members), ["golden_id"], "left")
     return records.select(*members.columns, *PERSONAL_DETAILS)

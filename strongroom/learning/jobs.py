@@ -13,7 +13,7 @@ from strongroom.learning.golden import golden_records
 from strongroom.learning.segments import segment_customers
 from strongroom.learning.unusual import unusual_payments
 from strongroom.sources.datasets import read_dataset, read_raw
-from strongroom.sources.scratch import materialize, scratch_path
+from strongroom.sources.scratch import scratch_path
 from strongroom.vault.model import HUB_MERCHANT
 
 
@@ -25,7 +25,7 @@ def fraud_scoring(
     `is_fraud` is what the chargebacks have said of a payment since, for judging the scores.
     """
     chargebacks = read_dataset(spark, data_dir, "chargebacks")
-    rows = materialize(with_past(observations(read_payments(spark, data_dir))))
+    rows = with_past(observations(read_payments(spark, data_dir)))
     model_path = scratch_path(spark, "fraud-model")
     FraudModel.train(rows, chargebacks, cutoff).save(model_path)
     later = completed(rows).where(in_range("paid_at", since=cutoff))

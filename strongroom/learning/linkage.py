@@ -43,7 +43,7 @@ def match_probabilities(raw: DataFrame) -> DataFrame:
         .where("users > 1")
         .select(*_TRAIT, _rarity("users", population).alias("rarity"))
     )
-    common_ground = materialize(skew_join(sightings, shared, _TRAIT, stored=True))
+    common_ground = materialize(skew_join(sightings, shared, _TRAIT))
     pairs = materialize(_namesakes(common_ground, _name_rarities(sightings, population)))
     compared = materialize(_compare(pairs, common_ground))
     log_odds = _fit(compared, population) + F.col("evidence")
@@ -69,7 +69,7 @@ def _name_rarities(sightings: DataFrame, population: int) -> DataFrame:
     )
     usage = words.groupBy("word").agg(F.count_distinct("customer_id").alias("users"))
     return (
-        skew_join(words.select("name_key", "word").distinct(), usage, ["word"])
+        skew_join(words.select("name_key", "word").distinct(), usage, ["word"], like=words)
         .groupBy("name_key")
         .agg(F.sum(_rarity("users", population)).alias("name_rarity"))
     )
@@ -82,12 +82,12 @@ def _namesakes(sightings: DataFrame, rarities: DataFrame) -> DataFrame:
     and that one stands for them all towards similar names. So pairs grow linearly with customers.
     """
     named = sightings.where(is_filled("name")).withColumn("name_key", digest("name"))
-    named = materialize(skew_join(named, materialize(rarities), ["name_key"], stored=True))
+    named = materialize(skew_join(named, materialize(rarities), ["name_key"]))
     block = [*_TRAIT, "name"]
     firsts = materialize(
         named.groupBy(*block).agg(F.min(F.struct("customer_id", "name_rarity")).alias("id"))
     )
-    equal = skew_join(named, firsts, block, stored=True).selectExpr(
+    equal = skew_join(named, firsts, block).selectExpr(
         "id.customer_id", "customer_id as other_id", "true as same_name", "name_rarity"
     )
     similar = one_edit_apart(firsts, "name", within=_TRAIT).selectExpr(
@@ -108,10 +108,10 @@ def _compare(pairs: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     traits = materialize(sightings.select("customer_id", *_TRAIT, "rarity").distinct())
     others = traits.selectExpr("customer_id as other_id", *_TRAIT)
-    own = skew_join(pairs, traits, ["customer_id"], stored=True)
+    own = skew_join(pairs, traits, ["customer_id"])
     is_country = F.col("kind") == "country"
     return (
-        skew_join(own, others, others.columns, "left_semi")
+        own.join(others, others.columns, "left_semi")
         .groupBy(*pairs.columns)
         .agg(
             F.max(F.when(~is_country, F.col("rarity"))).alias("contact"),

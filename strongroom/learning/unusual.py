@@ -70,7 +70,7 @@ def _amount_surprise(rows: DataFrame) -> DataFrame:
     usual = (F.col("sizes") - size + prior * mean) / weight
     spread = (F.col("squares") - size * size + prior * (variance + mean**2)) / weight - usual**2
     deviation = F.greatest(size - usual, F.lit(0.0)) ** 2 / F.greatest(spread, F.lit(0.01))
-    return skew_join(rows, sums, ["merchant_id"], stored=True).select(
+    return skew_join(rows, sums, ["merchant_id"]).select(
         *rows.columns, F.log1p(deviation).alias("amount_surprise")
     )
 
@@ -79,7 +79,8 @@ def _choice_surprises(scored: DataFrame, rows: DataFrame) -> DataFrame:
     """How seldom the customer's other payments have the same hour, merchant and country."""
 
     def counted(scored: DataFrame, key: list[str], name: str) -> DataFrame:
-        return skew_join(scored, rows.groupBy(*key).agg(F.count("*").alias(name)), key, "left")
+        counts = rows.groupBy(*key).agg(F.count("*").alias(name))
+        return skew_join(scored, counts, key, "left", like=rows)
 
     total = max(rows.count(), 1)
     scored = counted(scored, ["customer_id"], "own")

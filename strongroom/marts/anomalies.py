@@ -8,6 +8,7 @@ from strongroom.functions.time import day_of
 from strongroom.operators.asof import asof_join
 from strongroom.operators.joins import skew_join
 from strongroom.schema import PERSONAL_DETAILS, typed
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import TableSpec
 
 _FACTS = ("amount", "currency", "status", "category")
@@ -30,22 +31,24 @@ ANOMALY_TRANSACTIONS = TableSpec(
 )
 
 
-def _identified_anomalies(link: DataFrame, details: DataFrame, hub: DataFrame) -> DataFrame:
-    """The anomalous versions with their reason and the ids of transaction and customer."""
-    anomalies = details.where(is_anomaly()).select(
+def _anomalous(details: DataFrame) -> DataFrame:
+    return details.where(is_anomaly()).select(
         "link_hash_key", *_FACTS, anomaly_reason().alias("anomaly_reason"), "load_date"
     )
+
+
+def _with_owner(anomalies: DataFrame, link: DataFrame) -> DataFrame:
     owners = link.select("link_hash_key", "transaction_id", _CUSTOMER)
-    linked = skew_join(anomalies, owners, ["link_hash_key"])
-    return skew_join(linked, hub.select(_CUSTOMER, "customer_id"), [_CUSTOMER])
+    return skew_join(anomalies, owners, ["link_hash_key"])
 
 
 def anomaly_transactions(
     link: DataFrame, details: DataFrame, hub: DataFrame, info: DataFrame
 ) -> DataFrame:
-    """The anomaly mart: each anomaly once for every version that its customer has ever had."""
-    versions = info.select(_CUSTOMER, *PERSONAL_DETAILS)
-    anomalies = skew_join(_identified_anomalies(link, details, hub), versions, [_CUSTOMER])
+    """The mart, from stored tables: each anomaly once for every version of its customer."""
+    anomalies = _with_owner(_anomalous(details), link)
+    for known in (hub.select(_CUSTOMER, "customer_id"), info.select(_CUSTOMER, *PERSONAL_DETAILS)):
+        anomalies = skew_join(anomalies, known, [_CUSTOMER], like=link)
     return anomalies.select(*ANOMALY_TRANSACTIONS.columns)
 
 
@@ -53,10 +56,11 @@ def anomalies_as_loaded(
     link: DataFrame, details: DataFrame, hub: DataFrame, info: DataFrame
 ) -> DataFrame:
     """Each anomaly once, with the version of its customer that held when it was loaded."""
-    versions = info.selectExpr(
+    anomalies = _with_owner(materialize(_anomalous(details)), link)
+    dated = info.selectExpr(
         _CUSTOMER, "load_date", *PERSONAL_DETAILS, "load_date as customer_load_date"
     )
-    anomalies = _identified_anomalies(link, details, hub)
+    versions = skew_join(materialize(dated), hub.select(_CUSTOMER, "customer_id"), [_CUSTOMER])
     return asof_join(anomalies, versions, [_CUSTOMER], "load_date").select(
         *ANOMALY_TRANSACTIONS.columns, "customer_load_date"
     )

@@ -19,7 +19,7 @@ from strongroom.schema import typed
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.load import earliest_load, merge_satellite
+from strongroom.vault.load import earliest_load, merge
 from strongroom.vault.model import SAT_TRANSACTION
 
 DAILY_CATEGORY_SUBTOTALS = TableSpec(
@@ -37,7 +37,7 @@ def refresh_category_mart(warehouse: Warehouse, new_raw: DataFrame) -> DataFrame
 
     Gives the mart with `versions_added`, by how much this refresh raised each category's count.
     """
-    merge_satellite(warehouse, SAT_TRANSACTION, new_raw)
+    merge(warehouse.table(SAT_TRANSACTION), new_raw)
     if (start := earliest_load(new_raw)) is not None:
         _renew_subtotals(warehouse, datetime.combine(start.date(), time.min))
 

@@ -90,7 +90,7 @@ def merchant_subtotals(link: DataFrame, details: DataFrame) -> DataFrame:
     """
     versions = details.select("link_hash_key", "category", "amount", "status", "is_suspicious")
     merchants = link.select("link_hash_key", "merchant_hash_key")
-    linked = skew_join(versions, merchants, ["link_hash_key"], stored=True)
+    linked = skew_join(versions, merchants, ["link_hash_key"])
     return subtotals(linked, "merchant_hash_key", "category")
 
 

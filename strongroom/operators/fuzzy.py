@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
 
 
@@ -34,8 +33,10 @@ def one_edit_apart(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
 
     replaced = materialize(patterns(blanked=1))
     others = replaced.withColumnRenamed("id", "other_id")
+    # No pattern is hot: it fits at most one text per character that can fill its blank.
     return (
-        skew_join(replaced.union(patterns(blanked=0)), others, ["pattern"])
+        replaced.union(patterns(blanked=0))
+        .join(others, "pattern")
         .where("id != other_id")
         .selectExpr("least(id, other_id) as id", "greatest(id, other_id) as other_id")
         .distinct()

@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.session import shuffle_width
-from strongroom.sources.scratch import materialize
-
-# Keys above this share of the rows are salted; milder skew is left to adaptive execution.
-HOT_SHARE = 0.01
+from strongroom.operators.skew import HotKeys
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,26 +16,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 class Salted:
-    """Stored rows, ready for any number of joins on a key that may be hot among them.
+    """Rows that are ready for any number of joins on a key that may be hot among them.
 
-    One pass in bounded memory finds the hot keys, at most 1 / `HOT_SHARE` of them. Their rows are
-    dealt out over all tasks, and only their partners on the other side are copied to each.
+    The rows of a hot key are dealt out over many tasks, and only their partners on the other side
+    are copied to each. Hot keys are looked for in `facts`, or in `like` if the facts are costly to
+    compute and some stored rows have the same hot keys.
     """
 
-    def __init__(self, facts: DataFrame, key: Sequence[str]):
-        self._key = [*key, "_salt"]
-        fingerprint = f"xxhash64({', '.join(key)})"
-        (hot,) = facts.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_SHARE).first()
-        is_hot = F.expr(f"{fingerprint} in ({', '.join(map(str, hot)) or 'null'})")
-        self._ways = F.when(is_hot, shuffle_width(facts.sparkSession)).otherwise(1)
-        # Content and file split are the same on a retry; the split keeps exact copies apart.
-        dice = F.hash(*facts.columns, F.spark_partition_id())
-        self._facts = facts.withColumn("_salt", F.pmod(dice, self._ways))
+    def __init__(self, facts: DataFrame, key: Sequence[str], like: DataFrame | None = None):
+        self._facts, self._key = facts, list(key)
+        self._hot = HotKeys.among(facts if like is None else like, key)
 
     def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """The facts joined with a dimension; `how` is inner or a left kind."""
-        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._ways - 1)))
-        return self._facts.join(copies, self._key, how).drop("_salt")
+        if not self._hot:
+            return self._facts.join(dimension, self._key, how)
+        # A retried task must deal the same hands, so doubles, whose sums vary, are left out. The
+        # partition keeps exact copies apart.
+        exact = [name for name, kind in self._facts.dtypes if "double" not in kind]
+        parts = self._hot.part_count()
+        dealt = self._facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *exact), parts))
+        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return dealt.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
 
 def skew_join(
@@ -48,16 +46,16 @@ def skew_join(
     key: Sequence[str],
     how: str = "inner",
     *,
-    stored: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join in which any key may be hot among `facts`; `how` is inner or a left kind.
 
-    A dimension of a checked size is broadcast; beyond that size the join is `Salted`. As that reads
-    the facts twice, they are materialized unless `stored` says that they come straight from files.
+    A dimension of a checked size is broadcast. Beyond that size the join is `Salted`, so the facts
+    should either come straight from files or name in `like` the stored rows that they stem from.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(key), how)
-    return Salted(facts if stored else materialize(facts), key).join(dimension, how)
+    return Salted(facts, key, like).join(dimension, how)
 
 
 def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:

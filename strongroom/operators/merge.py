@@ -10,45 +10,53 @@ from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 
 
+@scratch_scope()
+def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
+    """Delete the rows that agree with an `outgoing` one in all its columns, and add `incoming`.
+
+    If rows are merely added they are appended. Otherwise the folders in which something changes are
+    rewritten in one commit. Both sides are read several times, and need the period's time column.
+    """
+    folder = table.folder_name()
+    tally = outgoing.select(folder, F.lit(1)).union(incoming.select(folder, F.lit(0)))
+    deletions = dict(tally.toDF("folder", "goes").groupBy("folder").sum("goes").collect())
+    if any(deletions.values()):
+        touched = [name for name in table.folders() if name in deletions]
+        # Written out to learn their size: if they are few, the folders need no shuffle.
+        kept = not_matching(table.read_folders(touched), materialize(outgoing), outgoing.columns)
+        table.replace(kept.unionByName(table.conform(incoming)), touched)
+    elif deletions:
+        table.append(incoming)
+
+
 @scratch_scope()
 def revise(table: Table, stored: DataFrame, wanted: DataFrame) -> None:
     """Put the distinct `wanted` rows in the place of `stored`, a part of the table's rows.
 
-    Only the difference is written. If rows are merely added they are appended; otherwise the
-    folders in which something changes are rewritten in one commit. If the two sides are equal, no
-    file is touched, which makes every merge built on this safe to repeat.
+    Only the difference is written, so if the two sides are equal no file is touched.
     """
     columns = stored.columns
     sides = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        wanted.select(*columns, F.lit(False).alias("is_stored"))
+        table.conform(wanted).withColumn("is_stored", F.lit(False))
     )
     changes = materialize(
         sides.groupBy(*columns)
-        .agg(
-            F.count_if("is_stored").alias("copies_stored"),
-            F.max((~F.col("is_stored")).cast("bigint")).alias("copies_wanted"),
-        )
-        .where("copies_stored != copies_wanted")
+        .agg(F.expr("count_if(is_stored) as held"), F.expr("max(int(not is_stored)) as wanted"))
+        .where("held != wanted")
     )
-    removals = dict(changes.groupBy(table.folder_name()).sum("copies_stored").collect())
-    added = changes.where("copies_wanted = 1").select(*columns)
-    if any(removals.values()):
-        touched = [folder for folder in table.folders() if folder in removals]
-        kept = not_matching(table.read_folders(touched), changes, columns)
-        table.replace(kept.unionByName(added), touched)
-    elif removals:
-        table.append(added)
+    exchange(table, changes.where("held > 0").select(*columns), changes.where("wanted > 0"))
 
 
-@scratch_scope()
 def upsert(table: Table, incoming: DataFrame, key: Sequence[str] | None = None) -> None:
     """Delete the stored rows of every incoming key, by default the table's, and insert `incoming`.
 
-    The stored row loses even if it is older. For a first-seen table that is right only when
-    `incoming` comes from a full rescan.
+    The incoming rows must be distinct, and are read several times. The stored row loses even if it
+    is older; for a first-seen table that is right only when `incoming` comes from a full rescan.
     """
     key = key or table.spec.key
-    incoming = materialize(incoming)
     period = table.spec.period
-    folders = table.folders_holding(incoming) if period and period.column in key else table.folders()
-    revise(table, matching(table.read_folders(folders), incoming, key), incoming)
+    keyed_by_period = period is not None and period.column in key
+    if folders := table.folders_holding(incoming) if keyed_by_period else table.folders():
+        revise(table, matching(table.read_folders(folders), incoming, key), incoming)
+    else:
+        table.append(incoming)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import null_safe_join
-from strongroom.session import shuffle_width
+from strongroom.operators.skew import SAMPLED_ROWS_PER_TASK, sample_per_task
 from strongroom.sources.scratch import materialize
 
-SAMPLED_ROWS_PER_SLICE = 50
+# Slices are small enough for a task to take several on top of its ordinary keys.
+SAMPLED_ROWS_PER_SLICE = SAMPLED_ROWS_PER_TASK // 2
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -123,14 +124,20 @@ def row_number() -> Measure:
 
 
 def scan(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *,
+    stored: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, evaluated over each key's rows in ascending `order`.
 
     Null is a key like any other. Rows that are equal in key and order stay in one slice, so the
-    order should tell apart all rows of a key. The input is computed once, when this is called.
+    order should tell apart all rows of a key. The input is read several times, and therefore
+    materialized unless `stored` says that it comes straight from files.
     """
-    rows = materialize(rows)
+    rows = rows if stored else materialize(rows)
     cuts, most_cuts = _choose_cuts(rows, key, order)
     if not most_cuts:
         window = Window.partitionBy(*key).orderBy(*order)
@@ -153,16 +160,13 @@ def scan(
 def _choose_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    """Per key with more than one task's share of the rows, the positions at which to cut it.
+    """Per key with more than a slice's share of the rows, the positions at which to cut it.
 
     Also gives the greatest number of cuts in one key. The size of the sample, and so the number of
     cuts, depends on the shuffle width alone.
     """
     spark = rows.sparkSession
-    wanted = SAMPLED_ROWS_PER_SLICE * shuffle_width(spark)
-    sample = rows.select(*key, F.struct(*order).alias("_cut")).sample(
-        fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0
-    )
+    sample = sample_per_task(rows.select(*key, F.struct(*order).alias("_cut")))
     cuts = (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy("_cut")))
         .where(F.col("_rank") % SAMPLED_ROWS_PER_SLICE == 0)

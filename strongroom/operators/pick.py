@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strongroom.session import shuffle_width
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
@@ -35,6 +37,23 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def mark_all_but_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], flag: str
+) -> DataFrame:
+    """Keep all rows, and add `flag`: false for each key's first row by `order`, else true.
+
+    A key's rows compete in heats, of which only the winners meet, so a hot key fills no one task.
+    """
+    columns = ", ".join(order)
+    leads = f"row_number() over (partition by {', '.join(key)}, _heat order by {columns}) = 1"
+    return (
+        rows.selectExpr("*", f"pmod(hash({columns}), {shuffle_width(rows.sparkSession)}) as _heat")
+        .withColumn("_heat", F.expr(f"if({leads}, null, _heat)"))
+        .withColumn(flag, F.expr(f"not (_heat is null and {leads})"))
+        .drop("_heat")
+    )
+
+
 def _extreme_per_key(extreme, rows, key, order, totals) -> DataFrame:
     columns = rows.columns
     remaining = [name for name in columns if name not in (*key, *order)]
@@ -42,4 +61,5 @@ def _extreme_per_key(extreme, rows, key, order, totals) -> DataFrame:
         extreme(F.struct(*order, *remaining)).alias("chosen"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return chosen.select(*(name if name in key else f"chosen.{name}" for name in columns), *totals)
+    unpacked = (name if name in key else f"chosen.{name}" for name in columns)
+    return chosen.selectExpr(*unpacked, *totals)

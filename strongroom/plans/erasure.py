@@ -8,7 +8,7 @@ from strongroom.marts.build import build_anomaly_mart
 from strongroom.operators.joins import skew_join
 from strongroom.operators.merge import revise
 from strongroom.plans.refresh import STAGING
-from strongroom.schema import PERSONAL_DETAILS
+from strongroom.schema import LOAD_COLUMNS, PERSONAL_DETAILS
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def mark_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """
     plain_id = trimmed_lower("customer_id").alias("plain_id")
     requested = requests.select(plain_id, F.lit(True).alias("erased")).distinct()
-    marked = skew_join(rows.select("*", plain_id), requested, ["plain_id"], "left", stored=True)
+    marked = skew_join(rows.select("*", plain_id), requested, ["plain_id"], "left")
     return marked.select(*rows.columns, F.isnotnull("erased").alias("erased"))
 
 
@@ -40,7 +40,7 @@ def erase_customers(raw: Table, warehouse: Warehouse, requests: DataFrame) -> No
 
 def _blank_details(table: Table, requests: DataFrame) -> None:
     """Rewrite only the folders in which a requester still has details."""
-    stored = mark_erased(table.read_folders(table.folders()), requests)
+    stored = mark_erased(table.stored(), requests)
     has_details = F.coalesce(*PERSONAL_DETAILS).isNotNull()
     found = stored.where(F.col("erased") & has_details).select(table.folder_name()).distinct()
     if touched := [folder for (folder,) in found.collect()]:
@@ -56,10 +56,9 @@ def _rebuild_histories(warehouse: Warehouse, raw: DataFrame, requests: DataFrame
     requesters = materialize(hub.where("erased").select(*key))
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, requesters, key, "left_semi", stored=True)
+        return skew_join(rows, requesters, key, "left_semi")
 
-    states = materialize(SAT_CUSTOMER.states.derive(theirs(raw)))
-    rebuilt = {SAT_CUSTOMER.states: states, SAT_CUSTOMER: SAT_CUSTOMER.versions(states)}
-    for spec, rows in rebuilt.items():
-        table = warehouse.table(spec)
-        revise(table, theirs(table.read()), rows)
+    satellite = warehouse.table(SAT_CUSTOMER)
+    details = raw.select(*key, *PERSONAL_DETAILS, *LOAD_COLUMNS)
+    rebuilt = SAT_CUSTOMER.to_stored(SAT_CUSTOMER.states(theirs(details)))
+    revise(satellite, theirs(satellite.stored()), rebuilt)

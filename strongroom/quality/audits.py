@@ -22,7 +22,7 @@ def reconcile_loads(raw: DataFrame) -> DataFrame:
         .groupBy(day)
         .agg(F.count("*").alias("new_links"))
     )
-    versions = SAT_TRANSACTION.versions(SAT_TRANSACTION.states.derive(raw), rivals=F.count("*") - 1)
+    versions = SAT_TRANSACTION.versions(SAT_TRANSACTION.states(raw), rivals=F.count("*") - 1)
     stored = versions.groupBy(day).agg(
         F.count("*").alias("stored_versions"),
         F.sum("amount").alias("stored_amount"),
@@ -42,7 +42,7 @@ def hashdiff_collisions(raw: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.min("load_date").alias("load_date")
     )
     return (
-        variants.groupBy("customer_hash_key", SAT_CUSTOMER.states.hashdiff().alias("hashdiff"))
+        variants.groupBy("customer_hash_key", SAT_CUSTOMER.hashdiff().alias("hashdiff"))
         .agg(
             F.count("*").alias("variant_count"),
             F.sum("rows").alias("row_count"),
@@ -62,7 +62,7 @@ def link_conflicts(raw: DataFrame) -> DataFrame:
         rows.groupBy("transaction_id").agg(F.expr(disagree).alias("disputed")).where("disputed")
     )
     return (
-        skew_join(rows, disputed, ["transaction_id"], "left_semi", stored=True)
+        skew_join(rows, disputed, ["transaction_id"], "left_semi")
         .groupBy("transaction_id")
         .agg(
             *(F.count_distinct(party).alias(count) for party, count in parties.items()),

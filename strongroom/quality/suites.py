@@ -51,7 +51,7 @@ def check_adopted_vault(
     `selection` limits the tests to those of some of 'hub', 'link' and 'sat'.
     """
     customer = "customer_hash_key"
-    is_stale = ~SAT_CUSTOMER.states.hashdiff().eqNullSafe(F.col("hashdiff"))
+    is_stale = ~SAT_CUSTOMER.hashdiff().eqNullSafe(F.col("hashdiff"))
     checks = [
         Unique("hub_key_unique", "hub", (customer,)),
         Unique("link_key_unique", "link", ("link_hash_key",)),
@@ -71,7 +71,7 @@ def check_warehouse(warehouse: Warehouse, selection: Collection[str] | None = No
     `selection` limits the tests to those of some tables, given by name.
     """
     specs = (*VAULT_TABLES, *MARTS)
-    owners = {spec.key[0]: spec for spec in (*HUBS, *LINKS)}
+    owners = {spec.hash_key: spec for spec in (*HUBS, *LINKS)}
     checks: list[Check] = [Unique(f"{spec.name}_key_unique", spec.name, spec.key) for spec in specs]
     for spec in VAULT_TABLES:
         lacks_key = reduce(or_, map(F.isnull, spec.key))

@@ -27,7 +27,7 @@ def similar_names(customers: DataFrame) -> DataFrame:
     close = one_edit_apart(names, "name", within=["customer_country"])
     matches = materialize(close.withColumn("edit_distance", F.lit(1)).union(shared))
 
-    bearers = skew_join(named.drop("name"), matches, ["id"], stored=True)
+    bearers = materialize(skew_join(named.drop("name"), matches, ["id"]))
     partners = named.selectExpr("id as other_id", "customer_id as partner")
     return (
         skew_join(bearers, partners, ["other_id"])

@@ -31,11 +31,11 @@ def amount_outliers(payments: DataFrame) -> DataFrame:
         )
     )
     habits = medians(amounts, key, "amount", "median").where(F.col("value_count") >= HABIT_PAYMENTS)
-    centred = skew_join(amounts, materialize(habits.drop("value_count")), key, stored=True)
+    centred = skew_join(amounts, materialize(habits.drop("value_count")), key)
     excess = F.col("amount") - F.col("median")
     spreads = medians(centred.withColumn("distance", F.abs(excess)), key, "distance", "deviation")
     return (
-        skew_join(centred.where(excess > 0), spreads.where("deviation > 0"), key)
+        skew_join(centred.where(excess > 0), spreads.where("deviation > 0"), key, like=amounts)
         .where(excess > OUTLIER_DEVIATIONS * F.col("deviation"))
         .select(
             "transaction_id",

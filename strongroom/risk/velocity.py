@@ -1,88 +1,48 @@
-"""What an account did in the hour, the day and the 30 days before each of its payments.
-
-A sliding window frame costs Spark the square of its size. Instead, each payment here enters the
-account's running totals at its own time and leaves them one span later. Reading the totals off in
-time order then takes a single sliced scan, for an account of any size.
-"""
+"""What an account did in the hour, the day and the 30 days before each of its payments."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.money import MONEY, to_cents
 from strongroom.functions.rules import has_status
 from strongroom.functions.text import is_filled
-from strongroom.functions.time import day_of
-from strongroom.operators.ordered import RunningSum, scan
+from strongroom.operators.ordered import Following, Previous, scan
+from strongroom.operators.trailing import Trailing, trailing_sums
 from strongroom.sources.scratch import materialize
 
 HOUR, DAY, MONTH = timedelta(hours=1), timedelta(hours=24), timedelta(hours=720)
 
-_FIGURES = {
-    "count_1h": "int",
-    "count_24h": "int",
-    "count_30d": "int",
-    "failed_24h": "int",
-    "merchants_24h": "int",
-    "amount_30d": MONEY,
-}
-
-
-def _event(time: Column, **changes: Column) -> Column:
-    """A change of the running totals or, without changes, a reading of them."""
-    figures = (changes.get(name, F.lit(0)).cast(kind).alias(name) for name, kind in _FIGURES.items())
-    return F.struct(time.alias("paid_at"), F.lit(bool(changes)).alias("is_change"), *figures)
-
 
-def _payment_events(payments: DataFrame) -> DataFrame:
-    at, one = F.col("paid_at"), F.lit(1)
-    failed, cents = has_status("failed").cast("int"), to_cents()
-    events = F.array(
-        _event(at),
-        _event(at, count_1h=one, count_24h=one, count_30d=one, failed_24h=failed, amount_30d=cents),
-        _event(at + HOUR, count_1h=-one),
-        _event(at + DAY, count_24h=-one, failed_24h=-failed),
-        _event(at + MONTH, count_30d=-one, amount_30d=-cents),
-    )
-    return payments.select("account_id", F.col("transaction_id").alias("cause"), F.inline(events))
-
-
-def _merchant_events(payments: DataFrame) -> DataFrame:
-    """A merchant counts from a day's first visit until 24 hours after that day's last.
+def account_velocity(payments: DataFrame) -> DataFrame:
+    """Each payment that has an account, with that account's strictly earlier activity.
 
-    Each day's stay begins no earlier than the former ends, so that a merchant never counts twice.
-    The window for that sees one row per calendar day.
+    Visits to a merchant that lie at most a day apart form a spell. The merchant counts from the
+    first visit of a spell until a day after its last, which makes a distinct count a plain sum.
     """
-    stays = payments.groupBy("account_id", "merchant_id", day_of("paid_at")).agg(
-        F.min("paid_at").alias("arrives"), (F.max("paid_at") + DAY).alias("leaves")
-    )
-    days = Window.partitionBy("account_id", "merchant_id").orderBy("leaves")
-    events = F.array(
-        _event(F.col("arrives"), merchants_24h=F.lit(1)),
-        _event(F.col("leaves"), merchants_24h=F.lit(-1)),
-    )
-    return stays.withColumn("arrives", F.greatest("arrives", F.lag("leaves").over(days))).select(
-        "account_id", F.col("merchant_id").alias("cause"), F.inline(events)
-    )
-
-
-def account_velocity(payments: DataFrame) -> DataFrame:
-    """Each payment that has an account, with that account's strictly earlier activity."""
-    payments = materialize(
-        payments.where(is_filled("account_id")).select(
-            "transaction_id", "account_id", "merchant_id", "paid_at", "status", "amount"
-        )
-    )
-    # At each instant readings come before changes: a span includes its start, but not its end.
-    totals = scan(
-        _payment_events(payments).unionByName(_merchant_events(payments)),
-        key=["account_id"],
-        order=["paid_at", "is_change", "cause"],
-        **{name: RunningSum(name) for name in _FIGURES},
+    shown = ("transaction_id", "account_id", "paid_at")
+    visits = scan(
+        payments.where(is_filled("account_id")).select(*shown, "merchant_id", "status", "amount"),
+        key=["account_id", "merchant_id"],
+        order=["paid_at", "transaction_id"],
+        last_visit=Previous("paid_at"),
+        next_visit=Following("paid_at"),
     )
-    return (
-        totals.where(~F.col("is_change"))
-        .select(F.col("cause").alias("transaction_id"), "account_id", "paid_at", *_FIGURES)
-        .withColumn("amount_30d", F.col("amount_30d").cast(MONEY))
+    terms = visits.select(
+        *shown,
+        to_cents().alias("cents"),
+        has_status("failed").cast("int").alias("failed"),
+        F.when(F.col("paid_at") <= F.col("last_visit") + DAY, 0).otherwise(1).alias("opens_spell"),
+        F.when(F.col("next_visit") <= F.col("paid_at") + DAY, 0).otherwise(1).alias("ends_spell"),
     )
+    return trailing_sums(
+        materialize(terms),
+        *shown,
+        count_1h=Trailing(HOUR, "1"),
+        count_24h=Trailing(DAY, "1"),
+        count_30d=Trailing(MONTH, "1"),
+        failed_24h=Trailing(DAY, "failed"),
+        merchants_24h=Trailing(DAY, enters="opens_spell", leaves="ends_spell"),
+        amount_30d=Trailing(MONTH, "cents"),
+    ).withColumn("amount_30d", F.col("amount_30d").cast(MONEY))

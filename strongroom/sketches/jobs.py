@@ -6,6 +6,7 @@ from strongroom.ingest.validation import valid_messages
 from strongroom.schema import POSITION_COLUMNS
 from strongroom.sketches import distributions, membership, reach
 from strongroom.sources.datasets import read_messages, read_raw
+from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.model import SAT_TRANSACTION
 
@@ -32,5 +33,5 @@ def approx_known_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = membership.bloom_filter(read_raw(spark, data_dir), "transaction_id")
     stored = Warehouse.scratch(spark).store(membership.KNOWN_TRANSACTIONS, blocks)
     messages = valid_messages(read_messages(spark, data_dir))
-    ids = messages.select(*POSITION_COLUMNS, "transaction_id")
+    ids = materialize(messages.select(*POSITION_COLUMNS, "transaction_id"))
     return membership.probe(ids, "transaction_id", stored.read())

@@ -20,7 +20,11 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return set()
-    return {status.getPath().getName() for status in file_system.listStatus(location)}
+    # Joined in the JVM, since a call from Python per entry would take minutes on a large folder.
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return {path.rpartition("/")[2] for path in listing.splitlines()}
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:

@@ -42,7 +42,10 @@ LOAD_MONTH = Period("load_month", "load_date")
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class TableSpec:
-    """What a table holds: `key` identifies a row and `order` sorts the rows of each file."""
+    """What a table holds: `key` identifies a row and `order` sorts the rows of each file.
+
+    `hidden_flag` names one more stored column, true in the rows that only later loads need to see.
+    """
 
     name: str
     layer: str
@@ -50,6 +53,17 @@ class TableSpec:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     period: Period | None = None
+    hidden_flag: str | None = None
+
+    @property
+    def file_columns(self) -> Columns:
+        """The columns in the table's files."""
+        return {**self.columns, self.hidden_flag: "boolean"} if self.hidden_flag else self.columns
+
+    @property
+    def visibility(self) -> str:
+        """The SQL condition that is true of the rows that readers see."""
+        return f"not {self.hidden_flag}" if self.hidden_flag else "true"
 
 
 def _period_number(folder: str) -> int:
@@ -97,25 +111,37 @@ class Table:
         return None
 
     def folder_name(self) -> Column:
-        """The folder in which each row from `read_folders` belongs."""
+        """The folder in which each `stored` row belongs."""
         levels = self._partitioning().items()
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels))
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows from `since` up to `until`; folders outside that range are not even listed."""
-        rows = self.read_folders(self.folders(since, until)).select(*self.spec.columns)
+        return self.stored(since, until).where(self.spec.visibility).selectExpr(*self.spec.columns)
+
+    def stored(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """Like `read`, but in the form in which `replace` takes rows back, hidden ones included."""
+        rows = self.read_folders(self.folders(since, until))
         if since is None and until is None:
             return rows
         return rows.where(in_range(self.spec.period.column, since, until))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some existing folders, in the form in which `replace` takes them back."""
+        """The `stored` rows of some existing folders."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         columns = self._written_columns()
         if not paths:
             return self._no_rows(columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*paths).select(*columns)
+        return reader.parquet(*paths).selectExpr(*columns)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the stored columns and types. They are visible unless marked hidden."""
+        flag = self.spec.hidden_flag
+        if flag and flag not in rows.columns:
+            rows = rows.withColumn(flag, F.lit(False))
+        declared = self._written_columns().items()
+        return rows.selectExpr(*(f"cast({name} as {kind}) {name}" for name, kind in declared))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, touching no existing one."""
@@ -133,7 +159,7 @@ class Table:
                 self._no_rows().write.mode("overwrite").parquet(path)
 
     def _written_columns(self) -> Columns:
-        return self.spec.columns
+        return self.spec.file_columns
 
     def _partitioning(self) -> dict[str, Column]:
         period = self.spec.period
@@ -142,9 +168,8 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitioning = self._partitioning()
-        casts = (f"cast({name} as {kind}) {name}" for name, kind in self._written_columns().items())
         return (
-            rows.selectExpr(*casts)
+            self.conform(rows)
             .withColumns(partitioning)
             .sortWithinPartitions(*partitioning, *self.spec.order)
             .write.partitionBy(*partitioning)
@@ -155,7 +180,7 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
 
     def _no_rows(self, columns: Columns | None = None) -> DataFrame:
-        declared = (columns or self.spec.columns).items()
+        declared = (columns or self.spec.file_columns).items()
         nulls = ", ".join(f"cast(null as {kind}) {name}" for name, kind in declared)
         return self.spark.sql(f"select {nulls} limit 0")
 
@@ -197,7 +222,7 @@ class BatchTable(Table):
         ]
 
     def _written_columns(self) -> Columns:
-        return {**self.spec.columns, "batch": "string"}
+        return {**self.spec.file_columns, "batch": "string"}
 
     def _partitioning(self) -> dict[str, Column]:
         return {**super()._partitioning(), "batch": F.col("batch")}

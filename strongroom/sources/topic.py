@@ -18,6 +18,9 @@ from strongroom.sources import files
 
 StartPosition = Literal["earliest", "latest"]
 
+# Decoding costs far more than reading, so files of messages must be divisible among many tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
 
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
@@ -107,7 +110,7 @@ class FolderTopic:
             without_zone(F.date_trunc("millisecond", F.current_timestamp())).alias("msg_time"),
             "msg_key",
             "msg_value",
-        ).write.mode("append").parquet(self.path)
+        ).write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(self.path)
 
 
 def open_topic(address: str) -> Topic:
@@ -129,5 +132,6 @@ def even_cuts(rows: DataFrame, time: str, stages: int) -> list[datetime]:
 def deliver(rows: DataFrame, time: str, cuts: Sequence[datetime], folder: str) -> Iterator[int]:
     """Replay archived rows into a watched folder in time order, pausing after each stage."""
     for stage, (since, until) in enumerate(pairwise([None, *cuts, None])):
-        rows.where(in_range(time, since, until)).write.mode("append").parquet(folder)
+        arrivals = rows.where(in_range(time, since, until))
+        arrivals.write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(folder)
         yield stage

@@ -50,11 +50,12 @@ class Warehouse:
         for spec in specs:
             table, namespace = self.table(spec), f"{prefix}{spec.layer}"
             if not table.folders():
-                table.read().write.mode("append").parquet(table.path)
+                table.stored().write.mode("append").parquet(table.path)
             self.spark.sql(
                 f"create database if not exists `{namespace}` location '{self.root}/{spec.layer}'"
             )
             self.spark.sql(
                 f"create or replace view `{namespace}`.{spec.name} as "
-                f"select {', '.join(spec.columns)} from parquet.`{table.path}`"
+                f"select {', '.join(spec.columns)} from parquet.`{table.path}` "
+                f"where {spec.visibility}"
             )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.functions.rules import anomaly_reason, is_anomaly
 from strongroom.functions.text import is_filled
 from strongroom.functions.time import interval_text, with_zone, without_zone
-from strongroom.operators.joins import skew_join
+from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
@@ -86,14 +86,16 @@ def start_anomaly_alerts(
     """Append each anomalous message to `ANOMALY_ALERTS`, enriched from a `customer_lookup`."""
     table = warehouse.batch_table(ANOMALY_ALERTS)
 
-    def raise_alerts(anomalies: DataFrame, number: int) -> None:
+    def raise_alerts(batch: DataFrame, number: int) -> None:
+        anomalies = materialize(batch)
+        concerned = narrowed_to(lookup, anomalies.select("customer_id"))
         alerts = (
-            skew_join(anomalies, lookup, ["customer_id"], "left")
+            skew_join(anomalies, concerned, ["customer_id"], "left")
             .withColumn("anomaly_reason", anomaly_reason())
             .withColumn("country_differs", F.col("vault_country") != F.col("customer_country"))
             .fillna(False, ["known_customer", "country_differs"])
         )
-        table.land(alerts, batch_name(anomalies, number))
+        table.land(alerts, batch_name(batch, number))
 
     messages, progress = follow_payments(topic, warehouse, ANOMALY_ALERTS)
     return start_stream(messages.where(is_anomaly()), raise_alerts, progress, every)

@@ -57,14 +57,16 @@ def append_to(table: BatchTable) -> BatchHandler:
     """A handler that adds each batch to a table exactly once."""
 
     def land(batch: DataFrame, number: int) -> None:
-        # A stateful stream must be run to the end even if the batch has landed before.
-        rows = materialize(batch)
-        if not rows.isEmpty():
-            table.land(rows, batch_name(batch, number))
+        name = batch_name(batch, number)
+        if table.has_landed(name):
+            # A stateful stream saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.land(batch, name)
 
     return land
 
 
 def upsert_into(table: Table) -> BatchHandler:
     """A handler that stores each batch's updated rows by key. A replay finds nothing to change."""
-    return lambda batch, number: upsert(table, batch)
+    return lambda batch, number: upsert(table, materialize(batch))

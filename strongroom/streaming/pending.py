@@ -67,7 +67,7 @@ def judge(waiting: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
     """
     answers = reports.where(F.col("status").isin("completed", "failed"))
     in_time = (
-        skew_join(answers, waiting, _KEY, stored=True)
+        skew_join(answers, waiting, _KEY)
         .where(F.abs(F.col("msg_time") - F.col("pending_at")) <= PATIENCE)
         .selectExpr(*_KEY, "status", "msg_time as answered_at")
     )

@@ -65,12 +65,12 @@ def start_fraud_scoring(
         shown = (*POSITION_COLUMNS, "msg_time", "account_id", "amount")
         news = materialize(observations(payments, *shown))
         payers = news.select("payer").distinct()
-        held = skew_join(history.read(), payers, ["payer"], "left_semi", stored=True)
+        held = skew_join(history.read(), payers, ["payer"], "left_semi")
         timeline = first_per_key(held.unionByName(news.drop(*shown)), key, ["paid_at"])
         pasts = with_past(timeline).select(*key, "past")
 
         name = batch_name(messages, number)
-        scores.land(model.score(skew_join(news, pasts, key, stored=True)), name)
+        scores.land(model.score(skew_join(news, pasts, key)), name)
         history.land(news, name)
 
     messages, progress = follow_payments(topic, warehouse, FRAUD_SCORES)

@@ -135,7 +135,7 @@ def _recount(spans: DataFrame, activity: BatchTable) -> DataFrame:
     slots = materialize(spans.withColumn("slot", F.explode(covered)))
     members = activity.read_folders(activity.folders_holding(slots))
     return (
-        skew_join(members, slots, ["customer_id", "slot"], stored=True)
+        skew_join(members, slots, ["customer_id", "slot"])
         .groupBy(*_SPAN)
         .agg(
             F.sum("message_count").alias("message_count"),

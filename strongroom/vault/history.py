@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from strongroom.functions.time import day_of
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import Following, Previous, row_number, scan
-from strongroom.operators.pick import first_per_key, last_per_key
+from strongroom.operators.pick import first_per_key, last_per_key, mark_all_but_first
 from strongroom.schema import PERSONAL_DETAILS, typed
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 
 POINT_IN_TIME = TableSpec(
@@ -31,15 +32,13 @@ def transaction_periods(link: DataFrame, details: DataFrame) -> DataFrame:
     """Every version of every transaction with its parties and the period in which it held."""
     attributes = ("amount", "currency", "status", "is_suspicious")
     parties = ("transaction_id", "customer_hash_key", "merchant_hash_key")
+    key, order = ["link_hash_key"], ["valid_from"]
+    versions = materialize(details.selectExpr(*key, *attributes, "load_date as valid_from"))
     periods = scan(
-        details.select("link_hash_key", *attributes, F.col("load_date").alias("valid_from")),
-        key=["link_hash_key"],
-        order=["valid_from"],
-        version_no=row_number(),
-        valid_to=Following("valid_from"),
+        versions, key, order, stored=True, version_no=row_number(), valid_to=Following("valid_from")
     )
-    return skew_join(periods, link.select("link_hash_key", *parties), ["link_hash_key"]).select(
-        "link_hash_key",
+    return skew_join(periods, link.select(*key, *parties), key, like=versions).select(
+        *key,
         "version_no",
         *parties,
         *attributes,
@@ -108,10 +107,10 @@ def merchant_guises(raw: DataFrame) -> DataFrame:
         F.max("load_date").alias("last_load_date"),
         F.count_distinct("transaction_id").alias("transaction_count"),
     )
-    ranked = scan(
+    ranked = mark_all_but_first(
         guises.withColumn("rarity", -F.col("transaction_count")),
         key=["merchant_id"],
         order=["rarity", "first_load_date", "merchant_name", "category"],
-        rank=row_number(),
+        flag="is_rarer",
     )
-    return ranked.select(*guises.columns, (F.col("rank") == 1).alias("is_usual"))
+    return ranked.selectExpr(*guises.columns, "not is_rarer as is_usual")

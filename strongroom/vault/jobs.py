@@ -13,7 +13,7 @@ from strongroom.sources.datasets import read_dataset, read_raw
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault import history, relations
-from strongroom.vault.load import compact, load_tables, merge_first_seen, merge_satellite
+from strongroom.vault.load import compact, load_tables, merge
 from strongroom.vault.model import (
     HUB_ACCOUNT,
     HUB_CUSTOMER,
@@ -73,10 +73,13 @@ def sat_customer_info_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_warehouse(spark, data_dir, SAT_CUSTOMER).read(SAT_CUSTOMER)
 
 
-def _flag(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add a column that is true where `others` has the row's key, and null elsewhere."""
-    keys = others.select(*key).distinct().withColumn(name, F.lit(True))
-    return skew_join(rows, keys, key, "left")
+def _with_presence(rows: DataFrame, key: Sequence[str], **others: DataFrame) -> DataFrame:
+    """Add to stored rows one column per other table: true if that has the row's key, else null."""
+    marked = rows
+    for name, other in others.items():
+        keys = other.select(*key).distinct().withColumn(name, F.lit(True))
+        marked = skew_join(marked, keys, key, "left", like=rows)
+    return marked
 
 
 def _upsert_outcomes(spec: VaultSpec, former: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -84,8 +87,7 @@ def _upsert_outcomes(spec: VaultSpec, former: DataFrame, incoming: DataFrame) ->
     table = Warehouse.scratch(former.sparkSession).store(spec, former)
     incoming = materialize(incoming)
     upsert(table, incoming)
-    rows = _flag(table.read(), incoming, spec.key, "came_in")
-    rows = _flag(rows, former, spec.key, "was_held")
+    rows = _with_presence(table.read(), spec.key, came_in=incoming, was_held=former)
     outcome = (
         F.when(F.isnull("came_in"), "kept")
         .when(F.col("was_held"), "replaced")
@@ -116,8 +118,8 @@ def link_incremental_merge(
     spec = LINK_TRANSACTION
     former = read_dataset(spark, data_dir, "prior_link_transaction")
     link = Warehouse.scratch(spark).store(spec, spec.converge(former))
-    merge_first_seen(link, read_raw(spark, data_dir), since, stored_wins_ties=True)
-    rows = _flag(link.read(), former, [*spec.key, "load_date"], "was_held")
+    merge(link, read_raw(spark, data_dir), since, stored_wins_ties=True)
+    rows = _with_presence(link.read(), [*spec.key, "load_date"], was_held=former)
     origin = F.when(F.col("was_held"), "stored").otherwise("new")
     return rows.select(*spec.columns, origin.alias("origin"))
 
@@ -126,10 +128,10 @@ def sat_out_of_order_merge(
     spark: SparkSession, data_dir: str, slices: Sequence[LoadRange] = BACKFILL_SLICES
 ) -> DataFrame:
     """Backfill the transaction satellite from ranges of load times, taken in the order given."""
-    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    satellite, raw = Warehouse.scratch(spark).table(SAT_TRANSACTION), read_raw(spark, data_dir)
     for since, until in slices:
-        merge_satellite(warehouse, SAT_TRANSACTION, raw.where(in_range("load_date", since, until)))
-    return warehouse.read(SAT_TRANSACTION)
+        merge(satellite, raw.where(in_range("load_date", since, until)))
+    return satellite.read()
 
 
 def link_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,24 @@
 
 A stored row can only be displaced by one that was loaded no later than itself. So of the rows
 stored before the incoming ones begin, a load reads nothing but the keys, and an ordinary load of
-the newest rows ends in a plain append. Only late arrivals make it rewrite months.
+the newest rows is a plain append. Only late arrivals make it rewrite months.
 """
 
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.time import in_range
 from strongroom.operators.joins import narrowed_to
-from strongroom.operators.merge import revise
+from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
 from strongroom.session import side_by_side
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.model import HUBS, LINKS, SATELLITES, Satellite, VaultSpec
+from strongroom.vault.model import HUBS, LINKS, SATELLITES, VaultSpec
 
 
 def earliest_load(rows: DataFrame) -> datetime | None:
@@ -27,53 +27,70 @@ def earliest_load(rows: DataFrame) -> datetime | None:
     return rows.agg(F.min("load_date")).first()[0]
 
 
-def merge_first_seen(
+def merge(
     table: Table, raw: DataFrame, since: datetime | None = None, stored_wins_ties: bool = False
 ) -> None:
-    """Merge raw rows, or those loaded from `since` on, into a hub or link.
+    """Merge raw rows of any age, or those loaded from `since` on, into a hub, link or satellite.
 
-    With `stored_wins_ties`, a row once stored never yields to another of the same second. That
-    suits a table adopted from another feed, but makes the outcome depend on the order of loads.
+    A table adopted from another feed must be compacted first. It may suit it to set
+    `stored_wins_ties`, with which a row once stored never yields to another of the same second,
+    although the outcome then depends on the order of loads.
     """
-    spec = table.spec
-    incoming = spec.candidates(raw.where(in_range("load_date", since)))
+    spec: VaultSpec = table.spec
+    raw = raw.where(in_range("load_date", since))
+    incoming = spec.sightings(raw)
     if not table.folders():
-        table.append(spec.converge(incoming))
+        table.append(spec.to_stored(spec.converge(incoming)))
         return
-    if (start := earliest_load(incoming)) is None:
+    if (start := earliest_load(raw)) is None:
         return
-    recent = table.read(since=start)
-    contenders = recent.withColumn("yields", F.lit(False)).unionByName(
-        incoming.withColumn("yields", F.lit(stored_wins_ties))
+
+    concerned = spec.hash_keys_in(raw)
+    settled, recent = narrowed_to(table.stored(until=start), concerned), table.stored(since=start)
+
+    def unless_settled(winners: DataFrame) -> DataFrame:
+        return spec.to_stored(winners.join(settled, list(spec.identity), "left_anti"))
+
+    if recent.isEmpty():
+        table.append(unless_settled(spec.converge(incoming)))
+    else:
+        winners = _contest(spec, narrowed_to(recent, concerned), incoming, stored_wins_ties)
+        _store_changes(table, unless_settled(winners))
+
+
+def _standing(spec: VaultSpec) -> Column:
+    """Where and how a row is stored, which is all that can change about it while it stays."""
+    return F.struct("load_date", *(spec.file_columns.keys() - spec.columns.keys()))
+
+
+def _contest(
+    spec: VaultSpec, stored: DataFrame, incoming: DataFrame, stored_wins_ties: bool
+) -> DataFrame:
+    """The first of all sightings, whether it `is_new`, and the `former` standing of the stored."""
+    holders = stored.select(
+        *spec.columns, F.lit(False).alias("is_new"), _standing(spec).alias("standing")
     )
-    settled = narrowed_to(table.read(until=start), contenders.select(spec.key[0]))
-    winners = first_per_key(contenders, spec.key, ["load_date", "yields", *spec.ties])
-    revise(table, recent, winners.join(settled, list(spec.key), "left_anti"))
+    challengers = incoming.withColumn("is_new", F.lit(True))
+    ties = ["is_new", *spec.ties] if stored_wins_ties else [*spec.ties, "is_new"]
+    return first_per_key(
+        holders.unionByName(challengers, allowMissingColumns=True),
+        key=spec.identity,
+        order=["load_date", *ties],
+        former=F.min("standing"),
+    ).drop("standing")
 
 
-def merge_satellite(warehouse: Warehouse, spec: Satellite, raw: DataFrame) -> None:
-    """Merge raw rows of any age into a satellite, to the same effect as rebuilding it."""
-    states, versions = warehouse.table(spec.states), warehouse.table(spec)
-    if versions.folders() and not states.folders():
-        # The satellite was adopted from elsewhere; its versions are all that is known of its past.
-        states.append(spec.states.converge(versions.read()))
-    merge_first_seen(states, raw)
-    if not versions.folders():
-        versions.append(spec.versions(states.read()))
-    elif (start := earliest_load(raw)) is not None:
-        revise(versions, versions.read(since=start), spec.versions(states.read(since=start)))
+@scratch_scope()
+def _store_changes(table: Table, winners: DataFrame) -> None:
+    spec: VaultSpec = table.spec
+    changed = materialize(winners.where(F.col("is_new") | (_standing(spec) != F.col("former"))))
+    displaced = changed.where(F.isnotnull("former")).select(*spec.identity, "former.load_date")
+    exchange(table, displaced, changed)
 
 
 def load_tables(warehouse: Warehouse, specs: Iterable[VaultSpec], raw: DataFrame) -> None:
     """Merge raw rows into some vault tables side by side, creating those that are absent."""
-
-    def load(spec: VaultSpec) -> None:
-        if isinstance(spec, Satellite):
-            merge_satellite(warehouse, spec, raw)
-        else:
-            merge_first_seen(warehouse.table(spec), raw)
-
-    side_by_side(warehouse.spark, load, specs)
+    side_by_side(warehouse.spark, lambda spec: merge(warehouse.table(spec), raw), specs)
 
 
 def load_vault(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -83,7 +100,8 @@ def load_vault(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def compact(table: Table) -> DataFrame:
-    """Rewrite a hub or link to one row per key; gives those rows, each with its `rows_removed`."""
-    kept = materialize(table.spec.converge(table.read(), rows_removed=F.count("*") - 1))
-    table.replace(kept)
+    """Rewrite a table to its first sightings; gives those, each with its `rows_removed`."""
+    spec: VaultSpec = table.spec
+    kept = materialize(spec.converge(table.stored(), rows_removed=F.count("*") - 1))
+    table.replace(spec.to_stored(kept))
     return kept

@@ -1,8 +1,9 @@
 """The vault's tables, and how each follows from raw rows.
 
-Every table keeps the first-loaded row of each key. Ties are broken by all other columns, so a
-table's content depends on the set of raw rows alone, not on their order or on how they were
-batched. That is what lets loads be incremental, repeated and out of order.
+Every table keeps the first sighting of something: hubs and links of a key, satellites of a state.
+Ties are broken by all other columns, so a table's content depends on the set of raw rows alone, not
+on their order or on how they were batched. That is what lets loads be incremental, repeated and out
+of order.
 """
 
 from dataclasses import dataclass
@@ -12,98 +13,128 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hashdiff
 from strongroom.functions.money import amount_text
-from strongroom.operators.pick import first_per_key
+from strongroom.operators.pick import first_per_key, mark_all_but_first
 from strongroom.schema import LOAD_COLUMNS, PERSONAL_DETAILS, typed
 from strongroom.sources.table import LOAD_MONTH, Period, TableSpec
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class VaultSpec(TableSpec):
-    """A table of the vault layer that is loaded from raw rows."""
+    """A hub or link: each key's first row. `ties` decide between rows of the same second.
+
+    `recurs` says that many raw rows differ in nothing but their load time as far as this table is
+    concerned, as those of a customer do.
+    """
 
     layer: str = "vault"
     period: Period = LOAD_MONTH
+    ties: tuple[str, ...]
+    recurs: bool
+
+    @property
+    def hash_key(self) -> str:
+        """The column that says whose row this is."""
+        return self.key[0]
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns in which two sightings of the same thing agree."""
+        return self.key
+
+    def hash_keys_in(self, raw: DataFrame) -> DataFrame:
+        """The hash key of each raw row that has one."""
+        return self._keyed(raw).select(self.hash_key)
+
+    def sightings(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that could be a first sighting, in the table's shape."""
+        content = [name for name in self.columns if name not in ("hashdiff", "load_date")]
+        if self.recurs:
+            # A hash aggregate, which spares the bulk of the rows being sorted and fingerprinted.
+            return self._keyed(raw).groupBy(*content).agg(F.min("load_date").alias("load_date"))
+        return self._keyed(raw).select(*content, "load_date")
+
+    def converge(self, sightings: DataFrame, **totals: Column) -> DataFrame:
+        """Reduce sightings to the first of each `identity`."""
+        ordered = sightings.select(*self.columns)
+        return first_per_key(ordered, self.identity, ["load_date", *self.ties], **totals)
+
+    def to_stored(self, first_sightings: DataFrame) -> DataFrame:
+        """Converged rows as they are written."""
+        return first_sightings
 
     def derive(self, raw: DataFrame) -> DataFrame:
-        """What the table holds after loading exactly these raw rows."""
-        raise NotImplementedError
-
+        """What readers find in the table after exactly these raw rows were loaded."""
+        return self.converge(self.sightings(raw))
 
-@dataclass(frozen=True, kw_only=True, eq=False)
-class FirstSeen(VaultSpec):
-    """A hub or link: each key's first row. `ties` decide between rows of the same second."""
-
-    ties: tuple[str, ...]
-
-    def candidates(self, raw: DataFrame) -> DataFrame:
-        """Raw rows in the table's shape, except those that lack its key."""
+    def _keyed(self, raw: DataFrame) -> DataFrame:
         rows = raw.withColumnRenamed("transaction_hash_key", "link_hash_key")
-        return rows.select(*self.columns).where(F.isnotnull(self.key[0]))
-
-    def converge(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        """Reduce rows in the table's shape to the first of each key."""
-        return first_per_key(rows, self.key, ["load_date", *self.ties], **totals)
-
-    def derive(self, raw: DataFrame) -> DataFrame:
-        return self.converge(self.candidates(raw))
+        return rows.where(F.isnotnull(self.hash_key))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class States(FirstSeen):
-    """The first sighting of each distinct state of a satellite's parent."""
+class Satellite(VaultSpec):
+    """The versions of a hub's or link's `attributes`: one per distinct state, and per second.
+
+    A state that returns is not recorded again. Of the states first seen in the same second, the
+    smallest hashdiff is the version. The others are stored out of sight, as a later repeat of one
+    would pass for new, and as one takes over if a late row moves the winner to an earlier date.
+    """
 
     attributes: tuple[str, ...]
+    hidden_flag: str = "is_shadowed"
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        return (self.hash_key, "hashdiff")
 
     def hashdiff(self) -> Column:
         """The fingerprint that tells one state from another."""
         texts = (
-            amount_text(name) if self.columns[name] == "double" else F.col(name).cast("string")
+            amount_text(name) if self.columns[name] == "double" else F.expr(f"string({name})")
             for name in self.attributes
         )
         return hashdiff(*texts)
 
-    def candidates(self, raw: DataFrame) -> DataFrame:
-        return super().candidates(raw.withColumn("hashdiff", self.hashdiff()))
-
-
-@dataclass(frozen=True, kw_only=True, eq=False)
-class Satellite(VaultSpec):
-    """A parent's versions: its states, of which at most one counts per second.
-
-    A state that returns is not recorded again. Of the states first seen in the same second, the
-    smallest hashdiff wins. The losers live on in `states`, or a later repeat would pass for new.
-    """
+    def sightings(self, raw: DataFrame) -> DataFrame:
+        return super().sightings(raw).withColumn("hashdiff", self.hashdiff())
 
-    states: States
+    def states(self, raw: DataFrame) -> DataFrame:
+        """The first sighting of each state."""
+        return self.converge(self.sightings(raw))
 
     def versions(self, states: DataFrame, **totals: Column) -> DataFrame:
-        """The winning state of each parent and second."""
+        """The winning state of each key and second."""
         return first_per_key(states, self.key, ["hashdiff"], **totals)
 
+    def to_stored(self, first_sightings: DataFrame) -> DataFrame:
+        return mark_all_but_first(first_sightings, self.key, ["hashdiff"], self.hidden_flag)
+
     def derive(self, raw: DataFrame) -> DataFrame:
-        return self.versions(self.states.derive(raw))
+        return self.versions(self.states(raw))
 
 
-def first_seen(name: str, key: str, columns: tuple[str, ...], ties: tuple[str, ...]) -> FirstSeen:
+def first_seen(
+    name: str, key: str, columns: tuple[str, ...], ties: tuple[str, ...], recurs: bool = True
+) -> VaultSpec:
     """Declare a hub or a link."""
-    return FirstSeen(
-        name=name, columns=typed(*columns, *LOAD_COLUMNS), key=(key,), order=(key,), ties=ties
+    declared = typed(*columns, *LOAD_COLUMNS)
+    return VaultSpec(
+        name=name, columns=declared, key=(key,), order=(key,), ties=ties, recurs=recurs
     )
 
 
-def satellite(name: str, parent: str, attributes: tuple[str, ...]) -> Satellite:
+def satellite(name: str, parent: VaultSpec, attributes: tuple[str, ...]) -> Satellite:
     """Declare the history of some attributes of a hub or a link."""
-    columns = typed(parent, *attributes, "hashdiff", *LOAD_COLUMNS)
-    states = States(
-        name=f"{name}_states",
-        columns=columns,
-        key=(parent, "hashdiff"),
-        order=(parent, "hashdiff"),
+    key = (parent.hash_key, "load_date")
+    return Satellite(
+        name=name,
+        columns=typed(parent.hash_key, *attributes, "hashdiff", *LOAD_COLUMNS),
+        key=key,
+        order=key,
         ties=("record_source", *attributes),
+        recurs=parent.recurs,
         attributes=attributes,
     )
-    key = (parent, "load_date")
-    return Satellite(name=name, columns=columns, key=key, order=key, states=states)
 
 
 PARTIES = ("customer_hash_key", "merchant_hash_key", "account_hash_key")
@@ -131,15 +162,14 @@ LINK_TRANSACTION = first_seen(
     key="link_hash_key",
     columns=("link_hash_key", *PARTIES, "transaction_id"),
     ties=(*PARTIES, "record_source", "transaction_id"),
+    recurs=False,
 )
 SAT_TRANSACTION = satellite(
     "sat_transaction_details",
-    parent="link_hash_key",
+    parent=LINK_TRANSACTION,
     attributes=("amount", "currency", "status", "category", "is_suspicious"),
 )
-SAT_CUSTOMER = satellite(
-    "sat_customer_info", parent="customer_hash_key", attributes=PERSONAL_DETAILS
-)
+SAT_CUSTOMER = satellite("sat_customer_info", parent=HUB_CUSTOMER, attributes=PERSONAL_DETAILS)
 
 HUBS = (HUB_CUSTOMER, HUB_ACCOUNT, HUB_MERCHANT)
 LINKS = (LINK_TRANSACTION,)

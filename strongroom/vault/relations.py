@@ -58,14 +58,17 @@ SAME_AS_LINK = TableSpec(
 
 def who_pays_whom(link: DataFrame, hubs: Iterable[DataFrame]) -> DataFrame:
     """Each combination of customer, account and merchant in the link, with its business keys."""
-    bridge = link.groupBy(*_BRIDGE_KEY).agg(
-        F.count("*").alias("transaction_count"),
-        F.min("load_date").alias("first_load_date"),
-        F.max("load_date").alias("last_load_date"),
+    bridge = combinations = materialize(
+        link.groupBy(*_BRIDGE_KEY).agg(
+            F.count("*").alias("transaction_count"),
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+        )
     )
     for hub in hubs:
         (key,) = HASH_KEYS.keys() & hub.columns
-        bridge = skew_join(bridge, hub.select(key, HASH_KEYS[key]), [key], "left")
+        names = hub.select(key, HASH_KEYS[key])
+        bridge = skew_join(bridge, names, [key], "left", like=combinations)
     return bridge.select(*BRIDGE.columns)
 
 
@@ -73,7 +76,7 @@ def link_overview(warehouse: Warehouse) -> DataFrame:
     """Each stored link with its parties by name and the lengths of the histories attached to it."""
 
     def version_counts(satellite: Satellite, name: str) -> DataFrame:
-        return warehouse.read(satellite).groupBy(satellite.key[0]).agg(F.count("*").alias(name))
+        return warehouse.read(satellite).groupBy(satellite.hash_key).agg(F.count("*").alias(name))
 
     lookups = [
         warehouse.read(HUB_CUSTOMER).select("customer_hash_key", "customer_id"),
@@ -83,9 +86,10 @@ def link_overview(warehouse: Warehouse) -> DataFrame:
         version_counts(SAT_CUSTOMER, "customer_versions"),
     ]
     links = warehouse.read(LINK_TRANSACTION).select("link_hash_key", "transaction_id", *PARTIES)
+    named = links
     for lookup in lookups:
-        links = skew_join(links, lookup, lookup.columns[:1], "left")
-    return links.select("link_hash_key", "transaction_id", *(each.columns[1] for each in lookups))
+        named = skew_join(named, lookup, lookup.columns[:1], "left", like=links)
+    return named.select("link_hash_key", "transaction_id", *(each.columns[1] for each in lookups))
 
 
 def master_spellings(raw: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def master_spellings(raw: DataFrame) -> DataFrame:
         spelling_count=F.count("*"),
     )
     return (
-        skew_join(spellings, masters.drop("rarity"), ["plain_id"], stored=True)
+        skew_join(spellings, masters.drop("rarity"), ["plain_id"])
         .withColumn("master_hash_key", hash_key("master_customer_id"))
         .select(*SAME_AS_LINK.columns)
     )
