@@ -40,8 +40,10 @@ def nearest_merchants(
         profiles = materialize(_wide_profiles(wide).join(sizes, "merchant_id"))
         bars = _rank(overlaps, sizes, count).where(F.col("affinity_rank") == count)
         proposed = _proposals(wide, profiles, bars, count).withColumn("shared", F.lit(0))
-        candidates = overlaps.unionByName(proposed).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-        overlaps = _add_wide_overlaps(materialize(candidates), wide, profiles)
+        candidates = materialize(
+            overlaps.unionByName(proposed).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+        )
+        overlaps = _add_wide_overlaps(candidates, wide, profiles)
     return _rank(overlaps, sizes, count)
 
 
@@ -50,9 +52,10 @@ def _narrow_overlaps(visits: DataFrame) -> DataFrame:
     baskets = visits.groupBy("customer_id").agg(
         F.sort_array(F.collect_list("merchant_id")).alias("basket")
     )
+    later_ones = F.expr("slice(basket, place + 2, size(basket))")
     return (
         baskets.select("basket", F.posexplode("basket").alias("place", "merchant_id"))
-        .selectExpr("merchant_id", "explode(slice(basket, place + 2, size(basket))) other_merchant_id")
+        .select("merchant_id", F.explode(later_ones).alias("other_merchant_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )

@@ -60,7 +60,7 @@ def spending_cube(payments: DataFrame) -> DataFrame:
 
 
 def status_flow(details: DataFrame) -> DataFrame:
-    """How often, and after how many seconds, a transaction version follows one of another status."""
+    """How often, and after how many seconds, a version follows one of another status."""
     move = ["from_status", "to_status"]
     steps = scan(
         details.select("link_hash_key", "load_date", "status"),

@@ -38,7 +38,7 @@ def monthly_spend_in_euros(payments: DataFrame, fx_rates: DataFrame) -> DataFram
 def daily_settlement(payments: DataFrame) -> DataFrame:
     """What each merchant earns per currency and day, from payments `with_disputes`.
 
-    A disputed payment stays a sale of its own day and is taken back on the day of its first dispute.
+    A disputed payment stays a sale of its own day and is taken back on that of its first dispute.
     """
     sale = F.struct(day_of("paid_at").alias("booking_day"), F.lit(True).alias("is_sale"))
     reversal = F.struct(day_of("disputed_at").alias("booking_day"), F.lit(False).alias("is_sale"))

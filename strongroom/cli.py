@@ -78,6 +78,10 @@ def _read(spark: SparkSession, dataset: str, location: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[dataset])).parquet(location)
 
 
+def _payments_with_past(spark: SparkSession, options: Options) -> DataFrame:
+    return with_past(observations(current_payments(raw_table.read_raw_at(spark, options.raw))))
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send payment records to the topic."""
     options.topic.publish(encode(_read(spark, "unsent_transactions", options.records)))
@@ -107,8 +111,8 @@ def refresh(spark: SparkSession, options: Options) -> None:
 
 
 def update(spark: SparkSession, options: Options) -> None:
-    """Run all layers on the raw rows that are new since the last update."""
-    catch_up(Warehouse(spark, options.warehouse), options.raw)
+    """Run all layers on the raw batches that are new since the last update."""
+    catch_up(Warehouse(spark, options.warehouse), _raw(spark, options))
 
 
 def flow(spark: SparkSession, options: Options) -> None:
@@ -120,7 +124,8 @@ def flow(spark: SparkSession, options: Options) -> None:
 def check(spark: SparkSession, options: Options) -> int:
     """Run the warehouse's data tests; exits with 1 if any fails."""
     report = check_warehouse(Warehouse(spark, options.warehouse), options.tables)
-    report.results.show(report.results.count(), truncate=False)
+    for name, failures in report.failures.items():
+        print(f"{name:50}{f'{failures} rows fail' if failures else 'passed'}")
     return 0 if report.passed else 1
 
 
@@ -163,18 +168,19 @@ def alert(spark: SparkSession, options: Options) -> None:
 
 def train(spark: SparkSession, options: Options) -> None:
     """Train a fraud model and save it."""
-    payments = current_payments(raw_table.read_raw_at(spark, options.raw))
     chargebacks = _read(spark, "chargebacks", options.chargebacks)
-    FraudModel.train(with_past(observations(payments)), chargebacks, until=None).save(options.model)
+    model = FraudModel.train(_payments_with_past(spark, options), chargebacks, until=None)
+    model.save(options.model)
 
 
 def score(spark: SparkSession, options: Options) -> None:
     """Score the topic's messages with a saved fraud model."""
     warehouse = Warehouse(spark, options.warehouse)
-    scoring.seed_history(warehouse, current_payments(raw_table.read_raw_at(spark, options.raw)))
-    scoring.start_fraud_scoring(
-        options.topic, warehouse, options.model, _interval(options)
-    ).awaitTermination()
+    if not scoring.is_seeded(warehouse):
+        scoring.seed_history(warehouse, _payments_with_past(spark, options))
+    model = FraudModel.load(spark, options.model)
+    stream = scoring.start_fraud_scoring(options.topic, warehouse, model, _interval(options))
+    stream.awaitTermination()
 
 
 def run(spark: SparkSession, options: Options) -> None:

@@ -81,7 +81,8 @@ class _Search:
         ).where("shortfall < 0")
         mutual = (
             first_per_key(gains, ["community"], ["shortfall", "partner"])
-            .selectExpr("greatest(community, partner) community", "least(community, partner) united")
+            .select(F.greatest("community", "partner"), F.least("community", "partner"))
+            .toDF("community", "united")
             .groupBy("community", "united")
             .count()
             .where("count = 2")

@@ -64,5 +64,8 @@ def distances_to(sources: DataFrame, raw: DataFrame) -> DataFrame:
         known = reduce(DataFrame.unionByName, rings[-2:])
         rings.append(materialize(reached.join(known, "customer_id", "left_anti")))
 
-    numbered = (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
-    return reduce(DataFrame.unionByName, numbered).select("customer_id", "hops", "nearest_source_id")
+    numbered = (
+        ring.select("customer_id", F.lit(hops).alias("hops"), "nearest_source_id")
+        for hops, ring in enumerate(rings)
+    )
+    return reduce(DataFrame.unionByName, numbered)

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.hashing import null_safe_hash_key
+from strongroom.functions.time import whole_seconds
 from strongroom.ingest.messages import decode, encode
 from strongroom.ingest.quarantine import QUARANTINE, quarantine
-from strongroom.ingest.raw import RAW, backfill, remove_copies
+from strongroom.ingest.raw import RAW, backfill, remove_copies, to_raw_rows
+from strongroom.ingest.validation import valid_messages
 from strongroom.schema import HASH_KEYS, PAYMENT_FIELDS, POSITION_COLUMNS
 from strongroom.sources.datasets import read_dataset, read_messages, read_raw
 from strongroom.sources.scratch import scratch_path
@@ -28,6 +30,14 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_messages(spark, data_dir)).select(*POSITION_COLUMNS, *PAYMENT_FIELDS)
 
 
+def message_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the valid messages of a topic archive in one batch, dated as the topic received them."""
+    valid = valid_messages(read_messages(spark, data_dir))
+    raw = Warehouse.scratch(spark).batch_table(RAW)
+    raw.land(to_raw_rows(valid, whole_seconds("msg_time")), "archive")
+    return raw.read()
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages that the ingest turns away, and list them with reason and size."""
     table = Warehouse.scratch(spark).table(QUARANTINE)

@@ -31,10 +31,10 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(text, f"{ddl(PAYMENT_FIELDS)}, {_UNPARSED} string", JSON_OPTIONS)
     # With no field to mistype, this second parse fails on broken syntax alone. It runs only for the
     # few messages that the first one complained about.
-    has_broken_syntax = F.from_json(text, f"{_UNPARSED} string", JSON_OPTIONS)[_UNPARSED].isNotNull()
+    is_json_object = F.from_json(text, f"{_UNPARSED} string", JSON_OPTIONS)[_UNPARSED].isNull()
 
     def if_well_formed(payment: Column) -> Column:
-        return F.when(payment[_UNPARSED].isNull() | ~has_broken_syntax, payment)
+        return F.when(payment[_UNPARSED].isNull() | is_json_object, payment)
 
     # Filters are not pushed through `explode`; otherwise each would parse the message once more.
     payment = F.explode(F.transform(F.array(parsed), if_well_formed))

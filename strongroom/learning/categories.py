@@ -39,7 +39,9 @@ def suggest_categories(hub: DataFrame, raw: DataFrame) -> DataFrame:
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=2 * WORD_BUCKETS),
         NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
+        IndexToString(
+            inputCol="prediction", outputCol="predicted_category", labels=categories.labels
+        ),
     ]
     model = Pipeline(stages=stages).fit(categories.transform(training))
     return model.transform(merchants).select(*shown, "predicted_category")

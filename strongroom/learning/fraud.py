@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.analytics.payments import completed, with_disputes
-from strongroom.functions.text import is_filled, trimmed_upper
+from strongroom.functions.text import trimmed_upper
 from strongroom.functions.time import in_range, seconds_between
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import Previous, RunningSum, scan
-from strongroom.schema import COUNTRIES, typed
+from strongroom.operators.pick import last_per_key
+from strongroom.schema import COUNTRIES, ddl, typed
 from strongroom.sources.scratch import materialize
 
 NIGHT_ENDS = 5
@@ -34,40 +35,60 @@ OBSERVATION_COLUMNS = typed(
     country="string",
 )
 
+_PAST_FIELDS = {
+    "previous": "struct<paid_at: timestamp_ntz, status: string, country: string>",
+    "payments": "bigint",
+    "log_amounts": "decimal(19,6)",
+    **{f"in_{code}": "bigint" for code in COUNTRIES},
+}
+PAST_TYPE = f"struct<{ddl(_PAST_FIELDS)}>"
+
 
 def observations(payments: DataFrame, *keep: str) -> DataFrame:
     """What the model sees of a payment. The `payer` is the account, or else the customer."""
     derived = {
-        "payer": F.when(is_filled("account_id"), F.col("account_id")).otherwise(F.col("customer_id")),
+        "payer": F.coalesce(F.nullif("account_id", F.lit("")), "customer_id"),
         "log_amount": F.log1p(F.abs("amount")),
         "country": trimmed_upper("customer_country"),
     }
     return payments.withColumns(derived).select(*keep, *OBSERVATION_COLUMNS)
 
 
-def with_past(observed: DataFrame) -> DataFrame:
-    """Add `past`: the payer's previous payment, and sums over all its earlier ones."""
+def with_past(observed: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Add `past`: the payer's previous payment, and sums over all its earlier ones.
+
+    To go on where an earlier call ended, pass the `latest_per_payer` of its result. That one row
+    says all there is to know about a payer's history.
+    """
+    rows = observed.selectExpr("*", f"cast(null as {PAST_TYPE}) as past")
+    rows = rows if latest is None else rows.unionByName(latest)
     terms = {
         "payments": F.lit(1),
         # As decimals, so that the sum does not depend on how the scan is sliced.
         "log_amounts": F.col("log_amount").cast("decimal(9,6)"),
-        **{f"in_{code}": F.col("country").eqNullSafe(code).cast("int") for code in COUNTRIES},
+        **{f"in_{code}": F.expr(f"int(country <=> '{code}')") for code in COUNTRIES},
     }
     scanned = scan(
-        observed,
+        rows.withColumn("is_new", F.isnull("past")),
         key=["payer"],
-        order=["paid_at", "transaction_id"],
+        order=["is_new", "paid_at", "transaction_id"],
         previous=Previous(F.struct("paid_at", "status", "country")),
-        **{name: RunningSum(term) for name, term in terms.items()},
+        **{name: RunningSum(term + F.expr(f"nvl(past.{name}, 0)")) for name, term in terms.items()},
     )
-    earlier = ((F.col(name) - term).alias(name) for name, term in terms.items())
-    past = F.struct("previous", *earlier).alias("past")
-    return materialize(scanned.select(*observed.columns, past))
+    earlier = (F.col(name) - term for name, term in terms.items())
+    past = F.struct("previous", *earlier).cast(PAST_TYPE).alias("past")
+    return materialize(scanned.where("is_new").select(*observed.columns, past))
+
+
+def latest_per_payer(rows: DataFrame) -> DataFrame:
+    """Of rows `with_past`, the one that ends each payer's history."""
+    counted = rows.withColumn("turn", F.col("past.payments"))
+    return last_per_key(counted, ["payer"], ["turn"]).drop("turn")
 
 
 def _features() -> dict[str, Column]:
     """The model's inputs; each counts as 0 where it is unknown."""
-    pause = seconds_between("past.previous.paid_at", "paid_at")
+    pause = F.abs(seconds_between("past.previous.paid_at", "paid_at"))
     over_merchant = F.col("log_amount") - F.col("usual_log_amount")
     over_payer = F.col("log_amount") - F.try_divide("past.log_amounts", "past.payments")
     from_here = F.coalesce(
@@ -106,7 +127,7 @@ class FraudModel:
 
     @classmethod
     def train(cls, rows: DataFrame, chargebacks: DataFrame, until: datetime | None) -> "FraudModel":
-        """Learn from the completed ones of rows `with_past`, knowing only what was before `until`."""
+        """Learn from completed payments `with_past`, knowing only what was before `until`."""
         known = chargebacks.where(in_range("filed_at", until=until))
         examples = completed(rows).where(in_range("paid_at", until=until))
         usual = F.avg(F.col("log_amount").cast("decimal(9,6)")).alias("usual_log_amount")

@@ -27,9 +27,13 @@ def best_details(raw: DataFrame, members: DataFrame) -> DataFrame:
     The newest value wins, except that one stated only once may be a slip, and that an address which
     other people use as well may be a placeholder or borrowed. Those are a last resort.
     """
-    tidy = (F.trim, trimmed_lower, trimmed_upper)
+    tidy = {
+        "customer_name": F.trim("customer_name"),
+        "customer_email": trimmed_lower("customer_email"),
+        "customer_country": trimmed_upper("customer_country"),
+    }
     stated = (
-        raw.withColumns({name: clean(name) for name, clean in zip(PERSONAL_DETAILS, tidy, strict=True)})
+        raw.withColumns(tidy)
         .unpivot(["customer_id", "load_date"], PERSONAL_DETAILS, "detail", "value")
         .where(is_filled("value"))
         .groupBy("customer_id", "detail", "value")

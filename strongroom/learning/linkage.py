@@ -31,10 +31,9 @@ def match_probabilities(raw: DataFrame) -> DataFrame:
         *(F.lit("email"), trimmed_lower("customer_email")),
         *(F.lit("country"), trimmed_upper("customer_country")),
     )
+    name = F.lower(F.trim("customer_name")).alias("name")
     sightings = materialize(
-        raw.select("customer_id", F.lower(F.trim("customer_name")).alias("name"), traits.alias(*_TRAIT))
-        .where(is_filled("value"))
-        .distinct()
+        raw.select("customer_id", name, traits.alias(*_TRAIT)).where(is_filled("value")).distinct()
     )
     population = max(sightings.select("customer_id").distinct().count(), 2)
     shared = materialize(
@@ -91,7 +90,10 @@ def _namesakes(sightings: DataFrame, rarities: DataFrame) -> DataFrame:
         "id.customer_id", "customer_id as other_id", "true as same_name", "name_rarity"
     )
     similar = one_edit_apart(firsts, "name", within=_TRAIT).selectExpr(
-        "id.customer_id", "other_id.customer_id", "false", "least(id.name_rarity, other_id.name_rarity)"
+        "id.customer_id",
+        "other_id.customer_id as other_id",
+        "false as same_name",
+        "least(id.name_rarity, other_id.name_rarity) as name_rarity",
     )
     return (
         equal.union(similar)

@@ -35,7 +35,7 @@ def _profiles(payments: DataFrame) -> DataFrame:
     (categories,) = counts.agg(F.sort_array(F.collect_set("category"))).first()
     shares = F.transform(
         F.lit(categories).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)) / F.col("payment_count"),
+        lambda name: F.zeroifnull(F.try_element_at("counts", name)) / F.col("payment_count"),
     )
     return (
         counts.groupBy("customer_id")

@@ -86,7 +86,7 @@ def _choice_surprises(scored: DataFrame, rows: DataFrame) -> DataFrame:
     scored = counted(scored, ["customer_id"], "own")
     for aspect, column in _CHOICES.items():
         prior = PRIOR_WEIGHTS[aspect]
-        chance = (F.col("alike") - 1 + prior * F.col("overall") / total) / (F.col("own") - 1 + prior)
+        chance = F.expr(f"(alike - 1 + {prior} * overall / {total}) / (own - 1 + {prior})")
         scored = (
             counted(counted(scored, [column], "overall"), ["customer_id", column], "alike")
             .withColumn(f"{aspect}_surprise", -F.log(chance))
@@ -101,7 +101,7 @@ def _rarities(surprises: DataFrame) -> dict[str, Column]:
     This puts all aspects on one scale. It is read off a histogram of a fixed number of bins.
     """
     bins = {
-        aspect: F.width_bucket(F.coalesce(f"{aspect}_surprise", F.lit(0.0)), *map(F.lit, _HISTOGRAM))
+        aspect: F.width_bucket(F.zeroifnull(f"{aspect}_surprise"), *map(F.lit, _HISTOGRAM))
         for aspect in PRIOR_WEIGHTS
     }
     binned = surprises.withColumns(bins).unpivot([], list(bins), "aspect", "bin")

@@ -42,14 +42,19 @@ def _with_owner(anomalies: DataFrame, link: DataFrame) -> DataFrame:
     return skew_join(anomalies, owners, ["link_hash_key"])
 
 
-def anomaly_transactions(
-    link: DataFrame, details: DataFrame, hub: DataFrame, info: DataFrame
-) -> DataFrame:
-    """The mart, from stored tables: each anomaly once for every version of its customer."""
-    anomalies = _with_owner(_anomalous(details), link)
+def owned_anomalies(link: DataFrame, details: DataFrame) -> DataFrame:
+    """The anomalous ones among stored versions, with their transaction id and customer key."""
+    return _with_owner(_anomalous(details), link)
+
+
+def with_customers(owned: DataFrame, hub: DataFrame, info: DataFrame, like: DataFrame) -> DataFrame:
+    """The mart: each of the `owned_anomalies` once for every version of its customer.
+
+    `like` are stored rows in which the same customers are hot.
+    """
     for known in (hub.select(_CUSTOMER, "customer_id"), info.select(_CUSTOMER, *PERSONAL_DETAILS)):
-        anomalies = skew_join(anomalies, known, [_CUSTOMER], like=link)
-    return anomalies.select(*ANOMALY_TRANSACTIONS.columns)
+        owned = skew_join(owned, known, [_CUSTOMER], like=like)
+    return owned.select(*ANOMALY_TRANSACTIONS.columns)
 
 
 def anomalies_as_loaded(

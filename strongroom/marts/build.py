@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from strongroom.marts import spending
-from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, anomaly_transactions
+from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, owned_anomalies, with_customers
 from strongroom.marts.spending import SPENDING_BY_CATEGORY, TOP_MERCHANTS
 from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
@@ -19,35 +19,49 @@ from strongroom.vault.model import (
     SAT_TRANSACTION,
 )
 
-MARTS = (ANOMALY_TRANSACTIONS, SPENDING_BY_CATEGORY, TOP_MERCHANTS)
+SPENDING_MARTS = (SPENDING_BY_CATEGORY, TOP_MERCHANTS)
+MARTS = (ANOMALY_TRANSACTIONS, *SPENDING_MARTS)
 ANOMALY_INPUTS = (LINK_TRANSACTION, SAT_TRANSACTION, HUB_CUSTOMER, SAT_CUSTOMER)
 
 
-@scratch_scope()
+def store_anomaly_mart(warehouse: Warehouse, owned: DataFrame, like: DataFrame) -> None:
+    """Replace the anomaly mart, given all `owned_anomalies` and stored rows of the same skew."""
+    hub, info = warehouse.read(HUB_CUSTOMER), warehouse.read(SAT_CUSTOMER)
+    warehouse.store(ANOMALY_TRANSACTIONS, with_customers(owned, hub, info, like))
+
+
+def store_spending_marts(
+    warehouse: Warehouse, parts: DataFrame, marts: Collection[TableSpec] = SPENDING_MARTS
+) -> None:
+    """Replace the category mart, the merchant mart or both, given all `merchant_subtotals`."""
+
+    def store(mart: TableSpec) -> None:
+        if mart is TOP_MERCHANTS:
+            warehouse.store(mart, spending.top_merchants(parts, warehouse.read(HUB_MERCHANT)))
+        else:
+            warehouse.store(mart, spending.spending_by_category(parts))
+
+    side_by_side(warehouse.spark, store, marts)
+
+
 def build_anomaly_mart(warehouse: Warehouse) -> None:
-    """Replace the anomaly mart."""
-    inputs = (warehouse.read(spec) for spec in ANOMALY_INPUTS)
-    warehouse.store(ANOMALY_TRANSACTIONS, anomaly_transactions(*inputs))
+    """Rebuild the anomaly mart from the whole vault."""
+    link, details = warehouse.read(LINK_TRANSACTION), warehouse.read(SAT_TRANSACTION)
+    store_anomaly_mart(warehouse, owned_anomalies(link, details), like=link)
 
 
 @scratch_scope()
 def build_spending_marts(
-    warehouse: Warehouse, marts: Collection[TableSpec] = (SPENDING_BY_CATEGORY, TOP_MERCHANTS)
+    warehouse: Warehouse, marts: Collection[TableSpec] = SPENDING_MARTS
 ) -> None:
-    """Replace the category mart, the merchant mart or both, from one pass over the vault."""
-    parts = spending.merchant_subtotals(
-        warehouse.read(LINK_TRANSACTION), warehouse.read(SAT_TRANSACTION)
-    )
-    if len(marts) > 1:
-        parts = materialize(parts)
-    if SPENDING_BY_CATEGORY in marts:
-        warehouse.store(SPENDING_BY_CATEGORY, spending.spending_by_category(parts))
-    if TOP_MERCHANTS in marts:
-        warehouse.store(TOP_MERCHANTS, spending.top_merchants(parts, warehouse.read(HUB_MERCHANT)))
+    """Rebuild one spending mart or both from a single pass over the whole vault."""
+    link, details = warehouse.read(LINK_TRANSACTION), warehouse.read(SAT_TRANSACTION)
+    parts = spending.merchant_subtotals(link, details)
+    store_spending_marts(warehouse, materialize(parts) if len(marts) > 1 else parts, marts)
 
 
 def build_marts(warehouse: Warehouse) -> None:
-    """Replace all marts."""
+    """Rebuild all marts from the whole vault."""
     builders = (build_anomaly_mart, build_spending_marts)
     side_by_side(warehouse.spark, lambda build: build(warehouse), builders)
 

@@ -71,27 +71,30 @@ def subtotals(versions: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def combine(parts: DataFrame, *key: str) -> DataFrame:
+    """Subtotals per key, from finer ones."""
+    extremes = {"min_amount": F.min, "max_amount": F.max}
+    figures = (extremes.get(name, F.sum)(name).alias(name) for name in SUBTOTAL_COLUMNS)
+    return parts.groupBy(*key).agg(*figures)
+
+
 def roll_up(parts: DataFrame, mart: TableSpec) -> DataFrame:
     """Combine subtotals into the rows of a mart."""
-    extremes = {"min_amount": F.min, "max_amount": F.max}
-    return (
-        parts.groupBy(*mart.key)
-        .agg(*(extremes.get(name, F.sum)(name).alias(name) for name in SUBTOTAL_COLUMNS))
-        .withColumn("avg_amount", F.col("total_amount") / F.col("transaction_count"))
-        .select(*mart.columns)
-    )
+    mean = F.col("total_amount") / F.col("transaction_count")
+    return combine(parts, *mart.key).withColumn("avg_amount", mean).select(*mart.columns)
 
 
-def merchant_subtotals(link: DataFrame, details: DataFrame) -> DataFrame:
-    """Subtotals per merchant key and category, from the stored link and transaction satellite.
+def merchant_subtotals(link: DataFrame, details: DataFrame, *finer: str) -> DataFrame:
+    """Subtotals per merchant key, category and any `finer` columns of stored versions.
 
     This is the only join of the two largest tables that the marts need. A dominant merchant
     shrinks to a few rows per task right after it, before anything is shuffled by merchant.
     """
-    versions = details.select("link_hash_key", "category", "amount", "status", "is_suspicious")
+    facts = ("category", "amount", "status", "is_suspicious")
+    versions = details.select("link_hash_key", *facts, *finer)
     merchants = link.select("link_hash_key", "merchant_hash_key")
     linked = skew_join(versions, merchants, ["link_hash_key"])
-    return subtotals(linked, "merchant_hash_key", "category")
+    return subtotals(linked, "merchant_hash_key", "category", *finer)
 
 
 def spending_by_category(parts: DataFrame) -> DataFrame:

@@ -1,20 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators import bloom
+from strongroom.operators.size import broadcast_limit, is_small
 from strongroom.operators.skew import HotKeys
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
 class Salted:
     """Rows that are ready for any number of joins on a key that may be hot among them.
 
@@ -35,7 +30,8 @@ class Salted:
         # partition keeps exact copies apart.
         exact = [name for name, kind in self._facts.dtypes if "double" not in kind]
         parts = self._hot.part_count()
-        dealt = self._facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *exact), parts))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), parts)
+        dealt = self._facts.withColumn("_salt", salt)
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
@@ -53,20 +49,32 @@ def skew_join(
     A dimension of a checked size is broadcast. Beyond that size the join is `Salted`, so the facts
     should either come straight from files or name in `like` the stored rows that they stem from.
     """
-    if fits_broadcast(dimension):
+    if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(key), how)
     return Salted(facts, key, like).join(dimension, how)
 
 
-def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to some keys during its scan, if those fit in a broadcast.
+def narrowing(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that cuts a large table down, during its scan, to about the keys in one column.
 
-    Otherwise the table is left whole. Use it ahead of a join or grouping that ignores other keys
-    anyway, so that a small increment does not shuffle the entire history.
+    It lets an increment meet its history without shuffling all of that. What is broadcast is the
+    keys if they are within the limit, else a Bloom filter of them if that is; else the table is
+    left whole. So other keys can get through, each with all its rows, and must do no harm later.
     """
-    if not fits_broadcast(keys):
-        return history
-    return history.join(F.broadcast(keys), keys.columns, "left_semi")
+    (column,) = keys.columns
+    if is_small(keys):
+        return lambda history: history.join(F.broadcast(keys), column, "left_semi")
+    block_count = bloom.blocks_needed(keys, column)
+    if block_count * bloom.BYTES_PER_BLOCK > broadcast_limit(keys.sparkSession):
+        return lambda history: history
+    blocks = F.broadcast(bloom.build_blocks(keys, column, block_count))
+    passes = (bloom.block_of(column, block_count) == F.col("block")) & bloom.may_hold(column)
+    return lambda history: history.join(blocks, passes, "left_semi")
+
+
+def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table after `narrowing` it."""
+    return narrowing(keys)(history)
 
 
 def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import null_safe_join
+from strongroom.operators.size import is_small
 from strongroom.operators.skew import SAMPLED_ROWS_PER_TASK, sample_per_task
 from strongroom.sources.scratch import materialize
 
@@ -134,14 +135,15 @@ def scan(
     """Add one column per measure, evaluated over each key's rows in ascending `order`.
 
     Null is a key like any other. Rows that are equal in key and order stay in one slice, so the
-    order should tell apart all rows of a key. The input is read several times, and therefore
-    materialized unless `stored` says that it comes straight from files.
+    order should tell apart all rows of a key. An input that is not small is read several times, and
+    therefore materialized unless `stored` says that it comes straight from files.
     """
+    if is_small(rows):
+        return _unsliced(rows, key, order, measures)
     rows = rows if stored else materialize(rows)
     cuts, most_cuts = _choose_cuts(rows, key, order)
     if not most_cuts:
-        window = Window.partitionBy(*key).orderBy(*order)
-        return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+        return _unsliced(rows, key, order, measures)
 
     sliced = _assign_slices(rows, key, order, cuts, most_cuts)
     # One row per slice of a hot key: at most twice the number of cuts.
@@ -157,6 +159,13 @@ def scan(
     )
 
 
+def _unsliced(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+
+
 def _choose_cuts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:

@@ -4,12 +4,13 @@ All findings come from a sample whose size follows the shuffle width, never the
 balance the work and have no bearing on any result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.size import is_small
 from strongroom.session import shuffle_width
 
 SAMPLED_ROWS_PER_TASK = 50
@@ -40,6 +41,8 @@ class HotKeys:
     def among(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Look for hot keys in stored rows, of which only the key is read."""
         fingerprint = f"xxhash64({', '.join(key)})"
+        if is_small(rows):
+            return cls(fingerprint, {})
         sample = sample_per_task(rows.select(*key))
         counts = sample.groupBy(F.expr(fingerprint)).count().where(f"count >= {HOT_SAMPLED_ROWS}")
         parts = {hot: count // SAMPLED_ROWS_PER_PART for hot, count in counts.collect()}
@@ -60,3 +63,17 @@ class HotKeys:
     def _membership(self) -> str:
         listed = ", ".join(f"{hot}L" for hot in self.parts)
         return f"{self.fingerprint} in ({listed})" if listed else "false"
+
+
+def in_one_shuffle(
+    rows: DataFrame, key: Sequence[str], steps: Callable[[DataFrame], DataFrame], like: DataFrame
+) -> DataFrame:
+    """Apply steps whose groupings and windows all include `key`, shuffling most rows just once.
+
+    Rows that are partitioned by the key stay where they are for every step. Only the keys that are
+    hot among the stored rows `like` are left to the finer shuffles of the single steps.
+    """
+    if not (hot := HotKeys.among(like, key)):
+        return steps(rows.repartition(*key))
+    ordinary = rows.where(~hot.is_hot()).repartition(*key)
+    return steps(ordinary).unionByName(steps(rows.where(hot.is_hot())))

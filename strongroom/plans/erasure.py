@@ -1,5 +1,7 @@
 """Erasing the personal details of customers who asked for it. The money trail stays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,18 @@ from strongroom.schema import LOAD_COLUMNS, PERSONAL_DETAILS
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
+from strongroom.streaming.alerts import ANOMALY_ALERTS
+from strongroom.streaming.dedup import FIRST_COPIES
+from strongroom.streaming.windows import UNTIMELY_MESSAGES
 from strongroom.vault.model import HUB_CUSTOMER, SAT_CUSTOMER
 
+# The tables into which streams copy personal details, with the columns that hold them.
+LIVE_DETAILS = {
+    FIRST_COPIES: PERSONAL_DETAILS,
+    UNTIMELY_MESSAGES: PERSONAL_DETAILS,
+    ANOMALY_ALERTS: ("vault_email", "vault_country"),
+}
+
 
 def mark_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `erased` to stored rows: whether a request names their customer.
@@ -28,23 +40,29 @@ def mark_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def erase_customers(raw: Table, warehouse: Warehouse, requests: DataFrame) -> None:
-    """Blank the requesters' details in raw table and staging, and rebuild what was made of them.
+    """Blank the requesters' details wherever they were copied; rebuild what was made of them.
 
     Safe to repeat, which is also how an interrupted erasure is completed.
     """
     _blank_details(raw, requests)
     _blank_details(warehouse.table(STAGING), requests)
+    for spec, details in LIVE_DETAILS.items():
+        _blank_details(warehouse.batch_table(spec), requests, details)
     _rebuild_histories(warehouse, raw.read(), requests)
     build_anomaly_mart(warehouse)
 
 
-def _blank_details(table: Table, requests: DataFrame) -> None:
+def _blank_details(
+    table: Table, requests: DataFrame, details: Sequence[str] = PERSONAL_DETAILS
+) -> None:
     """Rewrite only the folders in which a requester still has details."""
-    stored = mark_erased(table.stored(), requests)
-    has_details = F.coalesce(*PERSONAL_DETAILS).isNotNull()
+    if not (folders := table.folders()):
+        return
+    stored = mark_erased(table.read_folders(folders), requests)
+    has_details = F.coalesce(*details).isNotNull()
     found = stored.where(F.col("erased") & has_details).select(table.folder_name()).distinct()
     if touched := [folder for (folder,) in found.collect()]:
-        blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_DETAILS}
+        blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in details}
         rows = mark_erased(table.read_folders(touched), requests).withColumns(blanked)
         table.replace(rows, touched)
 

@@ -50,7 +50,7 @@ def topic_to_gold(
     for _ in deliver(read_messages(spark, data_dir), "msg_time", refreshed_at, topic.path):
         ingest = start_ingest(topic, raw, progress, "earliest", every=None, date_by_message=True)
         ingest.awaitTermination()
-        catch_up(warehouse, raw.path)
+        catch_up(warehouse, raw)
     return largest_first(warehouse, TOP_MERCHANTS)
 
 

@@ -6,7 +6,7 @@ running its remaining layers, or simply by the next run.
 
 import logging
 from collections.abc import Collection
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from strongroom.ingest.raw import read_raw_at
 from strongroom.marts.build import MARTS, build_marts
+from strongroom.marts.extracts import forget_extracts, update_marts
 from strongroom.quality.suites import check_warehouse
-from strongroom.schema import RAW_COLUMNS, typed
-from strongroom.sources.table import TableSpec
+from strongroom.schema import RAW_COLUMNS
+from strongroom.session import side_by_side
+from strongroom.sources.table import BatchTable, TableSpec
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.load import load_tables
 from strongroom.vault.model import HUBS, LINKS, SATELLITES
@@ -26,11 +28,8 @@ log = logging.getLogger(__name__)
 # One run's input, held still so that all its loads see the same rows while the ingest goes on.
 STAGING = TableSpec(name="raw_transactions", layer="raw", columns=RAW_COLUMNS)
 
-# The newest load that each scheduled run took in.
-COMPLETED_RUNS = TableSpec(name="completed_runs", layer="raw", columns=typed("load_date"))
-
-# A batch is dated when its write begins, so it can land after a later-dated batch of another writer.
-OVERLAP = timedelta(hours=1)
+# Per writer of the raw table, the last of its batches that has been through all layers.
+BATCHES_TAKEN = TableSpec(name="batches_taken", layer="progress", columns={"batch": "string"})
 
 LAYER_TABLES = {
     "raw": (STAGING,),
@@ -44,22 +43,30 @@ ALL_TABLES = tuple(spec for specs in LAYER_TABLES.values() for spec in specs)
 
 
 def refresh(warehouse: Warehouse, raw: DataFrame, layers: Collection[str] = LAYERS) -> None:
-    """Bring the chosen layers up to date with raw rows. A failing layer ends the run."""
+    """Bring the chosen layers up to date with any raw rows. A failing layer ends the run.
+
+    The marts are rebuilt from the whole vault, and all of it is tested.
+    """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
+    if not {"links", "satellites"}.isdisjoint(layers):
+        forget_extracts(warehouse)
     for layer in LAYERS:
         if layer in layers:
-            log.info("refreshing layer %s of %s", layer, warehouse.root)
-            _run_layer(warehouse, raw, layer)
+            _run_layer(warehouse, raw, layer, incremental=False)
 
 
-def _run_layer(warehouse: Warehouse, raw: DataFrame, layer: str) -> None:
+def _run_layer(warehouse: Warehouse, raw: DataFrame, layer: str, incremental: bool) -> None:
+    log.info("refreshing layer %s of %s", layer, warehouse.root)
     if layer == "raw":
         warehouse.store(STAGING, raw)
+    elif layer == "gold" and incremental:
+        update_marts(warehouse, warehouse.read(STAGING))
     elif layer == "gold":
         build_marts(warehouse)
     elif layer == "tests":
-        check_warehouse(warehouse).raise_on_failure()
+        touched_by = warehouse.read(STAGING) if incremental else None
+        check_warehouse(warehouse, touched_by=touched_by).raise_on_failure()
     else:
         load_tables(warehouse, LAYER_TABLES[layer], warehouse.read(STAGING))
 
@@ -74,27 +81,41 @@ def refresh_from(
     refresh(warehouse, read_raw_at(warehouse.spark, source, since), layers)
 
 
-def catch_up(warehouse: Warehouse, source: str, overlap: timedelta = OVERLAP) -> None:
-    """Refresh from the rows that are new since the last successful call. Made for a schedule."""
-    runs = warehouse.table(COMPLETED_RUNS)
-    (reached,) = runs.read().agg(F.max("load_date")).first()
-    refresh_from(warehouse, source, since=None if reached is None else reached - overlap)
-    runs.append(warehouse.read(STAGING).agg(F.max("load_date").alias("load_date")))
+def catch_up(warehouse: Warehouse, raw: BatchTable) -> None:
+    """Refresh from the batches that have landed since the last successful call, if there are any.
+
+    Made for a schedule. Going by batch rather than by load time, it opens no older raw file and
+    misses no row that a slow writer or a backfill dated into the past. The tables end as after a
+    `refresh`, but marts and tests shuffle only what the new rows have to do with.
+    """
+
+    def writer(batch: str) -> str:
+        return batch.rsplit("-", 1)[0]
+
+    taken = {writer(batch): batch for (batch,) in warehouse.read(BATCHES_TAKEN).collect()}
+    if news := sorted(batch for batch in raw.batches() if batch > taken.get(writer(batch), "")):
+        rows = raw.read_batches(news)
+        for layer in LAYERS:
+            _run_layer(warehouse, rows, layer, incremental=True)
+        taken |= {writer(batch): batch for batch in news}
+        names = F.explode(F.lit(list(taken.values()))).alias("batch")
+        warehouse.store(BATCHES_TAKEN, warehouse.spark.range(0, 1, 1, 1).select(names))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its layer, its number of rows, its newest load and its sum of amounts."""
-
-    def measure(layer: str, spec: TableSpec) -> DataFrame:
-        latest = F.max("load_date") if "load_date" in spec.columns else F.lit(None)
-        amounts = [F.sum(name) for name in ("amount", "total_amount") if name in spec.columns]
-        return warehouse.read(spec).agg(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("row_count"),
-            latest.cast("timestamp_ntz").alias("latest_load_date"),
-            F.coalesce(*amounts, F.lit(None).cast("double")).alias("amount_sum"),
+    layers = {spec: layer for layer, specs in LAYER_TABLES.items() for spec in specs}
+
+    def measure(spec: TableSpec) -> DataFrame:
+        def column(*names: str) -> str:
+            return next((name for name in names if name in spec.columns), "null")
+
+        return warehouse.read(spec).selectExpr(
+            f"'{spec.name}' as table_name",
+            f"'{layers[spec]}' as layer",
+            "count(*) as row_count",
+            f"max(cast({column('load_date')} as timestamp_ntz)) as latest_load_date",
+            f"sum(double({column('amount', 'total_amount')})) as amount_sum",
         )
 
-    tables = (measure(layer, spec) for layer, specs in LAYER_TABLES.items() for spec in specs)
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(DataFrame.unionByName, side_by_side(warehouse.spark, measure, layers))

@@ -1,8 +1,3 @@
 -- The merchant mart, with the landed messages standing in for the raw table.
-WITH raw_transactions AS (
-    SELECT *, md5(transaction_id) AS transaction_hash_key, md5(customer_id) AS customer_hash_key,
-           md5(account_id) AS account_hash_key, md5(merchant_id) AS merchant_hash_key,
-           date_trunc('second', msg_time) AS load_date
-    FROM $valid_messages
-)
+WITH raw_transactions AS $message_archive_import
 FROM $gold_top_merchants

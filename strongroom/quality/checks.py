@@ -1,17 +1,19 @@
-"""Data tests: rules about rows, unique keys and keys that must resolve in another table.
+"""Data tests: rules about rows, and keys that must be unique, filled or known to another table.
 
 All row rules of a table share one scan. All key tests on the same columns share one shuffle, which
 counts each key's rows per table. Nothing is joined, so neither repeated nor hot keys multiply.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.session import side_by_side
+
 
 class DataTestError(Exception):
     """Raised for a report with failed tests."""
@@ -27,110 +29,124 @@ class RowRule:
 
 
 @dataclass(frozen=True)
-class Unique:
-    """Fails for each row beyond the first of its key."""
+class KeyCheck:
+    """A test that needs to know nothing but how many rows each key has in some tables."""
 
     name: str
     table: str
     key: tuple[str, ...]
 
     def tables(self) -> set[str]:
-        """The tables whose rows must be counted per key."""
+        """The tables whose rows must be counted."""
         return {self.table}
 
-    def failures(self) -> Column:
-        """The failing rows of one key, given its row count in a column per table."""
-        return F.greatest(F.col(self.table) - 1, F.lit(0))
+    def failures(self) -> str:
+        """SQL for the failing rows of one key, given its row count in a column per table."""
+        raise NotImplementedError
+
+    def _lacks_value(self) -> str:
+        return " or ".join(f"{column} is null" for column in self.key)
+
+
+class Unique(KeyCheck):
+    """Fails for each row beyond the first of its key."""
+
+    def failures(self) -> str:
+        return f"greatest({self.table} - 1, 0)"
+
+
+class Filled(KeyCheck):
+    """Fails for each row with a null in its key."""
+
+    def failures(self) -> str:
+        return f"if({self._lacks_value()}, {self.table}, 0)"
 
 
 @dataclass(frozen=True)
-class Resolves:
-    """Fails for each row whose `column` is filled with a value that `parent` does not have."""
+class Resolves(KeyCheck):
+    """Fails for each row whose key is filled with values that `parent` does not have."""
 
-    name: str
-    table: str
-    column: str
     parent: str
 
-    @property
-    def key(self) -> tuple[str, ...]:
-        """The columns by which rows must be counted."""
-        return (self.column,)
-
     def tables(self) -> set[str]:
-        """The tables whose rows must be counted per key."""
         return {self.table, self.parent}
 
-    def failures(self) -> Column:
-        """The failing rows of one key, given its row count in a column per table."""
-        dangles = F.isnotnull(self.column) & (F.col(self.parent) == 0)
-        return F.when(dangles, F.col(self.table)).otherwise(0)
+    def failures(self) -> str:
+        return f"if({self._lacks_value()} or {self.parent} > 0, 0, {self.table})"
 
 
-Check = RowRule | Unique | Resolves
+Check = RowRule | KeyCheck
+Scopes = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
-@dataclass(frozen=True)
 class Report:
-    """One row per test in `results`, and the number of failing rows of those that `failed`."""
-
-    results: DataFrame
-    failed: Mapping[str, int]
+    """The outcome of some checks on named tables. Every check runs, whether or not others fail.
+
+    `scopes` can give, for a key's first column, a `narrowing` to the values that are to be tested.
+    """
+
+    def __init__(
+        self, tables: Mapping[str, DataFrame], checks: Iterable[Check], scopes: Scopes | None = None
+    ):
+        groups = defaultdict(list)
+        for check in checks:
+            groups[check.table if isinstance(check, RowRule) else check.key].append(check)
+        if not groups:
+            raise ValueError("no data test is selected")
+        self._tables, self._groups, self._scopes = tables, list(groups.values()), scopes or {}
+        self._spark = next(iter(tables.values())).sparkSession
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """One row per test: `test_name`, `rows_checked`, `failures` and whether it `passed`."""
+        parts = side_by_side(self._spark, self._evaluate, self._groups)
+        return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+
+    @cached_property
+    def failures(self) -> dict[str, int]:
+        """The number of failing rows of every test."""
+        parts = side_by_side(self._spark, lambda each: self._evaluate(each).collect(), self._groups)
+        return {test.test_name: test.failures for part in parts for test in part}
 
     @property
     def passed(self) -> bool:
         """Whether all tests passed."""
-        return not self.failed
+        return not any(self.failures.values())
 
     def raise_on_failure(self) -> None:
         """Raise a `DataTestError` that names every failed test."""
-        if self.failed:
-            listed = ", ".join(f"{name} ({rows} rows)" for name, rows in self.failed.items())
-            raise DataTestError(f"data tests failed: {listed}")
-
-
-def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> Report:
-    """Run all checks, whether or not some fail."""
-    rules, key_checks = defaultdict(list), defaultdict(list)
-    for check in checks:
-        if isinstance(check, RowRule):
-            rules[check.table].append(check)
-        else:
-            key_checks[check.key].append(check)
-    parts = [_apply_rules(tables[table], group) for table, group in rules.items()]
-    parts += [_check_key(tables, key, group) for key, group in key_checks.items()]
-    if not parts:
-        raise ValueError("no data test is selected")
-    results = reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
-    outcome = results.toArrow()
-    failed = {row["test_name"]: row["failures"] for row in outcome.to_pylist() if not row["passed"]}
-    return Report(results.sparkSession.createDataFrame(outcome, results.schema), failed)
+        if failed := [f"{name} ({rows} rows)" for name, rows in self.failures.items() if rows]:
+            raise DataTestError(f"data tests failed: {', '.join(failed)}")
+
+    def _evaluate(self, group: Sequence[Check]) -> DataFrame:
+        if isinstance(group[0], RowRule):
+            return _apply_rules(self._tables[group[0].table], group)
+        names = sorted(set().union(*(check.tables() for check in group)))
+        in_scope = self._scopes.get(group[0].key[0], lambda rows: rows)
+        return _check_key({name: in_scope(self._tables[name]) for name in names}, group)
 
 
 def _apply_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    return _tally(rows, {rule.name: (F.count("*"), F.count_if(rule.fails)) for rule in rules})
+    verdicts = rows.select(*(rule.fails.alias(rule.name) for rule in rules))
+    return _tally(verdicts, {rule.name: ("count(*)", f"count_if({rule.name})") for rule in rules})
 
 
-def _check_key(
-    tables: Mapping[str, DataFrame], key: Sequence[str], checks: Sequence[Unique | Resolves]
-) -> DataFrame:
-    names = sorted(set().union(*(check.tables() for check in checks)))
-    keys = (tables[name].select(*key, F.lit(name).alias("table")) for name in names)
+def _check_key(tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:
+    key = checks[0].key
+    keys = (rows.selectExpr(*key, f"'{name}' as _table") for name, rows in tables.items())
     census = (
         reduce(DataFrame.unionByName, keys)
         .groupBy(*key)
-        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in names))
+        .agg(*(F.expr(f"count_if(_table = '{name}') as {name}") for name in tables))
     )
-    counts = {check.name: (F.sum(check.table), F.sum(check.failures())) for check in checks}
-    return _tally(census, counts).fillna(0)
+    counts = {check.name: (f"sum({check.table})", f"sum({check.failures()})") for check in checks}
+    return _tally(census, counts)
 
 
-def _tally(rows: DataFrame, counts: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """Evaluate each test's two aggregates in one pass and give them as a row per test."""
-    tests = (
-        F.struct(
-            F.lit(name).alias("test_name"), checked.alias("rows_checked"), failed.alias("failures")
-        )
+def _tally(rows: DataFrame, counts: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Evaluate each test's two SQL aggregates in one pass and give them as a row per test."""
+    tests = ", ".join(
+        f"struct('{name}' test_name, nvl({checked}, 0) rows_checked, nvl({failed}, 0) failures)"
         for name, (checked, failed) in counts.items()
     )
-    return rows.agg(F.array(*tests).alias("tests")).select(F.inline("tests"))
+    return rows.selectExpr(f"array({tests}) as tests").selectExpr("inline(tests)")

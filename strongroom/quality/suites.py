@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_key
 from strongroom.functions.time import event_time
 from strongroom.marts.build import MARTS
-from strongroom.quality.checks import Check, Report, Resolves, RowRule, Unique, run_checks
+from strongroom.operators.joins import narrowing
+from strongroom.quality.checks import Check, Filled, Report, Resolves, RowRule, Unique
 from strongroom.schema import COUNTRIES, CURRENCIES, HASH_KEYS, STATUSES
+from strongroom.session import side_by_side
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.model import HUBS, LINKS, SAT_CUSTOMER, VAULT_TABLES
 
 
-def _run_selected(
-    tables: dict[str, DataFrame], checks: list[Check], selection: Collection[str] | None
-) -> Report:
-    if selection is None:
-        return run_checks(tables, checks)
-    if unknown := set(selection) - tables.keys():
-        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {sorted(tables)}")
-    return run_checks(tables, [check for check in checks if check.table in selection])
+def _selected(checks: list[Check], tables: Collection[str] | None) -> list[Check]:
+    if tables is None:
+        return checks
+    known = {check.table for check in checks}
+    if unknown := set(tables) - known:
+        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {sorted(known)}")
+    return [check for check in checks if check.table in tables]
 
 
 def check_raw(raw: DataFrame) -> Report:
@@ -40,7 +41,7 @@ def check_raw(raw: DataFrame) -> Report:
         "hash_keys_match": reduce(or_, wrong_keys),
     }
     rules = [RowRule(name, "raw", fails) for name, fails in failing.items()]
-    return run_checks({"raw": raw}, rules)
+    return Report({"raw": raw}, rules)
 
 
 def check_adopted_vault(
@@ -50,35 +51,43 @@ def check_adopted_vault(
 
     `selection` limits the tests to those of some of 'hub', 'link' and 'sat'.
     """
-    customer = "customer_hash_key"
+    customer = ("customer_hash_key",)
     is_stale = ~SAT_CUSTOMER.hashdiff().eqNullSafe(F.col("hashdiff"))
     checks = [
-        Unique("hub_key_unique", "hub", (customer,)),
+        Unique("hub_key_unique", "hub", customer),
         Unique("link_key_unique", "link", ("link_hash_key",)),
-        Unique("sat_key_unique", "sat", (customer, "load_date")),
+        Unique("sat_key_unique", "sat", (*customer, "load_date")),
         RowRule("link_account_not_null", "link", F.isnull("account_hash_key")),
         Resolves("link_customer_in_hub", "link", customer, parent="hub"),
         Resolves("sat_customer_in_hub", "sat", customer, parent="hub"),
         Resolves("hub_has_satellite", "hub", customer, parent="sat"),
         RowRule("sat_hashdiff_matches", "sat", is_stale),
     ]
-    return _run_selected({"hub": hub, "link": link, "sat": sat}, checks, selection)
+    return Report({"hub": hub, "link": link, "sat": sat}, _selected(checks, selection))
 
 
-def check_warehouse(warehouse: Warehouse, selection: Collection[str] | None = None) -> Report:
+def check_warehouse(
+    warehouse: Warehouse,
+    selection: Collection[str] | None = None,
+    touched_by: DataFrame | None = None,
+) -> Report:
     """Test that all keys are unique, vault keys are filled, and filled foreign keys resolve.
 
-    `selection` limits the tests to those of some tables, given by name.
+    `selection` limits the tests to those of some tables, given by name. `touched_by` limits them
+    to the hash keys in some raw rows, which are all that loading those can have spoilt.
     """
     specs = (*VAULT_TABLES, *MARTS)
     owners = {spec.hash_key: spec for spec in (*HUBS, *LINKS)}
     checks: list[Check] = [Unique(f"{spec.name}_key_unique", spec.name, spec.key) for spec in specs]
     for spec in VAULT_TABLES:
-        lacks_key = reduce(or_, map(F.isnull, spec.key))
-        checks.append(RowRule(f"{spec.name}_key_filled", spec.name, lacks_key))
+        checks.append(Filled(f"{spec.name}_key_filled", spec.name, spec.key))
         checks += [
-            Resolves(f"{spec.name}_in_{owner.name}", spec.name, column, owner.name)
+            Resolves(f"{spec.name}_in_{owner.name}", spec.name, (column,), owner.name)
             for column, owner in owners.items()
             if column in spec.columns and owner is not spec
         ]
-    return _run_selected({spec.name: warehouse.read(spec) for spec in specs}, checks, selection)
+    tables = side_by_side(warehouse.spark, lambda spec: (spec.name, warehouse.read(spec)), specs)
+    scopes = {}
+    if touched_by is not None:
+        scopes = {key: narrowing(owner.hash_keys_in(touched_by)) for key, owner in owners.items()}
+    return Report(dict(tables), _selected(checks, selection), scopes)

@@ -30,7 +30,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.005)
 
 def approx_known_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a filter of the raw table's transaction ids and ask it about every valid message."""
-    blocks = membership.bloom_filter(read_raw(spark, data_dir), "transaction_id")
+    blocks = membership.summarize_ids(read_raw(spark, data_dir), "transaction_id")
     stored = Warehouse.scratch(spark).store(membership.KNOWN_TRANSACTIONS, blocks)
     messages = valid_messages(read_messages(spark, data_dir))
     ids = materialize(messages.select(*POSITION_COLUMNS, "transaction_id"))

@@ -1,55 +1,32 @@
-"""A Bloom filter kept as a table, so that no single machine ever has to hold it.
+"""Whether an id has been seen before, answered from a stored Bloom filter instead of the ids."""
 
-Each id belongs to one block of eight 64-bit words and sets one bit in each (Putze, Sanders and
-Singler, 2007). A block is a row: building the filter is an aggregation and asking it is a join.
-"""
-
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators import bloom
 from strongroom.operators.joins import skew_join
 from strongroom.sources.table import TableSpec
 
-# Two bytes per id, for about one false alarm in a thousand.
-IDS_PER_BLOCK = 32
-
-_WORDS = [f"word_{place}" for place in range(8)]
-
 KNOWN_TRANSACTIONS = TableSpec(
     name="known_transactions",
     layer="summaries",
-    columns=dict.fromkeys(["block", "block_count", *_WORDS], "bigint"),
+    columns=dict.fromkeys(["block", "block_count", *bloom.WORDS], "bigint"),
     key=("block",),
     order=("block",),
 )
 
 
-def _block(column: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(block_count)).alias("block")
-
-
-def _bit(column: str, word: str) -> Column:
-    return F.expr(f"shiftleft(1L, int(xxhash64('{word}', {column}) & 63))")
-
-
-def bloom_filter(rows: DataFrame, column: str) -> DataFrame:
-    """The blocks of a filter that is sized for, and holds, the values of a column."""
-    (ids,) = rows.agg(F.approx_count_distinct(column)).first()
-    block_count = ids // IDS_PER_BLOCK + 1
-    return rows.groupBy(_block(column, block_count)).agg(
-        F.lit(block_count).alias("block_count"),
-        *(F.bit_or(_bit(column, word)).alias(word) for word in _WORDS),
-    )
+def summarize_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The rows of a table like `KNOWN_TRANSACTIONS` for the values of a column."""
+    block_count = bloom.blocks_needed(rows, column)
+    blocks = bloom.build_blocks(rows, column, block_count)
+    return blocks.withColumn("block_count", F.lit(block_count))
 
 
-def probe(rows: DataFrame, column: str, blocks: DataFrame) -> DataFrame:
-    """Add `maybe_known`, which is false only if the filter certainly lacks the column's value."""
-    (block_count,) = blocks.select("block_count").head() or (1,)
-    placed = rows.select("*", _block(column, block_count))
-    bits_set = (F.col(word).bitwiseAND(_bit(column, word)) != 0 for word in _WORDS)
-    return skew_join(placed, blocks.drop("block_count"), ["block"], "left").select(
-        *rows.columns, F.coalesce(reduce(and_, bits_set), F.lit(False)).alias("maybe_known")
+def probe(rows: DataFrame, column: str, summary: DataFrame) -> DataFrame:
+    """Add `maybe_known`, which is false only if the summary certainly lacks the column's value."""
+    (block_count,) = summary.select("block_count").head() or (1,)
+    placed = rows.select("*", bloom.block_of(column, block_count))
+    return skew_join(placed, summary.drop("block_count"), ["block"], "left").select(
+        *rows.columns, bloom.may_hold(column).alias("maybe_known")
     )

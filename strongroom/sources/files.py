@@ -20,11 +20,13 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return set()
-    # Joined in the JVM, since a call from Python per entry would take minutes on a large folder.
-    entries = file_system.listStatus(location)
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return {path.rpartition("/")[2] for path in listing.splitlines()}
+    return {path.split("/")[-1] for path in _paths(spark, file_system.listStatus(location))}
+
+
+def parents_of(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The names of those folders directly inside `folder` that hold something called `name`."""
+    file_system, pattern = locate(spark, f"{folder}/*/{name}")
+    return {path.split("/")[-2] for path in _paths(spark, file_system.globStatus(pattern))}
 
 
 def leave_marker(spark: SparkSession, path: str) -> None:
@@ -37,3 +39,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it is there already."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
+
+
+def _paths(spark: SparkSession, entries) -> list[str]:
+    # Joined in the JVM, since a call from Python per entry would take minutes on a large folder.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()

@@ -18,6 +18,15 @@ from strongroom.functions.time import MICROSECOND, day_number, in_range, month_n
 from strongroom.schema import Columns, ddl
 from strongroom.sources import files
 
+_NEARLY_UNIQUE = ("transaction_hash_key", "link_hash_key", "transaction_id", "event_timestamp")
+
+# Most of the bytes are hex digits, which Zstandard halves and Snappy cannot shrink.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE},
+}
+
 
 @dataclass(frozen=True)
 class Period:
@@ -172,7 +181,8 @@ class Table:
             self.conform(rows)
             .withColumns(partitioning)
             .sortWithinPartitions(*partitioning, *self.spec.order)
-            .write.partitionBy(*partitioning)
+            .write.options(**_PARQUET_OPTIONS)
+            .partitionBy(*partitioning)
         )
 
     def _overwrite(self, rows: DataFrame) -> None:
@@ -190,6 +200,8 @@ class BatchTable(Table):
 
     A batch has a folder of its own within each period, and a marker that is left after its last
     file. Readers pass over batches without a marker; a second attempt at one overwrites the first.
+
+    A writer of several batches names them `<writer>-<number>`, in the order in which they land.
     """
 
     MARKERS = "_landed"
@@ -204,21 +216,37 @@ class BatchTable(Table):
 
     def land(self, rows: DataFrame, batch: str) -> None:
         """Add rows under a batch name, unless a batch of that name has landed before."""
-        if not self.has_landed(batch):
-            self._overwrite(rows.withColumn("batch", F.lit(batch)))
-            files.leave_marker(self.spark, f"{self.path}/{self.MARKERS}/{batch}")
+        if self.has_landed(batch):
+            return
+        # An interrupted attempt may have dated its rows into a period for which this one has none.
+        periods = files.parents_of(self.spark, self.path, f"batch={batch}")
+        leftovers = [f"{period}/batch={batch}" for period in periods]
+        self.replace(rows.withColumn("batch", F.lit(batch)), leftovers)
+        files.leave_marker(self.spark, f"{self.path}/{self.MARKERS}/{batch}")
 
     def append(self, rows: DataFrame) -> None:
         self.land(rows, uuid.uuid4().hex)
 
+    def batches(self) -> set[str]:
+        """The names of all batches that have landed."""
+        return files.names_in(self.spark, f"{self.path}/{self.MARKERS}")
+
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows of some batches that have landed; no file of another one is opened."""
+        return self.read_folders(self._folders_of(batches)).drop("batch")
+
     def folders(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
         # Markers are listed first, so a batch that lands meanwhile is left out as a whole.
-        markers = files.names_in(self.spark, f"{self.path}/{self.MARKERS}")
-        landed = {f"batch={batch}" for batch in markers}
+        return self._folders_of(self.batches(), since, until)
+
+    def _folders_of(
+        self, batches: Iterable[str], since: datetime | None = None, until: datetime | None = None
+    ) -> list[str]:
+        wanted = {f"batch={batch}" for batch in batches}
         return [
             f"{period}/{batch}"
             for period in super().folders(since, until)
-            for batch in sorted(landed & files.names_in(self.spark, f"{self.path}/{period}"))
+            for batch in sorted(wanted & files.names_in(self.spark, f"{self.path}/{period}"))
         ]
 
     def _written_columns(self) -> Columns:

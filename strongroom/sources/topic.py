@@ -3,11 +3,12 @@
 Both deliver `MESSAGE_COLUMNS`, so no job knows which of them it reads.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package."""
+    """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package.
+
+    `options` go to the connector as they are, for reading and for writing.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
         """Source options. Offsets lost to retention are passed over instead of ending the job."""
@@ -57,6 +62,9 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false",
+            # Divides a hot partition or a long backlog among several tasks.
+            "maxRecordsPerPartition": "250000",
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
@@ -66,6 +74,7 @@ class KafkaTopic:
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.retries": "3",
+            **self.options,
         }
 
     def subscribe(self, spark: SparkSession, start: StartPosition, progress: str) -> DataFrame:
@@ -114,11 +123,11 @@ class FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else the folder at that path."""
-    if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(servers, name or "transactions")
-    return FolderTopic(address)
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else a folder."""
+    url = urlsplit(address)
+    if url.scheme != "kafka":
+        return FolderTopic(address)
+    return KafkaTopic(url.netloc, url.path.strip("/") or "transactions", dict(parse_qsl(url.query)))
 
 
 def even_cuts(rows: DataFrame, time: str, stages: int) -> list[datetime]:

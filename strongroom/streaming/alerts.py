@@ -16,7 +16,7 @@ from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.dedup import first_copies
+from strongroom.streaming.dedup import salt
 from strongroom.streaming.lifecycle import (
     DEFAULT_INTERVAL,
     PARTITION_LAG,
@@ -66,7 +66,8 @@ VELOCITY_ALERTS = TableSpec(
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
     """What alerts need of the vault's current customers, computed once for all batches."""
-    known = customers.select("customer_id", "version_load_date", "customer_email", "customer_country")
+    details = ("customer_email", "customer_country")
+    known = customers.select("customer_id", "version_load_date", *details)
     return materialize(
         last_per_key(known, ["customer_id"], ["version_load_date"]).selectExpr(
             "customer_id",
@@ -118,12 +119,15 @@ def account_bursts(messages: DataFrame) -> DataFrame:
         messages.where(is_filled("account_id"))
         .withColumn("received", with_zone("msg_time"))
         .withWatermark("received", interval_text(BURST_WINDOW + PARTITION_LAG))
-        .select("received", "account_id", "amount", "msg_offset", facts.alias("kind", "fact"))
+        .select("received", "account_id", "amount", salt(), facts.alias("kind", "fact"))
         .withColumn("window", window)
         .drop("received")
     )
+    # With the window in the key, a fact is remembered until the watermark has passed its end.
+    fact = ["window", "account_id", "kind", "fact"]
     return (
-        first_copies(windowed, ["window", "account_id", "kind", "fact"])
+        windowed.dropDuplicates([*fact, "salt"])
+        .dropDuplicates(fact)
         .groupBy("window", "account_id")
         .agg(
             F.count_if(F.col("kind") == "transaction").alias("transaction_count"),

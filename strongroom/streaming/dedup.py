@@ -1,9 +1,8 @@
 """Dropping messages that a sender delivered more than once."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,28 +32,32 @@ FIRST_COPIES = TableSpec(
 )
 
 
-def first_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Drop repeats from a watermarked stream of messages, forgetting them as the watermark passes.
+def salt() -> Column:
+    """Divides the copies of a message among `SALTS` groups, for a first pass of deduplication.
 
-    Spark's deduplication has no map-side step, so a flood of copies would all meet in one task. A
-    first pass, salted by offset, leaves at most `SALTS` of them for the second.
+    Spark's deduplication has no map-side step, so a flood of copies would all meet in one task.
+    """
+    return F.pmod(F.hash("msg_offset"), F.lit(SALTS)).alias("salt")
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """A stream of messages without the repeats that follow within `HORIZON`.
+
+    The horizon runs on the topic's clock: senders' times may be weeks old or unreadable.
     """
     return (
-        stream.withColumn("salt", F.pmod(F.hash("msg_offset"), F.lit(SALTS)))
-        .dropDuplicatesWithinWatermark([*identity, "salt"])
-        .dropDuplicatesWithinWatermark(list(identity))
-        .drop("salt")
+        messages.select("*", with_zone("msg_time").alias("received"), salt())
+        .withWatermark("received", interval_text(HORIZON))
+        .dropDuplicatesWithinWatermark([*IDENTITY, "salt"])
+        .dropDuplicatesWithinWatermark(list(IDENTITY))
+        .drop("received", "salt")
     )
 
 
 def start_dedup(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append the first copy of each message to `FIRST_COPIES`.
-
-    The horizon runs on the topic's clock: senders' times may be weeks old or unreadable.
-    """
+    """Append the first copy of each message to `FIRST_COPIES`."""
     messages, progress = follow_payments(topic, warehouse, FIRST_COPIES)
-    clocked = messages.withColumn("received", with_zone("msg_time"))
-    fresh = first_copies(clocked.withWatermark("received", interval_text(HORIZON)), IDENTITY)
-    return start_stream(fresh, append_to(warehouse.batch_table(FIRST_COPIES)), progress, every)
+    sink = append_to(warehouse.batch_table(FIRST_COPIES))
+    return start_stream(first_copies(messages), sink, progress, every)

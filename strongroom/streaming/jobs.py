@@ -14,7 +14,7 @@ from strongroom.analytics.payments import read_payments
 from strongroom.ingest.raw import RAW
 from strongroom.learning.fraud import FraudModel, observations, with_past
 from strongroom.sources.datasets import read_dataset, read_messages, read_raw
-from strongroom.sources.scratch import materialize, scratch_path
+from strongroom.sources.scratch import scratch_path
 from strongroom.sources.topic import FolderTopic, deliver, even_cuts
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming import alerts, dedup, pending, scoring, sessions, totals, windows
@@ -92,15 +92,16 @@ def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fraud model on what was known before the topic, and score its messages."""
-    payments = materialize(read_payments(spark, data_dir))
+    earlier = with_past(observations(read_payments(spark, data_dir)))
     chargebacks = read_dataset(spark, data_dir, "chargebacks")
     (topic_start,) = read_messages(spark, data_dir).agg({"msg_time": "min"}).first()
     model_path = scratch_path(spark, "fraud-model")
-    FraudModel.train(with_past(observations(payments)), chargebacks, topic_start).save(model_path)
+    FraudModel.train(earlier, chargebacks, topic_start).save(model_path)
+    model = FraudModel.load(spark, model_path)
 
     def score(topic: FolderTopic, warehouse: Warehouse, every: None) -> StreamingQuery:
-        scoring.seed_history(warehouse, payments)
-        return scoring.start_fraud_scoring(topic, warehouse, model_path, every)
+        scoring.seed_history(warehouse, earlier)
+        return scoring.start_fraud_scoring(topic, warehouse, model, every)
 
     return replay_topic(spark, data_dir, score).batch_table(scoring.FRAUD_SCORES).read()
 

@@ -1,12 +1,25 @@
-"""Scoring messages for fraud as they arrive, against a payment history that grows with them."""
+"""Scoring messages for fraud as they arrive, against each payer's history so far.
+
+That history is one row per payer, however many payments lie behind it. Beside it, the transactions
+of the last days are remembered, so that their updates and repeats are judged against the same past
+as their first message and do not look like a burst of payments.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.learning.fraud import OBSERVATION_COLUMNS, FraudModel, observations, with_past
-from strongroom.operators.joins import skew_join
+from strongroom.learning.fraud import (
+    OBSERVATION_COLUMNS,
+    PAST_TYPE,
+    FraudModel,
+    latest_per_payer,
+    observations,
+    with_past,
+)
+from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.pick import first_per_key
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
@@ -20,58 +33,78 @@ from strongroom.streaming.lifecycle import (
     start_stream,
 )
 
+# A message that follows its transaction's first by more than this may count as a new payment.
+MEMORY = timedelta(hours=72)
+
+_SHOWN = (*POSITION_COLUMNS, "msg_time", "account_id", "amount")
+_KEY = ["payer", "transaction_id"]
+
 PAYER_HISTORY = TableSpec(
     name="payer_history",
     layer="live",
-    columns=OBSERVATION_COLUMNS,
-    key=("payer", "transaction_id"),
-    order=("payer", "paid_at"),
+    columns={**OBSERVATION_COLUMNS, "past": PAST_TYPE},
+    key=("payer",),
+    order=("payer",),
+)
+
+FIRST_SIGHTINGS = TableSpec(
+    name="scored_transactions",
+    layer="live",
+    columns=PAYER_HISTORY.columns,
+    order=("transaction_id",),
+    period=Period("msg_day", "paid_at", daily=True),
 )
 
 FRAUD_SCORES = TableSpec(
     name="fraud_scores",
     layer="live",
-    columns=typed(
-        *POSITION_COLUMNS, "msg_time", "transaction_id", "account_id", "amount", fraud_score="double"
-    ),
+    columns=typed(*_SHOWN, "transaction_id", fraud_score="double"),
     key=tuple(POSITION_COLUMNS),
     order=("msg_time",),
     period=Period("msg_month", "msg_time"),
 )
 
 
-def seed_history(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Begin the history with the payments from before the stream. Later calls do nothing."""
-    warehouse.batch_table(PAYER_HISTORY).land(observations(payments), "seed")
+def is_seeded(warehouse: Warehouse) -> bool:
+    """Whether the payers' history has been begun."""
+    return bool(warehouse.table(PAYER_HISTORY).folders())
+
+
+def seed_history(warehouse: Warehouse, earlier: DataFrame) -> None:
+    """Begin the history, unless that was done, with the payments before the stream `with_past`."""
+    if not is_seeded(warehouse):
+        warehouse.store(PAYER_HISTORY, latest_per_payer(earlier))
 
 
 def start_fraud_scoring(
     topic: Topic,
     warehouse: Warehouse,
-    model_path: str,
+    model: FraudModel,
     every: timedelta | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Append a score for each valid message to `FRAUD_SCORES`.
-
-    A transaction enters the history with its first message, at the topic's time. Its updates and
-    repeats are judged against that same past, so they do not look like a burst of payments.
-    """
-    model = FraudModel.load(warehouse.spark, model_path)
-    history, scores = warehouse.batch_table(PAYER_HISTORY), warehouse.batch_table(FRAUD_SCORES)
-    key = PAYER_HISTORY.key
+    """Append a score for each valid message to `FRAUD_SCORES`. Time is that of the topic."""
+    history = warehouse.table(PAYER_HISTORY)
+    sightings, scores = warehouse.batch_table(FIRST_SIGHTINGS), warehouse.batch_table(FRAUD_SCORES)
 
     def advance(messages: DataFrame, number: int) -> None:
-        payments = messages.withColumn("paid_at", messages["msg_time"])
-        shown = (*POSITION_COLUMNS, "msg_time", "account_id", "amount")
-        news = materialize(observations(payments, *shown))
-        payers = news.select("payer").distinct()
-        held = skew_join(history.read(), payers, ["payer"], "left_semi")
-        timeline = first_per_key(held.unionByName(news.drop(*shown)), key, ["paid_at"])
-        pasts = with_past(timeline).select(*key, "past")
-
         name = batch_name(messages, number)
-        scores.land(model.score(skew_join(news, pasts, key)), name)
-        history.land(news, name)
+        news = materialize(observations(messages.withColumn("paid_at", F.col("msg_time")), *_SHOWN))
+        (start,) = news.agg(F.min("msg_time")).first()
+        if start is None:
+            return
+
+        def remembered() -> DataFrame:
+            return narrowed_to(sightings.read(since=start - MEMORY), news.select("transaction_id"))
+
+        # The sightings land first and all else follows from them, so a replay counts none twice.
+        if not sightings.has_landed(name):
+            firsts = first_per_key(news.drop(*_SHOWN), _KEY, ["paid_at"])
+            payers = narrowed_to(history.read(), news.select("payer"))
+            sightings.land(with_past(firsts.join(remembered(), _KEY, "left_anti"), payers), name)
+        pasts = first_per_key(remembered(), _KEY, ["paid_at"]).select(*_KEY, "past")
+        scores.land(model.score(skew_join(news, pasts, _KEY)), name)
+        moved_on = latest_per_payer(sightings.read_batches([name]))
+        history.replace(history.read().join(moved_on, "payer", "left_anti").unionByName(moved_on))
 
     messages, progress = follow_payments(topic, warehouse, FRAUD_SCORES)
     return start_stream(messages, advance, progress, every)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.functions.money import MONEY, to_cents
 from strongroom.functions.rules import has_status
+from strongroom.operators.joins import narrowed_to
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
@@ -60,7 +61,9 @@ def start_merchant_totals(
     def advance(messages: DataFrame, number: int) -> None:
         name = batch_name(messages, number)
         news = materialize(_newest(messages.select(*STATE_LOG.columns)))
-        former = materialize(_newest(states.read().join(news, "transaction_id", "left_semi")))
+        ids = news.select("transaction_id")
+        held = _newest(narrowed_to(states.read(), ids))
+        former = materialize(held.join(ids, "transaction_id", "left_semi"))
         if totals.read().select("as_of_batch").head() != (name,):
             _move(totals, _newest(former.unionByName(news)), former, name)
         states.land(news, name)

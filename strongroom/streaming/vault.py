@@ -23,6 +23,7 @@ def start_vault_load(
     def load(batch: DataFrame, number: int) -> None:
         load_vault(warehouse, materialize(batch))
 
-    reader = warehouse.spark.readStream.schema(ddl(RAW_COLUMNS))
+    # A file that vanishes has been rewritten, and its successor comes with a later batch.
+    reader = warehouse.spark.readStream.schema(ddl(RAW_COLUMNS)).option("ignoreMissingFiles", True)
     raw = reader.parquet(source, recursiveFileLookup=True)
     return start_stream(raw, load, warehouse.path("progress", "vault"), every)

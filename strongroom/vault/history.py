@@ -1,5 +1,6 @@
 """Views of the vault through time: current rows, validity periods and snapshots."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,9 +10,30 @@ from strongroom.functions.time import day_of
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import Following, Previous, row_number, scan
 from strongroom.operators.pick import first_per_key, last_per_key, mark_all_but_first
-from strongroom.schema import PERSONAL_DETAILS, typed
+from strongroom.schema import HASH_KEYS, LOAD_COLUMNS, PERSONAL_DETAILS, typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Period, TableSpec
+from strongroom.sources.table import LOAD_MONTH, Period, TableSpec
+from strongroom.vault.model import HUBS, PARTIES
+
+RECORD_TRACKING = TableSpec(
+    name="sat_record_tracking",
+    layer="vault",
+    columns={"hub_name": "string", "hash_key": "string", "business_key": "string", **LOAD_COLUMNS},
+    key=("hub_name", "hash_key", *LOAD_COLUMNS),
+    order=("hub_name", "hash_key", "load_date"),
+    period=LOAD_MONTH,
+)
+
+LINK_EFFECTIVITY = TableSpec(
+    name="sat_link_effectivity",
+    layer="vault",
+    columns={
+        **typed("link_hash_key", version_no="bigint"),
+        **typed(*PARTIES, valid_from="timestamp_ntz", valid_to="timestamp_ntz"),
+    },
+    key=("link_hash_key", "version_no"),
+    order=("link_hash_key", "version_no"),
+)
 
 POINT_IN_TIME = TableSpec(
     name="pit_customer",
@@ -60,19 +82,28 @@ def current_customers(hub: DataFrame, info: DataFrame) -> DataFrame:
     return customers.join(latest, "customer_hash_key")
 
 
-def customer_changes(raw: DataFrame) -> DataFrame:
-    """A type 2 customer dimension. Unlike the satellite, it records a return to a former state."""
-    key, order = ["customer_id"], ["valid_from"]
-    sightings = raw.selectExpr(*key, *PERSONAL_DETAILS, "load_date as valid_from")
-    states = first_per_key(sightings, [*key, *order], PERSONAL_DETAILS)
-    state = F.struct(*PERSONAL_DETAILS)
+def change_periods(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """A type 2 dimension: one numbered period for each stretch in which a key's state held.
+
+    Unlike a satellite, it records a return to a former state. Of the states that were loaded in the
+    same second, the smallest counts.
+    """
+    order, state = ["valid_from"], F.struct(*attributes)
+    sightings = rows.selectExpr(key, *attributes, "load_date as valid_from")
     changes = (
-        scan(states, key, order, former=Previous(state))
-        .where(~state.eqNullSafe(F.col("former")))
-        .drop("former")
+        scan(first_per_key(sightings, [key, *order], attributes), [key], order, was=Previous(state))
+        .where(~state.eqNullSafe(F.col("was")))
+        .drop("was")
     )
-    periods = scan(changes, key, order, version_no=row_number(), valid_to=Following("valid_from"))
-    return periods.select(*key, "version_no", *PERSONAL_DETAILS, "valid_from", "valid_to")
+    periods = scan(changes, [key], order, version_no=row_number(), valid_to=Following("valid_from"))
+    return periods.select(key, "version_no", *attributes, "valid_from", "valid_to")
+
+
+def key_sightings(raw: DataFrame) -> DataFrame:
+    """Each load and source in which a hub's key was seen, of which the hub keeps only the first."""
+    hubs = ", ".join(f"'{hub.name}', {hub.hash_key}, {HASH_KEYS[hub.hash_key]}" for hub in HUBS)
+    keys = f"stack({len(HUBS)}, {hubs}) as (hub_name, hash_key, business_key)"
+    return raw.selectExpr(keys, *LOAD_COLUMNS).where(F.isnotnull("hash_key")).distinct()
 
 
 def _monday_on_or_after(moment: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.time import in_range
 from strongroom.operators.joins import skew_join
 from strongroom.operators.merge import upsert
+from strongroom.schema import PERSONAL_DETAILS
 from strongroom.sources.datasets import read_dataset, read_raw
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ from strongroom.vault.model import (
     HUB_MERCHANT,
     HUBS,
     LINK_TRANSACTION,
+    PARTIES,
     SAT_CUSTOMER,
     SAT_TRANSACTION,
     VaultSpec,
@@ -108,6 +110,13 @@ def sat_upsert_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upsert_outcomes(SAT_CUSTOMER, former, SAT_CUSTOMER.derive(read_raw(spark, data_dir)))
 
 
+def link_upsert_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a full rescan overrule an older feed's link, transaction by transaction."""
+    former = read_dataset(spark, data_dir, "prior_link_transaction")
+    incoming = LINK_TRANSACTION.derive(read_raw(spark, data_dir))
+    return _upsert_outcomes(LINK_TRANSACTION, former, incoming)
+
+
 def link_incremental_merge(
     spark: SparkSession, data_dir: str, since: datetime | None = datetime(2025, 1, 8)
 ) -> DataFrame:
@@ -154,7 +163,20 @@ def customer_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a customer's details, with the period in which the new state held."""
-    return history.customer_changes(read_raw(spark, data_dir))
+    return history.change_periods(read_raw(spark, data_dir), "customer_id", PERSONAL_DETAILS)
+
+
+def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which parties each transaction had from when to when; the link knows only the first."""
+    raw = read_raw(spark, data_dir).withColumnRenamed("transaction_hash_key", "link_hash_key")
+    periods = history.change_periods(raw, "link_hash_key", PARTIES)
+    return Warehouse.scratch(spark).store(history.LINK_EFFECTIVITY, periods).read()
+
+
+def hub_record_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every distinct sighting of a customer, account or merchant by load time and source."""
+    sightings = history.key_sightings(read_raw(spark, data_dir))
+    return Warehouse.scratch(spark).store(history.RECORD_TRACKING, sightings).read()
 
 
 def customer_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.time import in_range
-from strongroom.operators.joins import narrowed_to
+from strongroom.operators.joins import narrowing
 from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
 from strongroom.session import side_by_side
@@ -38,15 +38,14 @@ def merge(
     """
     spec: VaultSpec = table.spec
     raw = raw.where(in_range("load_date", since))
-    incoming = spec.sightings(raw)
     if not table.folders():
-        table.append(spec.to_stored(spec.converge(incoming)))
+        table.append(spec.first_load(raw))
         return
     if (start := earliest_load(raw)) is None:
         return
 
-    concerned = spec.hash_keys_in(raw)
-    settled, recent = narrowed_to(table.stored(until=start), concerned), table.stored(since=start)
+    incoming, concerned = spec.sightings(raw), narrowing(spec.hash_keys_in(raw))
+    settled, recent = concerned(table.stored(until=start)), table.stored(since=start)
 
     def unless_settled(winners: DataFrame) -> DataFrame:
         return spec.to_stored(winners.join(settled, list(spec.identity), "left_anti"))
@@ -54,7 +53,7 @@ def merge(
     if recent.isEmpty():
         table.append(unless_settled(spec.converge(incoming)))
     else:
-        winners = _contest(spec, narrowed_to(recent, concerned), incoming, stored_wins_ties)
+        winners = _contest(spec, concerned(recent), incoming, stored_wins_ties)
         _store_changes(table, unless_settled(winners))
 
 

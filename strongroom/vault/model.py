@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hashdiff
 from strongroom.functions.money import amount_text
 from strongroom.operators.pick import first_per_key, mark_all_but_first
+from strongroom.operators.skew import in_one_shuffle
 from strongroom.schema import LOAD_COLUMNS, PERSONAL_DETAILS, typed
 from strongroom.sources.table import LOAD_MONTH, Period, TableSpec
 
@@ -47,11 +48,7 @@ class VaultSpec(TableSpec):
 
     def sightings(self, raw: DataFrame) -> DataFrame:
         """The raw rows that could be a first sighting, in the table's shape."""
-        content = [name for name in self.columns if name not in ("hashdiff", "load_date")]
-        if self.recurs:
-            # A hash aggregate, which spares the bulk of the rows being sorted and fingerprinted.
-            return self._keyed(raw).groupBy(*content).agg(F.min("load_date").alias("load_date"))
-        return self._keyed(raw).select(*content, "load_date")
+        return self._condensed(raw)
 
     def converge(self, sightings: DataFrame, **totals: Column) -> DataFrame:
         """Reduce sightings to the first of each `identity`."""
@@ -66,6 +63,17 @@ class VaultSpec(TableSpec):
         """What readers find in the table after exactly these raw rows were loaded."""
         return self.converge(self.sightings(raw))
 
+    def first_load(self, raw: DataFrame) -> DataFrame:
+        """What is written when these raw rows are loaded into an empty table."""
+        return self.derive(raw)
+
+    def _condensed(self, raw: DataFrame) -> DataFrame:
+        content = [name for name in self.columns if name not in ("hashdiff", "load_date")]
+        if self.recurs:
+            # A hash aggregate, which spares the bulk of the rows being sorted and fingerprinted.
+            return self._keyed(raw).groupBy(*content).agg(F.min("load_date").alias("load_date"))
+        return self._keyed(raw).select(*content, "load_date")
+
     def _keyed(self, raw: DataFrame) -> DataFrame:
         rows = raw.withColumnRenamed("transaction_hash_key", "link_hash_key")
         return rows.where(F.isnotnull(self.hash_key))
@@ -96,7 +104,7 @@ class Satellite(VaultSpec):
         return hashdiff(*texts)
 
     def sightings(self, raw: DataFrame) -> DataFrame:
-        return super().sightings(raw).withColumn("hashdiff", self.hashdiff())
+        return self._condensed(raw).withColumn("hashdiff", self.hashdiff())
 
     def states(self, raw: DataFrame) -> DataFrame:
         """The first sighting of each state."""
@@ -112,6 +120,12 @@ class Satellite(VaultSpec):
     def derive(self, raw: DataFrame) -> DataFrame:
         return self.versions(self.states(raw))
 
+    def first_load(self, raw: DataFrame) -> DataFrame:
+        def history(rows: DataFrame) -> DataFrame:
+            return self.to_stored(self.converge(rows.withColumn("hashdiff", self.hashdiff())))
+
+        return in_one_shuffle(self._condensed(raw), [self.hash_key], history, like=self._keyed(raw))
+
 
 def first_seen(
     name: str, key: str, columns: tuple[str, ...], ties: tuple[str, ...], recurs: bool = True
