@@ -1,13 +1,28 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from strongroom.catalog import all_jobs
 from strongroom.session import build_session
 from strongroom.sources.topic import FolderTopic
 from strongroom.sources.warehouse import Warehouse
 from tests import hostile_data
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings, write_datasets
+
+# Many short jobs on a local disk: these spare compile time and file system calls.
+QUICK_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +38,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            **QUICK_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -30,36 +46,70 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    """Makes every join take the way it would take with large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def spark_at_scale(spark):
+    """A session in which no table counts as small, so that jobs take their large-scale plans."""
+    session = spark.newSession()
+    for name, value in NO_BROADCAST.items():
+        session.conf.set(name, value)
+    return session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir(data_root):
-    return str(data_root / "sf0.001")
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes the main session behave like `spark_at_scale` for one test."""
+    with settings(spark, NO_BROADCAST):
+        yield
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dirs(tmp_path_factory):
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "tiny": str(root / "sf0.001"),
+        "small": str(root / "sf0.01"),
+        "medium": str(root / "sf0.1"),
+        "hostile": hostile_data.write(tmp_path_factory.mktemp("hostile")),
+        "empty": write_datasets(tmp_path_factory.mktemp("empty")),
+    }
+
+
+def _wanted_run(test):
+    """The job and the data that a test asks for, by its parameters or its `job` mark."""
+    parameters = test.callspec.params if hasattr(test, "callspec") else {}
+    mark = test.get_closest_marker("job")
+    chosen = {"job": mark.args[0], **mark.kwargs, **parameters} if mark else parameters
+    return chosen["job"], chosen["data"]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, spark_at_scale, data_dirs):
+    """Starts the jobs of all of a module's selected tests, since one alone leaves cores idle."""
+
+    def run(job, data):
+        session = spark_at_scale if data == "hostile" else spark
+        return all_jobs()[job](session, data_dirs[data]).toArrow()
+
+    wanted = dict.fromkeys(
+        _wanted_run(test)
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+    pool = ThreadPoolExecutor(6)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture
+def result(request, runs):
+    """What the test's job returned on the test's data, as an Arrow table."""
+    return runs[_wanted_run(request.node)].result()
 
 
-@pytest.fixture(scope="session")
-def hostile_dir(tmp_path_factory):
-    return hostile_data.write(tmp_path_factory.mktemp("hostile"))
+@pytest.fixture
+def data_dir(request, data_dirs):
+    """The folder on which `result` was computed."""
+    return data_dirs[_wanted_run(request.node)[1]]
 
 
 @pytest.fixture

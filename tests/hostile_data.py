@@ -13,7 +13,8 @@ from strongroom.schema import PAYMENT_FIELDS, PERSONAL_DETAILS
 from tests.support import md5, raw_row, record, write_datasets
 
 NAMES = ["Ann", "ann ", "Anna", "Anja", "An", "Änn", "änn", "A😀n", "Nan", "a", "b", "", " ", None]
-AMOUNTS = [0.004, 1.005, 2.675, 9.99, 10.0, 10.001, 11.5, 100.0, 100.01, 5000.0, 5000.01, 12345678.9]
+AMOUNTS = [0.004, 1.005, 2.675, 9.99, 10.0, 10.001, 11.5]
+AMOUNTS += [100.0, 100.01, 5000.0, 5000.01, 12345678.9]
 STATUSES = ["completed"] * 5 + ["failed"] * 5 + ["pending"] * 2 + ["FAILED", "", None]
 UNREADABLE_TIMES = [
     None,
@@ -110,13 +111,15 @@ def _messages(dice: random.Random, count: int) -> list[dict]:
     for _ in range(count):
         day = datetime(2025, 7, dice.choice([1, 2, 3, 4, 5, 7, 8, 9]))
         received = day + timedelta(minutes=5 * dice.randrange(12))
-        fields = _record(dice, received - timedelta(minutes=dice.choice([0, 0, 30, 60, -60, 65, 2880])))
+        age = timedelta(minutes=dice.choice([0, 0, 30, 60, -60, 65, 2880]))
+        fields = _record(dice, received - age)
         # Only near copies are certain to be recognised, so amounts tell distant days apart.
         fields["amount"] += day.day // 3
         value = _message_value(dice, fields)
         for delay in dice.choice([[0], [0], [0], [0, 0], [0, 20]]):
             offset += dice.choice([1, 1, 1, 5])
-            position = {"msg_partition": _hot_or(dice, 0, len(messages) // 400), "msg_offset": offset}
+            partition = _hot_or(dice, 0, len(messages) // 400)
+            position = {"msg_partition": partition, "msg_offset": offset}
             time = received + timedelta(hours=delay)
             messages.append(position | {"msg_time": time, "msg_key": None, "msg_value": value})
     return messages

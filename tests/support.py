@@ -1,21 +1,25 @@
 """Building small inputs and comparing results. All people and payments here are made up."""
 
 import hashlib
+import io
 import json
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strongroom.schema import HASH_KEYS, MESSAGE_COLUMNS, RAW_COLUMNS
+from strongroom.schema import HASH_KEYS, MESSAGE_COLUMNS, RAW_COLUMNS, ddl
 from strongroom.sources.datasets import DATASETS
 
 START = datetime(2025, 3, 1, 12)
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -81,7 +85,7 @@ def arrow_table(rows, columns) -> pa.Table:
 
 
 def frame(spark, rows, **columns):
-    return spark.createDataFrame(arrow_table(rows, columns))
+    return spark.createDataFrame(arrow_table(rows, columns), StructType.fromDDL(ddl(columns)))
 
 
 def raw_frame(spark, *rows):
@@ -89,8 +93,11 @@ def raw_frame(spark, *rows):
 
 
 def send(topic, *messages) -> None:
+    """Add a file of messages, which a running stream sees only once it is complete."""
     Path(topic.path).mkdir(exist_ok=True)
-    pq.write_table(arrow_table(messages, MESSAGE_COLUMNS), f"{topic.path}/{uuid.uuid4()}.parquet")
+    draft = Path(topic.path, "_draft")
+    pq.write_table(arrow_table(messages, MESSAGE_COLUMNS), draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4()}.parquet"))
 
 
 def write_datasets(folder, **tables) -> str:
@@ -101,13 +108,21 @@ def write_datasets(folder, **tables) -> str:
     return str(folder)
 
 
-def run_sql(data_dir, statement) -> pa.Table:
+def run_sql(data_dir, statement, **more_tables) -> pa.Table:
     with duckdb.connect() as database:
+        for name, table in more_tables.items():
+            database.register(name, table)
         for name in DATASETS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()
 
 
+def figures(data_dir, statement, **more_tables) -> tuple:
+    """The values in the only row of a statement's result."""
+    (row,) = rows_of(run_sql(data_dir, statement, **more_tables))
+    return row
+
+
 def _sort_key(row):
     """Exact values first, so that rounding in a sum cannot change the order of rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -140,6 +155,24 @@ def assert_same_rows(actual, expected) -> None:
         assert all(map(_same, found, wanted)), f"{found} instead of {wanted}"
 
 
+def plan_of(rows) -> str:
+    """The physical plan, with every operator's details."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def shuffles_in(rows) -> int:
+    return plan_of(rows).count(") Exchange")
+
+
+def largest_task_share(rows) -> float:
+    """The share of a result that its fullest partition holds, before small ones are merged."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def data_files(path) -> set[Path]:
     return set(Path(path).rglob("*.parquet"))
 

@@ -1,35 +1,31 @@
-"""Every job that has a SQL definition returns exactly what that definition says."""
+"""Every job that has a SQL definition returns exactly what that definition says.
+
+On the hostile data, with its hot keys and ties, jobs take the plans that large tables would get.
+"""
 
 import pytest
 
 from strongroom.catalog import all_jobs
 from strongroom.definitions import has_definition, sql_definition
-from tests.support import assert_same_rows, run_sql, write_datasets
+from tests.support import assert_same_rows, run_sql
 
-JOBS = all_jobs()
-DEFINED = [name for name in JOBS if has_definition(name)]
+FIXED_REPORTS = {
+    "anomaly_rule_backtest": 7,
+    "raw_quality_tests": 7,
+    "vault_integrity_tests": 8,
+    "vault_refresh_run": 10,
+}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_dir, name):
-    expected = run_sql(small_dir, sql_definition(name))
+@pytest.mark.parametrize("data", ["small", "hostile"])
+@pytest.mark.parametrize("job", [job for job in all_jobs() if has_definition(job)])
+def test_job_equals_its_definition(job, data, data_dir, result):
+    expected = run_sql(data_dir, sql_definition(job))
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, small_dir), expected)
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_hot_keys_and_ties_without_broadcast(spark, hostile_dir, no_broadcast, name):
-    expected = run_sql(hostile_dir, sql_definition(name))
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, hostile_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    fixed_reports = {
-        "anomaly_rule_backtest": 7,
-        "raw_quality_tests": 7,
-        "vault_integrity_tests": 8,
-        "vault_refresh_run": 10,
-    }
-    assert JOBS[name](spark, write_datasets(tmp_path)).count() == fixed_reports.get(name, 0)
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("job", all_jobs())
+def test_job_copes_with_empty_tables(job, data, result):
+    assert len(result) == FIXED_REPORTS.get(job, 0)
