@@ -29,6 +29,12 @@ def parents_of(spark: SparkSession, folder: str, name: str) -> set[str]:
     return {path.split("/")[-2] for path in _paths(spark, file_system.globStatus(pattern))}
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = locate(spark, path)

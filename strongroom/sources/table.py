@@ -110,11 +110,12 @@ class Table:
         wanted = {f"{period.name}={number}" for (number,) in numbers}
         return [folder for folder in self.folders() if folder.partition("/")[0] in wanted]
 
-    def latest(self) -> datetime | None:
-        """The greatest value of the period's time column, found without opening older periods."""
+    def latest(self, condition: str = "true") -> datetime | None:
+        """The greatest time among rows with a SQL condition, without opening older periods."""
         newest_first = reversed(self.folders())
         for _, folders in groupby(newest_first, lambda folder: folder.partition("/")[0]):
-            (found,) = self.read_folders(folders).agg(F.max(self.spec.period.column)).first()
+            rows = self.read_folders(folders).where(condition)
+            (found,) = rows.agg(F.max(self.spec.period.column)).first()
             if found is not None:
                 return found
         return None

@@ -13,6 +13,7 @@ from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import (
     DEFAULT_INTERVAL,
+    PARTITION_LAG,
     append_to,
     follow_payments,
     start_stream,
@@ -45,9 +46,11 @@ def first_copies(messages: DataFrame) -> DataFrame:
 
     The horizon runs on the topic's clock: senders' times may be weeks old or unreadable.
     """
+    # Spark forgets a message once the watermark, which trails by the delay, is that far past it.
+    delay = (HORIZON + PARTITION_LAG) / 2
     return (
         messages.select("*", with_zone("msg_time").alias("received"), salt())
-        .withWatermark("received", interval_text(HORIZON))
+        .withWatermark("received", interval_text(delay))
         .dropDuplicatesWithinWatermark([*IDENTITY, "salt"])
         .dropDuplicatesWithinWatermark(list(IDENTITY))
         .drop("received", "salt")

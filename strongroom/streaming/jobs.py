@@ -75,13 +75,13 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's stretches of activity without a pause of more than half an hour."""
     warehouse = replay_topic(spark, data_dir, sessions.start_sessions)
-    return sessions.current_sessions(warehouse.batch_table(sessions.SESSION_LOG).read())
+    return sessions.current_sessions(warehouse.read(sessions.SESSION_LOG))
 
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each pending transaction: completed, failed, timed out or still open."""
     warehouse = replay_topic(spark, data_dir, pending.start_pending_watch)
-    return pending.current_outcomes(warehouse.batch_table(pending.OUTCOME_LOG).read())
+    return pending.current_outcomes(warehouse.read(pending.OUTCOME_LOG))
 
 
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:

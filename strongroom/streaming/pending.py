@@ -19,19 +19,18 @@ from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.lifecycle import (
-    DEFAULT_INTERVAL,
-    batch_name,
-    follow_payments,
-    start_stream,
-)
+from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
+from strongroom.streaming.state import StateLog
 
 PATIENCE = timedelta(hours=24)
 
+_KEY = ["transaction_id"]
+_REPORT = ("transaction_id", "status", "msg_time")
+
 STATUS_REPORTS = TableSpec(
     name="status_reports",
     layer="live",
-    columns=typed("transaction_id", "status", "msg_time"),
+    columns=typed(*_REPORT, revision="bigint"),
     order=("transaction_id",),
     period=Period("msg_day", "msg_time", daily=True),
 )
@@ -51,8 +50,6 @@ OUTCOME_LOG = TableSpec(
     period=Period("pending_day", "pending_at", daily=True),
 )
 
-_KEY = ["transaction_id"]
-
 
 def current_outcomes(log: DataFrame) -> DataFrame:
     """Per transaction, the latest verdict on its first pending message."""
@@ -82,31 +79,29 @@ def start_pending_watch(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep `OUTCOME_LOG` current. Time advances with the topic's clock, not the machine's."""
-    reports, log = warehouse.batch_table(STATUS_REPORTS), warehouse.batch_table(OUTCOME_LOG)
 
     def advance(messages: DataFrame, number: int) -> None:
-        news = materialize(messages.select(*STATUS_REPORTS.columns))
+        reports = StateLog.open(warehouse.table(STATUS_REPORTS), number)
+        outcomes = StateLog.open(warehouse.table(OUTCOME_LOG), number)
+        news = materialize(messages.select(*_REPORT))
         first, last = news.agg(F.min("msg_time"), F.max("msg_time")).first()
         if first is None:
             return
-        before = reports.latest() or first
+        before = reports.reached() or first
         now = max(before, last)
 
         asked = news.where(has_status("pending")).selectExpr(*_KEY, "msg_time as pending_at")
-        mentioned = narrowed_to(log.read(since=first - PATIENCE), news.select(*_KEY))
-        expiring = current_outcomes(log.read(before - PATIENCE, now - PATIENCE))
+        mentioned = narrowed_to(outcomes.earlier(since=first - PATIENCE), news.select(*_KEY))
+        expiring = current_outcomes(outcomes.earlier(before - PATIENCE, now - PATIENCE))
         waiting = materialize(
             asked.unionByName(mentioned.select(*asked.columns))
             .unionByName(expiring.where("outcome = 'open'").select(*asked.columns))
             .groupBy(*_KEY)
             .agg(F.min("pending_at").alias("pending_at"))
         )
-        recent = reports.read(since=min(before, first) - 2 * PATIENCE).unionByName(news)
-
-        # The reports land last: until then a replay sees the clock as this attempt saw it.
-        name = batch_name(messages, number)
-        log.land(judge(waiting, recent, now).withColumn("revision", F.lit(number)), name)
-        reports.land(news, name)
+        recent = reports.earlier(since=min(before, first) - 2 * PATIENCE).select(*_REPORT)
+        outcomes.add(judge(waiting, narrowed_to(recent, waiting.select(*_KEY)).union(news), now))
+        reports.add(news)
 
     messages, progress = follow_payments(topic, warehouse, OUTCOME_LOG)
     return start_stream(messages, advance, progress, every)

@@ -1,8 +1,8 @@
 """Scoring messages for fraud as they arrive, against each payer's history so far.
 
-That history is one row per payer, however many payments lie behind it. Beside it, the transactions
-of the last days are remembered, so that their updates and repeats are judged against the same past
-as their first message and do not look like a burst of payments.
+A payer's latest row in that history sums it up, however many payments lie behind it. Beside it, the
+transactions of the last days are remembered, so that their updates and repeats are judged against
+the same past as their first message and do not look like a burst of payments.
 """
 
 from datetime import timedelta
@@ -32,6 +32,7 @@ from strongroom.streaming.lifecycle import (
     follow_payments,
     start_stream,
 )
+from strongroom.streaming.state import StateLog
 
 # A message that follows its transaction's first by more than this may count as a new payment.
 MEMORY = timedelta(hours=72)
@@ -42,7 +43,7 @@ _KEY = ["payer", "transaction_id"]
 PAYER_HISTORY = TableSpec(
     name="payer_history",
     layer="live",
-    columns={**OBSERVATION_COLUMNS, "past": PAST_TYPE},
+    columns={**OBSERVATION_COLUMNS, "past": PAST_TYPE, "revision": "bigint"},
     key=("payer",),
     order=("payer",),
 )
@@ -73,7 +74,7 @@ def is_seeded(warehouse: Warehouse) -> bool:
 def seed_history(warehouse: Warehouse, earlier: DataFrame) -> None:
     """Begin the history, unless that was done, with the payments before the stream `with_past`."""
     if not is_seeded(warehouse):
-        warehouse.store(PAYER_HISTORY, latest_per_payer(earlier))
+        warehouse.store(PAYER_HISTORY, latest_per_payer(earlier).withColumn("revision", F.lit(-1)))
 
 
 def start_fraud_scoring(
@@ -83,28 +84,26 @@ def start_fraud_scoring(
     every: timedelta | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Append a score for each valid message to `FRAUD_SCORES`. Time is that of the topic."""
-    history = warehouse.table(PAYER_HISTORY)
-    sightings, scores = warehouse.batch_table(FIRST_SIGHTINGS), warehouse.batch_table(FRAUD_SCORES)
+    scores = warehouse.batch_table(FRAUD_SCORES)
 
     def advance(messages: DataFrame, number: int) -> None:
-        name = batch_name(messages, number)
+        history = StateLog.open(warehouse.table(PAYER_HISTORY), number, latest_per_payer)
+        sightings = StateLog.open(warehouse.table(FIRST_SIGHTINGS), number)
         news = materialize(observations(messages.withColumn("paid_at", F.col("msg_time")), *_SHOWN))
         (start,) = news.agg(F.min("msg_time")).first()
         if start is None:
             return
 
-        def remembered() -> DataFrame:
-            return narrowed_to(sightings.read(since=start - MEMORY), news.select("transaction_id"))
-
-        # The sightings land first and all else follows from them, so a replay counts none twice.
-        if not sightings.has_landed(name):
-            firsts = first_per_key(news.drop(*_SHOWN), _KEY, ["paid_at"])
-            payers = narrowed_to(history.read(), news.select("payer"))
-            sightings.land(with_past(firsts.join(remembered(), _KEY, "left_anti"), payers), name)
-        pasts = first_per_key(remembered(), _KEY, ["paid_at"]).select(*_KEY, "past")
-        scores.land(model.score(skew_join(news, pasts, _KEY)), name)
-        moved_on = latest_per_payer(sightings.read_batches([name]))
-        history.replace(history.read().join(moved_on, "payer", "left_anti").unionByName(moved_on))
+        known = narrowed_to(sightings.earlier(since=start - MEMORY), news.select("transaction_id"))
+        payers = narrowed_to(history.earlier(), news.select("payer")).drop("revision")
+        firsts = first_per_key(news.drop(*_SHOWN), _KEY, ["paid_at"])
+        fresh = with_past(firsts.join(known, _KEY, "left_anti"), latest_per_payer(payers))
+        pasts = first_per_key(fresh.unionByName(known.drop("revision")), _KEY, ["paid_at"])
+
+        scored = model.score(skew_join(news, pasts.select(*_KEY, "past"), _KEY))
+        scores.land(scored, batch_name(messages, number))
+        sightings.add(fresh)
+        history.add(latest_per_payer(fresh))
 
     messages, progress = follow_payments(topic, warehouse, FRAUD_SCORES)
     return start_stream(messages, advance, progress, every)

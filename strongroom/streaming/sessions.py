@@ -1,8 +1,8 @@
 """Customers' spending sessions by event time.
 
 A message counts however late it comes and may join two sessions, so no watermark can ever close
-one. The state is therefore kept in two tables that only grow: what each customer did in each
-half-hour slot, and a log of session changes. A batch recounts just the sessions that it touches.
+one. The state is therefore kept in two logs: what each customer did in each half-hour slot, and
+the changes of sessions. A batch recounts just the sessions that it touches.
 """
 
 from datetime import timedelta
@@ -16,15 +16,11 @@ from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import BatchTable, Period, TableSpec
+from strongroom.sources.table import Period, Table, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.lifecycle import (
-    DEFAULT_INTERVAL,
-    batch_name,
-    follow_payments,
-    start_stream,
-)
+from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
+from strongroom.streaming.state import StateLog
 
 # The longest pause within a session. Slots are as long, so no slot holds parts of two sessions.
 GAP = timedelta(minutes=30)
@@ -38,6 +34,7 @@ ACTIVITY = TableSpec(
         slot="timestamp_ntz",
         message_count="bigint",
         max_amount="double",
+        revision="bigint",
     ),
     order=("customer_id", "slot"),
     period=Period("event_day", "slot", daily=True),
@@ -63,37 +60,37 @@ _SPAN = ["customer_id", "session_start", "session_end"]
 
 
 def current_sessions(log: DataFrame) -> DataFrame:
-    """The sessions that a log describes. An entry without an end withdraws its session."""
-    latest = last_per_key(log, SESSION_LOG.key, ["revision"])
-    return latest.where(F.isnotnull("session_end")).drop("revision")
+    """The sessions that the rows of `SESSION_LOG` describe."""
+    return _standing_entries(log).drop("revision")
 
 
 def start_sessions(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep `SESSION_LOG` current."""
-    activity, log = warehouse.batch_table(ACTIVITY), warehouse.batch_table(SESSION_LOG)
 
     def advance(messages: DataFrame, number: int) -> None:
-        name = batch_name(messages, number)
-        if log.has_landed(name):
-            return
+        activity = StateLog.open(warehouse.table(ACTIVITY), number)
+        log = StateLog.open(warehouse.table(SESSION_LOG), number, _standing_entries)
         news = materialize(_slot_activity(messages))
-        activity.land(news, name)
-        held = current_sessions(narrowed_to(log.read(), news.select("customer_id")))
+        activity.add(news)
+        held = current_sessions(narrowed_to(log.earlier(), news.select("customer_id")))
         parts = materialize(_join_spans(news, held))
         withdrawn = parts.where("not is_new and part_start > session_start").selectExpr(
             "customer_id", "part_start as session_start"
         )
-        changes = _recount(parts.select(*_SPAN).distinct(), activity).unionByName(
-            withdrawn, allowMissingColumns=True
-        )
-        log.land(changes.withColumn("revision", F.lit(number)), name)
+        recounted = _recount(parts.select(*_SPAN).distinct(), activity.table)
+        log.add(recounted.unionByName(withdrawn, allowMissingColumns=True))
 
     messages, progress = follow_payments(topic, warehouse, SESSION_LOG)
     return start_stream(messages, advance, progress, every)
 
 
+def _standing_entries(log: DataFrame) -> DataFrame:
+    """The latest entry of each session. An entry without an end withdraws its session."""
+    return last_per_key(log, SESSION_LOG.key, ["revision"]).where(F.isnotnull("session_end"))
+
+
 def _slot_activity(messages: DataFrame) -> DataFrame:
     timed = messages.withColumn("occurred", event_time()).where(F.isnotnull("occurred"))
     slot = slot_start("occurred", GAP).alias("slot")
@@ -129,13 +126,14 @@ def _join_spans(news: DataFrame, held: DataFrame) -> DataFrame:
     )
 
 
-def _recount(spans: DataFrame, activity: BatchTable) -> DataFrame:
+def _recount(spans: DataFrame, activity: Table) -> DataFrame:
     """The figures of some sessions, from the activity of the days that they cover."""
     covered = F.sequence(slot_start("session_start", GAP), "session_end", F.lit(GAP))
     slots = materialize(spans.withColumn("slot", F.explode(covered)))
     members = activity.read_folders(activity.folders_holding(slots))
     return (
         skew_join(members, slots, ["customer_id", "slot"])
+        .distinct()
         .groupBy(*_SPAN)
         .agg(
             F.sum("message_count").alias("message_count"),

@@ -19,14 +19,11 @@ from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.lifecycle import (
-    DEFAULT_INTERVAL,
-    batch_name,
-    follow_payments,
-    start_stream,
-)
+from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
+from strongroom.streaming.state import StateLog
 
 _RECENCY = ("msg_time", *POSITION_COLUMNS)
+_STATE = ("transaction_id", *_RECENCY, "merchant_id", "currency", "status", "amount")
 _FIGURES = {
     "transaction_count": "bigint",
     "pending_count": "bigint",
@@ -34,10 +31,10 @@ _FIGURES = {
     "completed_amount": MONEY,
 }
 
-STATE_LOG = TableSpec(
+TRANSACTION_STATES = TableSpec(
     name="transaction_states",
     layer="live",
-    columns=typed("transaction_id", *_RECENCY, "merchant_id", "currency", "status", "amount"),
+    columns=typed(*_STATE, revision="bigint"),
     key=("transaction_id",),
     order=("transaction_id",),
 )
@@ -46,7 +43,7 @@ STATE_LOG = TableSpec(
 MERCHANT_TOTALS = TableSpec(
     name="merchant_totals",
     layer="live",
-    columns=typed("merchant_id", "currency", **_FIGURES, as_of_batch="string"),
+    columns=typed("merchant_id", "currency", **_FIGURES, as_of_batch="bigint"),
     key=("merchant_id", "currency"),
     order=("merchant_id", "currency"),
 )
@@ -56,24 +53,24 @@ def start_merchant_totals(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep `MERCHANT_TOTALS` current, whatever the order in which messages arrive."""
-    states, totals = warehouse.batch_table(STATE_LOG), warehouse.table(MERCHANT_TOTALS)
+    totals = warehouse.table(MERCHANT_TOTALS)
 
     def advance(messages: DataFrame, number: int) -> None:
-        name = batch_name(messages, number)
-        news = materialize(_newest(messages.select(*STATE_LOG.columns)))
-        ids = news.select("transaction_id")
-        held = _newest(narrowed_to(states.read(), ids))
-        former = materialize(held.join(ids, "transaction_id", "left_semi"))
-        if totals.read().select("as_of_batch").head() != (name,):
-            _move(totals, _newest(former.unionByName(news)), former, name)
-        states.land(news, name)
+        states = StateLog.open(warehouse.table(TRANSACTION_STATES), number, _newest)
+        news = materialize(_newest(messages.select(*_STATE)))
+        if totals.read().select("as_of_batch").head() != (number,):
+            ids = news.select("transaction_id")
+            held = _newest(narrowed_to(states.earlier().select(*_STATE), ids))
+            former = materialize(held.join(ids, "transaction_id", "left_semi"))
+            _move(totals, _newest(former.unionByName(news)), former, number)
+        states.add(news)
 
     messages, progress = follow_payments(topic, warehouse, MERCHANT_TOTALS)
     return start_stream(messages, advance, progress, every)
 
 
 def _newest(states: DataFrame) -> DataFrame:
-    return last_per_key(states, STATE_LOG.key, _RECENCY)
+    return last_per_key(states, TRANSACTION_STATES.key, _RECENCY)
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
@@ -86,7 +83,7 @@ def _contributions(states: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _move(totals: Table, added: DataFrame, taken_back: DataFrame, batch: str) -> None:
+def _move(totals: Table, added: DataFrame, taken_back: DataFrame, batch: int) -> None:
     terms = (
         totals.read()
         .drop("as_of_batch")

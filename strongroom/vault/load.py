@@ -2,7 +2,8 @@
 
 A stored row can only be displaced by one that was loaded no later than itself. So of the rows
 stored before the incoming ones begin, a load reads nothing but the keys, and an ordinary load of
-the newest rows is a plain append. Only late arrivals make it rewrite months.
+the newest rows is a plain append. Only late arrivals and too many small files make it rewrite
+months.
 """
 
 from collections.abc import Iterable
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.time import in_range
+from strongroom.operators.consolidate import consolidate
 from strongroom.operators.joins import narrowing
 from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
@@ -55,6 +57,7 @@ def merge(
     else:
         winners = _contest(spec, concerned(recent), incoming, stored_wins_ties)
         _store_changes(table, unless_settled(winners))
+    consolidate(table)
 
 
 def _standing(spec: VaultSpec) -> Column:

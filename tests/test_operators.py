@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strongroom.operators import ordered
+from strongroom.operators import consolidate, ordered
 from strongroom.operators.asof import asof_join
 from strongroom.operators.fuzzy import one_edit_apart
 from strongroom.operators.joins import narrowed_to, skew_join
@@ -32,6 +32,14 @@ from tests.support import (
     shuffles_in,
 )
 
+DATED_KEYS = TableSpec(
+    name="keys",
+    layer="drafts",
+    columns={"key": "string", "load_date": "timestamp_ntz"},
+    key=("key",),
+    period=LOAD_MONTH,
+)
+
 
 def skewed_rows(hot):
     dice = random.Random(0)
@@ -169,12 +177,22 @@ def test_one_edit_apart_finds_exactly_the_close_pairs(spark):
     assert sorted(rows_of(found)) == [(a, b) for a, b in pairs if is_close(texts[a], texts[b])]
 
 
+def test_only_crowded_folders_are_consolidated(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(consolidate, "CROWDED_WRITES", 3)
+    table = warehouse.table(DATED_KEYS)
+    for moment in [at(), at(), at(), at(days=31), at(days=31)]:
+        table.append(frame(spark, [("key", moment)], **DATED_KEYS.columns))
+    before = table.read().toArrow()
+    consolidate.consolidate(table)
+    assert [len(data_files(f"{table.path}/{folder}")) for folder in table.folders()] == [1, 2]
+    assert_same_rows(table.read(), before)
+
+
 def test_upsert_rewrites_only_the_months_that_change(spark, warehouse):
-    columns = {"key": "string", "load_date": "timestamp_ntz"}
-    spec = TableSpec(name="keys", layer="drafts", columns=columns, key=("key",), period=LOAD_MONTH)
+    columns = DATED_KEYS.columns
     march, april, may = at(), at(days=31), at(days=61)
     former = [("kept", march), ("kept", march), ("moved", april), ("moved", april), (None, april)]
-    table = warehouse.store(spec, frame(spark, former, **columns))
+    table = warehouse.store(DATED_KEYS, frame(spark, former, **columns))
     untouched = data_files(f"{table.path}/load_month=202503")
     incoming = [("moved", may), (None, may), ("new", may)]
 

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from strongroom.analytics.payments import read_payments
 from strongroom.definitions import sql_definition
 from strongroom.ingest.raw import RAW
-from strongroom.learning.fraud import FraudModel, observations, with_past
+from strongroom.learning.fraud import FraudModel, latest_per_payer, observations, with_past
+from strongroom.operators import consolidate
 from strongroom.sources.datasets import read_dataset, read_messages, read_raw
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.topic import FolderTopic, deliver
@@ -28,7 +29,7 @@ CRASH = "staged crash after writing"
 
 
 class CrashingWarehouse(Warehouse):
-    """Once armed, it fails right after the first write to each of its tables."""
+    """Once armed, it fails right after the first write of each kind to each of its tables."""
 
     armed = False
 
@@ -45,8 +46,8 @@ class CrashingWarehouse(Warehouse):
     def _rig(self, table, *writes):
         def write_and_crash(write, *arguments):
             write(*arguments)
-            if self.armed and table.spec.name not in self.crashed:
-                self.crashed.add(table.spec.name)
+            if self.armed and (step := (table.spec, write.__name__)) not in self.crashed:
+                self.crashed.add(step)
                 raise RuntimeError(CRASH)
 
         for name in writes:
@@ -70,7 +71,7 @@ def survive(start, rows, time="msg_time", cut=CUT) -> Warehouse:
 
     for stage in deliver(rows, time, [cut], source.path):
         warehouse.armed = stage > 0
-        assert any(catches_up() for _ in range(5))
+        assert any(catches_up() for _ in range(10))
     assert warehouse.crashed
     return warehouse
 
@@ -81,7 +82,7 @@ def stream_fraud_scoring(spark, data_dir):
     start = partial(scoring.start_fraud_scoring, model=model)
     warehouse = survive(start, read_messages(spark, data_dir))
     scored = warehouse.batch_table(scoring.FRAUD_SCORES).read().where("fraud_score between 0 and 1")
-    return warehouse.read(scoring.PAYER_HISTORY).selectExpr(
+    return latest_per_payer(warehouse.read(scoring.PAYER_HISTORY)).selectExpr(
         "payer", "past.payments + 1 as payments", f"{scored.count()}L as scores"
     )
 
@@ -125,12 +126,12 @@ def stream_velocity_alerts(spark, data_dir):
 
 def stream_customer_sessions(spark, data_dir):
     warehouse = survive(sessions.start_sessions, read_messages(spark, data_dir))
-    return sessions.current_sessions(warehouse.batch_table(sessions.SESSION_LOG).read())
+    return sessions.current_sessions(warehouse.read(sessions.SESSION_LOG))
 
 
 def stream_pending_timeouts(spark, data_dir):
     warehouse = survive(pending.start_pending_watch, read_messages(spark, data_dir))
-    return pending.current_outcomes(warehouse.batch_table(pending.OUTCOME_LOG).read())
+    return pending.current_outcomes(warehouse.read(pending.OUTCOME_LOG))
 
 
 def stream_merchant_totals(spark, data_dir):
@@ -163,9 +164,13 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, data_dirs):
-    with ThreadPoolExecutor(6) as pool:
-        yield {each: pool.submit(each, spark, data_dirs["hostile"]) for each in EXPECTED}
+def outcomes(request, spark, data_dirs):
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["scenario"] for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        # So that every attempt also rewrites the tables that it has been appending to.
+        patch.setattr(consolidate, "CROWDED_WRITES", 1)
+        yield {each: pool.submit(each, spark, data_dirs["hostile"]) for each in selected}
 
 
 @pytest.mark.parametrize("scenario", EXPECTED)

@@ -72,11 +72,11 @@ def test_copies_are_remembered_across_restarts_for_the_horizon_only(deliver, war
     def copy(offset, hours):
         return message(offset, at(hours=hours), event_timestamp="unreadable")
 
-    deliver(dedup.start_dedup, copy(1, 0))
-    deliver(dedup.start_dedup, copy(2, 72), message(3, at(hours=300)))
-    deliver(dedup.start_dedup, copy(4, 301))
+    deliver(dedup.start_dedup, copy(1, 0), message(2, at(hours=72)))
+    deliver(dedup.start_dedup, copy(3, 72), message(4, at(hours=73)))
+    deliver(dedup.start_dedup, copy(5, 73))
     kept = warehouse.batch_table(dedup.FIRST_COPIES).read()
-    assert rows_of(kept, "msg_offset") == [(1,), (3,), (4,)]
+    assert rows_of(kept, "msg_offset") == [(1,), (2,), (4,), (5,)]
 
 
 def test_a_message_is_either_counted_in_a_window_or_set_aside(deliver, warehouse):
@@ -104,7 +104,7 @@ def test_a_burst_is_reported_with_its_fifth_distinct_transaction(deliver, wareho
 
 def test_a_message_that_is_weeks_late_joins_two_sessions(deliver, warehouse):
     def current():
-        log = warehouse.batch_table(sessions.SESSION_LOG).read()
+        log = warehouse.read(sessions.SESSION_LOG)
         return rows_of(sessions.current_sessions(log))
 
     deliver(sessions.start_sessions, message(1), message(2, at(hours=1), amount=99.0))
@@ -117,7 +117,7 @@ def test_a_message_that_is_weeks_late_joins_two_sessions(deliver, warehouse):
 
 def test_a_pending_transaction_times_out_by_the_topics_clock(deliver, warehouse):
     def outcomes():
-        log = warehouse.batch_table(pending.OUTCOME_LOG).read()
+        log = warehouse.read(pending.OUTCOME_LOG)
         return dict(rows_of(pending.current_outcomes(log), "transaction_id", "outcome"))
 
     overtaking = message(2, at(hours=24), transaction_id="T2", status="failed")
