@@ -7,8 +7,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on no setting. These can only be made before a session starts.
+# Results depend on no setting. These can only be made before a session starts; the first two let
+# successive jobs and streams reuse each other's compiled code.
 STARTUP_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -14,7 +14,6 @@ from tests.support import NO_BROADCAST, settings, write_datasets
 # Many short jobs on a local disk: these spare compile time and file system calls.
 QUICK_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
