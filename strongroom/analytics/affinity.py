@@ -9,6 +9,7 @@ proposes just those further pairs that could still make it into a merchant's lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import row_number, scan
 from strongroom.operators.pick import top_per_key
@@ -118,7 +119,7 @@ def _proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int
         "customer_id", "merchant_id as other_merchant_id"
     )
     return (
-        skew_join(probes, offers, ["customer_id"], like=wide)
+        fan_out_join(probes, offers, ["customer_id"], like=wide)
         .where("merchant_id != other_merchant_id")
         .select(F.least(*_PAIR), F.greatest(*_PAIR))
         .toDF(*_PAIR)
@@ -133,7 +134,7 @@ def _add_wide_overlaps(pairs: DataFrame, wide: DataFrame, profiles: DataFrame) -
         *_PAIR, sides[0].alias("poorer"), sides[1].alias("richer")
     )
     poorer = wide.selectExpr("merchant_id poorer", "customer_id")
-    tried = materialize(skew_join(materialize(oriented), poorer, ["poorer"]))
+    tried = materialize(fan_out_join(materialize(oriented), poorer, ["poorer"]))
     richer = wide.selectExpr("merchant_id richer", "customer_id")
     common = skew_join(tried, richer, richer.columns, "left_semi")
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.rules import anomaly_reason, is_anomaly
 from strongroom.functions.time import day_of
 from strongroom.operators.asof import asof_join
+from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.joins import skew_join
 from strongroom.schema import PERSONAL_DETAILS, typed
 from strongroom.sources.scratch import materialize
@@ -52,9 +53,9 @@ def with_customers(owned: DataFrame, hub: DataFrame, info: DataFrame, like: Data
 
     `like` are stored rows in which the same customers are hot.
     """
-    for known in (hub.select(_CUSTOMER, "customer_id"), info.select(_CUSTOMER, *PERSONAL_DETAILS)):
-        owned = skew_join(owned, known, [_CUSTOMER], like=like)
-    return owned.select(*ANOMALY_TRANSACTIONS.columns)
+    named = skew_join(owned, hub.select(_CUSTOMER, "customer_id"), [_CUSTOMER], like=like)
+    mart = fan_out_join(named, info.select(_CUSTOMER, *PERSONAL_DETAILS), [_CUSTOMER], like=like)
+    return mart.select(*ANOMALY_TRANSACTIONS.columns)
 
 
 def anomalies_as_loaded(

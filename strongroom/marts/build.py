@@ -24,6 +24,7 @@ MARTS = (ANOMALY_TRANSACTIONS, *SPENDING_MARTS)
 ANOMALY_INPUTS = (LINK_TRANSACTION, SAT_TRANSACTION, HUB_CUSTOMER, SAT_CUSTOMER)
 
 
+@scratch_scope()
 def store_anomaly_mart(warehouse: Warehouse, owned: DataFrame, like: DataFrame) -> None:
     """Replace the anomaly mart, given all `owned_anomalies` and stored rows of the same skew."""
     hub, info = warehouse.read(HUB_CUSTOMER), warehouse.read(SAT_CUSTOMER)

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.session import shuffle_width
 from strongroom.sources.scratch import materialize
 
 
 def digest(*texts: Column | str) -> Column:
-    """A fixed-size stand-in for some texts, so that long ones need not be shuffled."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    """A 128-bit stand-in for some filled texts, so that long ones need not be shuffled."""
+    return F.struct(*(F.xxhash64(F.lit(half), *texts).alias(half) for half in ("high", "low")))
 
 
 def one_edit_apart(rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
@@ -24,6 +25,8 @@ def one_edit_apart(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     Only rows that are equal in the text columns `within` are compared. Among those, each text must
     be filled and come once.
     """
+    # Few rows make many patterns, so Spark must not gather them in a few tasks.
+    rows = rows.repartition(shuffle_width(rows.sparkSession), text, *within)
     whole, at = F.col(text), F.col("at")
 
     def patterns(blanked: int) -> DataFrame:

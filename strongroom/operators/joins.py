@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators import bloom
@@ -10,6 +10,13 @@ from strongroom.operators.size import broadcast_limit, is_small
 from strongroom.operators.skew import HotKeys
 
 
+def deal(rows: DataFrame, hands: Column) -> Column:
+    """Divides rows evenly among `hands`, numbered from 0, and does so alike in a retried task."""
+    # Doubles are left out because their sums vary. The partition keeps exact copies apart.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *exact), hands)
+
+
 class Salted:
     """Rows that are ready for any number of joins on a key that may be hot among them.
 
@@ -26,12 +33,8 @@ class Salted:
         """The facts joined with a dimension; `how` is inner or a left kind."""
         if not self._hot:
             return self._facts.join(dimension, self._key, how)
-        # A retried task must deal the same hands, so doubles, whose sums vary, are left out. The
-        # partition keeps exact copies apart.
-        exact = [name for name, kind in self._facts.dtypes if "double" not in kind]
         parts = self._hot.part_count()
-        salt = F.pmod(F.hash(F.spark_partition_id(), *exact), parts)
-        dealt = self._facts.withColumn("_salt", salt)
+        dealt = self._facts.withColumn("_salt", deal(self._facts, parts))
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copies, [*self._key, "_salt"], how).drop("_salt")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import is_filled, trimmed_lower
+from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.fuzzy import digest, one_edit_apart
 from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
@@ -30,7 +31,7 @@ def similar_names(customers: DataFrame) -> DataFrame:
     bearers = materialize(skew_join(named.drop("name"), matches, ["id"]))
     partners = named.selectExpr("id as other_id", "customer_id as partner")
     return (
-        skew_join(bearers, partners, ["other_id"])
+        fan_out_join(bearers, partners, ["other_id"])
         .where("customer_id < partner or (edit_distance = 1 and customer_id > partner)")
         .selectExpr(
             "least(customer_id, partner) as customer_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators import consolidate, ordered
 from strongroom.operators.asof import asof_join
+from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.fuzzy import one_edit_apart
 from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.merge import upsert
@@ -96,6 +97,16 @@ def test_salted_join_spreads_the_hot_key(skewed):
     assert largest_task_share(skew_join(skewed, counts, ["key"])) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_tiles(spark_at_scale, skewed):
+    keys = ["hot"] * 2100 + ["hot but unmatched"] * 600 + ["k1"] * 600 + ["k2", None]
+    partners = frame(spark_at_scale, list(enumerate(keys)), partner="bigint", key="string")
+    tiled, plain = fan_out_join(skewed, partners, ["key"]), skewed.join(partners, "key")
+    checksum = ("count(*)", "sum(hash(key, turn, value, partner))")
+    assert tiled.columns == plain.columns
+    assert_same_rows(tiled.selectExpr(*checksum), plain.selectExpr(*checksum))
+    assert largest_task_share(plain) > 0.99 and largest_task_share(tiled) < 0.35
+
+
 def test_a_small_dimension_is_broadcast(spark):
     rows = stored(spark, skewed_rows("hot"))
     joined = skew_join(rows, frame(spark, [("hot", "a")], key="string", label="string"), ["key"])
