@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.analytics import affinity, customers, dashboards, finance
 from strongroom.analytics.payments import read_payments, read_payments_with_disputes
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.ingest.raw import read_raw
+from strongroom.sources.datasets import read_dataset
 from strongroom.vault.model import SAT_TRANSACTION
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.rules import has_status
 from strongroom.functions.time import event_time, micros
+from strongroom.ingest.raw import read_raw
 from strongroom.operators.pick import first_per_key
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.sources.datasets import read_dataset
 
 # In the order in which they break ties between states of the same moment.
 PAYMENT_ATTRIBUTES = (

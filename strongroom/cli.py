@@ -16,7 +16,8 @@ from strongroom.ingest.quarantine import QUARANTINE
 from strongroom.learning.fraud import FraudModel, observations, with_past
 from strongroom.plans.erasure import erase_customers
 from strongroom.plans.refresh import ALL_TABLES, LAYERS, catch_up, refresh_from
-from strongroom.quality.suites import check_warehouse
+from strongroom.quality.checks import Report
+from strongroom.quality.suites import check_raw, check_warehouse
 from strongroom.schema import ddl
 from strongroom.session import build_session
 from strongroom.sources.datasets import DATASETS
@@ -82,6 +83,12 @@ def _payments_with_past(spark: SparkSession, options: Options) -> DataFrame:
     return with_past(observations(current_payments(raw_table.read_raw_at(spark, options.raw))))
 
 
+def _verdict(report: Report) -> int:
+    for name, failures in report.failures.items():
+        print(name.ljust(50), f"{failures} rows fail" if failures else "passed")
+    return 0 if report.passed else 1
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send payment records to the topic."""
     options.topic.publish(encode(_read(spark, "unsent_transactions", options.records)))
@@ -123,10 +130,12 @@ def flow(spark: SparkSession, options: Options) -> None:
 
 def check(spark: SparkSession, options: Options) -> int:
     """Run the warehouse's data tests; exits with 1 if any fails."""
-    report = check_warehouse(Warehouse(spark, options.warehouse), options.tables)
-    for name, failures in report.failures.items():
-        print(f"{name:50}{f'{failures} rows fail' if failures else 'passed'}")
-    return 0 if report.passed else 1
+    return _verdict(check_warehouse(Warehouse(spark, options.warehouse), options.tables))
+
+
+def audit(spark: SparkSession, options: Options) -> int:
+    """Run the data tests of all or the later raw rows; exits with 1 if any fails."""
+    return _verdict(check_raw(raw_table.read_raw_at(spark, options.raw, options.since)))
 
 
 def expose(spark: SparkSession, options: Options) -> None:
@@ -200,6 +209,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], int | None], str] = {
     update: "--raw --warehouse",
     flow: "--topic --raw --progress --start --quarantine --warehouse",
     check: "--warehouse --tables",
+    audit: "--raw --since",
     expose: "--warehouse --prefix",
     clean: "--raw",
     erase: "--raw --warehouse --requests",

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.graph import ties
 from strongroom.graph.communities import trading_communities
 from strongroom.graph.propagation import spread_risk
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.ingest.raw import read_raw
+from strongroom.sources.datasets import read_dataset
 
 
 def _confirmed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.text import is_filled, trimmed_lower
 from strongroom.graph.components import connected_components
 from strongroom.operators.joins import Salted, skew_join
+from strongroom.operators.size import with_true_size
 from strongroom.sources.scratch import materialize
 
 _VALUE = ["kind", "value"]
@@ -28,7 +29,7 @@ def shared_values(raw: DataFrame) -> DataFrame:
     users = uses.groupBy(*_VALUE).agg(
         F.min("customer_id").alias("first_user"), F.count("*").alias("users")
     )
-    return skew_join(uses, users.where("users > 1").drop("users"), _VALUE)
+    return skew_join(uses, with_true_size(users.where("users > 1").drop("users")), _VALUE)
 
 
 def identity_clusters(raw: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from strongroom.functions.hashing import null_safe_hash_key
 from strongroom.functions.time import whole_seconds
 from strongroom.ingest.messages import decode, encode
 from strongroom.ingest.quarantine import QUARANTINE, quarantine
-from strongroom.ingest.raw import RAW, backfill, remove_copies, to_raw_rows
+from strongroom.ingest.raw import RAW, backfill, read_raw, remove_copies, to_raw_rows
 from strongroom.ingest.validation import valid_messages
 from strongroom.schema import HASH_KEYS, PAYMENT_FIELDS, POSITION_COLUMNS
-from strongroom.sources.datasets import read_dataset, read_messages, read_raw
+from strongroom.sources.datasets import read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.table import LOAD_MONTH, BatchTable
 from strongroom.sources.topic import FolderTopic

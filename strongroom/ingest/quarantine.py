@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from strongroom.ingest.validation import rejected_messages
+from strongroom.operators.consolidate import consolidate
 from strongroom.schema import MESSAGE_COLUMNS, POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Period, Table, TableSpec
@@ -24,3 +25,4 @@ def quarantine(table: Table, messages: DataFrame) -> None:
     if not rejected.isEmpty():
         held = table.read_folders(table.folders_holding(rejected))
         table.append(rejected.join(held, list(POSITION_COLUMNS), "left_anti"))
+        consolidate(table)

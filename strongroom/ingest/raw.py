@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_key
 from strongroom.functions.time import in_range, instant
 from strongroom.ingest.validation import valid_records
-from strongroom.operators.joins import narrowed_to, not_matching
+from strongroom.operators.joins import narrowed_to, null_safe_join
 from strongroom.operators.pick import first_per_key
 from strongroom.schema import HASH_KEYS, PAYMENT_FIELDS, POSITION_COLUMNS, RAW_COLUMNS, ddl
 from strongroom.sources import files
+from strongroom.sources.datasets import dataset_path
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import LOAD_MONTH, BatchTable, TableSpec
 
@@ -51,6 +52,11 @@ def read_raw_at(spark: SparkSession, location: str, since: datetime | None = Non
     return rows.select(*RAW_COLUMNS).where(in_range("load_date", since))
 
 
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table of a data folder."""
+    return read_raw_at(spark, dataset_path(data_dir, RAW.name))
+
+
 def backfill(raw: BatchTable, records: DataFrame, load_date: datetime) -> DataFrame:
     """Land, once each, the valid records that the raw table lacks; gives the rows added.
 
@@ -59,7 +65,7 @@ def backfill(raw: BatchTable, records: DataFrame, load_date: datetime) -> DataFr
     fields = list(PAYMENT_FIELDS)
     candidates = valid_records(records).select(*fields)
     held = narrowed_to(raw.read(), candidates.select("transaction_id")).select(*fields)
-    missing = not_matching(candidates.distinct(), held.distinct(), fields)
+    missing = null_safe_join(candidates.distinct(), held.distinct(), fields, "left_anti")
     added = materialize(to_raw_rows(missing, instant(load_date)).select(*RAW_COLUMNS))
     if not added.isEmpty():
         raw.append(added.withColumns(dict.fromkeys(POSITION_COLUMNS, F.lit(None))))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.analytics.payments import completed, read_payments, with_disputes
 from strongroom.functions.time import in_range
+from strongroom.ingest.raw import read_raw
 from strongroom.learning.categories import suggest_categories
 from strongroom.learning.forecast import forecast_volumes
 from strongroom.learning.fraud import FraudModel, observations, with_past
 from strongroom.learning.golden import golden_records
 from strongroom.learning.segments import segment_customers
 from strongroom.learning.unusual import unusual_payments
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.sources.datasets import read_dataset
 from strongroom.sources.scratch import scratch_path
 from strongroom.vault.model import HUB_MERCHANT
 

@@ -13,6 +13,7 @@ from strongroom.functions.rules import first_that_applies, is_anomaly
 from strongroom.functions.text import trimmed_upper
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import row_number, scan
+from strongroom.operators.size import with_true_size
 from strongroom.sources.scratch import materialize
 
 # Per aspect: how many payments of its own a customer or merchant needs to outweigh everybody's.
@@ -70,7 +71,7 @@ def _amount_surprise(rows: DataFrame) -> DataFrame:
     usual = (F.col("sizes") - size + prior * mean) / weight
     spread = (F.col("squares") - size * size + prior * (variance + mean**2)) / weight - usual**2
     deviation = F.greatest(size - usual, F.lit(0.0)) ** 2 / F.greatest(spread, F.lit(0.01))
-    return skew_join(rows, sums, ["merchant_id"]).select(
+    return skew_join(rows, with_true_size(sums), ["merchant_id"]).select(
         *rows.columns, F.log1p(deviation).alias("amount_surprise")
     )
 
@@ -79,7 +80,7 @@ def _choice_surprises(scored: DataFrame, rows: DataFrame) -> DataFrame:
     """How seldom the customer's other payments have the same hour, merchant and country."""
 
     def counted(scored: DataFrame, key: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*key).agg(F.count("*").alias(name))
+        counts = with_true_size(rows.groupBy(*key).agg(F.count("*").alias(name)))
         return skew_join(scored, counts, key, "left", like=rows)
 
     total = max(rows.count(), 1)

@@ -57,7 +57,8 @@ def build_spending_marts(
 ) -> None:
     """Rebuild one spending mart or both from a single pass over the whole vault."""
     link, details = warehouse.read(LINK_TRANSACTION), warehouse.read(SAT_TRANSACTION)
-    parts = spending.merchant_subtotals(link, details)
+    add_up = spending.merchant_subtotals if TOP_MERCHANTS in marts else spending.category_subtotals
+    parts = add_up(link, details)
     store_spending_marts(warehouse, materialize(parts) if len(marts) > 1 else parts, marts)
 
 

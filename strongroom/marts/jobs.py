@@ -7,10 +7,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.time import in_range
+from strongroom.ingest.raw import read_raw
 from strongroom.marts import anomalies, build
 from strongroom.marts.incremental import refresh_category_mart
 from strongroom.marts.spending import SPENDING_BY_CATEGORY, TOP_MERCHANTS
-from strongroom.sources.datasets import read_raw
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.jobs import loaded_warehouse
 from strongroom.vault.model import HUB_MERCHANT, LINK_TRANSACTION, SAT_TRANSACTION

@@ -12,6 +12,8 @@ from strongroom.operators.joins import skew_join
 from strongroom.schema import typed
 from strongroom.sources.table import TableSpec
 
+_FACTS = ("category", "amount", "status", "is_suspicious")
+
 SPENDING_BY_CATEGORY = TableSpec(
     name="spending_by_category",
     layer="gold",
@@ -90,13 +92,19 @@ def merchant_subtotals(link: DataFrame, details: DataFrame, *finer: str) -> Data
     This is the only join of the two largest tables that the marts need. A dominant merchant
     shrinks to a few rows per task right after it, before anything is shuffled by merchant.
     """
-    facts = ("category", "amount", "status", "is_suspicious")
-    versions = details.select("link_hash_key", *facts, *finer)
+    versions = details.select("link_hash_key", *_FACTS, *finer)
     merchants = link.select("link_hash_key", "merchant_hash_key")
     linked = skew_join(versions, merchants, ["link_hash_key"])
     return subtotals(linked, "merchant_hash_key", "category", *finer)
 
 
+def category_subtotals(link: DataFrame, details: DataFrame) -> DataFrame:
+    """Subtotals per category of the stored versions that have a link."""
+    versions = details.select("link_hash_key", *_FACTS)
+    linked = skew_join(versions, link.select("link_hash_key"), ["link_hash_key"], "left_semi")
+    return subtotals(linked, "category")
+
+
 def spending_by_category(parts: DataFrame) -> DataFrame:
     """The category mart, from subtotals by category and anything else."""
     return roll_up(parts, SPENDING_BY_CATEGORY)

@@ -81,7 +81,7 @@ def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal some row of `others` in `columns`, null being equal to null."""
+    """The stored rows that equal some row of `others` in `columns`, null being equal to null."""
     return _filter_by(rows, others, columns, "left_semi")
 
 
@@ -91,7 +91,9 @@ def not_matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    return null_safe_join(rows, others.select(*columns), columns, how)
+    # Structs are equal even where their fields are null.
+    whole = F.struct(*columns).alias("_whole")
+    return skew_join(rows.select("*", whole), others.select(whole), ["_whole"], how).drop("_whole")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

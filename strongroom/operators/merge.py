@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import matching, not_matching
+from strongroom.operators.size import with_true_size
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 
@@ -22,8 +23,7 @@ def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
     deletions = dict(tally.toDF("folder", "goes").groupBy("folder").sum("goes").collect())
     if any(deletions.values()):
         touched = [name for name in table.folders() if name in deletions]
-        # Written out to learn their size: if they are few, the folders need no shuffle.
-        kept = not_matching(table.read_folders(touched), materialize(outgoing), outgoing.columns)
+        kept = not_matching(table.read_folders(touched), with_true_size(outgoing), outgoing.columns)
         table.replace(kept.unionByName(table.conform(incoming)), touched)
     elif deletions:
         table.append(incoming)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.sources.scratch import materialize
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
@@ -15,3 +17,8 @@ def is_small(rows: DataFrame) -> bool:
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= broadcast_limit(rows.sparkSession)
+
+
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Write an aggregate out if it seems large, as Spark estimates it by the size of its input."""
+    return rows if is_small(rows) else materialize(rows)

@@ -57,7 +57,9 @@ class HotKeys:
 
     def part_count(self) -> Column:
         """The number of parts of a row's key, 1 unless it is hot."""
-        entries = ", ".join(f"{hot}L, {parts}" for hot, parts in self.parts.items())
+        # Spark searches a map from its start.
+        hottest_first = sorted(self.parts, key=self.parts.get, reverse=True)
+        entries = ", ".join(f"{hot}L, {self.parts[hot]}" for hot in hottest_first)
         return F.expr(f"if({self._membership()}, map({entries})[{self.fingerprint}], 1)")
 
     def _membership(self) -> str:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.time import in_range
 from strongroom.ingest.jobs import import_raw
-from strongroom.ingest.raw import RAW
+from strongroom.ingest.raw import RAW, read_raw
 from strongroom.marts.build import ANOMALY_INPUTS, largest_first
 from strongroom.marts.spending import TOP_MERCHANTS
 from strongroom.plans.erasure import erase_customers, mark_erased
 from strongroom.plans.refresh import STAGING, catch_up, inventory, refresh, refresh_from
 from strongroom.schema import PERSONAL_DETAILS
-from strongroom.sources.datasets import dataset_path, read_dataset, read_messages, read_raw
+from strongroom.sources.datasets import dataset_path, read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.topic import FolderTopic, deliver
 from strongroom.sources.warehouse import Warehouse

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.time import day_of
 from strongroom.operators.joins import skew_join
+from strongroom.operators.size import with_true_size
 from strongroom.schema import PERSONAL_DETAILS
-from strongroom.sources.scratch import materialize
 from strongroom.vault.model import SAT_CUSTOMER, SAT_TRANSACTION
 
 
@@ -58,7 +58,7 @@ def link_conflicts(raw: DataFrame) -> DataFrame:
     rows = raw.select("transaction_id", *parties, "load_date")
     # Three distinct counts quadruple their input, so they are taken for the few disputed ones only.
     disagree = " or ".join(f"min({party}) < max({party})" for party in parties)
-    disputed = materialize(
+    disputed = with_true_size(
         rows.groupBy("transaction_id").agg(F.expr(disagree).alias("disputed")).where("disputed")
     )
     return (

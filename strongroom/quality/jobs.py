@@ -4,8 +4,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.ingest.raw import read_raw
 from strongroom.quality import audits, profiles, suites, topic_health
-from strongroom.sources.datasets import read_dataset, read_messages, read_raw
+from strongroom.sources.datasets import read_dataset, read_messages
 
 
 def raw_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # Results depend on no setting. These can only be made before a session starts; the first two let
 # successive jobs and streams reuse each other's compiled code.
 STARTUP_SETTINGS = {
@@ -42,7 +44,21 @@ def build_session(
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
+def fit_for_streams(spark: SparkSession) -> SparkSession:
+    """The session, or a copy with one partition per core if it is local and no width was chosen.
+
+    Spark cannot merge the partitions of a stream's state, and its default of 200 makes for hundreds
+    of files in every batch.
+    """
+    context = spark.sparkContext
+    if not context.master.startswith("local") or spark.conf.get(SHUFFLE_WIDTH, None) is not None:
+        return spark
+    narrow = SparkSession(context, spark._jsparkSession.cloneSession())
+    narrow.conf.set(SHUFFLE_WIDTH, context.defaultParallelism)
+    return narrow
 
 
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:

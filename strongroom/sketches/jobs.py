@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.ingest.raw import read_raw
 from strongroom.ingest.validation import valid_messages
 from strongroom.schema import POSITION_COLUMNS
 from strongroom.sketches import distributions, membership, reach
-from strongroom.sources.datasets import read_messages, read_raw
+from strongroom.sources.datasets import read_messages
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.model import SAT_TRANSACTION

@@ -51,11 +51,6 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table of a data folder."""
-    return read_dataset(spark, data_dir, "raw_transactions")
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived topic messages of a data folder."""
     return read_dataset(spark, data_dir, "topic_messages")

@@ -60,7 +60,7 @@ VELOCITY_ALERTS = TableSpec(
     ),
     key=("account_id", "window_start"),
     order=("window_start", "account_id"),
-    period=Period("window_month", "window_start"),
+    period=Period("window_day", "window_start", daily=True),
 )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.analytics.payments import read_payments
-from strongroom.ingest.raw import RAW
+from strongroom.ingest.raw import RAW, read_raw
 from strongroom.learning.fraud import FraudModel, observations, with_past
-from strongroom.sources.datasets import read_dataset, read_messages, read_raw
+from strongroom.sources.datasets import read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.topic import FolderTopic, deliver, even_cuts
 from strongroom.sources.warehouse import Warehouse

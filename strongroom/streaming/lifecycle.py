@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.functions.time import interval_text
 from strongroom.ingest.validation import valid_messages
 from strongroom.operators.merge import upsert
+from strongroom.session import fit_for_streams
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import BatchTable, Table, TableSpec
 from strongroom.sources.topic import Topic
@@ -50,7 +51,8 @@ def batch_name(batch: DataFrame, number: int) -> str:
 def follow_payments(topic: Topic, warehouse: Warehouse, output: TableSpec) -> tuple[DataFrame, str]:
     """All valid messages of a topic as a stream, and the progress folder of the job for a table."""
     progress = warehouse.path("progress", output.name)
-    return valid_messages(topic.subscribe(warehouse.spark, "earliest", progress)), progress
+    messages = topic.subscribe(fit_for_streams(warehouse.spark), "earliest", progress)
+    return valid_messages(messages), progress
 
 
 def append_to(table: BatchTable) -> BatchHandler:

@@ -2,7 +2,8 @@
 
 A message counts however late it comes and may join two sessions, so no watermark can ever close
 one. The state is therefore kept in two logs: what each customer did in each half-hour slot, and
-the changes of sessions. A batch recounts just the sessions that it touches.
+the changes of sessions. A batch works only on the sessions that it touches, and never goes through
+the largest part of one again: a busy customer's session may go on for ever.
 """
 
 from datetime import timedelta
@@ -16,7 +17,7 @@ from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Period, Table, TableSpec
+from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
@@ -57,6 +58,7 @@ SESSION_LOG = TableSpec(
 )
 
 _SPAN = ["customer_id", "session_start", "session_end"]
+_CORE = ["core_start", "core_end"]
 
 
 def current_sessions(log: DataFrame) -> DataFrame:
@@ -79,8 +81,7 @@ def start_sessions(
         withdrawn = parts.where("not is_new and part_start > session_start").selectExpr(
             "customer_id", "part_start as session_start"
         )
-        recounted = _recount(parts.select(*_SPAN).distinct(), activity.table)
-        log.add(recounted.unionByName(withdrawn, allowMissingColumns=True))
+        log.add(_add_up(parts, activity).unionByName(withdrawn, allowMissingColumns=True))
 
     messages, progress = follow_payments(topic, warehouse, SESSION_LOG)
     return start_stream(messages, advance, progress, every)
@@ -105,39 +106,68 @@ def _slot_activity(messages: DataFrame) -> DataFrame:
 def _join_spans(news: DataFrame, held: DataFrame) -> DataFrame:
     """The newly active slots and the held sessions next to them, each with the session it is in.
 
-    The windows see at most two rows per customer and half hour, however busy the customer is.
+    The held part with the most transactions is a session's core. The windows see at most two rows
+    per customer and half hour, however busy the customer is.
     """
     slots = news.groupBy("customer_id", "slot").agg(
-        F.min("first_at").alias("part_start"), F.max("last_at").alias("part_end")
+        F.min("first_at").alias("part_start"),
+        F.max("last_at").alias("part_end"),
+        F.sum("message_count").alias("message_count"),
+        F.max("max_amount").alias("max_amount"),
     )
-    parts = slots.selectExpr("customer_id", "part_start", "part_end", "true as is_new").union(
-        held.selectExpr(*_SPAN, "false")
+    parts = (
+        held.withColumnsRenamed({"session_start": "part_start", "session_end": "part_end"})
+        .unionByName(slots.drop("slot"), allowMissingColumns=True)
+        .withColumn("is_new", F.isnull("transaction_count"))
     )
     in_order = Window.partitionBy("customer_id").orderBy("part_start", "is_new")
     reached = F.max("part_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("part_start") > reached + GAP, F.lit(True))
     session = Window.partitionBy("customer_id", "session_start")
+    as_core = "struct(transaction_count core_count, part_start core_start, part_end core_end)"
+    whole = {
+        "session_end": F.max("part_end"),
+        "is_touched": F.max("is_new"),
+        "core": F.max(F.expr(f"if(is_new, null, {as_core})")),
+    }
     return (
         parts.withColumn("opening", F.when(opens, F.col("part_start")))
         .withColumn("session_start", F.max("opening").over(in_order))
-        .withColumn("session_end", F.max("part_end").over(session))
-        .withColumn("is_touched", F.max("is_new").over(session))
+        .withColumns({name: figure.over(session) for name, figure in whole.items()})
         .where("is_touched")
+        .select(*parts.columns, "session_start", "session_end", "core.*")
     )
 
 
-def _recount(spans: DataFrame, activity: Table) -> DataFrame:
-    """The figures of some sessions, from the activity of the days that they cover."""
-    covered = F.sequence(slot_start("session_start", GAP), "session_end", F.lit(GAP))
-    slots = materialize(spans.withColumn("slot", F.explode(covered)))
-    members = activity.read_folders(activity.folders_holding(slots))
-    return (
+def _add_up(parts: DataFrame, activity: StateLog) -> DataFrame:
+    """The figures of the sessions that some parts form."""
+    sessions = parts.groupBy(*_SPAN, "core_count").agg(
+        F.sum("message_count").alias("message_count"), F.max("max_amount").alias("max_amount")
+    )
+    further = _beyond_core(parts, activity).groupBy(*_SPAN).count()
+    return sessions.join(further, _SPAN, "left").withColumn(
+        "transaction_count", F.zeroifnull("core_count") + F.zeroifnull("count")
+    )
+
+
+def _beyond_core(parts: DataFrame, activity: StateLog) -> DataFrame:
+    """Each session's distinct transactions, except those that its core has counted."""
+    covered = F.sequence(slot_start("part_start", GAP), "part_end", F.lit(GAP))
+    slots = parts.where("is_new or part_start != core_start").select(
+        *_SPAN, *_CORE, F.explode(covered).alias("slot")
+    )
+    members = activity.table.read_folders(activity.table.folders_holding(slots))
+    joining = materialize(
         skew_join(members, slots, ["customer_id", "slot"])
+        .select(*_SPAN, *_CORE, "transaction_id")
         .distinct()
-        .groupBy(*_SPAN)
-        .agg(
-            F.sum("message_count").alias("message_count"),
-            F.count_distinct("transaction_id").alias("transaction_count"),
-            F.max("max_amount").alias("max_amount"),
-        )
     )
+    (since,) = joining.agg(F.min(slot_start("core_start", GAP))).first()
+    if since is None:
+        return joining
+    seen = narrowed_to(activity.earlier(since), joining.select("transaction_id")).selectExpr(
+        "customer_id as seen_by", "transaction_id as seen", "slot"
+    )
+    is_same = F.expr("seen_by = customer_id and seen = transaction_id")
+    in_core = F.col("slot").between(slot_start("core_start", GAP), F.col("core_end"))
+    return joining.join(seen, is_same & in_core, "left_anti")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.time import in_range
+from strongroom.ingest.raw import read_raw
 from strongroom.operators.joins import skew_join
 from strongroom.operators.merge import upsert
 from strongroom.schema import PERSONAL_DETAILS
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.sources.datasets import read_dataset
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault import history, relations

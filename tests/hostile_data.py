@@ -16,6 +16,7 @@ NAMES = ["Ann", "ann ", "Anna", "Anja", "An", "Änn", "änn", "A😀n", "Nan", "
 AMOUNTS = [0.004, 1.005, 2.675, 9.99, 10.0, 10.001, 11.5]
 AMOUNTS += [100.0, 100.01, 5000.0, 5000.01, 12345678.9]
 STATUSES = ["completed"] * 5 + ["failed"] * 5 + ["pending"] * 2 + ["FAILED", "", None]
+FAR_TIMES = ["0001-01-01T00:00:00", "1969-12-31T23:59:59.5", "9999-12-31T23:59:59.999999"]
 UNREADABLE_TIMES = [
     None,
     "",
@@ -61,7 +62,7 @@ def _record(dice: random.Random, occurred: datetime) -> dict:
         customer_country=dice.choice(["NL"] * 4 + ["DE", "nl", " NL", "", None]),
         event_timestamp=dice.choice(
             [occurred.isoformat()] * 20
-            + [f"{occurred.isoformat()}.000001", "1969-12-31T23:59:59.5"]
+            + [f"{occurred.isoformat()}.000001", dice.choice(FAR_TIMES)]
             + [dice.choice(UNREADABLE_TIMES)]
         ),
         record_source=dice.choice(["cards", "cards", "mobile", None]),

@@ -52,6 +52,7 @@ def test_from_records_to_marts_and_on_to_erasure(command, spark, warehouse, tmp_
 
 def test_check_tells_by_its_exit_code_whether_all_tests_pass(command, warehouse, capsys):
     command("backfill --raw --records")
+    assert command("audit --raw") == 0
     command("refresh --raw --warehouse --layers raw links")
     assert warehouse.read(SPENDING_BY_CATEGORY).isEmpty()
     assert command("check --warehouse --tables link_transaction") == 1

@@ -7,7 +7,7 @@ from strongroom.analytics.affinity import nearest_merchants
 from strongroom.definitions import sql_definition
 from strongroom.graph.communities import trading_communities
 from strongroom.graph.components import connected_components
-from strongroom.sources.datasets import read_raw
+from strongroom.ingest.raw import read_raw
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 

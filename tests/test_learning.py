@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from strongroom.analytics.payments import current_payments, read_payments
 from strongroom.definitions import sql_definition
+from strongroom.ingest.raw import read_raw
 from strongroom.learning.categories import suggest_categories
 from strongroom.learning.forecast import forecast_volumes
 from strongroom.learning.fraud import FraudModel, latest_per_payer, observations, with_past
 from strongroom.learning.golden import golden_records
 from strongroom.learning.segments import segment_customers
 from strongroom.learning.unusual import unusual_payments
-from strongroom.sources.datasets import read_dataset, read_raw
+from strongroom.sources.datasets import read_dataset
 from strongroom.vault.model import HUB_MERCHANT
 from tests.support import assert_same_rows, at, figures, raw_frame, raw_row, rows_of, run_sql
 

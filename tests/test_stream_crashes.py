@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from strongroom.analytics.payments import read_payments
 from strongroom.definitions import sql_definition
-from strongroom.ingest.raw import RAW
+from strongroom.ingest.raw import RAW, read_raw
 from strongroom.learning.fraud import FraudModel, latest_per_payer, observations, with_past
 from strongroom.operators import consolidate
-from strongroom.sources.datasets import read_dataset, read_messages, read_raw
+from strongroom.sources.datasets import read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.topic import FolderTopic, deliver
 from strongroom.sources.warehouse import Warehouse

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strongroom.ingest.raw import read_raw
 from strongroom.session import side_by_side
-from strongroom.sources.datasets import read_raw
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.load import compact, load_tables, merge
 from strongroom.vault.model import (
