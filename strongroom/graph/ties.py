@@ -4,7 +4,7 @@ Ties always run through the shared value, never from customer to customer. So a
 with a million users makes a million edges, not half a trillion.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from strongroom.functions.text import is_filled, trimmed_lower
 from strongroom.graph.components import connected_components
 from strongroom.operators.joins import Salted, skew_join
 from strongroom.operators.size import with_true_size
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import materialize, scratch_path
 
 _VALUE = ["kind", "value"]
 
@@ -57,16 +57,15 @@ def distances_to(sources: DataFrame, raw: DataFrame) -> DataFrame:
     by_customer, by_value = Salted(uses, ["customer_id"]), Salted(uses, _VALUE)
     nearest = F.min("nearest_source_id").alias("nearest_source_id")
 
-    rings = [materialize(sources.withColumn("nearest_source_id", F.col("customer_id")))]
-    while not rings[-1].isEmpty():
-        touched = by_customer.join(rings[-1]).groupBy(*_VALUE).agg(nearest)
+    spark, folder = raw.sparkSession, scratch_path(raw.sparkSession, "rings")
+    found = sources.withColumn("nearest_source_id", F.col("customer_id"))
+    ring = found.limit(0)
+    for hops in count():
+        found.write.parquet(path := f"{folder}/hops={hops}")
+        inner, ring = ring, spark.read.schema(found.schema).parquet(path)
+        if ring.isEmpty():
+            return spark.read.parquet(folder).select("customer_id", "hops", "nearest_source_id")
+        touched = by_customer.join(ring).groupBy(*_VALUE).agg(nearest)
         reached = by_value.join(touched).groupBy("customer_id").agg(nearest)
         # Ties are mutual, so whoever was reached before is in one of the last two rings.
-        known = reduce(DataFrame.unionByName, rings[-2:])
-        rings.append(materialize(reached.join(known, "customer_id", "left_anti")))
-
-    numbered = (
-        ring.select("customer_id", F.lit(hops).alias("hops"), "nearest_source_id")
-        for hops, ring in enumerate(rings)
-    )
-    return reduce(DataFrame.unionByName, numbered)
+        found = reached.join(ring.union(inner), "customer_id", "left_anti")

@@ -145,15 +145,17 @@ def scan(
     if not most_cuts:
         return _unsliced(rows, key, order, measures)
 
-    sliced = _assign_slices(rows, key, order, cuts, most_cuts)
+    def in_slices(how: str) -> DataFrame:
+        return _assign_slices(null_safe_join(rows, F.broadcast(cuts), key, how), order, most_cuts)
+
     # One row per slice of a hot key: at most twice the number of cuts.
-    carried = F.broadcast(_carry(sliced, key, order, measures))
+    carried = F.broadcast(_carry(in_slices("inner"), key, order, measures))
     window = Window.partitionBy(*key, "_slice").orderBy(*order)
     results = {
         name: each.combined(window, F.col(f"_carried_{name}")) for name, each in measures.items()
     }
     return (
-        null_safe_join(sliced, carried, [*key, "_slice"], "left")
+        null_safe_join(in_slices("left"), carried, [*key, "_slice"], "left")
         .withColumns(results)
         .drop("_slice", *(f"_carried_{name}" for name in measures))
     )
@@ -187,18 +189,17 @@ def _choose_cuts(
     return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]), default=0)
 
 
-def _assign_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add `_slice`, the number of cuts at or before the row; null in a key without cuts."""
-    sliced = null_safe_join(rows, F.broadcast(cuts), key, "left")
-    sliced = sliced.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+def _assign_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Turn `_cuts` into `_slice`, the number of cuts at or before the row; null without cuts."""
+    sliced = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_slice") + (1 << bit)
         passed = F.try_element_at("_cuts", further) <= F.struct(*order)
         sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    # The optimizer does not look behind `explode`. If it traced a join key or a filter through the
+    # search, it would build an expression that triples with every step.
+    return sliced.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _carry(
@@ -206,10 +207,8 @@ def _carry(
 ) -> DataFrame:
     """What each slice of a hot key takes over from the key's other slices."""
     position = F.struct(*order)
-    summaries = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy(*key, "_slice")
-        .agg(*(each.summary(position).alias(name) for name, each in measures.items()))
+    summaries = sliced.groupBy(*key, "_slice").agg(
+        *(each.summary(position).alias(name) for name, each in measures.items())
     )
     slices = Window.partitionBy(*key).orderBy("_slice")
     carried = (

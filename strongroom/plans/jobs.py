@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,22 @@ def vault_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(warehouse)
 
 
+def vault_catch_up_run(
+    spark: SparkSession, data_dir: str, updated_at: Sequence[datetime] = (datetime(2025, 6, 24),)
+) -> DataFrame:
+    """Grow vault and marts by scheduled updates, and take stock of what they then hold.
+
+    The raw rows land in batches that end at the given load times. The outcome is that of one full
+    refresh, although each update reads only its own batch.
+    """
+    warehouse, rows = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    raw = warehouse.batch_table(RAW)
+    for since, until in pairwise([None, *updated_at, None]):
+        raw.append(rows.where(in_range("load_date", since, until)))
+        catch_up(warehouse, raw)
+    return inventory(warehouse).where("layer != 'raw'")
+
+
 def topic_to_gold(
     spark: SparkSession, data_dir: str, refreshed_at: Sequence[datetime] = (datetime(2025, 7, 8),)
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's `spark-sql-kafka-0-10` package.
 
-    `options` go to the connector as they are, for reading and for writing.
+    `options` go to the connector as they are, for reading and for writing. Streams take record
+    timestamps for the topic's clock, so the topic should stamp them with `LogAppendTime`.
     """
 
     servers: str

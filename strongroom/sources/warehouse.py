@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.sources import files
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.table import BatchTable, Table, TableSpec
 
@@ -47,15 +48,13 @@ class Warehouse:
 
         The names are views of the folders, so they follow later loads without being refreshed.
         """
+        root = files.qualified(self.spark, self.root)
         for spec in specs:
-            table, namespace = self.table(spec), f"{prefix}{spec.layer}"
-            if not table.folders():
-                table.stored().write.mode("append").parquet(table.path)
-            self.spark.sql(
-                f"create database if not exists `{namespace}` location '{self.root}/{spec.layer}'"
-            )
+            table, namespace, layer = self.table(spec), prefix + spec.layer, f"{root}/{spec.layer}"
+            table.create()
+            self.spark.sql(f"create database if not exists `{namespace}` location '{layer}'")
             self.spark.sql(
                 f"create or replace view `{namespace}`.{spec.name} as "
-                f"select {', '.join(spec.columns)} from parquet.`{table.path}` "
+                f"select {', '.join(spec.columns)} from parquet.`{layer}/{spec.name}` "
                 f"where {spec.visibility}"
             )

@@ -1,7 +1,7 @@
 """Matching pending transactions with their outcomes, and timing out those that get none.
 
 Recent messages and a log of verdicts are kept in daily folders. A batch opens only the last few of
-those, and judges only the transactions that it mentions or whose time runs out with it.
+those, and decides only the transactions that it mentions or whose time runs out with it.
 """
 
 from datetime import datetime, timedelta
@@ -57,7 +57,7 @@ def current_outcomes(log: DataFrame) -> DataFrame:
     return first_per_key(aged, _KEY, ["pending_at", "age"]).drop("age")
 
 
-def judge(waiting: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
+def outcomes_at(waiting: DataFrame, reports: DataFrame, now: datetime) -> DataFrame:
     """The outcome at `now` of transactions that have been pending since `pending_at`.
 
     An answer may overtake its question, so it counts within `PATIENCE` on either side.
@@ -100,7 +100,8 @@ def start_pending_watch(
             .agg(F.min("pending_at").alias("pending_at"))
         )
         recent = reports.earlier(since=min(before, first) - 2 * PATIENCE).select(*_REPORT)
-        outcomes.add(judge(waiting, narrowed_to(recent, waiting.select(*_KEY)).union(news), now))
+        evidence = narrowed_to(recent, waiting.select(*_KEY)).unionByName(news)
+        outcomes.add(outcomes_at(waiting, evidence, now))
         reports.add(news)
 
     messages, progress = follow_payments(topic, warehouse, OUTCOME_LOG)

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, run_sql
 FIXED_REPORTS = {
     "anomaly_rule_backtest": 7,
     "raw_quality_tests": 7,
+    "vault_catch_up_run": 9,
     "vault_integrity_tests": 8,
     "vault_refresh_run": 10,
 }

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from datetime import timedelta
 from itertools import combinations, product
 
@@ -82,6 +83,16 @@ def test_scan_equals_a_window_and_spreads_the_hot_key(spark_at_scale, hot):
     assert largest_task_share(scanned.where("so_far >= 0")) < 0.35
 
 
+def test_scan_copes_with_the_thousands_of_slices_of_a_large_cluster(spark_at_scale):
+    rows = spark_at_scale.range(200000).selectExpr("string(id div 200000) as key", "id")
+    with settings(spark_at_scale, {"spark.sql.shuffle.partitions": "4000"}):
+        numbered = ordered.scan(rows, ["key"], ["id"], place=ordered.row_number())
+        started = time.monotonic()
+        plan_of(numbered)
+        assert time.monotonic() - started < 10
+        assert numbered.where("place = id + 1").count() == 200000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark_at_scale, skewed, how):
     labels = [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("unused", "e")]
