@@ -6,6 +6,7 @@ on their order or on how they were batched. That is what lets loads be increment
 of order.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -118,11 +119,16 @@ class Satellite(VaultSpec):
         return mark_all_but_first(first_sightings, self.key, ["hashdiff"], self.hidden_flag)
 
     def derive(self, raw: DataFrame) -> DataFrame:
-        return self.versions(self.states(raw))
+        return self._from_states(raw, self.versions)
 
     def first_load(self, raw: DataFrame) -> DataFrame:
+        return self._from_states(raw, self.to_stored)
+
+    def _from_states(self, raw: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same as `finish(self.states(raw))`, with fewer shuffles."""
+
         def history(rows: DataFrame) -> DataFrame:
-            return self.to_stored(self.converge(rows.withColumn("hashdiff", self.hashdiff())))
+            return finish(self.converge(rows.withColumn("hashdiff", self.hashdiff())))
 
         return in_one_shuffle(self._condensed(raw), [self.hash_key], history, like=self._keyed(raw))
 

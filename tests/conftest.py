@@ -111,6 +111,16 @@ def data_dir(request, data_dirs):
     return data_dirs[_wanted_run(request.node)[1]]
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a job on some raw rows and any other tables."""
+
+    def run(job, *raw, **tables):
+        return job(spark, write_datasets(tmp_path / job.__name__, raw_transactions=raw, **tables))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

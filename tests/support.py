@@ -67,6 +67,11 @@ def raw_row(load_date=START, **changes) -> dict:
     return keys | fields | {"load_date": load_date}
 
 
+def payments(*changes: dict) -> list[dict]:
+    """Raw rows of the transactions T0, T1 and so on, each with its own changes."""
+    return [raw_row(transaction_id=f"T{number}", **own) for number, own in enumerate(changes)]
+
+
 def message(offset, time=START, partition=0, **changes) -> dict:
     fields = record(**{"event_timestamp": time.isoformat()} | changes)
     return {
