@@ -11,7 +11,6 @@ give no rows.
 
 import json
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -23,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from strongroom.llm.batches import measure_texts, ship_library
 from strongroom.llm.bpe_trie import TrieEncoder
@@ -112,13 +112,23 @@ class WordBpe:
             if part in self._special:
                 found.append(part)
                 continue
-            # Letters are lower-cased one by one, which knows of no final sigma.
-            normal = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self._word.findall(normal):
+            for word in self._words(part):
                 encoded = word.encode()
                 found.append(encoded[:-1].decode("latin-1") + _FINAL[encoded[-1]])
         return found
 
+    def _words(self, text: str) -> list[str]:
+        if text.isascii():
+            return self._word.findall(text.lower())
+        # Which characters are letters, and how they compose, depends on the version of Unicode.
+        normalizer, splitter = self._unicode_rules
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+    @cached_property
+    def _unicode_rules(self) -> tuple[normalizers.Normalizer, pre_tokenizers.PreTokenizer]:
+        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        return normalizer, pre_tokenizers.Split(Regex(self._word.pattern), "removed", invert=True)
+
     @cached_property
     def _encoder(self) -> TrieEncoder:
         alphabet = {}

@@ -19,6 +19,8 @@ TRICKY_TEXTS = [
     "It's 2024!! They'LL ''s can't stop\x85now …\x1c\x1f​﻿",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|≯ </w> x</w>",
     "é Å ΟΔΟΣ İstanbul ǅ ẞ ﬁ ①Ⅷ² 한글 한 漢字 👩‍👩‍👧 ́",
+    # Characters that only the newest versions of Unicode know.
+    ":\U0003d000 a\U00011db0b \ua7cb",
     "a" * 1001 + " " + "ab" * 700 + " " + "!" * 333 + " " + "hahah" * 90,
 ]
 
