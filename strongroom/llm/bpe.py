@@ -68,6 +68,11 @@ class WordBpe:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+    def __getstate__(self) -> dict:
+        """Lookup tables stay behind; every executor builds its own."""
+        derived = {name for name, kind in vars(WordBpe).items() if isinstance(kind, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in derived}
+
     def encode(self, texts: pa.Array, memory: "Memory | None" = None) -> pa.ListArray:
         """The ids of each text."""
         memory = Memory() if memory is None else memory
