@@ -3,11 +3,14 @@
 The tagger sees a word, its beginnings and its neighbours, and nothing but the text. It learns from
 labelled words. Where only whole documents are labelled, `blame_words` first works out which words
 account for those labels.
+
+A document's score is a logistic function of the weight of its marginals and of its length. That is
+fitted too, since the labels decide whether one doubtful word makes a long text toxic.
 """
 
 import re
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -28,6 +31,11 @@ _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _PREFIX_LENGTHS = (4, 5)
 
+_PART_WORDS = 1 << 19
+
+# Until labels say otherwise, the odds of a text are the weight of its marginals.
+_PRIOR_POOLING = (1.0, 0.0, 0.0)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Training:
@@ -51,6 +59,7 @@ class SpanTagger:
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    pooling: tuple[float, ...] = _PRIOR_POOLING
 
     @classmethod
     def fit(cls, words: Pieces, is_toxic: np.ndarray, steps: int) -> "SpanTagger":
@@ -59,7 +68,9 @@ class SpanTagger:
         tags = np.insert(is_toxic, words.offsets, False)
         features = np.unique(hashes[places[:, tags]])
         numbers = _numbered(hashes, features)[places]
-        return cls(features, *chain_crf.fit(numbers, tags, _borders(words), steps))
+        tagger = cls(features, *chain_crf.fit(numbers, tags, _borders(words), steps))
+        evidence = [_evidence(part, tagger.marginals(part)) for part in words.in_parts(_PART_WORDS)]
+        return replace(tagger, pooling=_fit_pooling(np.vstack(evidence), words.sums(is_toxic) > 0))
 
     def marginals(self, words: Pieces) -> np.ndarray:
         """The probability that each word is toxic, given all of its text."""
@@ -68,6 +79,10 @@ class SpanTagger:
         scores[borders] = chain_crf.BORDER
         return np.delete(chain_crf.marginals(scores, self.transitions), borders)
 
+    def scores(self, words: Pieces, marginals: np.ndarray) -> np.ndarray:
+        """The probability that each text is toxic, which is 0 without words."""
+        return _logistic(_evidence(words, marginals) @ self.pooling) * (words.counts > 0)
+
 
 def train_on_spans(labelled: DataFrame, training: Training = DEFAULT_TRAINING) -> SpanTagger:
     """Fit a tagger to rows of `text` and `spans`. A word is toxic if it overlaps a span."""
@@ -111,7 +126,9 @@ def blame_words(words: Pieces, is_toxic_text: np.ndarray, iterations: int = 50)
 
     Each form of a word has some power to make a text toxic. The forms of a toxic text share the
     blame for it by their power, and a form's power becomes its mean blame over all texts that have
-    it. So a word that merely occurs beside insults is explained away by them.
+    it. So a word that merely occurs beside insults is explained away by them. Since insults that
+    come in company would explain each other away too, a form is also blamed if hardly any of the
+    texts that have it is clean.
     """
     numbered = [np.unique(form, return_inverse=True)[1] for form in _form_hashes(words)]
     forms = np.stack([form + kind * len(form) for kind, form in enumerate(numbered)])
@@ -128,35 +145,57 @@ def blame_words(words: Pieces, is_toxic_text: np.ndarray, iterations: int = 50)
         explained = -np.expm1(np.bincount(texts, np.log1p(-power[held]))) + 1e-3
         # One more text in the divisor lets a frequent form win over a rare one that fits as well.
         power = np.bincount(held, power[held] / explained[texts], forms.size) / (in_texts + 1)
-    is_blamed = 1 - np.prod(1 - power[forms], axis=0) >= 0.3
+    is_telling = in_toxic_texts >= 2 * (in_texts - in_toxic_texts + 2)
+    is_blamed = (1 - np.prod(1 - power[forms], axis=0) >= 0.3) | is_telling[forms].any(axis=0)
     return is_blamed[words.codes] & is_toxic_text[words.owners]
 
 
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> DataFrame:
-    """Per row: `doc_id`, its highest marginal as `score`, `predicted` and the toxic `spans`.
+    """Per row: `doc_id`, its `score`, whether that reaches the threshold as `predicted`, and `spans`.
 
-    A span is a run of words whose marginals reach the threshold, in code points from 0 with the end
-    excluded, and `predicted` is 1 if there is any. Null and empty texts score 0, and texts of any
-    length are tagged whole. Only the text counts, so ids may be null or repeated and other columns
-    are ignored. No rows give no rows.
+    A text has spans if it is predicted: the runs of words whose marginals reach the threshold, or
+    else its highest, in code points from 0 with the end excluded. Null and empty texts score 0, and
+    texts of any length are tagged whole. Only the text counts, so ids may be null or repeated and
+    other columns are ignored. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def tag(texts: pa.Array) -> dict[str, object]:
         words = split_words(texts)
         marginals = np.minimum(shared.value.marginals(words), 1)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, words.owners, marginals)
+        scores = shared.value.scores(words, marginals)
         spans = [[] for _ in scores]
         for row in np.flatnonzero(scores >= threshold):
             own = marginals[words.offsets[row] : words.offsets[row + 1]]
-            spans[row] = _spans(texts[row].as_py(), own >= threshold)
+            spans[row] = _spans(texts[row].as_py(), own >= min(threshold, own.max(initial=0)))
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32), "spans": spans}
 
     schema = f"score double, predicted int, spans {SPANS}"
     return measure_texts(docs.select("doc_id", "text"), tag, schema)
 
 
+def _evidence(words: Pieces, marginals: np.ndarray) -> np.ndarray:
+    """Per text: the logs of its marginals' weight and of its hundreds of words, and a constant."""
+    # Squared, or the faint marginals of all the harmless words of a long text would add up.
+    weight = np.bincount(words.owners, marginals**2, len(words.counts))
+    return np.stack([np.log(weight + 1e-3), np.log((words.counts + 1) / 100), weight * 0 + 1], axis=1)
+
+
+def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, steps: int = 50) -> tuple[float, ...]:
+    """Logistic regression by damped Newton steps, with a standard normal prior."""
+    pooling = np.array(_PRIOR_POOLING)
+    for _ in range(steps):
+        chance = _logistic(evidence @ pooling)
+        slope = evidence.T @ (is_toxic - chance) - (pooling - _PRIOR_POOLING)
+        curvature = (evidence.T * chance * (1 - chance)) @ evidence + np.eye(len(pooling))
+        pooling += np.linalg.solve(curvature, slope) / 2
+    return tuple(pooling)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _bounded_sample(labelled: DataFrame, training: Training) -> pa.Table:
     fitting = labelled.where(F.length("text") <= training.max_chars // 10)
     rows = materialize(fitting.withColumn("lot", F.xxhash64(*fitting.columns)))

@@ -1,7 +1,9 @@
 """A batch of texts as flat arrays of words, so that each distinct word is looked at only once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,14 @@ class Pieces:
         """Each text's sum over one integer or flag per piece."""
         return np.diff(running_total(values)[self.offsets])
 
+    def in_parts(self, size: int) -> Iterator["Pieces"]:
+        """The same whole texts in one or more groups of about `size` pieces."""
+        _, firsts = np.unique(self.offsets // size, return_index=True)
+        for first, after in pairwise([*firsts, len(self.counts)]):
+            offsets = self.offsets[first : after + 1]
+            used, codes = np.unique(self.codes[offsets[0] : offsets[-1]], return_inverse=True)
+            yield Pieces(self.distinct.take(used), codes, offsets - offsets[0])
+
 
 def split_words(texts: pa.Array) -> Pieces:
     """The runs of anything but ASCII white space."""
