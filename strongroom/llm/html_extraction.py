@@ -2,7 +2,7 @@
 
 A decision tree looks at the word count and link density of a block and of both its neighbours, and
 at what the markup around the block claims. It is trained on a small labelled table. The one that
-comes with the library was written by hand and describes ten kinds of page, block by block.
+comes with the library was written by hand and describes thirteen kinds of page, block by block.
 """
 
 import csv

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strongroom.llm.tables import read_table
@@ -29,7 +30,9 @@ def stage_by_stage(spark, docs, data_dir):
 def test_each_stage_takes_effect_and_an_empty_corpus_gives_nothing(spark, data_dirs, tmp_path):
     sample = read_table(spark, data_dirs["tiny"], "documents").select(*DOCUMENT)
     odd = [(doc_id and 1000 + doc_id, *rest) for doc_id, *rest in odd_documents()]
-    docs = with_clashing_columns(sample.union(documents(spark, odd)))
+    longest = sample.orderBy(F.length("text").desc(), "doc_id").limit(10)
+    edited = longest.selectExpr("doc_id + 2000", "concat(text, ' Edited.')", "lang", "source")
+    docs = with_clashing_columns(materialize(sample.union(edited).union(documents(spark, odd))))
     pq.write_table(arrow_table([], DOCUMENT), tmp_path / "documents.parquet")
     (*selections, tokens), nothing = together(
         lambda: stage_by_stage(spark, docs, data_dirs["tiny"]),

@@ -107,7 +107,8 @@ def test_odd_rows(spark, spark_at_scale):
         lambda: drop_near_duplicates(with_clashing_columns(documents(spark, rows))),
     )
     assert bag(groups, *COLUMNS) == expected
-    assert bag(kept, "doc_id") == {(group,): 1 for _, _, group in expected}
+    # Two unrelated texts have the id 6, so two groups bear that name.
+    assert bag(kept, "doc_id") == {(group,): 1 for _, _, group in expected} | {(6,): 2}
     assert set(bag(kept, *CLASHING_NAMES)) == {tuple(CLASHING_NAMES)}
 
 
