@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.analytics.payments import completed
-from strongroom.functions.money import money_sum, to_cents
+from strongroom.functions.money import CENTS_SUM, as_money, cents_sum, to_cents
 from strongroom.functions.time import day_of, micros, month_number
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import RunningSum, Total, scan
@@ -22,14 +22,14 @@ def value_scores(payments: DataFrame) -> DataFrame:
         .agg(
             F.max("paid_at").alias("last_paid_at"),
             F.count("*").alias("payment_count"),
-            money_sum(to_cents()).alias("total_amount"),
+            cents_sum(to_cents()).alias("total_amount"),
         )
     )
     # In one exact type, so that a single scan ranks all three.
     levels = {
-        "recency_score": micros("last_paid_at").cast("decimal(22,2)"),
-        "frequency_score": F.col("payment_count").cast("decimal(22,2)"),
-        "spend_score": F.col("total_amount").cast("decimal(22,2)"),
+        "recency_score": micros("last_paid_at").cast(CENTS_SUM),
+        "frequency_score": F.col("payment_count").cast(CENTS_SUM),
+        "spend_score": F.col("total_amount").cast(CENTS_SUM),
     }
     counts = (
         customers.withColumns(levels)
@@ -46,7 +46,8 @@ def value_scores(payments: DataFrame) -> DataFrame:
         scale = grades.where(F.col("measure") == name).select("level", F.col("grade").alias(name))
         levels_held = customers.select(level.alias("level"))
         scored = skew_join(scored.withColumn("level", level), scale, ["level"], like=levels_held)
-    return scored.select(*customers.columns, *levels)
+    shown = scored.withColumn("total_amount", as_money("total_amount"))
+    return shown.select(*customers.columns, *levels)
 
 
 def cohorts(payments: DataFrame) -> DataFrame:

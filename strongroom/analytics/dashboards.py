@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.analytics.payments import completed
-from strongroom.functions.money import money_sum, to_cents
+from strongroom.functions.money import as_money, cents_sum, money_sum, to_cents
 from strongroom.functions.time import month_number, seconds_between
 from strongroom.operators.joins import null_safe_join
 from strongroom.operators.ordered import Previous, scan
@@ -23,16 +23,16 @@ def category_leaders(payments: DataFrame, count: int) -> DataFrame:
     turnover = materialize(
         completed(payments)
         .groupBy(month_number("paid_at").alias("paid_month"), "category", "merchant_id")
-        .agg(money_sum(to_cents()).alias("total_amount"))
+        .agg(cents_sum(to_cents()).alias("total_amount"))
     )
     order = [F.desc("total_amount"), "merchant_id"]
     leaders = top_per_key(turnover, market, order, count, rank="merchant_rank")
-    sizes = turnover.groupBy(*market).agg(F.sum("total_amount").cast("double").alias("size"))
+    sizes = turnover.groupBy(*market).agg(money_sum("total_amount").cast("double").alias("size"))
     return null_safe_join(leaders, sizes, market, "inner").select(
         *market,
         "merchant_rank",
         "merchant_id",
-        "total_amount",
+        as_money("total_amount").alias("total_amount"),
         F.try_divide("total_amount", "size").alias("market_share"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.analytics.payments import completed, current_payments
-from strongroom.functions.money import MONEY, money_sum, to_cents
+from strongroom.functions.money import as_money, cents_sum, money_sum, to_cents
 from strongroom.functions.time import day_of, in_range, month_number
 from strongroom.operators.asof import asof_join
 from strongroom.operators.ordered import Total, row_number, scan
@@ -49,14 +49,16 @@ def daily_settlement(payments: DataFrame) -> DataFrame:
     )
     # One row per calendar day reaches the window, however large the merchant.
     so_far = Window.partitionBy("merchant_id", "currency").orderBy("booking_day")
+    amounts = ("sales_amount", "chargeback_amount", "net_amount", "balance")
     return (
         bookings.groupBy("merchant_id", "currency", "booking_day")
         .agg(
-            money_sum(F.when(F.col("is_sale"), to_cents())).alias("sales_amount"),
-            money_sum(F.when(~F.col("is_sale"), to_cents())).alias("chargeback_amount"),
+            cents_sum(F.when(F.col("is_sale"), to_cents())).alias("sales_amount"),
+            cents_sum(F.when(~F.col("is_sale"), to_cents())).alias("chargeback_amount"),
         )
-        .withColumn("net_amount", (F.col("sales_amount") - F.col("chargeback_amount")).cast(MONEY))
-        .withColumn("balance", F.sum("net_amount").over(so_far).cast(MONEY))
+        .withColumn("net_amount", F.col("sales_amount") - F.col("chargeback_amount"))
+        .withColumn("balance", F.sum("net_amount").over(so_far))
+        .withColumns({name: as_money(name) for name in amounts})
     )
 
 
@@ -78,7 +80,7 @@ def restatement(raw: DataFrame, close: datetime) -> DataFrame:
             money_sum(F.when(~final, to_cents())).alias("reported_amount"),
             money_sum(F.when(final, to_cents())).alias("final_amount"),
         )
-        .withColumn("difference", (F.col("final_amount") - F.col("reported_amount")).cast(MONEY))
+        .withColumn("difference", as_money(F.col("final_amount") - F.col("reported_amount")))
     )
 
 

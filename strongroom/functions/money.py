@@ -1,19 +1,39 @@
-"""Exact amounts. Senders report doubles, whose sums depend on the order of addition."""
+"""Exact amounts. Senders report doubles, whose sums depend on the order of addition.
+
+The ingest accepts any finite amount, even one that `MONEY` cannot hold. Such an amount is added up
+as a stand-in that is far too large itself. So its row still counts, exactly the sums that include
+it come out as null, and taking it back restores them.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
+CENTS_SUM = "decimal(37,2)"
+
+_STAND_IN = Decimal(10**24)
 
 
 def to_cents(amount: str = "amount") -> Column:
-    """An amount column rounded half up to cents."""
-    return F.col(amount).cast(MONEY)
+    """An amount column rounded half up to cents, for calculating with. Show it `as_money`."""
+    return F.coalesce(F.col(amount).try_cast(MONEY), F.when(F.isnotnull(amount), F.lit(_STAND_IN)))
+
+
+def as_money(cents: Column | str) -> Column:
+    """The result of a calculation in cents, or null if it is too large."""
+    return (F.col(cents) if isinstance(cents, str) else cents).try_cast(MONEY)
+
+
+def cents_sum(cents: Column | str) -> Column:
+    """Exact total of a group's amounts for further calculation, zero if it has none."""
+    return F.coalesce(F.sum(cents), F.lit(0))
 
 
 def money_sum(cents: Column | str) -> Column:
-    """Exact total of a group's amounts, zero if it has none."""
-    return F.coalesce(F.sum(cents), F.lit(0)).cast(MONEY)
+    """The same total `as_money`."""
+    return as_money(cents_sum(cents))
 
 
 def amount_text(amount: str = "amount") -> Column:

@@ -1,9 +1,9 @@
 """Departures from a customer's or a merchant's own habits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import to_cents
+from strongroom.functions.money import as_money, to_cents
 from strongroom.functions.rules import has_status
 from strongroom.functions.time import day_of
 from strongroom.operators.joins import skew_join
@@ -40,14 +40,18 @@ def amount_outliers(payments: DataFrame) -> DataFrame:
         .select(
             "transaction_id",
             "wallet.*",
-            "amount",
-            F.col("median").cast("double").alias("median_amount"),
-            F.col("deviation").cast("double").alias("median_deviation"),
-            (excess / F.col("deviation").cast("double")).alias("score"),
+            as_money("amount").alias("amount"),
+            _as_double(F.col("median")).alias("median_amount"),
+            _as_double(F.col("deviation")).alias("median_deviation"),
+            (_as_double(excess) / _as_double(F.col("deviation"))).alias("score"),
         )
     )
 
 
+def _as_double(cents: Column) -> Column:
+    return F.when(as_money(cents).isNotNull(), cents.cast("double"))
+
+
 def failure_spikes(payments: DataFrame) -> DataFrame:
     """Each merchant's daily failures beside those of the weeks before, with a verdict."""
     days = payments.groupBy("merchant_id", day_of("paid_at").alias("paid_day")).agg(

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import MONEY, to_cents
+from strongroom.functions.money import as_money, to_cents
 from strongroom.functions.rules import has_status
 from strongroom.functions.text import is_filled
 from strongroom.operators.ordered import Following, Previous, scan
@@ -45,4 +45,4 @@ def account_velocity(payments: DataFrame) -> DataFrame:
         failed_24h=Trailing(DAY, "failed"),
         merchants_24h=Trailing(DAY, enters="opens_spell", leaves="ends_spell"),
         amount_30d=Trailing(MONTH, "cents"),
-    ).withColumn("amount_30d", F.col("amount_30d").cast(MONEY))
+    ).withColumn("amount_30d", as_money("amount_30d"))
