@@ -1,9 +1,11 @@
 """Each merchant's nearest others by the Jaccard similarity of their customers, found exactly.
 
 Pairing up the merchants of each customer costs the square of their number. That is done only for
-narrow customers, whose number of merchants is bounded. A wide customer, who may well pay every
-merchant there is, is never paired up. It is counted for pairs that are candidates anyway, and
-proposes just those further pairs that could still make it into a merchant's list.
+narrow customers, whose number of merchants is bounded. Wide customers, who may well pay every
+merchant there is, are counted by bitmaps for the pairs that are candidates anyway. These give each
+merchant a bar, and wide customers propose only the further pairs that could still reach it, by the
+prefix, position and size filters of Xiao et al. (2008). Many small merchants that differ only in
+their wide customers, and at random, still take work that grows with the square of their number.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +20,14 @@ from strongroom.sources.scratch import materialize
 MIN_SHARED = 2
 NARROW_BREADTH = 64
 
+# How many likely partners are tried per place in a list, to set its bar before the search.
+TRIALS_PER_PLACE = 6
+
 _PAIR = ["merchant_id", "other_merchant_id"]
 
+# Keeps a pair that ties with the bar from being lost to the rounding of doubles.
+_ROUNDING = 1e-9
+
 
 def nearest_merchants(
     raw: DataFrame, count: int, narrow_breadth: int = NARROW_BREADTH
@@ -35,17 +43,21 @@ def nearest_merchants(
 
     narrow = skew_join(visits, wide_customers, ["customer_id"], "left_anti")
     overlaps = _narrow_overlaps(narrow)
-    if not wide_customers.isEmpty():
-        overlaps = materialize(overlaps)
-        wide = materialize(skew_join(visits, wide_customers, ["customer_id"]))
-        profiles = materialize(_wide_profiles(wide).join(sizes, "merchant_id"))
-        bars = _rank(overlaps, sizes, count).where(F.col("affinity_rank") == count)
-        proposed = _proposals(wide, profiles, bars, count).withColumn("shared", F.lit(0))
-        candidates = materialize(
-            overlaps.unionByName(proposed).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-        )
-        overlaps = _add_wide_overlaps(candidates, wide, profiles)
-    return _rank(overlaps, sizes, count)
+    if wide_customers.isEmpty():
+        return _rank(overlaps, sizes, count)
+
+    wide = materialize(skew_join(visits, _widest_first(wide_customers), ["customer_id"]))
+    bitmaps = materialize(_bitmaps(wide))
+    profiles = materialize(_wide_profiles(bitmaps).join(sizes, "merchant_id"))
+    trials = _neighbours(profiles, TRIALS_PER_PLACE * count)
+    likely = overlaps.unionByName(trials.withColumn("shared", F.lit(0)))
+    likely = materialize(likely.groupBy(*_PAIR).agg(F.max("shared").alias("shared")))
+    known = materialize(_add_wide_overlaps(likely, bitmaps, profiles))
+
+    bars = _rank(known, sizes, count).where(F.col("affinity_rank") == count)
+    proposed = proposals(wide, profiles, bars, count).distinct().join(known, _PAIR, "left_anti")
+    proposed = materialize(proposed.withColumn("shared", F.lit(0)))
+    return _rank(known.unionByName(_add_wide_overlaps(proposed, bitmaps, profiles)), sizes, count)
 
 
 def _narrow_overlaps(visits: DataFrame) -> DataFrame:
@@ -83,62 +95,93 @@ def _rank(overlaps: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _wide_profiles(wide: DataFrame) -> DataFrame:
+def _in_id_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR)
+
+
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's `turn` among all of them."""
+    return materialize(
+        scan(rows.withColumn("everything", F.lit(0)), ["everything"], order, turn=row_number())
+    )
+
+
+def _widest_first(customers: DataFrame) -> DataFrame:
+    ordered = customers.withColumn("order", -F.col("breadth"))
+    return _numbered(ordered, "order", "customer_id").select("customer_id", "turn")
+
+
+def _bitmaps(wide: DataFrame) -> DataFrame:
+    """Each merchant's wide customers, as the `bits` of every `block` of 64 in which it has any."""
+    bit = F.expr("shiftleft(1L, int(turn % 64))")
+    blocks = wide.groupBy("merchant_id", F.expr("turn div 64").alias("block"))
+    return blocks.agg(F.bit_or(bit).alias("bits"))
+
+
+def _wide_profiles(bitmaps: DataFrame) -> DataFrame:
     """Per merchant, the number of its wide customers and a 128-bit fingerprint of their set."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "customer_id")).alias(half) for half in "ab")
-    return wide.groupBy("merchant_id").agg(
-        F.count("*").alias("wide_count"), F.struct(*halves).alias("clientele")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "block", "bits")).alias(half) for half in "ab")
+    return bitmaps.groupBy("merchant_id").agg(
+        F.sum(F.bit_count("bits")).alias("wide_count"),
+        F.struct(*halves).alias("clientele"),
+        F.min("block").alias("first_block"),
+        F.min_by("bits", "block").alias("first_bits"),
     )
 
 
-def _proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int) -> DataFrame:
+def _neighbours(profiles: DataFrame, count: int) -> DataFrame:
+    """Each merchant with the next few in the order of their bitmaps, which tend to be alike."""
+    eligible = profiles.where(F.col("wide_count") >= MIN_SHARED)
+    ordered = _numbered(eligible, "first_block", "first_bits", "size", "merchant_id")
+    next_few = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + count)).alias("turn")
+    others = ordered.selectExpr("turn", "merchant_id as other_merchant_id")
+    return _in_id_order(ordered.select("merchant_id", next_few).join(others, "turn"))
+
+
+def proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int) -> DataFrame:
     """All pairs that could be listed although they share none but wide customers.
 
-    To reach the similarity of a merchant's present last entry, a partner must share some number of
-    its customers, so one fewer than that can be passed over: the widest. And of merchants with the
-    same wide customers, only the smallest few can be anybody's best partners.
+    To reach a merchant's bar, a pair must share some number of customers. The narrowest of those
+    has at least that `place` among the wide customers of either merchant, so no wider one needs to
+    propose it. And of merchants with the same wide customers, only the smallest few can be anybody's
+    best partners.
     """
-    needed = F.greatest(F.lit(MIN_SHARED), F.floor(F.col("similarity") * F.col("size")))
-    seekers = (
-        profiles.join(bars.select("merchant_id", "similarity"), "merchant_id", "left")
-        .withColumn("needed", needed)
-        .where("wide_count >= needed")
-        .select("merchant_id", "needed")
-    )
-    widest_first = scan(
-        skew_join(wide, seekers, ["merchant_id"]).withColumn("order", -F.col("breadth")),
-        key=["merchant_id"],
-        order=["order", "customer_id"],
-        place=row_number(),
+    placed = materialize(scan(wide, ["merchant_id"], ["turn"], stored=True, place=row_number()))
+    seekers = profiles.join(bars, "merchant_id", "left").select("merchant_id", "size", "similarity")
+    probes = (
+        skew_join(placed, materialize(seekers), ["merchant_id"])
+        .where(f"place >= greatest({MIN_SHARED}, floor(similarity * size))")
+        .drop("turn")
     )
-    probes = widest_first.where("place >= needed").select("customer_id", "merchant_id")
-
     eligible = profiles.where(F.col("wide_count") >= MIN_SHARED)
-    smallest = top_per_key(eligible, ["clientele"], ["size", "merchant_id"], count + 1, "place")
-    offers = skew_join(wide, smallest, ["merchant_id"], "left_semi").selectExpr(
-        "customer_id", "merchant_id as other_merchant_id"
+    smallest = top_per_key(eligible, ["clientele"], ["size", "merchant_id"], count + 1, "rank")
+    offers = (
+        skew_join(placed, smallest.select("merchant_id", "size"), ["merchant_id"])
+        .where(F.col("place") >= MIN_SHARED)
+        .select("customer_id", "merchant_id", "size", "place")
+        .toDF("customer_id", "other_merchant_id", "other_size", "other_place")
     )
-    return (
-        fan_out_join(probes, offers, ["customer_id"], like=wide)
+    needed = F.expr("zeroifnull(similarity / (1 + similarity) * (size + other_size))")
+    return _in_id_order(
+        fan_out_join(probes, materialize(offers), ["customer_id"], like=wide)
         .where("merchant_id != other_merchant_id")
-        .select(F.least(*_PAIR), F.greatest(*_PAIR))
-        .toDF(*_PAIR)
+        .where(F.least("place", "other_place") >= needed * (1 - _ROUNDING))
     )
 
 
-def _add_wide_overlaps(pairs: DataFrame, wide: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Raise `shared` by each pair's common wide customers, trying those of its poorer side."""
+def _add_wide_overlaps(pairs: DataFrame, bitmaps: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Raise `shared` by each pair's common wide customers, trying the blocks of its poorer side."""
     own_is_poorer = F.col("wide_count") <= F.col("other_wide_count")
     sides = F.when(own_is_poorer, F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
     oriented = _for_both(pairs, profiles, "wide_count").select(
         *_PAIR, sides[0].alias("poorer"), sides[1].alias("richer")
     )
-    poorer = wide.selectExpr("merchant_id poorer", "customer_id")
+    poorer = bitmaps.selectExpr("merchant_id poorer", "block", "bits")
     tried = materialize(fan_out_join(materialize(oriented), poorer, ["poorer"]))
-    richer = wide.selectExpr("merchant_id richer", "customer_id")
-    common = skew_join(tried, richer, richer.columns, "left_semi")
+    richer = bitmaps.selectExpr("merchant_id richer", "block", "bits other_bits")
+    common = skew_join(tried, richer, ["richer", "block"])
     return (
-        pairs.unionByName(common.select(*_PAIR, F.lit(1).alias("shared")))
+        pairs.unionByName(common.selectExpr(*_PAIR, "bit_count(bits & other_bits) as shared"))
         .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
     )

@@ -1,7 +1,7 @@
 """Daily payment counts per category, forecast as a weekly level spread over the weekdays.
 
-The level is an exponentially weighted mean of recent weeks. The weekday shares are the category's
-own, drawn towards those of all categories, which is what a rare category has to go by.
+The level is an exponentially weighted mean of all earlier weeks. The weekday shares are the
+category's own, drawn towards those of all categories, which is what a rare category has to go by.
 """
 
 from datetime import date, timedelta
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from strongroom.functions.time import day_of
 from strongroom.sources.scratch import materialize
 
-MEMORY_WEEKS = 26
 WEEKLY_DECAY = 0.85
 
 # How many payments a category needs for its own weekday shares to count as much as everybody's.
@@ -43,16 +42,16 @@ def _weekday_counts(past: DataFrame, first_day: date) -> DataFrame:
     week = F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
     weighted = past.select(
         "category",
-        F.when(week < MEMORY_WEEKS, week).alias("week"),
+        F.pow(WEEKLY_DECAY, week).alias("weight"),
         F.weekday("day").alias("weekday"),
         "count",
-    ).withColumn("mass", F.coalesce(F.col("count") * F.pow(WEEKLY_DECAY, "week"), F.lit(0.0)))
+    ).withColumn("mass", F.col("count") * F.col("weight"))
     masses = [F.sum(F.col("mass") * (F.col("weekday") == day).cast("int")) for day in range(7)]
 
     # Only weeks with any payment count, so that a short history is not mistaken for a quiet one.
-    weeks, *pooled = weighted.agg(F.collect_set("week"), *masses).first()
+    weeks, *pooled = weighted.agg(F.sum_distinct("weight"), *masses).first()
     pooled = [(mass or 0) + 1 for mass in pooled]
-    level = F.sum("mass") / (sum(WEEKLY_DECAY**week for week in sorted(weeks)) or 1)
+    level = F.sum("mass") / (weeks or 1)
     shares = (
         (own + POOLING_WEIGHT * common / sum(pooled)) / (F.sum("mass") + POOLING_WEIGHT)
         for own, common in zip(masses, pooled, strict=True)

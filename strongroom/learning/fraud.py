@@ -4,6 +4,7 @@ A payment is judged by itself, by its account's earlier payments and by what was
 merchant during training. Nothing later is looked at, so the same model serves batch and stream.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -54,14 +55,16 @@ def observations(payments: DataFrame, *keep: str) -> DataFrame:
     return payments.withColumns(derived).select(*keep, *OBSERVATION_COLUMNS)
 
 
-def with_past(observed: DataFrame, latest: DataFrame | None = None) -> DataFrame:
-    """Add `past`: the payer's previous payment, and sums over all its earlier ones.
+def with_past(
+    observed: DataFrame, latest: DataFrame | None = None, order: Sequence[str] = ("paid_at",)
+) -> DataFrame:
+    """Add `past`: the payer's previous payment by `order`, and sums over all its earlier ones.
 
     To go on where an earlier call ended, pass the `latest_per_payer` of its result. That one row
     says all there is to know about a payer's history.
     """
     rows = observed.selectExpr("*", f"cast(null as {PAST_TYPE}) as past")
-    rows = rows if latest is None else rows.unionByName(latest)
+    rows = rows if latest is None else rows.unionByName(latest, allowMissingColumns=True)
     terms = {
         "payments": F.lit(1),
         # As decimals, so that the sum does not depend on how the scan is sliced.
@@ -71,7 +74,7 @@ def with_past(observed: DataFrame, latest: DataFrame | None = None) -> DataFrame
     scanned = scan(
         rows.withColumn("is_new", F.isnull("past")),
         key=["payer"],
-        order=["is_new", "paid_at", "transaction_id"],
+        order=["is_new", *order, "transaction_id"],
         previous=Previous(F.struct("paid_at", "status", "country")),
         **{name: RunningSum(term + F.expr(f"nvl(past.{name}, 0)")) for name, term in terms.items()},
     )

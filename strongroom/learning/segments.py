@@ -1,13 +1,19 @@
-"""Customer segments by k-means over the shares that categories have in a customer's payments."""
+"""Customer segments by k-means over the shares that categories have in a customer's payments.
+
+Categories are unchecked text, and there can be any number of them. So they are numbered by a join,
+and a profile lists only those in which its customer has paid.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strongroom.analytics.payments import completed
 from strongroom.functions.text import is_filled
+from strongroom.operators.joins import skew_join
+from strongroom.operators.ordered import row_number, scan
 from strongroom.sources.scratch import materialize
 
 MIN_PAYMENTS = 5
@@ -16,10 +22,11 @@ MIN_PAYMENTS = 5
 def segment_customers(payments: DataFrame, count: int) -> DataFrame:
     """Each customer with enough completed payments, its segment and its distance to the centre."""
     customers = materialize(_profiles(payments))
-    if customers.isEmpty():
+    (last_axis,) = customers.agg(F.max(F.array_max("axes"))).first()
+    if last_axis is None:
         assigned = customers.withColumn("segment", F.lit(0))
     else:
-        vectors = customers.withColumn("features", array_to_vector("profile"))
+        vectors = customers.withColumn("features", _sparse_vector(last_axis + 1))
         learner = KMeans(k=count, predictionCol="segment", initSteps=4, maxIter=100, seed=0)
         assigned = materialize(learner.fit(vectors).transform(vectors).drop("features"))
     return _with_distances(_fill_unused_segments(assigned, count)).select(
@@ -28,32 +35,56 @@ def segment_customers(payments: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(payments: DataFrame) -> DataFrame:
+    """Per customer, the ascending numbers of its categories as `axes`, and their `shares`."""
     counts = materialize(
         completed(payments).where(is_filled("category")).groupBy("customer_id", "category").count()
     )
-    # The model's dimensions; every centre holds a number for each of them anyway.
-    (categories,) = counts.agg(F.sort_array(F.collect_set("category"))).first()
-    shares = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda name: F.zeroifnull(F.try_element_at("counts", name)) / F.col("payment_count"),
-    )
+    categories = counts.selectExpr("category", "0 as everything").distinct()
+    numbered = scan(categories, ["everything"], ["category"], place=row_number())
+    axes = materialize(numbered.selectExpr("category", "int(place - 1) as axis"))
+    shares = F.transform("counts.count", lambda own: own / F.col("payment_count")).alias("shares")
     return (
-        counts.groupBy("customer_id")
+        skew_join(counts, axes, ["category"])
+        .groupBy("customer_id")
         .agg(
             F.sum("count").alias("payment_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         )
         .where(F.col("payment_count") >= MIN_PAYMENTS)
-        .select("customer_id", "payment_count", shares.alias("profile"))
+        .select("customer_id", "payment_count", F.col("counts.axis").alias("axes"), shares)
     )
 
 
+def _sparse_vector(size: int) -> Column:
+    # No built-in function makes a sparse vector, but Spark reads one from its JSON form.
+    parts = F.expr(f"struct(0 as type, {size} as size, axes as indices, shares as `values`)")
+    text = F.to_json(F.struct(parts.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
-    one_row_per_segment = F.broadcast(assigned.groupBy("segment").agg(mean.alias("centre")))
-    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(one_row_per_segment, "segment").withColumn("centre_distance", distance)
+    """Add `centre_distance`: along the customer's own axes, and the centre's length on all others."""
+    points = assigned.select(
+        "customer_id", "segment", F.inline(F.arrays_zip("axes", "shares")).alias("axis", "share")
+    )
+    members = F.broadcast(assigned.groupBy("segment").count())
+    sums = points.groupBy("segment", "axis").agg(F.sum("share").alias("total"))
+    centres = materialize(
+        sums.join(members, "segment").selectExpr("segment", "axis", "total / count as centre")
+    )
+    square = F.sum(F.col("centre") ** 2)
+    whole = centres.groupBy("segment").agg(square.alias("square"), F.count("*").alias("breadth"))
+    own = (
+        skew_join(points, centres, ["segment", "axis"])
+        .groupBy("customer_id")
+        .agg(F.sum((F.col("share") - F.col("centre")) ** 2).alias("apart"), square.alias("covered"))
+    )
+    elsewhere = F.expr("if(size(axes) = breadth, 0, greatest(square - covered, 0))")
+    return (
+        assigned.join(own, "customer_id")
+        .join(F.broadcast(whole), "segment")
+        .select(*assigned.columns, F.sqrt(F.col("apart") + elsewhere).alias("centre_distance"))
+    )
 
 
 def _fill_unused_segments(assigned: DataFrame, count: int) -> DataFrame:
@@ -61,9 +92,10 @@ def _fill_unused_segments(assigned: DataFrame, count: int) -> DataFrame:
     (used,) = assigned.agg(F.collect_set("segment")).first()
     for segment in sorted(set(range(count)) - set(used)):
         misfits = _with_distances(assigned).where("centre_distance > 1e-9")
-        (profile,) = misfits.agg(F.max(F.struct("centre_distance", "profile"))["profile"]).first()
-        if profile is None:
+        (worst,) = misfits.agg(F.max(F.struct("centre_distance", "axes", "shares"))).first()
+        if worst is None:
             break
-        moved = F.when(F.col("profile") == F.lit(profile), segment).otherwise(F.col("segment"))
+        is_alike = (F.col("axes") == F.lit(worst.axes)) & (F.col("shares") == F.lit(worst.shares))
+        moved = F.when(is_alike, segment).otherwise(F.col("segment"))
         assigned = assigned.withColumn("segment", moved)
     return assigned

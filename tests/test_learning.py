@@ -238,3 +238,22 @@ def test_a_typing_error_is_forgiven_but_a_shared_address_alone_is_no_match(spark
     assert rows_of(records.where("member_count > 1")) == [
         (customer, "C1", 2, "Marta Quill", "quill@x.example", "NL") for customer in ("C1", "C2")
     ]
+
+
+def test_namesakes_stay_apart_while_second_sign_ups_are_found(spark):
+    # Made-up people with so few names that most have a namesake, many in their own country.
+    dice = random.Random(0)
+    words = ["".join(dice.choices("abcdefghij", k=6)) for _ in range(30)]
+    rows = []
+    for number in range(1500):
+        details = {
+            "customer_name": " ".join(dice.sample(words, 2)),
+            "customer_email": f"{number}@x.example",
+            "customer_country": dice.choice(["NL", "DE", "FR"]),
+        }
+        for customer in [f"P{number}", f"P{number}-again"][: 1 + (number < 150)]:
+            rows.append(raw_row(customer_id=customer, account_id=customer, **details))
+    merged = golden_records(raw_frame(spark, *rows)).where("customer_id != golden_id")
+    pairs = rows_of(merged, "customer_id", "golden_id")
+    right = sum(customer == f"{person}-again" for customer, person in pairs)
+    assert right >= 0.99 * len(pairs) and right >= 0.95 * 150
