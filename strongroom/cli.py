@@ -12,10 +12,13 @@ from strongroom.analytics.payments import current_payments
 from strongroom.catalog import all_jobs
 from strongroom.ingest import raw as raw_table
 from strongroom.ingest.messages import encode
-from strongroom.ingest.quarantine import QUARANTINE
+from strongroom.ingest.quarantine import QUARANTINE, replay
 from strongroom.learning.fraud import FraudModel, observations, with_past
+from strongroom.operators import consolidate
+from strongroom.plans import refresh as runs
+from strongroom.plans import retention, rollback
 from strongroom.plans.erasure import erase_customers
-from strongroom.plans.refresh import ALL_TABLES, LAYERS, catch_up, refresh_from
+from strongroom.plans.refresh import LAYERS
 from strongroom.quality.checks import Report
 from strongroom.quality.suites import check_raw, check_warehouse
 from strongroom.schema import ddl
@@ -23,13 +26,12 @@ from strongroom.session import build_session
 from strongroom.sources.datasets import DATASETS
 from strongroom.sources.table import BatchTable, Table
 from strongroom.sources.topic import open_topic
+from strongroom.sources.versions import GRACE
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming import alerts, dedup, pending, scoring, sessions, totals, windows
 from strongroom.streaming.ingest import start_ingest
 from strongroom.streaming.lifecycle import DEFAULT_INTERVAL
 from strongroom.streaming.vault import start_vault_load
-from strongroom.vault.history import current_customers
-from strongroom.vault.model import HUB_CUSTOMER, SAT_CUSTOMER
 
 Options = argparse.Namespace
 
@@ -51,10 +53,13 @@ OPTIONS = {
     "--records": {"required": True, "help": "Parquet files of payment records"},
     "--requests": {"required": True, "help": "Parquet files of erasure requests"},
     "--chargebacks": {"required": True, "help": "Parquet files of chargebacks"},
+    "--repairs": {"required": True, "help": "Parquet files of repaired messages"},
     "--model": {"required": True, "help": "location of the fraud model"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per input table"},
     "--output": {"help": "new location for the result; without it, the first rows are shown"},
     "--quarantine": {"help": "location of a table for rejected messages"},
+    "--archive": {"help": "location of the table of expired raw months, if there is one"},
+    "--grace": {"type": float, "default": GRACE.seconds, "help": "seconds that a read may take"},
     "--start": {"choices": ["latest", "earliest"], "default": "latest", "help": "at a first start"},
     "--every": {"type": float, "default": DEFAULT_INTERVAL.seconds, "help": "seconds per batch"},
     "--once": {"action": "store_true", "help": "catch up and stop"},
@@ -62,6 +67,12 @@ OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "help": "only rows loaded from this UTC time on"},
     "--tables": {"nargs": "+", "help": "default: all"},
     "--prefix": {"default": "", "help": "put before the database names raw, vault and gold"},
+    "query": {"help": "SQL over the namespaces raw, vault and gold"},
+    "quarantine": {"help": "location of the table of rejected messages"},
+    "archive": {"help": "location of the table of expired raw months"},
+    "source": {"help": "the record_source of the faulty rows"},
+    "since": {"type": datetime.fromisoformat, "help": "first UTC load time"},
+    "until": {"type": datetime.fromisoformat, "help": "UTC load time that is no longer included"},
     "watcher": {"choices": WATCHERS},
     "job": {"choices": all_jobs(), "metavar": "job", "help": "one of those that `jobs` lists"},
 }
@@ -83,6 +94,13 @@ def _payments_with_past(spark: SparkSession, options: Options) -> DataFrame:
     return with_past(observations(current_payments(raw_table.read_raw_at(spark, options.raw))))
 
 
+def _deliver(result: DataFrame, options: Options) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _verdict(report: Report) -> int:
     for name, failures in report.failures.items():
         print(name.ljust(50), f"{failures} rows fail" if failures else "passed")
@@ -114,12 +132,14 @@ def backfill(spark: SparkSession, options: Options) -> None:
 
 def refresh(spark: SparkSession, options: Options) -> None:
     """Run all or some layers of the warehouse on all or the later raw rows."""
-    refresh_from(Warehouse(spark, options.warehouse), options.raw, options.layers, options.since)
+    warehouse = Warehouse(spark, options.warehouse)
+    runs.refresh_from(warehouse, options.raw, options.layers, options.since)
 
 
 def update(spark: SparkSession, options: Options) -> None:
-    """Run all layers on the raw batches that are new since the last update."""
-    catch_up(Warehouse(spark, options.warehouse), _raw(spark, options))
+    """Run all layers on the raw batches that are new since the last update, and merge small ones."""
+    runs.catch_up(Warehouse(spark, options.warehouse), _raw(spark, options))
+    consolidate.consolidate(_raw(spark, options))
 
 
 def flow(spark: SparkSession, options: Options) -> None:
@@ -140,7 +160,46 @@ def audit(spark: SparkSession, options: Options) -> int:
 
 def expose(spark: SparkSession, options: Options) -> None:
     """Register the warehouse's tables in the session's catalog for SQL users."""
-    Warehouse(spark, options.warehouse).expose(ALL_TABLES, options.prefix)
+    runs.expose(Warehouse(spark, options.warehouse), _raw(spark, options), options.prefix)
+
+
+def sql(spark: SparkSession, options: Options) -> None:
+    """Answer a SQL query over the raw table, the vault and the marts."""
+    expose(spark, options)
+    _deliver(spark.sql(options.query), options)
+
+
+def repair(spark: SparkSession, options: Options) -> None:
+    """Land the quarantined messages that have a valid repair, and mark them as settled."""
+    rejects = Table(spark, options.quarantine, QUARANTINE)
+    repairs = _read(spark, "message_repairs", options.repairs)
+    replay(rejects, repairs, _raw(spark, options), raw_table.this_second())
+
+
+def seal(spark: SparkSession, options: Options) -> None:
+    """Rewrite each month of the raw table that has ended as a few large, sorted files."""
+    consolidate.seal(_raw(spark, options), raw_table.this_second())
+
+
+def expire(spark: SparkSession, options: Options) -> None:
+    """Move the raw months that ended by some time, and that are loaded in full, to an archive."""
+    warehouse = Warehouse(spark, options.warehouse)
+    archive = BatchTable(spark, options.archive, raw_table.RAW)
+    retention.expire_months(warehouse, _raw(spark, options), archive, options.until)
+
+
+def withdraw(spark: SparkSession, options: Options) -> None:
+    """Take what a source delivered in some period out of raw table, vault and marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    rollback.withdraw(warehouse, _raw(spark, options), options.source, options.since, options.until)
+
+
+def obsolete(spark: SparkSession, options: Options) -> None:
+    """List the superseded and abandoned paths that no reader needs any longer."""
+    grace = timedelta(seconds=options.grace)
+    in_warehouse = Warehouse(spark, options.warehouse).tidy(grace)
+    for path in sorted({*_raw(spark, options).versions.tidy(grace), *in_warehouse}):
+        print(path)
 
 
 def clean(spark: SparkSession, options: Options) -> None:
@@ -149,15 +208,18 @@ def clean(spark: SparkSession, options: Options) -> None:
 
 
 def erase(spark: SparkSession, options: Options) -> None:
-    """Erase customers' personal details from raw table and warehouse."""
+    """Erase customers' personal details; lists the superseded paths that must be deleted too."""
     requests = _read(spark, "erasure_requests", options.requests)
-    erase_customers(_raw(spark, options), Warehouse(spark, options.warehouse), requests)
+    archive = BatchTable(spark, options.archive, raw_table.RAW) if options.archive else None
+    warehouse = Warehouse(spark, options.warehouse)
+    for path in erase_customers(_raw(spark, options), warehouse, requests, archive):
+        print(path)
 
 
 def follow(spark: SparkSession, options: Options) -> None:
     """Load the vault continuously from the raw table."""
     warehouse = Warehouse(spark, options.warehouse)
-    start_vault_load(options.raw, warehouse, _interval(options)).awaitTermination()
+    start_vault_load(_raw(spark, options), warehouse, _interval(options)).awaitTermination()
 
 
 def watch(spark: SparkSession, options: Options) -> None:
@@ -167,12 +229,9 @@ def watch(spark: SparkSession, options: Options) -> None:
 
 
 def alert(spark: SparkSession, options: Options) -> None:
-    """Raise anomaly alerts from the topic, with the customers that the vault holds at the start."""
+    """Raise anomaly alerts from the topic, with what the vault knows about each customer."""
     warehouse = Warehouse(spark, options.warehouse)
-    customers = current_customers(warehouse.read(HUB_CUSTOMER), warehouse.read(SAT_CUSTOMER))
-    alerts.start_anomaly_alerts(
-        options.topic, warehouse, alerts.customer_lookup(customers), _interval(options)
-    ).awaitTermination()
+    alerts.start_anomaly_alerts(options.topic, warehouse, _interval(options)).awaitTermination()
 
 
 def train(spark: SparkSession, options: Options) -> None:
@@ -194,11 +253,7 @@ def score(spark: SparkSession, options: Options) -> None:
 
 def run(spark: SparkSession, options: Options) -> None:
     """Run a job on the tables of a data folder."""
-    result = all_jobs()[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _deliver(all_jobs()[options.job](spark, options.data), options)
 
 
 COMMANDS: dict[Callable[[SparkSession, Options], int | None], str] = {
@@ -210,9 +265,15 @@ COMMANDS: dict[Callable[[SparkSession, Options], int | None], str] = {
     flow: "--topic --raw --progress --start --quarantine --warehouse",
     check: "--warehouse --tables",
     audit: "--raw --since",
-    expose: "--warehouse --prefix",
+    expose: "--raw --warehouse --prefix",
+    sql: "query --raw --warehouse --prefix --output",
+    repair: "quarantine --repairs --raw",
+    seal: "--raw",
+    expire: "archive until --raw --warehouse",
+    withdraw: "source since until --raw --warehouse",
+    obsolete: "--raw --warehouse --grace",
     clean: "--raw",
-    erase: "--raw --warehouse --requests",
+    erase: "--raw --warehouse --requests --archive",
     follow: "--raw --warehouse --every --once",
     watch: "watcher --topic --warehouse --every --once",
     alert: "--topic --warehouse --every --once",

@@ -47,11 +47,6 @@ def whole_seconds(time: Column | str) -> Column:
     return slot_start(time, timedelta(seconds=1))
 
 
-def with_zone(time: Column | str) -> Column:
-    """The same instant as a zoned `timestamp`, the only type that watermarks accept."""
-    return F.timestamp_micros(micros(time))
-
-
 def without_zone(time: Column | str) -> Column:
     """A zoned `timestamp` as UTC."""
     return from_micros(F.unix_micros(time))

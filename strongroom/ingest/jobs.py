@@ -1,15 +1,25 @@
 """Batch jobs around the topic and the raw table, each run on the tables of a data folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import null_safe_hash_key
-from strongroom.functions.time import whole_seconds
+from strongroom.functions.time import day_of, in_range, instant, whole_seconds
 from strongroom.ingest.messages import decode, encode
-from strongroom.ingest.quarantine import QUARANTINE, quarantine
-from strongroom.ingest.raw import RAW, backfill, read_raw, remove_copies, to_raw_rows
+from strongroom.ingest.quarantine import QUARANTINE, quarantine, repair_outcomes, replay
+from strongroom.ingest.raw import (
+    RAW,
+    TRACEABLE_RAW,
+    backfill,
+    read_raw,
+    remove_copies,
+    this_second,
+    to_raw_rows,
+)
 from strongroom.ingest.validation import valid_messages
+from strongroom.operators.consolidate import is_sealed, seal
 from strongroom.schema import HASH_KEYS, PAYMENT_FIELDS, POSITION_COLUMNS
 from strongroom.sources.datasets import read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
@@ -47,6 +57,20 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, first_replay: datetime = datetime(2025, 7, 13)
+) -> DataFrame:
+    """Land the topic, replay its quarantine as repairs come in, and list each message's outcome."""
+    warehouse, messages = Warehouse.scratch(spark), read_messages(spark, data_dir)
+    raw, rejects = warehouse.batch_table(TRACEABLE_RAW), warehouse.table(QUARANTINE)
+    raw.land(to_raw_rows(valid_messages(messages), instant(this_second())), "archive")
+    quarantine(rejects, messages)
+    repairs = read_dataset(spark, data_dir, "message_repairs")
+    for until in (first_replay, None):
+        replay(rejects, repairs.where(in_range("repaired_at", until=until)), raw, this_second())
+    return repair_outcomes(rejects.read(), repairs, raw.read())
+
+
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the unacknowledged records to a topic again, and show what it received."""
     topic = FolderTopic(scratch_path(spark, "topic"))
@@ -79,6 +103,36 @@ def raw_month_read(
     return raw.read(since, until).withColumn(LOAD_MONTH.name, LOAD_MONTH.number())
 
 
+def raw_month_seal(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = datetime(2025, 6, 15),
+    late_week: date = date(2025, 3, 10),
+) -> DataFrame:
+    """Land the raw rows week by week and merge the closed months; tells which rows are sealed.
+
+    The week from the Monday `late_week` lands only after a first seal, as does a repeat of the
+    first batch. A second seal takes in the one and has nothing to do about the other.
+    """
+    raw, rows = Warehouse.scratch(spark).batch_table(RAW), read_raw(spark, data_dir)
+    week = F.trunc(day_of("load_date"), "week")
+    timely = sorted({monday for (monday,) in rows.select(week).distinct().collect()} - {late_week})
+    batches = [(monday, f"weekly-{number}") for number, monday in enumerate(timely)]
+    for deliveries in (batches, [(late_week, "late"), *batches[:1]]):
+        for monday, batch in deliveries:
+            raw.land(rows.where(week == monday), batch)
+        seal(raw, now)
+
+    folders = raw.folders()
+    merged, loose = (
+        raw.read_folders(name for name in folders if is_sealed(name) == sealed).select(
+            *RAW.columns, LOAD_MONTH.number().alias(LOAD_MONTH.name), F.lit(sealed).alias("sealed")
+        )
+        for sealed in (True, False)
+    )
+    return merged.union(loose)
+
+
 def raw_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rid the raw table of the copies that retries and replayed batches left in it."""
     return remove_copies(import_raw(Warehouse.scratch(spark), data_dir))

@@ -1,20 +1,33 @@
 """Keeping rejected messages, so that they can be repaired and sent again."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from strongroom.ingest.validation import rejected_messages
+from strongroom.functions.time import instant
+from strongroom.ingest.raw import to_raw_rows
+from strongroom.ingest.validation import rejected_messages, valid_messages
 from strongroom.operators.consolidate import consolidate
+from strongroom.operators.joins import narrowed_to
+from strongroom.operators.merge import exchange
+from strongroom.operators.pick import first_per_key
 from strongroom.schema import MESSAGE_COLUMNS, POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize, scratch_scope
-from strongroom.sources.table import Period, Table, TableSpec
+from strongroom.sources.table import BatchTable, Period, Table, TableSpec
+
+_POSITION = list(POSITION_COLUMNS)
+
+# Null until a message is settled: by which repair, and in which run of `replay`.
+_SETTLEMENT = {"repair_id": "bigint", "repaired_value": "binary", "replay": "bigint"}
 
 QUARANTINE = TableSpec(
     name="quarantined_messages",
     layer="landing",
-    columns=typed(*MESSAGE_COLUMNS, reason="string"),
+    columns=typed(*MESSAGE_COLUMNS, reason="string", **_SETTLEMENT),
     key=tuple(POSITION_COLUMNS),
     order=tuple(POSITION_COLUMNS),
-    period=Period("msg_month", "msg_time"),
+    split=Period("msg_month", "msg_time"),
 )
 
 
@@ -24,5 +37,57 @@ def quarantine(table: Table, messages: DataFrame) -> None:
     rejected = materialize(rejected_messages(messages))
     if not rejected.isEmpty():
         held = table.read_folders(table.folders_holding(rejected))
-        table.append(rejected.join(held, list(POSITION_COLUMNS), "left_anti"))
+        unsettled = rejected.withColumns(dict.fromkeys(_SETTLEMENT, F.lit(None)))
+        table.append(unsettled.join(held, _POSITION, "left_anti"))
         consolidate(table)
+
+
+@scratch_scope()
+def replay(
+    table: Table, repairs: DataFrame, raw: BatchTable, load_date: datetime, writer: str = "repairs"
+) -> None:
+    """Settle each waiting message by its earliest valid repair, and land that in the raw table.
+
+    The choice is stored first, under the number of this run, and then landed as the batch of that
+    number. So a run that fails in between is completed by the next, and nothing lands twice.
+    Several quarantines that feed one raw table each need a `writer` of their own.
+    """
+
+    def land(number: int) -> None:
+        settled = table.read().where(F.col("replay") == number)
+        valid = valid_messages(settled.selectExpr(*_POSITION, "repaired_value as msg_value"))
+        raw.land(to_raw_rows(valid, instant(load_date)), f"{writer}-{number}")
+
+    (last,) = table.read().agg(F.zeroifnull(F.max("replay"))).first()
+    if last:
+        land(last)
+
+    usable = valid_messages(repairs.withColumn("msg_value", F.col("repaired_value")))
+    earliest = first_per_key(usable.select(*repairs.columns), _POSITION, ["repaired_at", "repair_id"])
+    waiting = table.read().where(F.isnull("replay")).drop(*_SETTLEMENT)
+    settling = materialize(waiting.join(earliest, _POSITION).withColumn("replay", F.lit(last + 1)))
+    if not settling.isEmpty():
+        exchange(table, settling.select(*_POSITION, "msg_time"), settling)
+        land(last + 1)
+
+
+def repair_outcomes(quarantined: DataFrame, repairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """What has become of each quarantined message. `raw` must have each row's position."""
+    tried = repairs.groupBy(*_POSITION).agg(F.count_distinct("repair_id").alias("repair_count"))
+    shown = ("transaction_id", "transaction_hash_key", "amount", "is_suspicious")
+    settled = quarantined.where(F.isnotnull("replay"))
+    candidates = narrowed_to(raw, settled.select("msg_offset")).select(*_POSITION, *shown)
+    landed = materialize(candidates.join(settled, _POSITION, "left_semi"))
+    namesakes = narrowed_to(raw, landed.select("transaction_id")).groupBy("transaction_id")
+    counted = landed.join(namesakes.agg(F.count("*").alias("raw_rows")), "transaction_id")
+    outcome = (
+        F.when(F.isnotnull("replay"), "settled")
+        .when(F.col("repair_count") > 0, "still_invalid")
+        .otherwise("waiting")
+    )
+    return (
+        quarantined.join(tried, _POSITION, "left")
+        .join(counted, _POSITION, "left")
+        .withColumns({"repair_count": F.zeroifnull("repair_count"), "outcome": outcome})
+        .select(*_POSITION, "reason", "repair_count", "outcome", "repair_id", *shown, "raw_rows")
+    )

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_key
 from strongroom.functions.time import in_range, instant
 from strongroom.ingest.validation import valid_records
-from strongroom.operators.joins import narrowed_to, null_safe_join
+from strongroom.operators.joins import narrowed_to, not_matching, null_safe_join
 from strongroom.operators.pick import first_per_key
 from strongroom.schema import HASH_KEYS, PAYMENT_FIELDS, POSITION_COLUMNS, RAW_COLUMNS, ddl
 from strongroom.sources import files
 from strongroom.sources.datasets import dataset_path
-from strongroom.sources.scratch import materialize
-from strongroom.sources.table import LOAD_MONTH, BatchTable, TableSpec
+from strongroom.sources.scratch import materialize, scratch_scope
+from strongroom.sources.table import BATCH_COLUMNS, LOAD_MONTH, BatchTable, TableSpec, by_split
+from strongroom.sources.warehouse import Warehouse
 
 RAW = TableSpec(
     name="raw_transactions",
     layer="landing",
     columns=RAW_COLUMNS,
     order=("load_date", "transaction_hash_key"),
-    period=LOAD_MONTH,
+    split=LOAD_MONTH,
 )
 
 # The same table with each row's place in the topic, for tracing a row back to its message.
@@ -46,8 +47,9 @@ def to_raw_rows(records: DataFrame, load_date: Column) -> DataFrame:
 
 def read_raw_at(spark: SparkSession, location: str, since: datetime | None = None) -> DataFrame:
     """The raw rows at a location: whole batches of an ingest's table, or any Parquet export."""
-    if files.exists(spark, f"{location}/{BatchTable.MARKERS}"):
-        return BatchTable(spark, location, RAW).read(since)
+    table = BatchTable(spark, location, RAW)
+    if files.exists(spark, table.versions.pointers):
+        return table.read(since)
     rows = spark.read.schema(ddl(RAW_COLUMNS)).parquet(location)
     return rows.select(*RAW_COLUMNS).where(in_range("load_date", since))
 
@@ -57,6 +59,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_at(spark, dataset_path(data_dir, RAW.name))
 
 
+def withdrawn_rows(warehouse: Warehouse, raw: BatchTable) -> BatchTable:
+    """The side table for the rows that were withdrawn from a raw table."""
+    return warehouse.batch_table(replace(raw.spec, name="withdrawn_transactions"))
+
+
 def backfill(raw: BatchTable, records: DataFrame, load_date: datetime) -> DataFrame:
     """Land, once each, the valid records that the raw table lacks; gives the rows added.
 
@@ -84,6 +91,25 @@ def remove_copies(raw: BatchTable) -> DataFrame:
             raw.read_folders(folders), content, ["load_date"], copies_removed=F.count("*") - 1
         )
     )
-    scatters = len(folders) > FOLDERS_PER_TASK
+    scatters = len(by_split(folders)) > FOLDERS_PER_TASK
     raw.replace(kept.repartitionByRange(*raw.spec.order) if scatters else kept, folders)
-    return kept.drop("batch")
+    return kept.drop(*BATCH_COLUMNS)
+
+
+@scratch_scope()
+def move_rows(raw: BatchTable, target: BatchTable, folders: list[str], chosen: Column) -> None:
+    """Move the rows of some folders that are `chosen`, by load time and source, to another table.
+
+    They leave only once they have arrived. If a run fails in between, the next one knows them by
+    their batch and does not deliver them again.
+    """
+    stored = raw.read_folders(folders)
+    leaving = stored.where(chosen)
+    if leaving.isEmpty():
+        return
+    if begun := target.folders_holding(leaving):
+        delivery = [*BATCH_COLUMNS, "load_date", "record_source"]
+        arrived = materialize(target.read_folders(begun).select(*delivery).distinct())
+        leaving = not_matching(leaving, arrived, delivery)
+    target.replace(leaving, folders=[])
+    raw.replace(stored.where(~chosen.eqNullSafe(True)), folders)

@@ -90,9 +90,8 @@ def update_marts(warehouse: Warehouse, merged: DataFrame) -> None:
 
 def forget_extracts(warehouse: Warehouse) -> None:
     """Make the next update start afresh, as the vault takes in rows that it will not hear of."""
-    for table in map(warehouse.table, (OWNED_ANOMALIES, MERCHANT_SUBTOTALS)):
-        if table.folders():
-            table.replace(table.read().limit(0))
+    for spec in (OWNED_ANOMALIES, MERCHANT_SUBTOTALS):
+        warehouse.table(spec).clear()
 
 
 def _update_anomalies(warehouse: Warehouse, update: _Update) -> None:

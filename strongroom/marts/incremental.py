@@ -28,7 +28,7 @@ DAILY_CATEGORY_SUBTOTALS = TableSpec(
     columns=typed("category", load_day="timestamp_ntz", **spending.SUBTOTAL_COLUMNS),
     key=("load_day", "category"),
     order=("load_day", "category"),
-    period=Period("load_month", "load_day"),
+    split=Period("load_month", "load_day"),
 )
 
 

@@ -1,28 +1,65 @@
 """Keeping the number of files in check in tables that are appended to again and again."""
 
 from collections.abc import Callable
+from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from strongroom.operators.size import estimated_bytes
+from strongroom.session import side_by_side
 from strongroom.sources import files
-from strongroom.sources.table import Table
+from strongroom.sources.table import Table, by_split
+from strongroom.sources.versions import ConcurrentChangeError
 
-# A folder is crowded once this many writes have left files that are smaller than this on average.
+# A period or shard is crowded once this many writes have each left less than a large file in it.
 CROWDED_WRITES = 50
-SMALL_FILE_BYTES = 32 << 20
+LARGE_FILE_BYTES = 256 << 20
 
+_SEALED = "sealed"
 
-def consolidate(table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-    """Rewrite the crowded folders as few large files, of the rows that `keep` leaves of each."""
-    for folder in table.folders():
-        if _is_crowded(table, f"{table.path}/{folder}"):
-            table.replace(keep(table.read_folders([folder])).hint("rebalance"), [folder])
+Keep = Callable[[DataFrame], DataFrame]
 
 
-def _is_crowded(table: Table, path: str) -> bool:
-    parts = [name for name in files.names_in(table.spark, path) if name.startswith("part-")]
-    # Spark names a file part-<task>-<id of the write>.
-    writes = {name.split("-")[2] for name in parts}
-    if len(writes) < CROWDED_WRITES:
-        return False
-    return files.bytes_in(table.spark, path) < SMALL_FILE_BYTES * len(parts)
+def consolidate(table: Table, keep: Keep = lambda rows: rows) -> None:
+    """Merge the small folders wherever they crowd, into the rows that `keep` leaves of them.
+
+    Large folders stay as they are, so the cost follows what was added and not the table.
+    """
+
+    def is_small(folder: str) -> bool:
+        return files.bytes_in(table.spark, f"{table.versions.data}/{folder}") < LARGE_FILE_BYTES
+
+    for folders in by_split(table.folders()):
+        small = list(filter(is_small, folders)) if len(folders) >= CROWDED_WRITES else []
+        if len(small) >= CROWDED_WRITES:
+            # Whoever has rewritten those folders meanwhile has merged them too.
+            with suppress(ConcurrentChangeError):
+                table.replace(keep(table.read_folders(small)).hint("rebalance"), small)
+
+
+def consolidate_at_times(table: Table, number: int, keep: Keep = lambda rows: rows) -> None:
+    """For streams: `consolidate` only at those batch numbers at which it can be worth looking."""
+    if number and number % CROWDED_WRITES == 0:
+        consolidate(table, keep)
+
+
+def seal(table: Table, now: datetime) -> None:
+    """Rewrite each period that has ended as large files in the table's order, unless it is so.
+
+    Every period is a commit of its own. Rows that come later are read beside the sealed files, and
+    merged into them the next time.
+    """
+
+    def rewrite(folders: list[str]) -> None:
+        rows = table.read_folders(folders)
+        file_count = estimated_bytes(rows) // LARGE_FILE_BYTES + 1
+        table.replace(rows.repartitionByRange(file_count, *table.spec.order), folders, label=_SEALED)
+
+    closed = by_split(table.closed_folders(now))
+    side_by_side(table.spark, rewrite, [each for each in closed if not all(map(is_sealed, each))])
+
+
+def is_sealed(folder: str) -> bool:
+    """Whether `seal` has written a folder."""
+    return folder.startswith(f"write={_SEALED}-")

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators import bloom
-from strongroom.operators.size import broadcast_limit, is_small
+from strongroom.operators.size import is_small
 from strongroom.operators.skew import HotKeys
 
+# Lets through one other key in a thousand at 60 million keys, and one in six at 180 million.
+MAX_FILTER_BYTES = 128 << 20
+
 
 def deal(rows: DataFrame, hands: Column) -> Column:
     """Divides rows evenly among `hands`, numbered from 0, and does so alike in a retried task."""
@@ -61,15 +64,13 @@ def narrowing(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that cuts a large table down, during its scan, to about the keys in one column.
 
     It lets an increment meet its history without shuffling all of that. What is broadcast is the
-    keys if they are within the limit, else a Bloom filter of them if that is; else the table is
-    left whole. So other keys can get through, each with all its rows, and must do no harm later.
+    keys if they are within the limit, and else a Bloom filter of at most `MAX_FILTER_BYTES`. So
+    other keys can get through, each with all its rows, and must do no harm later.
     """
     (column,) = keys.columns
     if is_small(keys):
         return lambda history: history.join(F.broadcast(keys), column, "left_semi")
-    block_count = bloom.blocks_needed(keys, column)
-    if block_count * bloom.BYTES_PER_BLOCK > broadcast_limit(keys.sparkSession):
-        return lambda history: history
+    block_count = min(bloom.blocks_needed(keys, column), MAX_FILTER_BYTES // bloom.BYTES_PER_BLOCK)
     blocks = F.broadcast(bloom.build_blocks(keys, column, block_count))
     passes = (bloom.block_of(column, block_count) == F.col("block")) & bloom.may_hold(column)
     return lambda history: history.join(blocks, passes, "left_semi")

@@ -15,17 +15,13 @@ from strongroom.sources.table import Table
 def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
     """Delete the rows that agree with an `outgoing` one in all its columns, and add `incoming`.
 
-    If rows are merely added they are appended. Otherwise the folders in which something changes are
-    rewritten in one commit. Both sides are read several times, and need the period's time column.
+    If rows are merely added they are appended. Otherwise the periods that lose rows are rewritten,
+    in the same commit. `outgoing` is read several times, and needs the column that splits the table.
     """
-    folder = table.folder_name()
-    tally = outgoing.select(folder, F.lit(1)).union(incoming.select(folder, F.lit(0)))
-    deletions = dict(tally.toDF("folder", "goes").groupBy("folder").sum("goes").collect())
-    if any(deletions.values()):
-        touched = [name for name in table.folders() if name in deletions]
+    if touched := table.folders_holding(outgoing):
         kept = not_matching(table.read_folders(touched), with_true_size(outgoing), outgoing.columns)
         table.replace(kept.unionByName(table.conform(incoming)), touched)
-    elif deletions:
+    else:
         table.append(incoming)
 
 
@@ -54,9 +50,24 @@ def upsert(table: Table, incoming: DataFrame, key: Sequence[str] | None = None)
     is older; for a first-seen table that is right only when `incoming` comes from a full rescan.
     """
     key = key or table.spec.key
-    period = table.spec.period
-    keyed_by_period = period is not None and period.column in key
-    if folders := table.folders_holding(incoming) if keyed_by_period else table.folders():
+    is_split_by_key = table.spec.split.column in key
+    if folders := table.folders_holding(incoming) if is_split_by_key else table.folders():
         revise(table, matching(table.read_folders(folders), incoming, key), incoming)
     else:
         table.append(incoming)
+
+
+@scratch_scope()
+def accumulate(table: Table, terms: DataFrame, batch: str, count: str) -> None:
+    """Add a batch's figures, once, to those stored for their keys. A row goes if its `count` is 0.
+
+    The table must be split by a key column. Only the parts that the batch touches are rewritten.
+    """
+    if table.has_landed(batch):
+        return
+    spec = table.spec
+    sums = [F.sum(name).alias(name) for name in spec.columns if name not in spec.key]
+    changes = materialize(table.conform(terms.groupBy(*spec.key).agg(*sums)))
+    touched = table.folders_holding(changes)
+    totals = table.read_folders(touched).unionByName(changes).groupBy(*spec.key).agg(*sums)
+    table.replace(totals.where(F.col(count) != 0), touched, batch)

@@ -10,13 +10,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which stems from file sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which stems from file sizes, is within the broadcast limit.
+    """Whether the estimated size is within the broadcast limit.
 
     Such rows may be sent to every task, and so no key among them is too large for one.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Erasing the personal details of customers who asked for it. The money trail stays."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import trimmed_lower
+from strongroom.ingest.raw import withdrawn_rows
 from strongroom.marts.build import build_anomaly_mart
 from strongroom.operators.joins import skew_join
 from strongroom.operators.merge import revise
 from strongroom.plans.refresh import STAGING
-from strongroom.schema import LOAD_COLUMNS, PERSONAL_DETAILS
+from strongroom.schema import PERSONAL_DETAILS
 from strongroom.sources.scratch import materialize, scratch_scope
-from strongroom.sources.table import Table
+from strongroom.sources.table import BatchTable, Table
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.alerts import ANOMALY_ALERTS
 from strongroom.streaming.dedup import FIRST_COPIES
@@ -39,44 +41,45 @@ def mark_erased(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def erase_customers(raw: Table, warehouse: Warehouse, requests: DataFrame) -> None:
+def erase_customers(
+    raw: BatchTable, warehouse: Warehouse, requests: DataFrame, archive: Table | None = None
+) -> list[str]:
     """Blank the requesters' details wherever they were copied; rebuild what was made of them.
 
-    Safe to repeat, which is also how an interrupted erasure is completed.
+    Superseded versions still hold the details, so they get no grace period. Gives those of their
+    paths that earlier applications wrote: the erasure is complete once the operator has deleted
+    them. Safe to repeat, which is also how an interrupted erasure is completed.
     """
-    _blank_details(raw, requests)
-    _blank_details(warehouse.table(STAGING), requests)
+    outside = [raw, archive] if archive else [raw]
+    for table in (*outside, withdrawn_rows(warehouse, raw), warehouse.table(STAGING)):
+        _blank_details(table, requests)
     for spec, details in LIVE_DETAILS.items():
         _blank_details(warehouse.batch_table(spec), requests, details)
-    _rebuild_histories(warehouse, raw.read(), requests)
+    _collapse_histories(warehouse, requests)
     build_anomaly_mart(warehouse)
+    left = (path for table in outside for path in table.versions.tidy(timedelta()))
+    return sorted({*left, *warehouse.tidy(timedelta())})
 
 
 def _blank_details(
     table: Table, requests: DataFrame, details: Sequence[str] = PERSONAL_DETAILS
 ) -> None:
-    """Rewrite only the folders in which a requester still has details."""
-    if not (folders := table.folders()):
+    """Rewrite only the periods in which a requester still has details."""
+    if not table.folders():
         return
-    stored = mark_erased(table.read_folders(folders), requests)
-    has_details = F.coalesce(*details).isNotNull()
-    found = stored.where(F.col("erased") & has_details).select(table.folder_name()).distinct()
-    if touched := [folder for (folder,) in found.collect()]:
+    exposed = F.col("erased") & F.coalesce(*details).isNotNull()
+    if touched := table.folders_holding(mark_erased(table.stored(), requests).where(exposed)):
         blanked = {name: F.when(~F.col("erased"), F.col(name)) for name in details}
         rows = mark_erased(table.read_folders(touched), requests).withColumns(blanked)
         table.replace(rows, touched)
 
 
-def _rebuild_histories(warehouse: Warehouse, raw: DataFrame, requests: DataFrame) -> None:
-    """Derive the requesters' part of the customer satellite anew from their blanked raw rows."""
+def _collapse_histories(warehouse: Warehouse, requests: DataFrame) -> None:
+    """Reduce each requester's states to the blank one, which dates from the first of them."""
     key = ["customer_hash_key"]
     hub = mark_erased(warehouse.read(HUB_CUSTOMER), requests)
-    requesters = materialize(hub.where("erased").select(*key))
-
-    def theirs(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, requesters, key, "left_semi")
-
     satellite = warehouse.table(SAT_CUSTOMER)
-    details = raw.select(*key, *PERSONAL_DETAILS, *LOAD_COLUMNS)
-    rebuilt = SAT_CUSTOMER.to_stored(SAT_CUSTOMER.states(theirs(details)))
-    revise(satellite, theirs(satellite.stored()), rebuilt)
+    requesters = materialize(hub.where("erased").select(*key))
+    theirs = materialize(skew_join(satellite.stored(), requesters, key, "left_semi"))
+    blank = theirs.withColumns(dict.fromkeys(PERSONAL_DETAILS, F.lit(None).cast("string")))
+    revise(satellite, theirs, SAT_CUSTOMER.to_stored(SAT_CUSTOMER.states(blank)))

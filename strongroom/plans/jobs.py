@@ -1,10 +1,13 @@
 """Whole runs, each on the tables of a data folder with a scratch warehouse as its target."""
 
+import threading
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.functions.time import in_range
 from strongroom.ingest.jobs import import_raw
@@ -12,14 +15,39 @@ from strongroom.ingest.raw import RAW, read_raw
 from strongroom.marts.build import ANOMALY_INPUTS, largest_first
 from strongroom.marts.spending import TOP_MERCHANTS
 from strongroom.plans.erasure import erase_customers, mark_erased
-from strongroom.plans.refresh import STAGING, catch_up, inventory, refresh, refresh_from
+from strongroom.plans.refresh import STAGING, catch_up, expose, inventory, refresh, refresh_from
+from strongroom.plans.retention import expire_months
+from strongroom.plans.rollback import vault_changes, withdraw
 from strongroom.schema import PERSONAL_DETAILS
 from strongroom.sources.datasets import dataset_path, read_dataset, read_messages
 from strongroom.sources.scratch import scratch_path
+from strongroom.sources.table import LOAD_MONTH, BatchTable
 from strongroom.sources.topic import FolderTopic, deliver
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.ingest import start_ingest
 from strongroom.vault.jobs import loaded_warehouse
+from strongroom.vault.model import HUBS, LINKS, SAT_CUSTOMER, SAT_TRANSACTION, VAULT_TABLES
+
+TRANSACTION_TRACE = """
+    select link_hash_key, transaction_id, raw_rows, first_load_date, last_load_date,
+           zeroifnull(version_count) as version_count, zeroifnull(anomaly_rows) as anomaly_rows
+    from vault.link_transaction
+    left join (
+        select transaction_hash_key as link_hash_key, count(*) as raw_rows,
+               min(load_date) as first_load_date, max(load_date) as last_load_date
+        from raw.raw_transactions group by all
+    ) using (link_hash_key)
+    left join (
+        select link_hash_key, count(*) as version_count
+        from vault.sat_transaction_details group by all
+    ) using (link_hash_key)
+    left join (
+        select link_hash_key, count(*) as anomaly_rows from gold.anomaly_transactions group by all
+    ) using (link_hash_key)
+"""
+
+# The names of the catalog are shared by all jobs of an application.
+_catalog_lock = threading.Lock()
 
 
 def raw_staging_refresh(
@@ -55,6 +83,73 @@ def vault_catch_up_run(
     return inventory(warehouse).where("layer != 'raw'")
 
 
+def warehouse_sql_trace(
+    spark: SparkSession,
+    data_dir: str,
+    updated_at: Sequence[datetime] = (datetime(2025, 6, 1), datetime(2025, 6, 24)),
+) -> DataFrame:
+    """Name a warehouse's tables in SQL, update it, and follow each transaction through its layers.
+
+    This takes over the namespaces raw, vault and gold in the session's catalog.
+    """
+    warehouse, rows = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    raw = warehouse.batch_table(RAW)
+    with _catalog_lock:
+        expose(warehouse, raw)
+        for since, until in pairwise([None, *updated_at, None]):
+            raw.append(rows.where(in_range("load_date", since, until)))
+            catch_up(warehouse, raw)
+        return spark.sql(TRANSACTION_TRACE)
+
+
+def raw_retention_run(
+    spark: SparkSession,
+    data_dir: str,
+    first_update: datetime = datetime(2025, 3, 15),
+    cut_off: datetime = datetime(2025, 5, 1),
+) -> DataFrame:
+    """Archive expired months between two updates; counts each month's rows in all tables."""
+    warehouse, rows = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    raw, archive = warehouse.batch_table(RAW), BatchTable(spark, scratch_path(spark, "archive"), RAW)
+    raw.append(rows.where(in_range("load_date", until=first_update)))
+    catch_up(warehouse, raw)
+    raw.append(rows.where(in_range("load_date", since=first_update)))
+    expire_months(warehouse, raw, archive, cut_off)
+    catch_up(warehouse, raw)
+
+    counted = {
+        "raw_rows": [raw],
+        "archived_rows": [archive],
+        "hub_rows": map(warehouse.table, HUBS),
+        "link_rows": map(warehouse.table, LINKS),
+        "transaction_versions": [warehouse.table(SAT_TRANSACTION)],
+        "customer_versions": [warehouse.table(SAT_CUSTOMER)],
+    }
+    months = (
+        table.read().select(LOAD_MONTH.number().alias(LOAD_MONTH.name), F.lit(name).alias("kind"))
+        for name, tables in counted.items()
+        for table in tables
+    )
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+    return reduce(DataFrame.union, months).groupBy(LOAD_MONTH.name).agg(*counts)
+
+
+def vault_rollback_run(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = "stream.mobile",
+    since: datetime = datetime(2025, 3, 24),
+    until: datetime = datetime(2025, 4, 7),
+) -> DataFrame:
+    """Withdraw a source's rows of some weeks from a loaded warehouse; lists the vault's changes."""
+    warehouse = Warehouse.scratch(spark)
+    raw = import_raw(warehouse, data_dir)
+    refresh(warehouse, raw.read())
+    before = {spec: warehouse.read(spec) for spec in VAULT_TABLES}
+    withdraw(warehouse, raw, source, since, until)
+    return vault_changes(before, warehouse)
+
+
 def topic_to_gold(
     spark: SparkSession, data_dir: str, refreshed_at: Sequence[datetime] = (datetime(2025, 7, 8),)
 ) -> DataFrame:

@@ -28,9 +28,6 @@ log = logging.getLogger(__name__)
 # One run's input, held still so that all its loads see the same rows while the ingest goes on.
 STAGING = TableSpec(name="raw_transactions", layer="raw", columns=RAW_COLUMNS)
 
-# Per writer of the raw table, the last of its batches that has been through all layers.
-BATCHES_TAKEN = TableSpec(name="batches_taken", layer="progress", columns={"batch": "string"})
-
 LAYER_TABLES = {
     "raw": (STAGING,),
     "hubs": HUBS,
@@ -89,17 +86,24 @@ def catch_up(warehouse: Warehouse, raw: BatchTable) -> None:
     `refresh`, but marts and tests shuffle only what the new rows have to do with.
     """
 
-    def writer(batch: str) -> str:
-        return batch.rsplit("-", 1)[0]
-
-    taken = {writer(batch): batch for (batch,) in warehouse.read(BATCHES_TAKEN).collect()}
-    if news := sorted(batch for batch in raw.batches() if batch > taken.get(writer(batch), "")):
-        rows = raw.read_batches(news)
+    def take_in(rows: DataFrame) -> None:
         for layer in LAYERS:
             _run_layer(warehouse, rows, layer, incremental=True)
-        taken |= {writer(batch): batch for batch in news}
-        names = F.explode(F.lit(list(taken.values()))).alias("batch")
-        warehouse.store(BATCHES_TAKEN, warehouse.spark.range(0, 1, 1, 1).select(names))
+
+    raw.hand_over_news(catch_up_progress(warehouse), take_in)
+
+
+def catch_up_progress(warehouse: Warehouse) -> str:
+    """The folder that tells which raw batches have been through all layers."""
+    return warehouse.path("progress", "catch_up")
+
+
+def expose(warehouse: Warehouse, raw: BatchTable, prefix: str = "") -> None:
+    """Name all tables in the SQL namespaces raw, vault and gold, each after a `prefix`.
+
+    The raw name stands for every landed row, and not for the last run's staging table.
+    """
+    warehouse.expose({spec: warehouse.table(spec) for spec in ALL_TABLES} | {STAGING: raw}, prefix)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

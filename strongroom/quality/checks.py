@@ -5,13 +5,14 @@ counts each key's rows per table. Nothing is joined, so neither repeated nor hot
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.operators.joins import narrowing
 from strongroom.session import side_by_side
 
 
@@ -76,13 +77,13 @@ class Resolves(KeyCheck):
 
 
 Check = RowRule | KeyCheck
-Scopes = Mapping[str, Callable[[DataFrame], DataFrame]]
+Scopes = Mapping[str, DataFrame]
 
 
 class Report:
     """The outcome of some checks on named tables. Every check runs, whether or not others fail.
 
-    `scopes` can give, for a key's first column, a `narrowing` to the values that are to be tested.
+    `scopes` can give, for a key's first column, exactly the values that are to be tested.
     """
 
     def __init__(
@@ -122,8 +123,8 @@ class Report:
         if isinstance(group[0], RowRule):
             return _apply_rules(self._tables[group[0].table], group)
         names = sorted(set().union(*(check.tables() for check in group)))
-        in_scope = self._scopes.get(group[0].key[0], lambda rows: rows)
-        return _check_key({name: in_scope(self._tables[name]) for name in names}, group)
+        tables = {name: self._tables[name] for name in names}
+        return _check_key(tables, group, self._scopes.get(group[0].key[0]))
 
 
 def _apply_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -131,14 +132,19 @@ def _apply_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return _tally(verdicts, {rule.name: ("count(*)", f"count_if({rule.name})") for rule in rules})
 
 
-def _check_key(tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:
+def _check_key(
+    tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck], scope: DataFrame | None
+) -> DataFrame:
     key = checks[0].key
-    keys = (rows.selectExpr(*key, f"'{name}' as _table") for name, rows in tables.items())
-    census = (
-        reduce(DataFrame.unionByName, keys)
-        .groupBy(*key)
-        .agg(*(F.expr(f"count_if(_table = '{name}') as {name}") for name in tables))
-    )
+    labelled = (rows.selectExpr(*key, f"'{name}' as _table") for name, rows in tables.items())
+    keys = reduce(DataFrame.unionByName, labelled)
+    per_table = (F.expr(f"count_if(_table = '{name}') as {name}") for name in tables)
+    if scope is None:
+        census = keys.groupBy(*key).agg(*per_table)
+    else:
+        # Narrowing spares the shuffle, but lets other keys through if the scope is large.
+        roughly = narrowing(scope)(keys).groupBy(*key).agg(*per_table)
+        census = roughly.join(scope.distinct(), key[0], "left_semi")
     counts = {check.name: (f"sum({check.table})", f"sum({check.failures()})") for check in checks}
     return _tally(census, counts)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_key
 from strongroom.functions.time import event_time
 from strongroom.marts.build import MARTS
-from strongroom.operators.joins import narrowing
 from strongroom.quality.checks import Check, Filled, Report, Resolves, RowRule, Unique
 from strongroom.schema import COUNTRIES, CURRENCIES, HASH_KEYS, STATUSES
 from strongroom.session import side_by_side
@@ -89,5 +88,5 @@ def check_warehouse(
     tables = side_by_side(warehouse.spark, lambda spec: (spec.name, warehouse.read(spec)), specs)
     scopes = {}
     if touched_by is not None:
-        scopes = {key: narrowing(owner.hash_keys_in(touched_by)) for key, owner in owners.items()}
+        scopes = {key: owner.hash_keys_in(touched_by) for key, owner in owners.items()}
     return Report(dict(tables), _selected(checks, selection), scopes)

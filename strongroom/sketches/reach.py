@@ -16,7 +16,7 @@ CUSTOMER_SKETCHES = TableSpec(
     columns=typed("merchant_id", load_day="date", row_count="bigint", customers="binary"),
     key=("merchant_id", "load_day"),
     order=("merchant_id", "load_day"),
-    period=Period("load_month", "load_day"),
+    split=Period("load_month", "load_day"),
 )
 
 

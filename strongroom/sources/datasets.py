@@ -7,6 +7,7 @@ from strongroom.schema import (
     MESSAGE_COLUMNS,
     PAYMENT_FIELDS,
     PERSONAL_DETAILS,
+    POSITION_COLUMNS,
     RAW_COLUMNS,
     Columns,
     ddl,
@@ -16,6 +17,9 @@ from strongroom.schema import (
 DATASETS: dict[str, Columns] = {
     "raw_transactions": RAW_COLUMNS,
     "topic_messages": MESSAGE_COLUMNS,
+    "message_repairs": typed(
+        *POSITION_COLUMNS, repair_id="bigint", repaired_at="timestamp_ntz", repaired_value="binary"
+    ),
     "unsent_transactions": PAYMENT_FIELDS,
     "prior_hub_customer": typed("customer_id", "customer_hash_key", *LOAD_COLUMNS),
     "prior_link_transaction": typed(

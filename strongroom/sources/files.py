@@ -1,7 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import threading
+import uuid
+
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk does not.
+_rename_lock = threading.Lock()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop `FileSystem` and `Path` objects for a location."""
@@ -29,12 +35,6 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {path.split("/")[-1] for path in _paths(spark, file_system.listStatus(location))}
 
 
-def parents_of(spark: SparkSession, folder: str, name: str) -> set[str]:
-    """The names of those folders directly inside `folder` that hold something called `name`."""
-    file_system, pattern = locate(spark, f"{folder}/*/{name}")
-    return {path.split("/")[-2] for path in _paths(spark, file_system.globStatus(pattern))}
-
-
 def bytes_in(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
     file_system, location = locate(spark, folder)
@@ -53,6 +53,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_whole(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a file appear with all its content at once. False if the name has been taken."""
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    with _rename_lock:
+        created = not file_system.exists(location) and file_system.rename(draft, location)
+    if not created:
+        file_system.delete(draft, False)
+        if not file_system.exists(location):
+            raise OSError(f"could not create {path}")
+    return created
+
+
 def _paths(spark: SparkSession, entries) -> list[str]:
     # Joined in the JVM, since a call from Python per entry would take minutes on a large folder.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)

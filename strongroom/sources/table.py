@@ -1,14 +1,12 @@
 """Partitioned Parquet tables with a declared schema and sort order.
 
-Rows are replaced by Spark's dynamic partition overwrite, which writes aside and swaps folders only
-once every task has succeeded. A failed write therefore leaves the former table intact, and a table
-can be rewritten from its own rows. A table takes one rewriting job at a time.
+Every change takes effect all at once or not at all, as `strongroom.sources.versions` describes. So
+a table can be rewritten from its own rows, and be read or appended to while that happens.
 """
 
-import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +15,9 @@ from pyspark.sql import functions as F
 from strongroom.functions.time import MICROSECOND, day_number, in_range, month_number
 from strongroom.schema import Columns, ddl
 from strongroom.sources import files
+from strongroom.sources.versions import GRACE, SCHEMA_WRITE, Marks, Versions, beyond
+
+BATCH_COLUMNS: Columns = {"batch_writer": "string", "batch_number": "bigint"}
 
 _NEARLY_UNIQUE = ("transaction_hash_key", "link_hash_key", "transaction_id", "event_timestamp")
 
@@ -40,15 +41,31 @@ class Period:
         """The period of each row."""
         return day_number(self.column) if self.daily else month_number(self.column)
 
-    def folder(self, moment: datetime) -> str:
-        """The folder that holds the rows of a moment."""
+    def number_of(self, moment: datetime) -> int:
+        """The period of a moment."""
         month = moment.year * 100 + moment.month
-        return f"{self.name}={month * 100 + moment.day if self.daily else month}"
+        return month * 100 + moment.day if self.daily else month
 
 
 LOAD_MONTH = Period("load_month", "load_date")
 
 
+@dataclass(frozen=True)
+class Shards:
+    """Splits a table into folders by the hash of a column, so that few keys open few of them."""
+
+    column: str | None
+    count: int = 16
+    name: str = "shard"
+
+    def number(self) -> Column:
+        """The shard of each row."""
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count)) if self.column else F.lit(0)
+
+
+UNSPLIT = Shards(None, 1)
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class TableSpec:
     """What a table holds: `key` identifies a row and `order` sorts the rows of each file.
@@ -61,7 +78,7 @@ class TableSpec:
     columns: Columns
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    period: Period | None = None
+    split: Period | Shards = UNSPLIT
     hidden_flag: str | None = None
 
     @property
@@ -75,56 +92,79 @@ class TableSpec:
         return f"not {self.hidden_flag}" if self.hidden_flag else "true"
 
 
-def _period_number(folder: str) -> int:
-    return int(folder.partition("=")[2])
+def _split_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def by_split(folders: Iterable[str]) -> list[list[str]]:
+    """Folders grouped by their period or shard, in ascending order."""
+    ordered = sorted(folders, key=_split_number)
+    return [list(group) for _, group in groupby(ordered, _split_number)]
+
+
+def _mark_of(batch: str | None) -> Marks:
+    if batch is None:
+        return {}
+    writer, _, number = batch.rpartition("-")
+    return {writer: int(number)} if writer and number.isdecimal() else {batch: 0}
 
 
 class Table:
-    """A `TableSpec` stored at a path. A table that was never written reads as empty."""
+    """A `TableSpec` stored at a path. A table that was never written reads as empty.
+
+    A change can be named as a batch, so that a repeat of it is recognised. A writer of several
+    batches names them `<writer>-<number>`, with rising numbers.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grace: timedelta = GRACE):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.versions = Versions(spark, path, grace)
 
     def create(self) -> None:
-        """Make an absent table exist, as a file without rows that tells any reader its schema."""
-        self._no_rows().write.mode("ignore").parquet(self.path)
+        """Make an absent table exist, with a file without rows that tells any reader its schema."""
+        folder = f"{self.versions.data}/{SCHEMA_WRITE}/{self.spec.split.name}=0"
+        self._no_rows(self.spec.file_columns).write.mode("ignore").parquet(folder)
+        if not self.versions.current().number:
+            self.versions.publish([], [], {})
+
+    def has_landed(self, batch: str) -> bool:
+        """Whether the batch is part of the table."""
+        return not beyond(_mark_of(batch), self.versions.current().marks)
 
     def folders(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
-        """The existing folders that can hold rows of a time range, relative to the table."""
-        period = self.spec.period
-        found = [name for name in files.names_in(self.spark, self.path) if "=" in name]
+        """The current folders, or those of them that can hold rows of a time range."""
+        found = list(self.versions.current().folders)
         if since is not None:
-            first = _period_number(period.folder(since))
-            found = [name for name in found if _period_number(name) >= first]
+            first = self.spec.split.number_of(since)
+            found = [name for name in found if _split_number(name) >= first]
         if until is not None:
-            last = _period_number(period.folder(until - MICROSECOND))
-            found = [name for name in found if _period_number(name) <= last]
-        return sorted(found, key=lambda name: (len(name), name))
+            last = self.spec.split.number_of(until - MICROSECOND)
+            found = [name for name in found if _split_number(name) <= last]
+        return found
+
+    def closed_folders(self, now: datetime) -> list[str]:
+        """The current folders of the periods that have ended."""
+        first_open = self.spec.split.number_of(now)
+        return [name for name in self.folders() if _split_number(name) < first_open]
 
     def folders_holding(self, rows: DataFrame) -> list[str]:
-        """The existing folders of the periods that occur in `rows`."""
-        period = self.spec.period
-        numbers = rows.select(period.number()).distinct().collect()
-        wanted = {f"{period.name}={number}" for (number,) in numbers}
-        return [folder for folder in self.folders() if folder.partition("/")[0] in wanted]
+        """The current folders of the periods or shards that occur in `rows`."""
+        if not (folders := self.folders()):
+            return []
+        wanted = {number for (number,) in rows.select(self.spec.split.number()).distinct().collect()}
+        return [name for name in folders if _split_number(name) in wanted]
 
     def latest(self, condition: str = "true") -> datetime | None:
         """The greatest time among rows with a SQL condition, without opening older periods."""
-        newest_first = reversed(self.folders())
-        for _, folders in groupby(newest_first, lambda folder: folder.partition("/")[0]):
+        for folders in reversed(by_split(self.folders())):
             rows = self.read_folders(folders).where(condition)
-            (found,) = rows.agg(F.max(self.spec.period.column)).first()
+            (found,) = rows.agg(F.max(self.spec.split.column)).first()
             if found is not None:
                 return found
         return None
 
-    def folder_name(self) -> Column:
-        """The folder in which each `stored` row belongs."""
-        levels = self._partitioning().items()
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in levels))
-
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows from `since` up to `until`; folders outside that range are not even listed."""
         return self.stored(since, until).where(self.spec.visibility).selectExpr(*self.spec.columns)
@@ -134,16 +174,30 @@ class Table:
         rows = self.read_folders(self.folders(since, until))
         if since is None and until is None:
             return rows
-        return rows.where(in_range(self.spec.period.column, since, until))
+        return rows.where(in_range(self.spec.split.column, since, until))
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The `stored` rows of some existing folders."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        """The `stored` rows of some folders."""
+        paths = [f"{self.versions.data}/{folder}" for folder in folders]
         columns = self._written_columns()
         if not paths:
             return self._no_rows(columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+
+    def view_text(self) -> str:
+        """A SQL query of the table that finds the current version anew each time that it runs."""
+        data, pointers = (
+            files.qualified(self.spark, path) for path in (self.versions.data, self.versions.pointers)
+        )
+        current = "max_by(value, bigint(get_json_object(value, '$.number')))"
+        folders = f"json_object_keys(get_json_object({current}, '$.folders'))"
+        split = self.spec.split.name
+        return f"""
+            select {", ".join(self.spec.columns)} from parquet.`{data}`
+            where {self.spec.visibility} and array_contains(
+                (select {folders} from text.`{pointers}`),
+                concat('write=', write, '/{split}=', string({split}))
+            )"""
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows with exactly the stored columns and types. They are visible unless marked hidden."""
@@ -154,104 +208,86 @@ class Table:
         return rows.selectExpr(*(f"cast({name} as {kind}) {name}" for name, kind in declared))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, touching no existing one."""
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def replace(self, rows: DataFrame, folders: Iterable[str] | None = None) -> None:
-        """Make `rows` the whole content of the table, or of the given folders."""
-        chosen = self.folders() if folders is None else folders
-        paths = [f"{self.path}/{folder}" for folder in chosen]
-        former = {path: files.names_in(self.spark, path) for path in paths}
-        self._overwrite(rows)
-        for path, names in former.items():
-            # A dynamic overwrite passes over the folders for which it has no rows.
-            if names and files.names_in(self.spark, path) == names:
-                self._no_rows().write.mode("overwrite").parquet(path)
+        """Add rows in new folders."""
+        self._commit(rows, [])
+
+    def replace(
+        self,
+        rows: DataFrame,
+        folders: Iterable[str] | None = None,
+        batch: str | None = None,
+        label: str = "rows",
+    ) -> None:
+        """Put `rows` in the place of the whole table, or of some folders. `label` names the write."""
+        self._commit(rows, self.folders() if folders is None else list(folders), batch, label)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if folders := self.folders():
+            self.versions.publish(folders, [], {})
+
+    def _commit(
+        self, rows: DataFrame, going: list[str], batch: str | None = None, label: str = "rows"
+    ) -> None:
+        with self.versions.new_write(label) as write:
+            self._writer(rows).parquet(f"{self.versions.data}/{write}")
+            if (coming := self.versions.folders_of(write)) or going or batch:
+                self.versions.publish(going, coming, _mark_of(batch))
 
     def _written_columns(self) -> Columns:
         return self.spec.file_columns
 
-    def _partitioning(self) -> dict[str, Column]:
-        period = self.spec.period
-        # A table without periods lives in a single folder, so that it too is replaced by a swap.
-        return {period.name: period.number()} if period else {"edition": F.lit("current")}
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partitioning = self._partitioning()
-        return (
-            self.conform(rows)
-            .withColumns(partitioning)
-            .sortWithinPartitions(*partitioning, *self.spec.order)
-            .write.options(**_PARQUET_OPTIONS)
-            .partitionBy(*partitioning)
-        )
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def _no_rows(self, columns: Columns | None = None) -> DataFrame:
-        declared = (columns or self.spec.file_columns).items()
-        nulls = ", ".join(f"cast(null as {kind}) {name}" for name, kind in declared)
+        split = self.spec.split
+        placed = self.conform(rows).withColumn(split.name, split.number())
+        if isinstance(split, Shards) and split.count > 1:
+            # Otherwise every task would leave a file in every shard.
+            placed = placed.hint("rebalance", split.name)
+        ordered = placed.sortWithinPartitions(split.name, *self.spec.order)
+        return ordered.write.options(**_PARQUET_OPTIONS).partitionBy(split.name)
+
+    def _no_rows(self, columns: Columns) -> DataFrame:
+        nulls = ", ".join(f"cast(null as {kind}) {name}" for name, kind in columns.items())
         return self.spark.sql(f"select {nulls} limit 0")
 
 
 class BatchTable(Table):
     """A table that grows by named batches, each of which lands exactly once and as a whole.
 
-    A batch has a folder of its own within each period, and a marker that is left after its last
-    file. Readers pass over batches without a marker; a second attempt at one overwrites the first.
-
-    A writer of several batches names them `<writer>-<number>`, in the order in which they land.
+    Every row keeps the name of its batch through later rewrites, so a consumer can always tell
+    which rows it has yet to take.
     """
 
-    MARKERS = "_landed"
-
-    def create(self) -> None:
-        super().create()
-        files.make_folder(self.spark, f"{self.path}/{self.MARKERS}")
-
-    def has_landed(self, batch: str) -> bool:
-        """Whether the batch is part of the table."""
-        return files.exists(self.spark, f"{self.path}/{self.MARKERS}/{batch}")
+    _MANUAL_WRITER = "manual"
 
     def land(self, rows: DataFrame, batch: str) -> None:
-        """Add rows under a batch name, unless a batch of that name has landed before."""
-        if self.has_landed(batch):
-            return
-        # An interrupted attempt may have dated its rows into a period for which this one has none.
-        periods = files.parents_of(self.spark, self.path, f"batch={batch}")
-        leftovers = [f"{period}/batch={batch}" for period in periods]
-        self.replace(rows.withColumn("batch", F.lit(batch)), leftovers)
-        files.leave_marker(self.spark, f"{self.path}/{self.MARKERS}/{batch}")
+        """Add rows under a batch name, unless that batch has landed before."""
+        if not self.has_landed(batch):
+            (mark,) = _mark_of(batch).items()
+            named = rows.withColumns(dict(zip(BATCH_COLUMNS, map(F.lit, mark), strict=True)))
+            self._commit(named, [], batch)
 
     def append(self, rows: DataFrame) -> None:
-        self.land(rows, uuid.uuid4().hex)
-
-    def batches(self) -> set[str]:
-        """The names of all batches that have landed."""
-        return files.names_in(self.spark, f"{self.path}/{self.MARKERS}")
-
-    def read_batches(self, batches: Iterable[str]) -> DataFrame:
-        """The rows of some batches that have landed; no file of another one is opened."""
-        return self.read_folders(self._folders_of(batches)).drop("batch")
-
-    def folders(self, since: datetime | None = None, until: datetime | None = None) -> list[str]:
-        # Markers are listed first, so a batch that lands meanwhile is left out as a whole.
-        return self._folders_of(self.batches(), since, until)
-
-    def _folders_of(
-        self, batches: Iterable[str], since: datetime | None = None, until: datetime | None = None
-    ) -> list[str]:
-        wanted = {f"batch={batch}" for batch in batches}
-        return [
-            f"{period}/{batch}"
-            for period in super().folders(since, until)
-            for batch in sorted(wanted & files.names_in(self.spark, f"{self.path}/{period}"))
-        ]
+        last = self.versions.current().marks.get(self._MANUAL_WRITER, 0)
+        self.land(rows, f"{self._MANUAL_WRITER}-{last + 1}")
+
+    def news(self, progress: str) -> tuple[DataFrame, Marks]:
+        """The rows that the consumer with a progress folder has yet to take, and their batches."""
+        taken, version = Versions(self.spark, progress).current().marks, self.versions.current()
+        rows = self.read_folders(
+            folder for folder, marks in version.folders.items() if beyond(marks, taken)
+        )
+        last_taken = F.create_map(*(F.lit(part) for mark in taken.items() for part in mark))
+        if taken:
+            rows = rows.where(F.col("batch_number") > F.nvl(last_taken[rows.batch_writer], F.lit(-1)))
+        return rows.select(*self.spec.columns), beyond(version.marks, taken)
+
+    def hand_over_news(self, progress: str, consume: Callable[[DataFrame], None]) -> None:
+        """Give any `news` to a consumer, and count them as taken once it has returned."""
+        rows, batches = self.news(progress)
+        if batches:
+            consume(rows)
+            Versions(self.spark, progress).publish([], [], batches)
 
     def _written_columns(self) -> Columns:
-        return {**self.spec.file_columns, "batch": "string"}
-
-    def _partitioning(self) -> dict[str, Column]:
-        return {**super()._partitioning(), "batch": F.col("batch")}
+        return {**self.spec.file_columns, **BATCH_COLUMNS}

@@ -1,20 +1,23 @@
 """The warehouse: one folder per layer, and in it one folder per table."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.sources import files
 from strongroom.sources.scratch import scratch_path
 from strongroom.sources.table import BatchTable, Table, TableSpec
+from strongroom.sources.versions import GRACE, Versions
 
 
 class Warehouse:
-    """Finds tables by their spec below one root location."""
+    """Finds tables by their spec below one root location. A read may take as long as `grace`."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grace: timedelta = GRACE):
         self.spark = spark
         self.root = root
+        self.grace = grace
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -27,11 +30,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of a spec."""
-        return Table(self.spark, self.path(spec.layer, spec.name), spec)
+        return Table(self.spark, self.path(spec.layer, spec.name), spec, self.grace)
 
     def batch_table(self, spec: TableSpec) -> BatchTable:
         """The table of a spec that is filled batch by batch."""
-        return BatchTable(self.spark, self.path(spec.layer, spec.name), spec)
+        return BatchTable(self.spark, self.path(spec.layer, spec.name), spec, self.grace)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All stored rows of a table."""
@@ -43,18 +46,23 @@ class Warehouse:
         table.replace(rows)
         return table
 
-    def expose(self, specs: Iterable[TableSpec], prefix: str = "") -> None:
-        """Let SQL users query tables as `<prefix><layer>.<name>`.
+    def tidy(self, grace: timedelta | None = None) -> list[str]:
+        """Tidy the versions of every table; gives the obsolete paths that other applications left."""
+        paths = [
+            self.path(layer, name)
+            for layer in sorted(files.names_in(self.spark, self.root))
+            for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))
+        ]
+        return [left for path in paths for left in Versions(self.spark, path, self.grace).tidy(grace)]
 
-        The names are views of the folders, so they follow later loads without being refreshed.
+    def expose(self, tables: Mapping[TableSpec, Table], prefix: str = "") -> None:
+        """Let SQL users query each table as `<prefix><layer>.<name>` of the spec it is given for.
+
+        The names are views that follow later loads without being refreshed.
         """
         root = files.qualified(self.spark, self.root)
-        for spec in specs:
-            table, namespace, layer = self.table(spec), prefix + spec.layer, f"{root}/{spec.layer}"
+        for spec, table in tables.items():
+            namespace = f"`{prefix}{spec.layer}`"
             table.create()
-            self.spark.sql(f"create database if not exists `{namespace}` location '{layer}'")
-            self.spark.sql(
-                f"create or replace view `{namespace}`.{spec.name} as "
-                f"select {', '.join(spec.columns)} from parquet.`{layer}/{spec.name}` "
-                f"where {spec.visibility}"
-            )
+            self.spark.sql(f"create database if not exists {namespace} location '{root}/{spec.layer}'")
+            self.spark.sql(f"create or replace view {namespace}.{spec.name} as {table.view_text()}")

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strongroom.functions.hashing import hash_key
 from strongroom.functions.rules import anomaly_reason, is_anomaly
 from strongroom.functions.text import is_filled
-from strongroom.functions.time import interval_text, with_zone, without_zone
-from strongroom.operators.joins import narrowed_to, skew_join
-from strongroom.operators.pick import last_per_key
+from strongroom.functions.time import slot_start
+from strongroom.operators.joins import narrowed_to, narrowing, skew_join
+from strongroom.operators.merge import upsert
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.dedup import salt
 from strongroom.streaming.lifecycle import (
     DEFAULT_INTERVAL,
-    PARTITION_LAG,
-    batch_name,
+    append_to,
     follow_payments,
     start_stream,
-    upsert_into,
 )
+from strongroom.streaming.state import StateLog
+from strongroom.vault.history import current_customers
+from strongroom.vault.model import HUB_CUSTOMER, SAT_CUSTOMER
 
 BURST_WINDOW = timedelta(minutes=10)
 BURST_STEP = timedelta(minutes=5)
@@ -60,90 +61,99 @@ VELOCITY_ALERTS = TableSpec(
     ),
     key=("account_id", "window_start"),
     order=("window_start", "account_id"),
-    period=Period("window_day", "window_start", daily=True),
+    split=Period("window_day", "window_start", daily=True),
 )
 
-
-def customer_lookup(customers: DataFrame) -> DataFrame:
-    """What alerts need of the vault's current customers, computed once for all batches."""
-    details = ("customer_email", "customer_country")
-    known = customers.select("customer_id", "version_load_date", *details)
-    return materialize(
-        last_per_key(known, ["customer_id"], ["version_load_date"]).selectExpr(
-            "customer_id",
-            "true as known_customer",
-            "customer_email as vault_email",
-            "customer_country as vault_country",
-        )
-    )
+# What each account did in each step of the windows.
+ACCOUNT_ACTIVITY = TableSpec(
+    name="account_activity",
+    layer="live",
+    columns=typed(
+        *("account_id", "transaction_id", "merchant_id", "amount"),
+        slot="timestamp_ntz",
+        revision="bigint",
+    ),
+    order=("slot", "account_id"),
+    split=Period("msg_day", "slot", daily=True),
+)
 
 
 def start_anomaly_alerts(
-    topic: Topic,
-    warehouse: Warehouse,
-    lookup: DataFrame,
-    every: timedelta | None = DEFAULT_INTERVAL,
+    topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append each anomalous message to `ANOMALY_ALERTS`, enriched from a `customer_lookup`."""
-    table = warehouse.batch_table(ANOMALY_ALERTS)
+    """Append each anomalous message to `ANOMALY_ALERTS`, with what the vault holds at that time."""
+    land = append_to(warehouse.batch_table(ANOMALY_ALERTS))
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
         anomalies = materialize(batch)
-        concerned = narrowed_to(lookup, anomalies.select("customer_id"))
+        if anomalies.isEmpty():
+            return
         alerts = (
-            skew_join(anomalies, concerned, ["customer_id"], "left")
+            skew_join(anomalies, _vault_details(warehouse, anomalies), ["customer_id"], "left")
             .withColumn("anomaly_reason", anomaly_reason())
             .withColumn("country_differs", F.col("vault_country") != F.col("customer_country"))
             .fillna(False, ["known_customer", "country_differs"])
         )
-        table.land(alerts, batch_name(batch, number))
+        land(alerts, number)
 
     messages, progress = follow_payments(topic, warehouse, ANOMALY_ALERTS)
     return start_stream(messages.where(is_anomaly()), raise_alerts, progress, every)
 
 
-def account_bursts(messages: DataFrame) -> DataFrame:
-    """The sliding windows of topic time in which an account has many distinct transactions.
-
-    A stream has no exact distinct count, and a set per window would grow with a hot account. So
-    each message is split into facts, repeated facts are dropped, and the remaining ones counted.
-    """
-    facts = F.stack(
-        F.lit(3),
-        *(F.lit("transaction"), "transaction_id"),
-        *(F.lit("merchant"), "merchant_id"),
-        *(F.lit("amount"), F.col("amount").cast("string")),
-    )
-    window = F.window("received", interval_text(BURST_WINDOW), interval_text(BURST_STEP))
-    windowed = (
-        messages.where(is_filled("account_id"))
-        .withColumn("received", with_zone("msg_time"))
-        .withWatermark("received", interval_text(BURST_WINDOW + PARTITION_LAG))
-        .select("received", "account_id", "amount", salt(), facts.alias("kind", "fact"))
-        .withColumn("window", window)
-        .drop("received")
-    )
-    # With the window in the key, a fact is remembered until the watermark has passed its end.
-    fact = ["window", "account_id", "kind", "fact"]
-    return (
-        windowed.dropDuplicates([*fact, "salt"])
-        .dropDuplicates(fact)
-        .groupBy("window", "account_id")
-        .agg(
-            F.count_if(F.col("kind") == "transaction").alias("transaction_count"),
-            F.count_if(F.col("kind") == "merchant").alias("merchant_count"),
-            F.max("amount").alias("max_amount"),
+def _vault_details(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    concerned = narrowing(messages.select(hash_key("customer_id").alias("customer_hash_key")))
+    hub, info = (concerned(warehouse.read(spec)) for spec in (HUB_CUSTOMER, SAT_CUSTOMER))
+    return materialize(
+        current_customers(hub, info).selectExpr(
+            "customer_id",
+            "true as known_customer",
+            "customer_email as vault_email",
+            "customer_country as vault_country",
         )
-        .where(F.col("transaction_count") >= BURST_TRANSACTIONS)
-        .withColumn("window_start", without_zone("window.start"))
-        .select(*VELOCITY_ALERTS.columns)
     )
 
 
 def start_velocity_alerts(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Write a burst to `VELOCITY_ALERTS` as soon as it is one, and update it while it grows."""
+    """Write a burst to `VELOCITY_ALERTS` as soon as it is one, and update it while it grows.
+
+    A burst is a sliding window of topic time in which an account has many distinct transactions.
+    Each batch counts anew the windows that it touches, however old they are.
+    """
+    window = list(VELOCITY_ALERTS.key)
+
+    def advance(messages: DataFrame, number: int) -> None:
+        activity = StateLog.open(warehouse.table(ACCOUNT_ACTIVITY), number)
+        slot = slot_start("msg_time", BURST_STEP).alias("slot")
+        visits = messages.groupBy("account_id", "transaction_id", "merchant_id", slot)
+        news = materialize(visits.agg(F.max("amount").alias("amount")))
+        first, last = news.agg(F.min("slot"), F.max("slot")).first()
+        if first is None:
+            return
+        nearby = activity.earlier(first - BURST_WINDOW, last + BURST_WINDOW).drop("revision")
+        bursts = _bursts(narrowed_to(nearby, news.select("account_id")).unionByName(news))
+        touched = _in_windows(news).select(*window).distinct()
+        upsert(warehouse.table(VELOCITY_ALERTS), materialize(bursts.join(touched, window)))
+        activity.add(news)
+
     messages, progress = follow_payments(topic, warehouse, VELOCITY_ALERTS)
-    sink = upsert_into(warehouse.table(VELOCITY_ALERTS))
-    return start_stream(account_bursts(messages), sink, progress, every, "update")
+    return start_stream(messages.where(is_filled("account_id")), advance, progress, every)
+
+
+def _in_windows(activity: DataFrame) -> DataFrame:
+    starts = (F.col("slot") - steps * BURST_STEP for steps in range(BURST_WINDOW // BURST_STEP))
+    return activity.withColumn("window_start", F.explode(F.array(*starts)))
+
+
+def _bursts(activity: DataFrame) -> DataFrame:
+    return (
+        _in_windows(activity)
+        .groupBy(*VELOCITY_ALERTS.key)
+        .agg(
+            F.count_distinct("transaction_id").alias("transaction_count"),
+            F.count_distinct("merchant_id").alias("merchant_count"),
+            F.max("amount").alias("max_amount"),
+        )
+        .where(F.col("transaction_count") >= BURST_TRANSACTIONS)
+    )

@@ -1,66 +1,71 @@
-"""Dropping messages that a sender delivered more than once."""
+"""Dropping messages that a sender delivered more than once.
+
+The output is also the memory. A batch is compared with the stored days within `HORIZON` of its own
+messages and with no others, so what it reads does not grow with the age of the stream.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.time import interval_text, with_zone
+from strongroom.functions.time import MICROSECOND
+from strongroom.operators.consolidate import consolidate_at_times
+from strongroom.operators.joins import matching, narrowed_to
+from strongroom.operators.merge import revise
+from strongroom.operators.pick import first_per_key
 from strongroom.schema import PAYMENT_FIELDS, POSITION_COLUMNS, typed
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.lifecycle import (
-    DEFAULT_INTERVAL,
-    PARTITION_LAG,
-    append_to,
-    follow_payments,
-    start_stream,
-)
+from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
 
 # Messages that agree in these fields report the same state of the same transaction.
 IDENTITY = ("transaction_id", "event_timestamp", "status", "amount", "is_suspicious")
+
+# On the topic's clock, since senders' times may be weeks old or unreadable.
 HORIZON = timedelta(hours=72)
-SALTS = 256
 
 FIRST_COPIES = TableSpec(
     name="deduplicated_messages",
     layer="live",
     columns=typed(*POSITION_COLUMNS, "msg_time", *PAYMENT_FIELDS),
+    key=tuple(POSITION_COLUMNS),
     order=("msg_time",),
-    period=Period("msg_month", "msg_time"),
+    split=Period("msg_day", "msg_time", daily=True),
 )
 
 
-def salt() -> Column:
-    """Divides the copies of a message among `SALTS` groups, for a first pass of deduplication.
-
-    Spark's deduplication has no map-side step, so a flood of copies would all meet in one task.
-    """
-    return F.pmod(F.hash("msg_offset"), F.lit(SALTS)).alias("salt")
-
-
 def first_copies(messages: DataFrame) -> DataFrame:
-    """A stream of messages without the repeats that follow within `HORIZON`.
-
-    The horizon runs on the topic's clock: senders' times may be weeks old or unreadable.
-    """
-    # Spark forgets a message once the watermark, which trails by the delay, is that far past it.
-    delay = (HORIZON + PARTITION_LAG) / 2
-    return (
-        messages.select("*", with_zone("msg_time").alias("received"), salt())
-        .withWatermark("received", interval_text(delay))
-        .dropDuplicatesWithinWatermark([*IDENTITY, "salt"])
-        .dropDuplicatesWithinWatermark(list(IDENTITY))
-        .drop("received", "salt")
-    )
+    """Of all copies of a message, the one that the topic received first."""
+    return first_per_key(messages, IDENTITY, ["msg_time", *POSITION_COLUMNS])
 
 
 def start_dedup(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append the first copy of each message to `FIRST_COPIES`."""
+    """Append the first copy of each message to `FIRST_COPIES`.
+
+    One that a later copy has overtaken on another partition takes that one's place.
+    """
+    table = warehouse.table(FIRST_COPIES)
+
+    def advance(messages: DataFrame, number: int) -> None:
+        consolidate_at_times(table, number)
+        news = materialize(first_copies(messages.select(*FIRST_COPIES.columns)))
+        first, last = news.agg(F.min("msg_time"), F.max("msg_time")).first()
+        if first is None:
+            return
+        nearby = table.read(first - HORIZON, last + HORIZON + MICROSECOND)
+        held = materialize(
+            matching(narrowed_to(nearby, news.select("transaction_id")), news, IDENTITY)
+        )
+        if held.isEmpty():
+            table.append(news)
+        else:
+            revise(table, held, first_copies(held.unionByName(news)))
+
     messages, progress = follow_payments(topic, warehouse, FIRST_COPIES)
-    sink = append_to(warehouse.batch_table(FIRST_COPIES))
-    return start_stream(first_copies(messages), sink, progress, every)
+    return start_stream(messages, advance, progress, every)

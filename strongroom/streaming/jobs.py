@@ -5,12 +5,13 @@ saved progress, catches up and stops, as it would on a schedule.
 """
 
 from collections.abc import Callable
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.analytics.payments import read_payments
+from strongroom.functions.time import in_range
 from strongroom.ingest.raw import RAW, read_raw
 from strongroom.learning.fraud import FraudModel, observations, with_past
 from strongroom.sources.datasets import read_dataset, read_messages
@@ -20,17 +21,22 @@ from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming import alerts, dedup, pending, scoring, sessions, totals, windows
 from strongroom.streaming.ingest import start_ingest
 from strongroom.streaming.vault import start_vault_load
-from strongroom.vault.jobs import customer_current
+from strongroom.vault.jobs import loaded_warehouse
+from strongroom.vault.model import HUB_CUSTOMER, SAT_CUSTOMER
 from strongroom.vault.relations import link_overview
 
 STAGES = 3
 
 
 def replay_topic(
-    spark: SparkSession, data_dir: str, *streams: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    *streams: Callable[..., StreamingQuery],
+    warehouse: Warehouse | None = None,
 ) -> Warehouse:
     """Run streams, given by their `start_` functions, over the topic; gives what they wrote."""
-    warehouse, topic = Warehouse.scratch(spark), FolderTopic(scratch_path(spark, "topic"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    topic = FolderTopic(scratch_path(spark, "topic"))
     messages = read_messages(spark, data_dir)
     for _ in deliver(messages, "msg_time", even_cuts(messages, "msg_time", STAGES), topic.path):
         for query in [start(topic, warehouse, every=None) for start in streams]:
@@ -51,7 +57,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction states that the topic reports, without the senders' repeats."""
     warehouse = replay_topic(spark, data_dir, dedup.start_dedup)
-    return warehouse.batch_table(dedup.FIRST_COPIES).read().select(*dedup.IDENTITY)
+    return warehouse.read(dedup.FIRST_COPIES).select(*dedup.IDENTITY)
 
 
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +68,8 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each anomalous message, with what the vault knows about its customer."""
-    lookup = alerts.customer_lookup(customer_current(spark, data_dir))
-    warehouse = replay_topic(spark, data_dir, partial(alerts.start_anomaly_alerts, lookup=lookup))
+    warehouse = loaded_warehouse(spark, data_dir, HUB_CUSTOMER, SAT_CUSTOMER)
+    replay_topic(spark, data_dir, alerts.start_anomaly_alerts, warehouse=warehouse)
     return warehouse.batch_table(alerts.ANOMALY_ALERTS).read()
 
 
@@ -87,7 +93,7 @@ def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per merchant and currency over the newest state of every transaction."""
     warehouse = replay_topic(spark, data_dir, totals.start_merchant_totals)
-    return warehouse.read(totals.MERCHANT_TOTALS).drop("as_of_batch")
+    return totals.current_totals(warehouse.read(totals.MERCHANT_TOTALS))
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +114,9 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty vault from the raw table as it grows; gives an overview of each link."""
-    warehouse, source = Warehouse.scratch(spark), scratch_path(spark, "raw")
-    raw = read_raw(spark, data_dir)
-    for _ in deliver(raw, "load_date", even_cuts(raw, "load_date", STAGES), source):
-        start_vault_load(source, warehouse, every=None).awaitTermination()
+    warehouse, rows = Warehouse.scratch(spark), read_raw(spark, data_dir)
+    raw = warehouse.batch_table(RAW)
+    for since, until in pairwise([None, *even_cuts(rows, "load_date", STAGES), None]):
+        raw.append(rows.where(in_range("load_date", since, until)))
+        start_vault_load(raw, warehouse, every=None).awaitTermination()
     return link_overview(warehouse)

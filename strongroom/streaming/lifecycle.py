@@ -1,4 +1,8 @@
-"""What all streams share: their source, their start, and sinks that tolerate a replayed batch."""
+"""What all streams share: their source, their start, and a sink that tolerates a replayed batch.
+
+No stream has a watermark. One partition of a topic can trail the others by any time, and a
+watermark would drop its messages without a trace. Each batch is folded into stored tables instead.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -8,18 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.functions.time import interval_text
 from strongroom.ingest.validation import valid_messages
-from strongroom.operators.merge import upsert
+from strongroom.operators.consolidate import consolidate_at_times
 from strongroom.session import fit_for_streams
-from strongroom.sources.scratch import materialize, scratch_scope
-from strongroom.sources.table import BatchTable, Table, TableSpec
+from strongroom.sources.scratch import scratch_scope
+from strongroom.sources.table import BatchTable, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 
 DEFAULT_INTERVAL = timedelta(seconds=10)
 
-# How far one partition of the topic may trail the others before watermarks cut it off.
-PARTITION_LAG = timedelta(minutes=30)
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -59,16 +60,7 @@ def append_to(table: BatchTable) -> BatchHandler:
     """A handler that adds each batch to a table exactly once."""
 
     def land(batch: DataFrame, number: int) -> None:
-        name = batch_name(batch, number)
-        if table.has_landed(name):
-            # A stateful stream saves its state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.land(batch, name)
+        table.land(batch, batch_name(batch, number))
+        consolidate_at_times(table, number)
 
     return land
-
-
-def upsert_into(table: Table) -> BatchHandler:
-    """A handler that stores each batch's updated rows by key. A replay finds nothing to change."""
-    return lambda batch, number: upsert(table, materialize(batch))

@@ -32,7 +32,7 @@ STATUS_REPORTS = TableSpec(
     layer="live",
     columns=typed(*_REPORT, revision="bigint"),
     order=("transaction_id",),
-    period=Period("msg_day", "msg_time", daily=True),
+    split=Period("msg_day", "msg_time", daily=True),
 )
 
 OUTCOME_LOG = TableSpec(
@@ -47,7 +47,7 @@ OUTCOME_LOG = TableSpec(
     ),
     key=("transaction_id",),
     order=("pending_at",),
-    period=Period("pending_day", "pending_at", daily=True),
+    split=Period("pending_day", "pending_at", daily=True),
 )
 
 

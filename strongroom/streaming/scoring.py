@@ -1,8 +1,11 @@
 """Scoring messages for fraud as they arrive, against each payer's history so far.
 
-A payer's latest row in that history sums it up, however many payments lie behind it. Beside it, the
-transactions of the last days are remembered, so that their updates and repeats are judged against
-the same past as their first message and do not look like a burst of payments.
+A payer's latest row in that history sums it up, however many payments lie behind it. Beside it, every
+transaction is remembered, so that its updates and repeats are judged against the same past as its
+first message and do not look like further payments.
+
+A payment's time is its event time, as in training. Its past is what the topic received before it,
+so scores do not depend on where batches end.
 """
 
 from datetime import timedelta
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strongroom.functions.time import event_time
 from strongroom.learning.fraud import (
     OBSERVATION_COLUMNS,
     PAST_TYPE,
@@ -19,24 +23,22 @@ from strongroom.learning.fraud import (
     observations,
     with_past,
 )
-from strongroom.operators.joins import narrowed_to, skew_join
+from strongroom.operators.joins import skew_join
 from strongroom.operators.pick import first_per_key
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Period, TableSpec
+from strongroom.sources.table import Period, Shards, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import (
     DEFAULT_INTERVAL,
-    batch_name,
+    append_to,
     follow_payments,
     start_stream,
 )
 from strongroom.streaming.state import StateLog
 
-# A message that follows its transaction's first by more than this may count as a new payment.
-MEMORY = timedelta(hours=72)
-
+_ARRIVAL = ("msg_time", *POSITION_COLUMNS)
 _SHOWN = (*POSITION_COLUMNS, "msg_time", "account_id", "amount")
 _KEY = ["payer", "transaction_id"]
 
@@ -46,6 +48,7 @@ PAYER_HISTORY = TableSpec(
     columns={**OBSERVATION_COLUMNS, "past": PAST_TYPE, "revision": "bigint"},
     key=("payer",),
     order=("payer",),
+    split=Shards("payer"),
 )
 
 FIRST_SIGHTINGS = TableSpec(
@@ -53,7 +56,7 @@ FIRST_SIGHTINGS = TableSpec(
     layer="live",
     columns=PAYER_HISTORY.columns,
     order=("transaction_id",),
-    period=Period("msg_day", "paid_at", daily=True),
+    split=Shards("transaction_id"),
 )
 
 FRAUD_SCORES = TableSpec(
@@ -62,7 +65,7 @@ FRAUD_SCORES = TableSpec(
     columns=typed(*_SHOWN, "transaction_id", fraud_score="double"),
     key=tuple(POSITION_COLUMNS),
     order=("msg_time",),
-    period=Period("msg_month", "msg_time"),
+    split=Period("msg_month", "msg_time"),
 )
 
 
@@ -74,7 +77,9 @@ def is_seeded(warehouse: Warehouse) -> bool:
 def seed_history(warehouse: Warehouse, earlier: DataFrame) -> None:
     """Begin the history, unless that was done, with the payments before the stream `with_past`."""
     if not is_seeded(warehouse):
-        warehouse.store(PAYER_HISTORY, latest_per_payer(earlier).withColumn("revision", F.lit(-1)))
+        seed = earlier.withColumn("revision", F.lit(-1))
+        warehouse.store(FIRST_SIGHTINGS, seed)
+        warehouse.store(PAYER_HISTORY, latest_per_payer(seed))
 
 
 def start_fraud_scoring(
@@ -83,25 +88,24 @@ def start_fraud_scoring(
     model: FraudModel,
     every: timedelta | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Append a score for each valid message to `FRAUD_SCORES`. Time is that of the topic."""
-    scores = warehouse.batch_table(FRAUD_SCORES)
+    """Append a score for each valid message to `FRAUD_SCORES`."""
+    land = append_to(warehouse.batch_table(FRAUD_SCORES))
 
     def advance(messages: DataFrame, number: int) -> None:
         history = StateLog.open(warehouse.table(PAYER_HISTORY), number, latest_per_payer)
         sightings = StateLog.open(warehouse.table(FIRST_SIGHTINGS), number)
-        news = materialize(observations(messages.withColumn("paid_at", F.col("msg_time")), *_SHOWN))
-        (start,) = news.agg(F.min("msg_time")).first()
-        if start is None:
+        timed = messages.withColumn("paid_at", F.coalesce(event_time(), "msg_time"))
+        news = materialize(observations(timed, *_SHOWN))
+        if news.isEmpty():
             return
 
-        known = narrowed_to(sightings.earlier(since=start - MEMORY), news.select("transaction_id"))
-        payers = narrowed_to(history.earlier(), news.select("payer")).drop("revision")
-        firsts = first_per_key(news.drop(*_SHOWN), _KEY, ["paid_at"])
-        fresh = with_past(firsts.join(known, _KEY, "left_anti"), latest_per_payer(payers))
-        pasts = first_per_key(fresh.unionByName(known.drop("revision")), _KEY, ["paid_at"])
+        known = materialize(sightings.about(news.select("transaction_id")).select(*_KEY, "past"))
+        payers = latest_per_payer(history.about(news.select("payer")).drop("revision"))
+        firsts = first_per_key(news, _KEY, _ARRIVAL).join(known, _KEY, "left_anti")
+        fresh = with_past(firsts, payers, _ARRIVAL)
+        pasts = fresh.select(*known.columns).union(known).distinct()
 
-        scored = model.score(skew_join(news, pasts.select(*_KEY, "past"), _KEY))
-        scores.land(scored, batch_name(messages, number))
+        land(model.score(skew_join(news, pasts, _KEY)), number)
         sightings.add(fresh)
         history.add(latest_per_payer(fresh))
 

@@ -17,7 +17,7 @@ from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Period, TableSpec
+from strongroom.sources.table import Period, Shards, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
@@ -38,7 +38,7 @@ ACTIVITY = TableSpec(
         revision="bigint",
     ),
     order=("customer_id", "slot"),
-    period=Period("event_day", "slot", daily=True),
+    split=Period("event_day", "slot", daily=True),
 )
 
 SESSION_LOG = TableSpec(
@@ -55,6 +55,7 @@ SESSION_LOG = TableSpec(
     ),
     key=("customer_id", "session_start"),
     order=("customer_id", "session_start"),
+    split=Shards("customer_id"),
 )
 
 _SPAN = ["customer_id", "session_start", "session_end"]
@@ -62,8 +63,8 @@ _CORE = ["core_start", "core_end"]
 
 
 def current_sessions(log: DataFrame) -> DataFrame:
-    """The sessions that the rows of `SESSION_LOG` describe."""
-    return _standing_entries(log).drop("revision")
+    """The sessions that the rows of `SESSION_LOG` describe. An entry without an end withdraws one."""
+    return _latest_entries(log).where(F.isnotnull("session_end")).drop("revision")
 
 
 def start_sessions(
@@ -73,10 +74,10 @@ def start_sessions(
 
     def advance(messages: DataFrame, number: int) -> None:
         activity = StateLog.open(warehouse.table(ACTIVITY), number)
-        log = StateLog.open(warehouse.table(SESSION_LOG), number, _standing_entries)
+        log = StateLog.open(warehouse.table(SESSION_LOG), number, _latest_entries)
         news = materialize(_slot_activity(messages))
         activity.add(news)
-        held = current_sessions(narrowed_to(log.earlier(), news.select("customer_id")))
+        held = current_sessions(log.about(news.select("customer_id")))
         parts = materialize(_join_spans(news, held))
         withdrawn = parts.where("not is_new and part_start > session_start").selectExpr(
             "customer_id", "part_start as session_start"
@@ -87,9 +88,8 @@ def start_sessions(
     return start_stream(messages, advance, progress, every)
 
 
-def _standing_entries(log: DataFrame) -> DataFrame:
-    """The latest entry of each session. An entry without an end withdraws its session."""
-    return last_per_key(log, SESSION_LOG.key, ["revision"]).where(F.isnotnull("session_end"))
+def _latest_entries(log: DataFrame) -> DataFrame:
+    return last_per_key(log, SESSION_LOG.key, ["revision"])
 
 
 def _slot_activity(messages: DataFrame) -> DataFrame:

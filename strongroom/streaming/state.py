@@ -6,7 +6,6 @@ changes and sees only those of earlier batches. A replay therefore computes the
 all that readers must allow for is that a row may be there twice.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -14,7 +13,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators import consolidate
+from strongroom.operators.consolidate import Keep, consolidate_at_times
+from strongroom.operators.joins import narrowed_to
 from strongroom.sources.table import Table
 
 
@@ -26,22 +26,21 @@ class StateLog:
     number: int
 
     @classmethod
-    def open(
-        cls,
-        table: Table,
-        number: int,
-        current: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> Self:
-        """Begin a batch. Now and then the log is first cut down to the rows that are `current`."""
+    def open(cls, table: Table, number: int, current: Keep = lambda rows: rows) -> Self:
+        """Begin a batch. Now and then, small folders are first cut down to their `current` rows."""
         log = cls(table, number)
-        if number and number % consolidate.CROWDED_WRITES == 0:
-            consolidate.consolidate(table, lambda rows: current(rows.where(log._is_earlier)))
+        consolidate_at_times(table, number, lambda rows: current(rows.where(log._is_earlier)))
         return log
 
     def earlier(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """What the earlier batches wrote, all of it or that of a time range."""
         return self.table.read(since, until).where(self._is_earlier)
 
+    def about(self, keys: DataFrame) -> DataFrame:
+        """What they wrote about some keys, and perhaps a few others. Only their shards are opened."""
+        rows = self.table.read_folders(self.table.folders_holding(keys))
+        return narrowed_to(rows.where(self._is_earlier), keys)
+
     def reached(self) -> datetime | None:
         """The greatest time that an earlier batch wrote."""
         return self.table.latest(self._is_earlier)

@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.money import MONEY, to_cents
+from strongroom.functions.money import CENTS_SUM, as_money, to_cents
 from strongroom.functions.rules import has_status
-from strongroom.operators.joins import narrowed_to
+from strongroom.operators.merge import accumulate
 from strongroom.operators.pick import last_per_key
 from strongroom.schema import POSITION_COLUMNS, typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Table, TableSpec
+from strongroom.sources.table import Shards, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
-from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, follow_payments, start_stream
+from strongroom.streaming.lifecycle import (
+    DEFAULT_INTERVAL,
+    batch_name,
+    follow_payments,
+    start_stream,
+)
 from strongroom.streaming.state import StateLog
 
 _RECENCY = ("msg_time", *POSITION_COLUMNS)
@@ -28,7 +33,7 @@ _FIGURES = {
     "transaction_count": "bigint",
     "pending_count": "bigint",
     "failed_count": "bigint",
-    "completed_amount": MONEY,
+    "completed_cents": CENTS_SUM,
 }
 
 TRANSACTION_STATES = TableSpec(
@@ -37,18 +42,24 @@ TRANSACTION_STATES = TableSpec(
     columns=typed(*_STATE, revision="bigint"),
     key=("transaction_id",),
     order=("transaction_id",),
+    split=Shards("transaction_id"),
 )
 
-# `as_of_batch` is swapped in together with the figures, which keeps a replay from adding twice.
 MERCHANT_TOTALS = TableSpec(
     name="merchant_totals",
     layer="live",
-    columns=typed("merchant_id", "currency", **_FIGURES, as_of_batch="bigint"),
+    columns=typed("merchant_id", "currency", **_FIGURES),
     key=("merchant_id", "currency"),
     order=("merchant_id", "currency"),
+    split=Shards("merchant_id"),
 )
 
 
+def current_totals(stored: DataFrame) -> DataFrame:
+    """The rows of `MERCHANT_TOTALS` with their `completed_amount`, null where that is too large."""
+    return stored.withColumn("completed_amount", as_money("completed_cents")).drop("completed_cents")
+
+
 def start_merchant_totals(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
@@ -58,11 +69,12 @@ def start_merchant_totals(
     def advance(messages: DataFrame, number: int) -> None:
         states = StateLog.open(warehouse.table(TRANSACTION_STATES), number, _newest)
         news = materialize(_newest(messages.select(*_STATE)))
-        if totals.read().select("as_of_batch").head() != (number,):
+        if not totals.has_landed(batch := batch_name(messages, number)):
             ids = news.select("transaction_id")
-            held = _newest(narrowed_to(states.earlier().select(*_STATE), ids))
+            held = _newest(states.about(ids).select(*_STATE))
             former = materialize(held.join(ids, "transaction_id", "left_semi"))
-            _move(totals, _newest(former.unionByName(news)), former, number)
+            added = _contributions(_newest(former.unionByName(news)), 1)
+            accumulate(totals, added.union(_contributions(former, -1)), batch, "transaction_count")
         states.add(news)
 
     messages, progress = follow_payments(topic, warehouse, MERCHANT_TOTALS)
@@ -79,16 +91,5 @@ def _contributions(states: DataFrame, sign: int) -> DataFrame:
         F.lit(sign).alias("transaction_count"),
         F.when(has_status("pending"), sign).otherwise(0).alias("pending_count"),
         F.when(has_status("failed"), sign).otherwise(0).alias("failed_count"),
-        F.when(has_status("completed"), to_cents() * sign).otherwise(0).alias("completed_amount"),
-    )
-
-
-def _move(totals: Table, added: DataFrame, taken_back: DataFrame, batch: int) -> None:
-    terms = (
-        totals.read()
-        .drop("as_of_batch")
-        .unionByName(_contributions(added, 1))
-        .unionByName(_contributions(taken_back, -1))
+        F.when(has_status("completed"), to_cents() * sign).otherwise(0).alias("completed_cents"),
     )
-    moved = terms.groupBy(*MERCHANT_TOTALS.key).agg(*(F.sum(name).alias(name) for name in _FIGURES))
-    totals.replace(moved.where("transaction_count > 0").withColumn("as_of_batch", F.lit(batch)))

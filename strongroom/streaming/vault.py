@@ -1,29 +1,29 @@
-"""Loading the vault continuously, as files appear in the raw table."""
+"""Loading the vault continuously, as batches land in the raw table."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.schema import RAW_COLUMNS, ddl
-from strongroom.sources.scratch import materialize
+from strongroom.sources.table import BatchTable
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import DEFAULT_INTERVAL, start_stream
 from strongroom.vault.load import load_vault
 
 
 def start_vault_load(
-    source: str, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
+    raw: BatchTable, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Merge the new files below the location of a raw table into hubs, link and satellites.
+    """Merge the batches that land in a raw table into hubs, link and satellites.
 
-    Merging a row twice changes nothing, so neither a replayed batch nor a rewritten file does harm.
+    The stream watches the table's versions and not its files. So it never sees an attempt that did
+    not land, and does not take a rewritten month for news.
     """
+    taken = warehouse.path("progress", "vault_batches")
 
-    def load(batch: DataFrame, number: int) -> None:
-        load_vault(warehouse, materialize(batch))
+    def load(new_versions: DataFrame, number: int) -> None:
+        raw.hand_over_news(taken, lambda rows: load_vault(warehouse, rows))
 
-    # A file that vanishes has been rewritten, and its successor comes with a later batch.
-    reader = warehouse.spark.readStream.schema(ddl(RAW_COLUMNS)).option("ignoreMissingFiles", True)
-    raw = reader.parquet(source, recursiveFileLookup=True)
-    return start_stream(raw, load, warehouse.path("progress", "vault"), every)
+    raw.create()
+    versions = warehouse.spark.readStream.text(raw.versions.pointers)
+    return start_stream(versions, load, warehouse.path("progress", "vault"), every)

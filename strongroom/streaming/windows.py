@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.time import event_time, interval_text, with_zone, without_zone
+from strongroom.functions.time import event_time, slot_start
+from strongroom.operators.merge import accumulate
 from strongroom.schema import PAYMENT_FIELDS, POSITION_COLUMNS, typed
 from strongroom.sources.table import Period, TableSpec
 from strongroom.sources.topic import Topic
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.lifecycle import (
     DEFAULT_INTERVAL,
-    PARTITION_LAG,
     append_to,
+    batch_name,
     follow_payments,
     start_stream,
-    upsert_into,
 )
 
 WINDOW = timedelta(minutes=30)
@@ -36,7 +36,7 @@ CATEGORY_WINDOWS = TableSpec(
     },
     key=("window_start", "category", "currency"),
     order=("window_start",),
-    period=Period("window_month", "window_start"),
+    split=Period("window_day", "window_start", daily=True),
 )
 
 UNTIMELY_MESSAGES = TableSpec(
@@ -45,7 +45,7 @@ UNTIMELY_MESSAGES = TableSpec(
     columns=typed(*POSITION_COLUMNS, "msg_time", *PAYMENT_FIELDS),
     key=tuple(POSITION_COLUMNS),
     order=("msg_time",),
-    period=Period("msg_month", "msg_time"),
+    split=Period("msg_month", "msg_time"),
 )
 
 
@@ -58,32 +58,25 @@ def is_timely() -> Column:
     return F.coalesce(F.abs(event_time() - F.col("msg_time")) <= TOLERANCE, F.lit(False))
 
 
-def window_totals(messages: DataFrame) -> DataFrame:
-    """The totals of the timely messages per window, category and currency."""
-    # One timely message can be ahead by the tolerance and the next behind by as much.
-    lateness = interval_text(2 * TOLERANCE + PARTITION_LAG)
-    return (
-        messages.where(is_timely())
-        .withColumn("occurred", with_zone(event_time()))
-        .withWatermark("occurred", lateness)
-        .groupBy(F.window("occurred", interval_text(WINDOW)), "category", "currency")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.sum("amount").alias("total_amount"),
-            F.count_if("is_suspicious").alias("suspicious_count"),
-        )
-        .withColumn("window_start", without_zone("window.start"))
-        .select(*CATEGORY_WINDOWS.columns)
-    )
-
-
 def start_category_windows(
     topic: Topic, warehouse: Warehouse, every: timedelta | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Keep `CATEGORY_WINDOWS` current, open windows included."""
+    """Keep `CATEGORY_WINDOWS` current. No window ever closes to a timely message."""
+    table = warehouse.table(CATEGORY_WINDOWS)
+
+    def add(batch: DataFrame, number: int) -> None:
+        accumulate(table, batch, batch_name(batch, number), "message_count")
+
     messages, progress = follow_payments(topic, warehouse, CATEGORY_WINDOWS)
-    sink = upsert_into(warehouse.table(CATEGORY_WINDOWS))
-    return start_stream(window_totals(messages), sink, progress, every, "update")
+    terms = messages.where(is_timely()).select(
+        slot_start(event_time(), WINDOW).alias("window_start"),
+        "category",
+        "currency",
+        F.lit(1).alias("message_count"),
+        F.col("amount").alias("total_amount"),
+        F.col("is_suspicious").cast("int").alias("suspicious_count"),
+    )
+    return start_stream(terms, add, progress, every)
 
 
 def start_untimely_log(

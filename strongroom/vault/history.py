@@ -21,7 +21,7 @@ RECORD_TRACKING = TableSpec(
     columns={"hub_name": "string", "hash_key": "string", "business_key": "string", **LOAD_COLUMNS},
     key=("hub_name", "hash_key", *LOAD_COLUMNS),
     order=("hub_name", "hash_key", "load_date"),
-    period=LOAD_MONTH,
+    split=LOAD_MONTH,
 )
 
 LINK_EFFECTIVITY = TableSpec(
@@ -46,7 +46,7 @@ POINT_IN_TIME = TableSpec(
     ),
     key=("customer_hash_key", "snapshot_at"),
     order=("snapshot_at", "customer_hash_key"),
-    period=Period("snapshot_month", "snapshot_at"),
+    split=Period("snapshot_month", "snapshot_at"),
 )
 
 

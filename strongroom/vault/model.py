@@ -29,7 +29,7 @@ class VaultSpec(TableSpec):
     """
 
     layer: str = "vault"
-    period: Period = LOAD_MONTH
+    split: Period = LOAD_MONTH
     ties: tuple[str, ...]
     recurs: bool
 
@@ -43,9 +43,14 @@ class VaultSpec(TableSpec):
         """The columns in which two sightings of the same thing agree."""
         return self.key
 
+    def keyed(self, raw: DataFrame) -> DataFrame:
+        """The rows that have a `hash_key`, under that name."""
+        rows = raw.withColumnRenamed("transaction_hash_key", "link_hash_key")
+        return rows.where(F.isnotnull(self.hash_key))
+
     def hash_keys_in(self, raw: DataFrame) -> DataFrame:
         """The hash key of each raw row that has one."""
-        return self._keyed(raw).select(self.hash_key)
+        return self.keyed(raw).select(self.hash_key)
 
     def sightings(self, raw: DataFrame) -> DataFrame:
         """The raw rows that could be a first sighting, in the table's shape."""
@@ -72,12 +77,8 @@ class VaultSpec(TableSpec):
         content = [name for name in self.columns if name not in ("hashdiff", "load_date")]
         if self.recurs:
             # A hash aggregate, which spares the bulk of the rows being sorted and fingerprinted.
-            return self._keyed(raw).groupBy(*content).agg(F.min("load_date").alias("load_date"))
-        return self._keyed(raw).select(*content, "load_date")
-
-    def _keyed(self, raw: DataFrame) -> DataFrame:
-        rows = raw.withColumnRenamed("transaction_hash_key", "link_hash_key")
-        return rows.where(F.isnotnull(self.hash_key))
+            return self.keyed(raw).groupBy(*content).agg(F.min("load_date").alias("load_date"))
+        return self.keyed(raw).select(*content, "load_date")
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -130,7 +131,7 @@ class Satellite(VaultSpec):
         def history(rows: DataFrame) -> DataFrame:
             return finish(self.converge(rows.withColumn("hashdiff", self.hashdiff())))
 
-        return in_one_shuffle(self._condensed(raw), [self.hash_key], history, like=self._keyed(raw))
+        return in_one_shuffle(self._condensed(raw), [self.hash_key], history, like=self.keyed(raw))
 
 
 def first_seen(

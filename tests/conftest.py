@@ -8,7 +8,7 @@ from strongroom.catalog import all_jobs
 from strongroom.session import build_session
 from strongroom.sources.topic import FolderTopic
 from strongroom.sources.warehouse import Warehouse
-from tests import hostile_data
+from tests import hostile_data, worked_example
 from tests.support import NO_BROADCAST, settings, write_datasets
 
 # Many short jobs on a local disk: these spare compile time and file system calls.
@@ -63,12 +63,15 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     root = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(root / "sf0.001"),
         "small": str(root / "sf0.01"),
         "medium": str(root / "sf0.1"),
         "hostile": hostile_data.write(tmp_path_factory.mktemp("hostile")),
+        "worked": worked_example.write(tmp_path_factory.mktemp("worked")),
         "empty": write_datasets(tmp_path_factory.mktemp("empty")),
     }
 

@@ -65,7 +65,7 @@ def _record(dice: random.Random, occurred: datetime) -> dict:
             + [f"{occurred.isoformat()}.000001", dice.choice(FAR_TIMES)]
             + [dice.choice(UNREADABLE_TIMES)]
         ),
-        record_source=dice.choice(["cards", "cards", "mobile", None]),
+        record_source=dice.choice(["cards", "cards", "stream.mobile", None]),
     )
 
 
@@ -126,6 +126,21 @@ def _messages(dice: random.Random, count: int) -> list[dict]:
     return messages
 
 
+def _repairs(dice: random.Random, messages: list[dict]) -> list[tuple]:
+    """Attempts at any message, rejected or not, many of them in the same second."""
+    repairs = [
+        (
+            message["msg_partition"],
+            message["msg_offset"],
+            number,
+            datetime(2025, 7, dice.choice([12, 13])),
+            _message_value(dice, _record(dice, message["msg_time"])),
+        )
+        for number, message in enumerate(dice.choices(messages, k=len(messages)))
+    ]
+    return repairs + repairs[:200]
+
+
 def write(folder, seed: int = 1) -> str:
     dice = random.Random(seed)
     raw = _raw_rows(dice, 2000)
@@ -159,10 +174,11 @@ def write(folder, seed: int = 1) -> str:
         )
         for _ in range(80)
     ]
+    messages = _messages(dice, 1200)
     return write_datasets(
         folder,
         raw_transactions=raw,
-        topic_messages=_messages(dice, 1200),
+        topic_messages=messages,
         unsent_transactions=[_unchecked(dice, row) for row in raw[:100] + _raw_rows(dice, 200)],
         prior_hub_customer=older[:150],
         prior_link_transaction=older,
@@ -173,4 +189,5 @@ def write(folder, seed: int = 1) -> str:
             for number, customer in enumerate(["c0 ", "C0", "Ç1", "nobody", "", None])
         ],
         fx_rates=rates,
+        message_repairs=_repairs(dice, messages),
     )

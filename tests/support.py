@@ -12,11 +12,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strongroom.schema import HASH_KEYS, MESSAGE_COLUMNS, RAW_COLUMNS, ddl
 from strongroom.sources.datasets import DATASETS
+from strongroom.sources.versions import Versions
 
 START = datetime(2025, 3, 1, 12)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -192,3 +194,18 @@ def settings(spark, changes):
     finally:
         for name, value in former.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def dying_before_commit_to(table):
+    """Expects the block to die when it has written rows for a table and is about to publish them."""
+    publish = Versions.publish
+
+    def publish_or_die(versions, *change):
+        if versions.data == table.versions.data:
+            raise InterruptedError
+        publish(versions, *change)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Versions, "publish", publish_or_die)
+        yield

@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from strongroom.cli import main
+from strongroom.ingest.quarantine import QUARANTINE
 from strongroom.marts.spending import SPENDING_BY_CATEGORY
+from strongroom.sources.table import Table
 from strongroom.streaming.alerts import ANOMALY_ALERTS
 from strongroom.streaming.scoring import FRAUD_SCORES
 from strongroom.streaming.totals import MERCHANT_TOTALS
@@ -25,6 +27,7 @@ def command(spark, warehouse, topic, tmp_path):
         "--data": data,
         "--records": f"{data}/unsent_transactions.parquet",
         "--requests": f"{data}/erasure_requests.parquet",
+        "--repairs": f"{data}/message_repairs.parquet",
         "--chargebacks": f"{data}/chargebacks.parquet",
     }
     for name in ("raw", "progress", "quarantine", "model", "output"):
@@ -40,15 +43,24 @@ def command(spark, warehouse, topic, tmp_path):
 def test_from_records_to_marts_and_on_to_erasure(command, spark, warehouse, tmp_path):
     command("publish --topic --records")
     assert command("flow --topic --raw --progress --start earliest --quarantine --warehouse") == 0
-    assert pq.read_table(tmp_path / "quarantine")["reason"].to_pylist() == ["missing_amount"]
-    command("expose --warehouse --prefix cli_")
+    rejects = Table(spark, str(tmp_path / "quarantine"), QUARANTINE)
+    assert rows_of(rejects.read(), "reason") == [("missing_amount",)]
+    command("expose --raw --warehouse --prefix cli_")
     assert rows_of(spark.table("cli_gold.spending_by_category"), "total_amount") == [(9010.0,)]
 
     command("clean --raw")
-    assert len(pq.read_table(tmp_path / "raw")) == 2
+    assert spark.table("cli_raw.raw_transactions").count() == 2
     command("erase --raw --warehouse --requests")
     assert rows_of(warehouse.read(SAT_CUSTOMER), "customer_name") == [(None,)]
 
+    command(f"repair {rejects.path} --repairs --raw")
+    command("seal --raw")
+    command(f"expire {tmp_path / 'archive'} 2999-01-01 --raw --warehouse")
+    command("obsolete --raw --warehouse --grace 0")
+    command("sql from`cli_raw`.raw_transactions --raw --warehouse --prefix cli_ --output")
+    assert len(pq.read_table(tmp_path / "output")) == 0
+    assert spark.table("cli_vault.link_transaction").count() == 2
+
 
 def test_check_tells_by_its_exit_code_whether_all_tests_pass(command, warehouse, capsys):
     command("backfill --raw --records")

@@ -61,7 +61,7 @@ def test_slots_round_down_on_both_sides_of_1970(spark):
 
 def test_an_hour_that_the_session_zone_skips_survives_a_round_trip(spark):
     skipped = [datetime(2025, 3, 9, 2, 30)]
-    round_trip = time.without_zone(time.with_zone("value"))
+    round_trip = time.without_zone(F.timestamp_micros(time.micros("value")))
     assert apply(spark, round_trip, skipped, "timestamp_ntz") == skipped
 
 

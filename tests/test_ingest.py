@@ -7,14 +7,16 @@ from datetime import datetime
 import pytest
 
 from strongroom.ingest.messages import decode, encode
-from strongroom.ingest.quarantine import QUARANTINE, quarantine
+from strongroom.ingest.quarantine import QUARANTINE, quarantine, replay
 from strongroom.ingest.raw import RAW, backfill, read_raw_at, remove_copies
 from strongroom.ingest.validation import rejected_messages, valid_messages
 from strongroom.schema import MESSAGE_COLUMNS, PAYMENT_FIELDS
+from strongroom.sources.datasets import DATASETS
 from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    dying_before_commit_to,
     frame,
     md5,
     message,
@@ -95,6 +97,19 @@ def test_quarantine_keeps_the_bytes_and_a_rerun_adds_nothing(spark, warehouse):
     ]
 
 
+def test_the_earliest_valid_repair_lands_once_even_after_a_failure(spark, warehouse):
+    table, raw = warehouse.table(QUARANTINE), warehouse.batch_table(RAW)
+    quarantine(table, messages_with(spark, b"\xff", b""))
+    attempts = [(0, 0, number, at(), as_json(amount=number - 1)) for number in (3, 2, 1)]
+    repairs = frame(spark, attempts, **DATASETS["message_repairs"])
+    with dying_before_commit_to(raw):
+        replay(table, repairs, raw, at())
+    for _ in range(2):
+        replay(table, repairs, raw, at())
+    assert rows_of(raw.read(), "amount") == [(1.0,)]
+    assert dict(rows_of(table.read(), "msg_value", "repair_id")) == {b"\xff": 2, b"": None}
+
+
 def test_backfill_lands_only_what_is_missing_and_only_once(spark, warehouse):
     raw = warehouse.batch_table(RAW)
     raw.append(raw_frame(spark, raw_row(account_id=None)))

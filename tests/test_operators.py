@@ -21,7 +21,7 @@ from strongroom.operators.quantiles import medians
 from strongroom.operators.skew import in_one_shuffle
 from strongroom.operators.trailing import Trailing, trailing_sums
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import LOAD_MONTH, TableSpec
+from strongroom.sources.table import LOAD_MONTH, TableSpec, by_split
 from tests.support import (
     assert_same_rows,
     at,
@@ -39,7 +39,7 @@ DATED_KEYS = TableSpec(
     layer="drafts",
     columns={"key": "string", "load_date": "timestamp_ntz"},
     key=("key",),
-    period=LOAD_MONTH,
+    split=LOAD_MONTH,
 )
 
 
@@ -125,16 +125,19 @@ def test_a_small_dimension_is_broadcast(spark):
 
 
 @pytest.mark.parametrize(
-    ("limit", "most_kept"),
-    [("1m", 4000), ("12k", 4200), ("1k", 40000)],
-    ids=["by keys", "by Bloom filter", "not at all"],
+    ("limit", "filter_bytes", "most_kept"),
+    [("1m", 0, 4000), ("-1", 12_000, 4200), ("-1", 4000, 12000)],
+    ids=["by keys", "by Bloom filter", "by an overfull filter"],
 )
-def test_narrowing_keeps_every_key_and_respects_the_broadcast_limit(spark, limit, most_kept):
+def test_narrowing_keeps_every_key_and_shuffles_no_history(
+    spark, monkeypatch, limit, filter_bytes, most_kept
+):
+    monkeypatch.setattr("strongroom.operators.joins.MAX_FILTER_BYTES", filter_bytes)
     history = materialize(spark.range(40000).selectExpr("id", "md5(string(id)) as key"))
     keys = materialize(history.where("id < 4000").select("key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         kept = narrowed_to(history, keys)
-        assert ("Broadcast" in plan_of(kept)) == (most_kept < 40000)
+        assert "BroadcastHashJoin" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
         wanted, total = kept.selectExpr("count_if(id < 4000)", "count(*)").first()
     assert wanted == 4000 and total <= most_kept
 
@@ -206,7 +209,7 @@ def test_only_crowded_folders_are_consolidated(spark, warehouse, monkeypatch):
         table.append(frame(spark, [("key", moment)], **DATED_KEYS.columns))
     before = table.read().toArrow()
     consolidate.consolidate(table)
-    assert [len(data_files(f"{table.path}/{folder}")) for folder in table.folders()] == [1, 2]
+    assert [len(table.read_folders(each).inputFiles()) for each in by_split(table.folders())] == [1, 2]
     assert_same_rows(table.read(), before)
 
 
@@ -215,13 +218,13 @@ def test_upsert_rewrites_only_the_months_that_change(spark, warehouse):
     march, april, may = at(), at(days=31), at(days=61)
     former = [("kept", march), ("kept", march), ("moved", april), ("moved", april), (None, april)]
     table = warehouse.store(DATED_KEYS, frame(spark, former, **columns))
-    untouched = data_files(f"{table.path}/load_month=202503")
+    untouched = table.folders(until=at(days=1))
     incoming = [("moved", may), (None, may), ("new", may)]
 
     upsert(table, frame(spark, incoming, **columns))
     assert_same_rows(table.read(), frame(spark, former[:2] + incoming, **columns))
     files = data_files(table.path)
-    assert untouched <= files
+    assert untouched and table.folders(until=at(days=1)) == untouched
 
     upsert(table, frame(spark, incoming, **columns))
     assert data_files(table.path) == files

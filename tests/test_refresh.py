@@ -5,15 +5,19 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
-from strongroom.ingest.raw import RAW
+from strongroom.ingest.raw import RAW, withdrawn_rows
 from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS
 from strongroom.marts.build import MARTS
 from strongroom.marts.extracts import MERCHANT_SUBTOTALS
 from strongroom.marts.spending import TOP_MERCHANTS
+from strongroom.operators import bloom, joins
 from strongroom.plans import refresh as plan
 from strongroom.plans.erasure import erase_customers
+from strongroom.plans.retention import expire_months
+from strongroom.plans.rollback import withdraw
 from strongroom.quality.checks import DataTestError
 from strongroom.quality.suites import check_warehouse
+from strongroom.sources.table import BatchTable
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.windows import start_untimely_log
 from strongroom.vault.model import HUB_CUSTOMER, LINK_TRANSACTION, SAT_CUSTOMER, VAULT_TABLES
@@ -21,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    dying_before_commit_to,
     frame,
     message,
     raw_frame,
@@ -71,6 +76,46 @@ def test_data_tests_fail_the_run_and_name_every_defect(spark, warehouse):
     assert [name for name in failures if failures[name]] == ["link_transaction_in_hub_merchant"]
 
 
+def test_an_update_tests_its_own_keys_alone_at_any_size(spark, warehouse, no_broadcast, monkeypatch):
+    # A filter so overfull that it lets every key through.
+    monkeypatch.setattr(joins, "MAX_FILTER_BYTES", bloom.BYTES_PER_BLOCK)
+    hub = HUB_CUSTOMER.sightings(raw_frame(spark, raw_row(customer_id="doubled")))
+    warehouse.store(HUB_CUSTOMER, hub.union(hub))
+    update = raw_frame(spark, *(raw_row(customer_id=f"C{number}") for number in range(800)))
+    assert check_warehouse(warehouse, ["hub_customer"], update).passed
+    assert not check_warehouse(warehouse, ["hub_customer"]).passed
+
+
+def test_an_interrupted_move_to_the_archive_doubles_nothing(spark, warehouse, tmp_path):
+    raw, archive = warehouse.batch_table(RAW), BatchTable(spark, str(tmp_path / "archive"), RAW)
+    raw.append(raw_frame(spark, large(0, "T1"), large(0, "T1"), large(31, "T2")))
+    raw.hand_over_news(plan.catch_up_progress(warehouse), lambda rows: None)
+    raw.append(raw_frame(spark, large(31, "T3")))
+    with dying_before_commit_to(raw):
+        expire_months(warehouse, raw, archive, at(days=90))
+    expire_months(warehouse, raw, archive, at(days=90))
+    assert rows_of(archive.read(), "transaction_id") == [("T1",), ("T1",)]
+    assert rows_of(raw.read(), "transaction_id") == [("T2",), ("T3",)]
+
+
+def test_an_interrupted_withdrawal_ends_as_if_the_rows_had_never_landed(spark, warehouse):
+    raw = warehouse.batch_table(RAW)
+    faulty = [large(0, name, record_source="bad", merchant_id="M2") for name in ("T1", "T2")]
+    sound = raw_frame(spark, large(40, "T1"), large(0, "T3", record_source=None))
+    raw.append(sound.union(raw_frame(spark, *faulty)))
+    plan.refresh(warehouse, raw.read(), ["raw", "hubs", "links", "satellites"])
+    with dying_before_commit_to(warehouse.table(LINK_TRANSACTION)):
+        withdraw(warehouse, raw, "bad", at(), at(days=1))
+    withdraw(warehouse, raw, "bad", at(), at(days=1))
+
+    assert_same_rows(withdrawn_rows(warehouse, raw).read(), raw_frame(spark, *faulty))
+    for table in (raw, warehouse.table(plan.STAGING)):
+        assert_same_rows(table.read(), sound)
+    for spec in VAULT_TABLES:
+        assert_same_rows(warehouse.read(spec), spec.derive(sound))
+    assert turnover(warehouse) == {"M1": 2}
+
+
 def test_catching_up_batch_by_batch_ends_like_one_refresh(spark, warehouse, tmp_path, monkeypatch):
     raw = warehouse.batch_table(RAW)
 

@@ -1,4 +1,5 @@
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,18 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom.ingest.messages import encode
+from strongroom.operators.consolidate import seal
 from strongroom.schema import MESSAGE_COLUMNS, PAYMENT_FIELDS
+from strongroom.sources import versions
 from strongroom.sources.scratch import materialize, scratch_path, scratch_scope
 from strongroom.sources.table import LOAD_MONTH, TableSpec
 from strongroom.sources.topic import FolderTopic, from_kafka_records, open_topic
-from tests.support import data_files, frame, record, rows_of, settings
+from tests.support import data_files, dying_before_commit_to, frame, record, rows_of, settings
 
 NOTES = TableSpec(
     name="notes",
     layer="drafts",
     columns={"note": "string", "load_date": "timestamp_ntz"},
     order=("note",),
-    period=LOAD_MONTH,
+    split=LOAD_MONTH,
 )
 
 
@@ -61,19 +64,73 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert names(table.read()) == "a"
 
 
-def test_a_batch_lands_once(spark, warehouse):
-    table = warehouse.batch_table(NOTES)
-    table.land(notes(spark, a=1, b=2), "feed-1")
-    table.land(notes(spark, x=1), "feed-1")
-    table.land(notes(spark, c=2), "feed-2")
-    assert names(table.read()) == "abc"
-    assert names(table.read_batches(["feed-2"])) == "c"
+def test_a_replacement_takes_effect_at_once_and_earlier_readers_finish(spark, warehouse):
+    table = warehouse.store(NOTES, notes(spark, a=1, b=2))
+    opened_before = table.read()
+    with dying_before_commit_to(table):
+        table.replace(notes(spark, x=2, y=3))
+    assert names(table.read()) == "ab"
+    table.replace(notes(spark, c=3))
+    assert warehouse.tidy() == []
+    assert (names(table.read()), names(opened_before)) == ("c", "ab")
+
+    assert warehouse.tidy(timedelta()) == []
+    assert len(data_files(table.path)) == 1 and names(table.read()) == "c"
+
+
+def test_what_another_application_wrote_is_listed_but_never_removed(spark, warehouse, monkeypatch):
+    table = warehouse.store(NOTES, notes(spark, a=1, b=2))
+    january, _ = table.folders()
+    under_way = Path(table.versions.data, f"write=rows-{time.time_ns()}-other")
+    under_way.mkdir()
+    monkeypatch.setattr(versions, "_made_here", set())
+    table.replace(notes(spark, c=1), [january])
+    left = table.versions.tidy(timedelta())
+    assert [Path(path).name for path in left] == ["000000000001.json", "load_month=202501"]
+    assert all(Path(path).exists() for path in (*left, under_way))
+
+
+def test_a_rewrite_keeps_what_was_added_meanwhile_and_refuses_a_rival(spark, warehouse):
+    table = warehouse.store(NOTES, notes(spark, a=1))
+    read_earlier = table.folders()
+    table.append(notes(spark, b=1))
+    table.replace(notes(spark, c=1), read_earlier)
+    with pytest.raises(versions.ConcurrentChangeError):
+        table.replace(notes(spark, x=1), read_earlier)
+    assert names(table.read()) == "bc"
+
+
+def test_a_batch_lands_once_and_is_taken_once_also_across_a_seal(spark, warehouse, tmp_path):
+    table, taken = warehouse.batch_table(NOTES), []
+
+    def take():
+        table.hand_over_news(str(tmp_path / "progress"), lambda rows: taken.append(names(rows)))
+
+    table.land(notes(spark, a=1, b=2), "feed-9")
+    take()
+    table.land(notes(spark, d=2, e=3), "feed-10")
+    table.land(notes(spark, c=2), "other-1")
+    open_month = table.folders(since=datetime(2025, 3, 1))
+    with dying_before_commit_to(table):
+        seal(table, datetime(2025, 3, 31))
+    seal(table, datetime(2025, 3, 31))
+    table.land(notes(spark, x=1), "feed-9")
+    take()
+    take()
+    assert taken == ["ab", "cde"] and names(table.read()) == "abcde"
+
+    (february,) = table.read(datetime(2025, 2, 1), datetime(2025, 3, 1)).inputFiles()
+    assert pq.read_table(february)["note"].to_pylist() == ["b", "c", "d"]
+    assert table.folders(since=datetime(2025, 3, 1)) == open_month
+    sealed = table.versions.current()
+    seal(table, datetime(2025, 3, 31))
+    assert table.versions.current() == sealed
 
 
 def test_an_interrupted_batch_is_invisible_until_its_retry(spark, warehouse):
     table = warehouse.batch_table(NOTES)
-    table.land(notes(spark, x=1, y=2), "feed-1")
-    Path(table.path, table.MARKERS, "feed-1").unlink()
+    with dying_before_commit_to(table):
+        table.land(notes(spark, x=1, y=2), "feed-1")
     assert table.read().isEmpty()
 
     # The retry is dated later, and so has nothing for the first attempt's older month.
@@ -82,7 +139,7 @@ def test_an_interrupted_batch_is_invisible_until_its_retry(spark, warehouse):
 
 
 def test_exposed_tables_follow_later_loads(spark, warehouse):
-    warehouse.expose([NOTES], prefix="exposed_")
+    warehouse.expose({NOTES: warehouse.table(NOTES)}, prefix="exposed_")
     assert spark.table("exposed_drafts.notes").isEmpty()
     warehouse.store(NOTES, notes(spark, a=1))
     warehouse.store(NOTES, notes(spark, b=1, c=2))

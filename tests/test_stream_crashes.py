@@ -19,9 +19,10 @@ from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming import alerts, dedup, pending, scoring, sessions, totals, windows
 from strongroom.streaming.ingest import start_ingest
 from strongroom.streaming.vault import start_vault_load
-from strongroom.vault.jobs import customer_current
+from strongroom.vault.load import load_tables
+from strongroom.vault.model import HUB_CUSTOMER, SAT_CUSTOMER
 from strongroom.vault.relations import link_overview
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, data_files, run_sql
 
 # In the middle of a busy hour, so that windows, sessions and copies span the two batches.
 CUT = datetime(2025, 7, 2, 0, 25)
@@ -89,7 +90,10 @@ def stream_fraud_scoring(spark, data_dir):
 
 def stream_vault_load(spark, data_dir):
     def start(source, warehouse, every):
-        return start_vault_load(source.path, warehouse, every)
+        raw = Warehouse(spark, warehouse.root).batch_table(RAW)
+        for file in data_files(source.path):
+            raw.land(spark.read.parquet(str(file)), file.name)
+        return start_vault_load(raw, warehouse, every)
 
     raw = read_raw(spark, data_dir)
     return link_overview(survive(start, raw, "load_date", datetime(2025, 4, 1)))
@@ -105,7 +109,7 @@ def message_archive_import(spark, data_dir):
 
 def stream_dedup(spark, data_dir):
     warehouse = survive(dedup.start_dedup, read_messages(spark, data_dir))
-    return warehouse.batch_table(dedup.FIRST_COPIES).read().select(*dedup.IDENTITY)
+    return warehouse.read(dedup.FIRST_COPIES).select(*dedup.IDENTITY)
 
 
 def stream_category_windows(spark, data_dir):
@@ -114,8 +118,11 @@ def stream_category_windows(spark, data_dir):
 
 
 def stream_anomaly_alerts(spark, data_dir):
-    lookup = alerts.customer_lookup(customer_current(spark, data_dir))
-    start = partial(alerts.start_anomaly_alerts, lookup=lookup)
+    def start(topic, warehouse, every):
+        if not warehouse.armed:
+            load_tables(warehouse, (HUB_CUSTOMER, SAT_CUSTOMER), read_raw(spark, data_dir))
+        return alerts.start_anomaly_alerts(topic, warehouse, every)
+
     return survive(start, read_messages(spark, data_dir)).batch_table(alerts.ANOMALY_ALERTS).read()
 
 
@@ -136,7 +143,7 @@ def stream_pending_timeouts(spark, data_dir):
 
 def stream_merchant_totals(spark, data_dir):
     warehouse = survive(totals.start_merchant_totals, read_messages(spark, data_dir))
-    return warehouse.read(totals.MERCHANT_TOTALS).drop("as_of_batch")
+    return totals.current_totals(warehouse.read(totals.MERCHANT_TOTALS))
 
 
 EXPECTED = {

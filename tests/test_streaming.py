@@ -8,10 +8,27 @@ import pytest
 from strongroom.definitions import sql_definition
 from strongroom.ingest.quarantine import QUARANTINE
 from strongroom.ingest.raw import RAW, this_second
+from strongroom.plans.erasure import erase_customers
 from strongroom.schema import RAW_COLUMNS
 from strongroom.streaming import alerts, dedup, pending, sessions, totals, windows
 from strongroom.streaming.ingest import start_ingest
-from tests.support import assert_same_rows, at, data_files, message, rows_of, run_sql, send
+from strongroom.streaming.state import StateLog
+from strongroom.streaming.vault import start_vault_load
+from strongroom.vault.load import load_tables
+from strongroom.vault.model import HUB_CUSTOMER, LINK_TRANSACTION, SAT_CUSTOMER
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    dying_before_commit_to,
+    frame,
+    message,
+    raw_frame,
+    raw_row,
+    rows_of,
+    run_sql,
+    send,
+)
 
 
 @pytest.fixture
@@ -49,8 +66,8 @@ def test_a_batch_of_rejects_leaves_the_raw_table_empty_but_typed(spark, topic, w
     send(topic, message(1, amount=-1.0))
     progress = str(tmp_path / "progress")
     start_ingest(topic, raw, progress, "earliest", every=None, rejects=rejects).awaitTermination()
-    assert not raw.batches() and len(data_files(raw.path)) == 1
-    assert dict(spark.read.parquet(raw.path).dtypes) == RAW_COLUMNS
+    assert not raw.folders() and len(data_files(raw.path)) == 1
+    assert dict(spark.sql(raw.view_text()).dtypes) == RAW_COLUMNS
     assert rows_of(rejects.read(), "reason") == [("bad_amount",)]
 
 
@@ -61,7 +78,7 @@ def test_the_ingest_keeps_running_at_an_interval(topic, warehouse, tmp_path):
         for number in (1, 2):
             send(topic, message(number))
             deadline = time.monotonic() + 60
-            while len(raw.batches()) < number and query.isActive and time.monotonic() < deadline:
+            while len(raw.folders()) < number and query.isActive and time.monotonic() < deadline:
                 time.sleep(0.1)
             assert raw.read().count() == number
     finally:
@@ -75,7 +92,7 @@ def test_copies_are_remembered_across_restarts_for_the_horizon_only(deliver, war
     deliver(dedup.start_dedup, copy(1, 0), message(2, at(hours=72)))
     deliver(dedup.start_dedup, copy(3, 72), message(4, at(hours=73)))
     deliver(dedup.start_dedup, copy(5, 73))
-    kept = warehouse.batch_table(dedup.FIRST_COPIES).read()
+    kept = warehouse.read(dedup.FIRST_COPIES)
     assert rows_of(kept, "msg_offset") == [(1,), (2,), (4,), (5,)]
 
 
@@ -134,6 +151,80 @@ def test_a_correction_takes_back_a_total_and_an_older_message_does_not(deliver,
     correction = message(3, at(hours=1), merchant_id="M2")
     stale = message(4, at(hours=-1), transaction_id="T2", merchant_id="M3")
     deliver(totals.start_merchant_totals, correction, stale)
-    held = warehouse.read(totals.MERCHANT_TOTALS)
+    held = totals.current_totals(warehouse.read(totals.MERCHANT_TOTALS))
     groups = rows_of(held, "merchant_id", "currency", "completed_amount")
     assert groups == [("M1", None, 10), ("M2", "EUR", 10)]
+
+
+def test_an_oversized_amount_blanks_only_its_own_total_until_it_is_corrected(
+    spark, deliver, warehouse
+):
+    def amounts():
+        held = totals.current_totals(warehouse.read(totals.MERCHANT_TOTALS))
+        return dict(rows_of(held, "merchant_id", "completed_amount"))
+
+    others = [message(n, transaction_id=f"T{n}", merchant_id=f"M{n}") for n in range(2, 60)]
+    deliver(totals.start_merchant_totals, message(1, amount=1e18), *others)
+    assert amounts() == {"M1": None} | {f"M{n}": 10 for n in range(2, 60)}
+    before = set(warehouse.table(totals.MERCHANT_TOTALS).folders())
+    deliver(totals.start_merchant_totals, message(60, at(hours=1), amount=7.0))
+    assert amounts()["M1"] == 7
+
+    # The correction has opened one shard of the states, and rewritten one of the totals.
+    assert len(before - set(warehouse.table(totals.MERCHANT_TOTALS).folders())) == 1 < len(before)
+    states = StateLog(warehouse.table(totals.TRANSACTION_STATES), 1)
+    opened = states.about(frame(spark, [("T1",)], transaction_id="string")).inputFiles()
+    assert len({file.split("/")[-2] for file in opened}) == 1
+
+
+def test_a_trailing_partition_still_has_its_first_copies_stored(deliver, warehouse):
+    def copy(offset, hours, partition):
+        return message(offset, at(hours=hours), partition, event_timestamp="unreadable")
+
+    deliver(dedup.start_dedup, copy(2, 41, 0), copy(1, 40, 0))
+    assert rows_of(warehouse.read(dedup.FIRST_COPIES), "msg_offset") == [(1,)]
+    deliver(dedup.start_dedup, copy(3, 0, 1), message(4, at(days=-30), 1))
+    assert rows_of(warehouse.read(dedup.FIRST_COPIES), "msg_offset") == [(3,), (4,)]
+
+
+def test_a_trailing_partition_still_counts_in_its_window(deliver, warehouse):
+    deliver(windows.start_category_windows, message(1), message(2, at(days=2)))
+    deliver(windows.start_category_windows, message(3, partition=1))
+    counted = rows_of(warehouse.read(windows.CATEGORY_WINDOWS), "window_start", "message_count")
+    assert counted == [(at(), 2), (at(days=2), 1)]
+
+
+def test_a_trailing_partition_still_completes_a_burst(deliver, warehouse):
+    burst = [message(n, partition=n // 3, transaction_id=f"T{n}") for n in range(6)]
+    deliver(alerts.start_velocity_alerts, *burst[:3], message(9, at(days=2)))
+    deliver(alerts.start_velocity_alerts, *burst[3:])
+    raised = rows_of(warehouse.read(alerts.VELOCITY_ALERTS), "window_start", "transaction_count")
+    assert raised == [(at(minutes=-5), 6), (at(), 6)]
+
+
+def test_running_alerts_learn_of_new_customers_and_forget_erased_ones(spark, topic, warehouse):
+    query = alerts.start_anomaly_alerts(topic, warehouse, timedelta(milliseconds=200))
+
+    def emails_after_message(offset):
+        send(topic, message(offset, is_suspicious=True))
+        query.processAllAvailable()
+        stored = warehouse.batch_table(alerts.ANOMALY_ALERTS).read()
+        return dict(rows_of(stored, "msg_offset", "vault_email"))
+
+    try:
+        load_tables(warehouse, (HUB_CUSTOMER, SAT_CUSTOMER), raw_frame(spark, raw_row()))
+        assert emails_after_message(1) == {1: "ann@mail.example"}
+        request = frame(spark, [("C1",)], customer_id="string")
+        erase_customers(warehouse.batch_table(RAW), warehouse, request)
+        assert emails_after_message(2) == {1: None, 2: None}
+    finally:
+        query.stop()
+
+
+def test_an_attempt_that_did_not_land_never_reaches_the_vault(spark, warehouse):
+    raw = warehouse.batch_table(RAW)
+    with dying_before_commit_to(raw):
+        raw.land(raw_frame(spark, raw_row()), "feed-1")
+    raw.land(raw_frame(spark, raw_row(at(minutes=5))), "feed-1")
+    start_vault_load(raw, warehouse, every=None).awaitTermination()
+    assert rows_of(warehouse.read(LINK_TRANSACTION), "load_date") == [(at(minutes=5),)]

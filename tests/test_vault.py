@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    dying_before_commit_to,
     md5,
     plan_of,
     raw_frame,
@@ -101,6 +102,16 @@ def test_loading_the_newest_rows_only_appends(spark, warehouse):
     }
 
 
+def test_a_late_row_that_fails_to_move_a_key_is_put_right_by_the_retry(spark, warehouse):
+    link, late = warehouse.table(LINK_TRANSACTION), raw_frame(spark, raw_row(at(days=-50)))
+    merge(link, raw_frame(spark, raw_row()))
+    with dying_before_commit_to(link):
+        merge(link, late)
+    assert rows_of(link.read(), "load_date") == [(at(),)]
+    merge(link, late)
+    assert rows_of(link.read(), "load_date") == [(at(days=-50),)]
+
+
 def test_compacting_twice_removes_nothing_more(spark, warehouse):
     repeated = raw_frame(spark, raw_row(), raw_row(), raw_row(at(days=40)))
     link = warehouse.store(LINK_TRANSACTION, LINK_TRANSACTION.sightings(repeated))
