@@ -41,12 +41,7 @@ def ship_library(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
         # Outside any scratch scope, since an executor may be replaced after that has ended.
         path = files.qualified(spark, f"{Context().run(scratch_path, spark, 'library')}.zip")
-        file_system, location = files.locate(spark, path)
-        stream = file_system.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
+        files.create_whole(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied_applications.add(context.applicationId)
 
