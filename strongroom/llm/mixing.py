@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import ship_library
+from strongroom.llm.bloom import BloomFilter, without
 from strongroom.llm.tables import WHITE_SPACE, identity
 from strongroom.operators.joins import skew_join
 from strongroom.operators.ordered import row_number, scan
@@ -44,6 +45,8 @@ class Recipe:
     fan_in: int = 1024
 
     def __post_init__(self):
+        if self.max_copies < 1:
+            raise ValueError("max_copies must be at least 1")
         if self.fan_in < 2:
             raise ValueError("a reduction tree needs a fan_in of at least 2")
 
@@ -73,11 +76,17 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIP
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
-    """Every document as often as `plan_mix` takes it, with all columns, whatever they are called."""
-    taken = _plan(docs, weights, recipe).where("copies > 0").select(*_DRAW, "copies").distinct()
-    rows = docs.select(*_draw_columns(recipe), F.struct("*").alias("row"))
-    copies = F.explode(F.array_repeat("row", "copies")).alias("row")
-    return rows.join(materialize(taken), _DRAW).select(copies).select("row.*")
+    """Every document as often as `plan_mix` takes it, with all columns, whatever they are called.
+
+    Each document offers all its possible copies. One Bloom filter holds the offers that are taken
+    and another those that are refused, so a text is shuffled only if both of them claim it.
+    """
+    turns = F.explode(F.sequence(F.lit(1), F.lit(recipe.max_copies))).alias("turn")
+    offer = F.struct(*_DRAW, "turn")
+    planned = materialize(_plan(docs, weights, recipe).select(*_DRAW, "copies")).select("*", turns)
+    offers = docs.select(*_draw_columns(recipe), F.struct("*").alias("row")).select("*", turns)
+    _, likely = BloomFilter.of(planned.where("turn <= copies"), offer).split(offers, offer)
+    return without(likely, offer, planned.where("turn > copies").select(offer)).select("row.*")
 
 
 def pivot(masses: Sequence[float], chances: Sequence[float], draws: Sequence[float]) -> list[float]:
