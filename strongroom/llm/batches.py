@@ -15,12 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from strongroom.llm.tables import whole_text
+from strongroom.llm.words import running_total
 from strongroom.sources import files
 from strongroom.sources.scratch import scratch_path
 
 # Working arrays take up to thirty times the size of the text that they describe.
 BATCH_BYTES = 4 << 20
 
+# Spark's default is 64 MB, of which the JVM and Python each hold several copies outside the heap.
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Measure = Callable[[pa.Array], Mapping[str, object]]
 
 _PACKAGE = Path(__file__).parents[1]
@@ -46,25 +50,33 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
-def measure_texts(rows: DataFrame, measure: Measure, schema: str, text: str = "text") -> DataFrame:
+def measure_texts(
+    rows: DataFrame, measure: Measure, schema: str, text: str = "text", size: int = BATCH_BYTES
+) -> DataFrame:
     """Replace the column `text` by the columns of `schema`, without a shuffle.
 
     `measure` gets whole texts, none of them null, and gives an array or a list for each new column.
-    Every task calls a copy of its own, on about `BATCH_BYTES` of text at a time.
+    Every task calls a copy of its own, on about `size` bytes of text at a time. A session that has
+    no limit of its own on the size of Arrow batches gets one.
     """
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES)
     carried = [field for field in rows.schema if field.name != text]
     added = StructType.fromDDL(schema).fields
     kinds = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _bounded_parts(batch, text):
+            for part in _bounded_parts(batch, text, size):
                 found = measure(part[text])
                 yield pa.record_batch(
                     {field.name: part[field.name] for field in carried}
                     | {name: pa.array(found[name], kind) for name, kind in kinds.items()}
                 )
+        # The worker lives on, and its next task may need the memory for something else.
+        pa.default_memory_pool().release_unused()
 
     readable = rows.withColumn(text, whole_text(text))
     return readable.mapInArrow(measure_all, StructType(carried + added))
@@ -75,7 +87,7 @@ def summarize_texts(docs: DataFrame, summarize: Measure, schema: str) -> DataFra
     return measure_texts(docs.select("text"), summarize, schema)
 
 
-def _bounded_parts(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    part_of_row = np.cumsum(pc.binary_length(batch[text]).to_numpy(), dtype=np.int64) // BATCH_BYTES
+def _bounded_parts(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
+    part_of_row = running_total(pc.binary_length(batch[text]).to_numpy())[:-1] // size
     _, starts, lengths = np.unique(part_of_row, return_index=True, return_counts=True)
     return map(batch.slice, starts, lengths)

@@ -29,7 +29,10 @@ from strongroom.llm.bpe_trie import TrieEncoder
 from strongroom.llm.words import as_numpy, running_total, split_words
 
 # A task remembers the tokens of recent words, until they take about this much memory.
-MEMORY_BYTES = 80 << 20
+MEMORY_BYTES = 48 << 20
+
+# Smaller than other operators' batches, since a trie takes some hundred bytes for each node.
+_BATCH_BYTES = 1 << 20
 
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -186,7 +189,7 @@ def encode(docs: DataFrame, tokenizer: WordBpe, *, and_decode: bool = False) ->
         return {"ids": ids, "decoded": shared.value.decode(ids)} if and_decode else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if and_decode else "ids array<int>"
-    return measure_texts(docs.select("doc_id", "text"), measure, schema)
+    return measure_texts(docs.select("doc_id", "text"), measure, schema, size=_BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe, *, readable: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class TrieEncoder:
