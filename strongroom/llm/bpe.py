@@ -9,10 +9,12 @@ is handled by itself, so ids and rows may be null or repeated. Other columns are
 give no rows.
 """
 
+import gc
 import json
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 
@@ -29,7 +31,7 @@ from strongroom.llm.bpe_trie import TrieEncoder
 from strongroom.llm.words import as_numpy, running_total, split_words
 
 # A task remembers the tokens of recent words, until they take about this much memory.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 96 << 20
 
 # Smaller than other operators' batches, since a trie takes some hundred bytes for each node.
 _BATCH_BYTES = 1 << 20
@@ -82,9 +84,9 @@ class WordBpe:
         chunks = split_words(texts)
         distinct = as_numpy(chunks.distinct).tolist()
         memory.make_room()
-        new = [chunk for chunk in distinct if chunk not in memory.packed_ids]
-        memory.add(new, self._encode_chunks(new))
-        packed = list(map(memory.packed_ids.__getitem__, distinct))
+        with _without_cycle_collection():
+            self._learn([chunk for chunk in distinct if chunk not in memory.chunks], memory)
+        packed = list(map(memory.chunks.__getitem__, distinct))
         offsets = running_total(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
         of_distinct = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
         in_order = of_distinct.take(chunks.codes)
@@ -105,13 +107,15 @@ class WordBpe:
         texts = [text.decode(errors="replace").rstrip(" ") for text in joined.to_pylist()]
         return pa.array(texts, pa.string())
 
-    def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
-        """The packed ids of stretches of text without ASCII white space."""
+    def _learn(self, chunks: Sequence[str], memory: "Memory") -> None:
+        """Encode stretches of text without ASCII white space. Only unknown words enter the trie."""
         cut = list(map(self._cut, chunks))
-        encodings = self._encoder.encode({word for words in cut for word in words} - {*self._special})
-        encodings |= {token: [number] for token, number in self._special.items()}
-        packed = {word: array("i", tokens).tobytes() for word, tokens in encodings.items()}
-        return [b"".join(map(packed.__getitem__, words)) for words in cut]
+        unknown = {word for words in cut for word in words if word not in memory.words}
+        encodings = self._encoder.encode(unknown - self._special.keys())
+        encodings |= {token: [self._special[token]] for token in self._special.keys() & unknown}
+        memory.add(memory.words, {word: array("i", ids).tobytes() for word, ids in encodings.items()})
+        joined = (b"".join(map(memory.words.__getitem__, words)) for words in cut)
+        memory.add(memory.chunks, dict(zip(chunks, joined, strict=True)))
 
     def _cut(self, text: str) -> list[str]:
         """The special tokens of a text as they are, and its words in the spelling of the trie."""
@@ -165,18 +169,31 @@ class Memory:
     """The encodings that a task has made lately, so that the next batch need not repeat them."""
 
     def __init__(self):
-        self.packed_ids: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
         self._size = 0
 
-    def add(self, chunks: Sequence[str], packed_ids: Sequence[bytes]) -> None:
-        """Remember more of them."""
-        self.packed_ids.update(zip(chunks, packed_ids, strict=True))
-        self._size += 120 * len(chunks) + sum(map(len, chunks)) + sum(map(len, packed_ids))
+    def add(self, known: dict[str, bytes], packed_ids: Mapping[str, bytes]) -> None:
+        """Remember the ids of more `words`, or of more `chunks` between white space."""
+        known.update(packed_ids)
+        self._size += sum(100 + len(text) + len(ids) for text, ids in packed_ids.items())
 
     def make_room(self) -> None:
         """Start afresh if they have outgrown `MEMORY_BYTES`."""
         if self._size > MEMORY_BYTES:
-            self.packed_ids, self._size = {}, 0
+            self.words, self.chunks, self._size = {}, {}, 0
+
+
+@contextmanager
+def _without_cycle_collection() -> Iterator[None]:
+    """A trie has no cycles, but its many nodes would have Python search the whole heap for them."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
 
 
 def encode(docs: DataFrame, tokenizer: WordBpe, *, and_decode: bool = False) -> DataFrame:

@@ -82,7 +82,7 @@ def test_forgetting_changes_nothing(tokenizer, monkeypatch):
     memory = bpe.Memory()
     for text in ["one", "one two", "two three four", "one four"]:
         assert tokenizer.encode(pa.array([text]), memory) == tokenizer.encode(pa.array([text]))
-    assert memory.packed_ids.keys() == {"one", "four"}
+    assert memory.chunks.keys() == {"one", "four"}
 
 
 def test_other_kinds_of_vocabulary_are_refused():
