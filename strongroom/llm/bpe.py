@@ -16,6 +16,8 @@ from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import chain
+from operator import length_hint
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +34,7 @@ from strongroom.llm.words import as_numpy, running_total, split_words
 
 # A task remembers the tokens of recent words, until they take about this much memory.
 MEMORY_BYTES = 96 << 20
+_ENTRY_BYTES = 100
 
 # Smaller than other operators' batches, since a trie takes some hundred bytes for each node.
 _BATCH_BYTES = 1 << 20
@@ -75,7 +78,8 @@ class WordBpe:
 
     def __getstate__(self) -> dict:
         """Lookup tables stay behind; every executor builds its own."""
-        derived = {name for name, kind in vars(WordBpe).items() if isinstance(kind, cached_property)}
+        members = vars(WordBpe).items()
+        derived = {name for name, member in members if isinstance(member, cached_property)}
         return {name: value for name, value in vars(self).items() if name not in derived}
 
     def encode(self, texts: pa.Array, memory: "Memory | None" = None) -> pa.ListArray:
@@ -111,22 +115,22 @@ class WordBpe:
         """Encode stretches of text without ASCII white space. Only unknown words enter the trie."""
         cut = list(map(self._cut, chunks))
         unknown = {word for words in cut for word in words if word not in memory.words}
-        encodings = self._encoder.encode(unknown - self._special.keys())
-        encodings |= {token: [self._special[token]] for token in self._special.keys() & unknown}
-        memory.add(memory.words, {word: array("i", ids).tobytes() for word, ids in encodings.items()})
-        joined = (b"".join(map(memory.words.__getitem__, words)) for words in cut)
+        special = unknown.intersection(self._special.values())
+        word_of = {_in_symbols(word): word for word in unknown - special}
+        encodings = self._encoder.encode(word_of).items()
+        memory.add(memory.words, {word_of[symbols]: _pack(ids) for symbols, ids in encodings})
+        memory.add(memory.words, {token: _pack([token]) for token in special})
+        packed = memory.words.__getitem__
+        joined = [b"".join(map(packed, words)) for words in cut]
         memory.add(memory.chunks, dict(zip(chunks, joined, strict=True)))
 
-    def _cut(self, text: str) -> list[str]:
-        """The special tokens of a text as they are, and its words in the spelling of the trie."""
+    def _cut(self, text: str) -> list[str | int]:
+        """The normalised words of a text, and the ids of the special tokens between them."""
+        if not self._special_token.search(text):
+            return self._words(text)
         found = []
         for part in self._special_token.split(text):
-            if part in self._special:
-                found.append(part)
-                continue
-            for word in self._words(part):
-                encoded = word.encode()
-                found.append(encoded[:-1].decode("latin-1") + _FINAL[encoded[-1]])
+            found += [self._special[part]] if part in self._special else self._words(part)
         return found
 
     def _words(self, text: str) -> list[str]:
@@ -169,14 +173,15 @@ class Memory:
     """The encodings that a task has made lately, so that the next batch need not repeat them."""
 
     def __init__(self):
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str | int, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self._size = 0
 
-    def add(self, known: dict[str, bytes], packed_ids: Mapping[str, bytes]) -> None:
+    def add(self, known: dict, packed_ids: Mapping[str | int, bytes]) -> None:
         """Remember the ids of more `words`, or of more `chunks` between white space."""
         known.update(packed_ids)
-        self._size += sum(100 + len(text) + len(ids) for text, ids in packed_ids.items())
+        contents = chain(packed_ids, packed_ids.values())
+        self._size += _ENTRY_BYTES * len(packed_ids) + sum(map(length_hint, contents))
 
     def make_room(self) -> None:
         """Start afresh if they have outgrown `MEMORY_BYTES`."""
@@ -184,6 +189,16 @@ class Memory:
             self.words, self.chunks, self._size = {}, {}, 0
 
 
+def _in_symbols(word: str) -> str:
+    """A word in the spelling of the trie."""
+    encoded = word.encode()
+    return encoded[:-1].decode("latin-1") + _FINAL[encoded[-1]]
+
+
+def _pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 @contextmanager
 def _without_cycle_collection() -> Iterator[None]:
     """A trie has no cycles, but its many nodes would have Python search the whole heap for them."""

@@ -38,23 +38,28 @@ class TrieEncoder:
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The tokens of each word. None may be empty or begin another; an end mark sees to that."""
         root, height = _trie_of(words)
-        endings, follows = self._endings, self._follows
+        tokens_ending, follows = self._endings.get, self._follows
         # For each prefix of the path being walked, its last token and where that token starts.
         last_tokens, starts = [0] * (height + 1), [0] * (height + 1)
         encodings = {}
-        waiting = [(child, 1, symbol) for symbol, child in root.items()]
+        # The tail is the longest end of the path with which any token begins.
+        waiting = [(symbol, child, 0, "") for symbol, child in root.items()]
         while waiting:
-            node, depth, tail = waiting.pop()
-            while tail not in endings:
-                tail = tail[1:]
-            for token, length in endings[tail]:
-                start = depth - length
-                if not start or follows(last_tokens[start], token):
-                    break
-            last_tokens[depth], starts[depth] = token, start
-            if isinstance(node, dict):
+            edge, node, depth, tail = waiting.pop()
+            is_leaf = isinstance(node, str)
+            for symbol in node[depth:] if is_leaf else edge:
+                depth += 1
+                tail += symbol
+                while not (candidates := tokens_ending(tail)):
+                    tail = tail[1:]
+                for token, length in candidates:
+                    start = depth - length
+                    if not start or follows(last_tokens[start], token):
+                        break
+                last_tokens[depth], starts[depth] = token, start
+            if not is_leaf:
                 for symbol, child in node.items():
-                    waiting.append((child, depth + 1, tail + symbol))
+                    waiting.append((symbol, child, depth, tail))
                 continue
             tokens = [token]
             while start:
@@ -90,14 +95,16 @@ def _tokens_ending_each_prefix(spellings: Mapping[int, str]) -> dict[str, tuple]
 
 
 def _trie_of(words: Iterable[str]) -> tuple[dict, int]:
-    """Nested dictionaries by symbol, with the words as leaves; and the length of the longest."""
-    root, height = {}, 0
-    for word in words:
-        node = root
-        for symbol in word[:-1]:
-            if symbol not in node:
-                node[symbol] = {}
-            node = node[symbol]
-        node[word[-1]] = word
-        height = max(height, len(word))
-    return root, height
+    """Nested dictionaries by symbol, and the length of the longest word.
+
+    A word is a leaf from where it parts with all others, so only shared prefixes take up nodes.
+    """
+    root, distinct = {}, set(words)
+    for word in distinct:
+        node, depth = root, 0
+        while (child := node.setdefault(word[depth], word)) is not word:
+            if isinstance(child, str):
+                child = node[word[depth]] = {child[depth + 1]: child}
+            node = child
+            depth += 1
+    return root, max(map(len, distinct), default=0)

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -67,6 +68,18 @@ def test_trie_walk_equals_merging_for_any_merges(seed):
     assert TrieEncoder(alphabet, merges).encode(words) == expected
 
 
+def test_an_unshared_word_takes_no_node_for_each_symbol():
+    encoder, word = TrieEncoder({"a": 0, "b": 1, ".": 2}, [(0, 1, 3)]), "ab" * 20_000 + "."
+    tracemalloc.start()
+    try:
+        encodings = encoder.encode([word, "abb.", word])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encodings == {word: [3] * 20_000 + [2], "abb.": [3, 1, 2]}
+    assert peak < 100 * len(word)
+
+
 def test_tricky_texts(tokenizer, round_trip):
     assert_like_the_library(tokenizer, round_trip, TRICKY_TEXTS)
 
