@@ -5,8 +5,8 @@ it adds no special tokens and skips none. A text is composed (NFC), lower-cased
 and its white space is dropped. A special token that is written out in a text gets its own id.
 
 A null or empty text has no tokens, and texts and words of any length are encoded whole. Every row
-is handled by itself, so ids and rows may be null or repeated. Other columns are ignored, and no rows
-give no rows.
+is handled by itself, so ids and rows may be null or repeated. Other columns are ignored, and no
+rows give no rows.
 """
 
 import gc

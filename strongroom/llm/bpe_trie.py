@@ -85,7 +85,7 @@ class TrieEncoder:
 
 
 def _tokens_ending_each_prefix(spellings: Mapping[int, str]) -> dict[str, tuple]:
-    """For each prefix of any token, the tokens that end it with their lengths, the longest first."""
+    """For each prefix of any token, the tokens that end it with their lengths, longest first."""
     tokens = {spelling: (token, len(spelling)) for token, spelling in spellings.items()}
     prefixes = {spelling[: end + 1] for spelling in tokens for end in range(len(spelling))}
     return {

@@ -25,7 +25,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
 
 
 def exact_duplicate_groups(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Per row: `doc_id`, the `keep_id` that stays for it, `group_size`, `kept` and `text_sha256`."""
+    """Per row: `doc_id`, the `keep_id` that stays for it, `group_size`, `kept`, `text_sha256`."""
     digests = materialize(
         docs.select(
             "doc_id",

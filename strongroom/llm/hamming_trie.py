@@ -122,7 +122,7 @@ def _subtries(fingerprints: DataFrame, max_distance: int, max_size: int) -> Data
     masks, placed = {0}, []
     while True:
         longer = {mask: _longer_tops(mask, max_distance) for mask in masks}
-        entries = (f"{mask}L, array({'L, '.join(map(str, tops))}L)" for mask, tops in longer.items())
+        entries = (f"{mask}L, array({'L, '.join(map(str, longer[mask]))}L)" for mask in masks)
         rows = rows.selectExpr(
             "fingerprint", f"explode(map({', '.join(entries)})[top_bits]) as top_bits"
         ).withColumn("top", F.expr("fingerprint & top_bits"))

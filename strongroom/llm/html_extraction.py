@@ -74,7 +74,7 @@ def train_block_classifier(table: Iterable[Mapping], max_depth: int = 8, min_lea
 def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataFrame:
     """Per page: `page_id`, `url`, the main `text` of its `html`, and its length `n_chars`.
 
-    The text is the content blocks in page order, one to a line. It is empty for a page that is null,
+    The text is the content blocks in page order, one to a line. It is empty if the page is null,
     empty or all furniture. Pages of any length are read whole, and each by itself, so ids and rows
     may be null or repeated. Other columns are ignored, and no rows give no rows.
     """

@@ -1,4 +1,4 @@
-"""Near-duplicates by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits.
+"""Near-duplicates by SimHash (Charikar, 2002): fingerprints of similar texts differ in few bits.
 
 A text has its letters A to Z lower-cased and is cut into shingles of adjacent words, joined by a
 space; a text with fewer words is one shingle. A bit of the fingerprint is 1 if it is set in the
@@ -83,7 +83,8 @@ def drop_near_duplicates(
     )
     # A document that was suspected wrongly is a group of its own.
     group = F.struct("component", F.when(F.isnull("component"), F.col("document")))
-    return alone.union(first_rows(contest.join(grouped, "document", "left").withColumn("key", group)))
+    contest = contest.join(grouped, "document", "left").withColumn("key", group)
+    return alone.union(first_rows(contest))
 
 
 def _members(

@@ -88,9 +88,9 @@ def train_on_spans(labelled: DataFrame, training: Training = DEFAULT_TRAINING) -
     """Fit a tagger to rows of `text` and `spans`. A word is toxic if it overlaps a span."""
     sample = _bounded_sample(labelled.select(whole_text().alias("text"), "spans"), training)
     is_toxic = [
-        any(span["start"] < word.end() and word.start() < span["end"] for span in row["spans"] or ())
-        for row in sample.to_pylist()
-        for word in _WORD.finditer(row["text"])
+        any(span["start"] < word.end() and word.start() < span["end"] for span in spans or ())
+        for text, spans in zip(sample["text"].to_pylist(), sample["spans"].to_pylist(), strict=True)
+        for word in _WORD.finditer(text)
     ]
     words = split_words(sample["text"].combine_chunks())
     return SpanTagger.fit(words, np.array(is_toxic, bool), training.steps)
@@ -118,7 +118,8 @@ def train_on_documents(
     _, unlike = np.unique(min_hashes(split_words(sample["text"].combine_chunks())), True)
     sample = sample.take(np.sort(unlike))
     words = split_words(sample["text"].combine_chunks())
-    return SpanTagger.fit(words, blame_words(words, sample["toxic"].to_numpy() == 1), training.steps)
+    is_toxic = blame_words(words, sample["toxic"].to_numpy() == 1)
+    return SpanTagger.fit(words, is_toxic, training.steps)
 
 
 def blame_words(words: Pieces, is_toxic_text: np.ndarray, iterations: int = 50) -> np.ndarray:
@@ -151,7 +152,7 @@ def blame_words(words: Pieces, is_toxic_text: np.ndarray, iterations: int = 50)
 
 
 def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3) -> DataFrame:
-    """Per row: `doc_id`, its `score`, whether that reaches the threshold as `predicted`, and `spans`.
+    """Per row: `doc_id`, its `score`, `predicted` if that reaches the threshold, and `spans`.
 
     A text has spans if it is predicted: the runs of words whose marginals reach the threshold, or
     else its highest, in code points from 0 with the end excluded. Null and empty texts score 0, and
@@ -164,11 +165,11 @@ def tag_toxic_spans(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.3)
         words = split_words(texts)
         marginals = np.minimum(shared.value.marginals(words), 1)
         scores = shared.value.scores(words, marginals)
-        spans = [[] for _ in scores]
-        for row in np.flatnonzero(scores >= threshold):
+        predicted, spans = scores >= threshold, [[] for _ in scores]
+        for row in np.flatnonzero(predicted):
             own = marginals[words.offsets[row] : words.offsets[row + 1]]
             spans[row] = _spans(texts[row].as_py(), own >= min(threshold, own.max(initial=0)))
-        return {"score": scores, "predicted": (scores >= threshold).astype(np.int32), "spans": spans}
+        return {"score": scores, "predicted": predicted.astype(np.int32), "spans": spans}
 
     schema = f"score double, predicted int, spans {SPANS}"
     return measure_texts(docs.select("doc_id", "text"), tag, schema)
@@ -178,7 +179,8 @@ def _evidence(words: Pieces, marginals: np.ndarray) -> np.ndarray:
     """Per text: the logs of its marginals' weight and of its hundreds of words, and a constant."""
     # Squared, or the faint marginals of all the harmless words of a long text would add up.
     weight = np.bincount(words.owners, marginals**2, len(words.counts))
-    return np.stack([np.log(weight + 1e-3), np.log((words.counts + 1) / 100), weight * 0 + 1], axis=1)
+    hundreds = (words.counts + 1) / 100
+    return np.stack([np.log(weight + 1e-3), np.log(hundreds), np.ones(len(weight))], axis=1)
 
 
 def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, steps: int = 50) -> tuple[float, ...]:

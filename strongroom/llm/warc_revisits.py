@@ -83,7 +83,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     revisits = materialize(records.where("record_type = 'revisit'").drop(*inherited))
     wanted = materialize(revisits.select("stated_digest").distinct())
-    first = F.min_by(F.struct(F.col("page_id").alias("refers_to"), *inherited), nulls_last("page_id"))
+    original = F.struct(F.col("page_id").alias("refers_to"), *inherited)
+    first = F.min_by(original, nulls_last("page_id"))
     originals = (
         skew_join(responses, wanted, ["stated_digest"], "left_semi")
         .groupBy("stated_digest")
@@ -117,4 +118,5 @@ def _fresh_header(record_type: str, *distinction: Column) -> list[Column | str]:
 def _record_id(record_type: str, *parts: Column) -> Column:
     """A name-based UUID, so that a revisit knows its original's id without meeting it."""
     name = F.md5(F.concat_ws(" ", F.lit(record_type), "payload_digest", *parts))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    uuid_fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, uuid_fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
