@@ -8,6 +8,7 @@ empty tables are treated as each stage's operator describes.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from strongroom.llm.quality import drop_low_quality
 from strongroom.llm.simhash import drop_near_duplicates
 from strongroom.llm.tables import read_table
 from strongroom.session import build_session
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import scratch_path, scratch_scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +62,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a corpus folder's documents through all stages, storing each one's result as Parquet."""
+    """Take a corpus folder's documents through all stages, storing each one's result as Parquet.
+
+    A stage's working tables are freed when it ends, and all results but the last when the run does.
+    """
+
+    def apply(stage: Stage, docs: DataFrame, path: str) -> DataFrame:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        return spark.read.parquet(path)
+
+    *selections, (last_name, last_stage) = STAGES
+    result_path = scratch_path(spark, last_name)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_scope():
+        for name, stage in selections:
+            docs = apply(stage, docs, scratch_path(spark, name))
+        return apply(last_stage, docs, result_path)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,6 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -27,6 +29,24 @@ def stage_by_stage(spark, docs, data_dir):
     return results
 
 
+def test_a_run_frees_all_but_its_result(spark, data_dirs, monkeypatch):
+    def exists(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    inputs, working_tables = [], []
+
+    def stage(spark, docs, sf_dir):
+        assert not any(map(exists, working_tables))
+        inputs.append(docs)
+        working_tables.append(materialize(docs))
+        return working_tables[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    result = corpus_pipeline.run(spark, data_dirs["tiny"])
+    assert [*map(exists, inputs + working_tables)] == [True, False, False, False]
+    assert bag(result) == bag(inputs[0])
+
+
 def test_each_stage_takes_effect_and_an_empty_corpus_gives_nothing(spark, data_dirs, tmp_path):
     sample = read_table(spark, data_dirs["tiny"], "documents").select(*DOCUMENT)
     odd = [(doc_id and 1000 + doc_id, *rest) for doc_id, *rest in odd_documents()]
