@@ -143,8 +143,8 @@ def proposals(wide: DataFrame, profiles: DataFrame, bars: DataFrame, count: int)
 
     To reach a merchant's bar, a pair must share some number of customers. The narrowest of those
     has at least that `place` among the wide customers of either merchant, so no wider one needs to
-    propose it. And of merchants with the same wide customers, only the smallest few can be anybody's
-    best partners.
+    propose it. And of merchants with the same wide customers, only the smallest few can be
+    anybody's best partners.
     """
     placed = materialize(scan(wide, ["merchant_id"], ["turn"], stored=True, place=row_number()))
     seekers = profiles.join(bars, "merchant_id", "left").select("merchant_id", "size", "similarity")

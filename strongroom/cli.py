@@ -137,7 +137,7 @@ def refresh(spark: SparkSession, options: Options) -> None:
 
 
 def update(spark: SparkSession, options: Options) -> None:
-    """Run all layers on the raw batches that are new since the last update, and merge small ones."""
+    """Run all layers on the raw batches landed since the last update, and merge small ones."""
     runs.catch_up(Warehouse(spark, options.warehouse), _raw(spark, options))
     consolidate.consolidate(_raw(spark, options))
 

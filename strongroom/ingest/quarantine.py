@@ -63,7 +63,8 @@ def replay(
         land(last)
 
     usable = valid_messages(repairs.withColumn("msg_value", F.col("repaired_value")))
-    earliest = first_per_key(usable.select(*repairs.columns), _POSITION, ["repaired_at", "repair_id"])
+    attempts = usable.select(*repairs.columns)
+    earliest = first_per_key(attempts, _POSITION, ["repaired_at", "repair_id"])
     waiting = table.read().where(F.isnull("replay")).drop(*_SETTLEMENT)
     settling = materialize(waiting.join(earliest, _POSITION).withColumn("replay", F.lit(last + 1)))
     if not settling.isEmpty():

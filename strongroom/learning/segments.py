@@ -63,7 +63,7 @@ def _sparse_vector(size: int) -> Column:
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    """Add `centre_distance`: along the customer's own axes, and the centre's length on all others."""
+    """Add `centre_distance`: along the customer's own axes, and the centre's length on the rest."""
     points = assigned.select(
         "customer_id", "segment", F.inline(F.arrays_zip("axes", "shares")).alias("axis", "share")
     )

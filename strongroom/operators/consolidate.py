@@ -54,7 +54,8 @@ def seal(table: Table, now: datetime) -> None:
     def rewrite(folders: list[str]) -> None:
         rows = table.read_folders(folders)
         file_count = estimated_bytes(rows) // LARGE_FILE_BYTES + 1
-        table.replace(rows.repartitionByRange(file_count, *table.spec.order), folders, label=_SEALED)
+        ordered = rows.repartitionByRange(file_count, *table.spec.order)
+        table.replace(ordered, folders, label=_SEALED)
 
     closed = by_split(table.closed_folders(now))
     side_by_side(table.spark, rewrite, [each for each in closed if not all(map(is_sealed, each))])

@@ -16,7 +16,7 @@ def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
     """Delete the rows that agree with an `outgoing` one in all its columns, and add `incoming`.
 
     If rows are merely added they are appended. Otherwise the periods that lose rows are rewritten,
-    in the same commit. `outgoing` is read several times, and needs the column that splits the table.
+    in the same commit. `outgoing` is read several times, and needs the table's splitting column.
     """
     if touched := table.folders_holding(outgoing):
         kept = not_matching(table.read_folders(touched), with_true_size(outgoing), outgoing.columns)

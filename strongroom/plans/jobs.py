@@ -110,7 +110,8 @@ def raw_retention_run(
 ) -> DataFrame:
     """Archive expired months between two updates; counts each month's rows in all tables."""
     warehouse, rows = Warehouse.scratch(spark), read_raw(spark, data_dir)
-    raw, archive = warehouse.batch_table(RAW), BatchTable(spark, scratch_path(spark, "archive"), RAW)
+    raw = warehouse.batch_table(RAW)
+    archive = BatchTable(spark, scratch_path(spark, "archive"), RAW)
     raw.append(rows.where(in_range("load_date", until=first_update)))
     catch_up(warehouse, raw)
     raw.append(rows.where(in_range("load_date", since=first_update)))

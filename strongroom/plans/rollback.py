@@ -25,8 +25,8 @@ def withdraw(
 ) -> None:
     """Move a source's raw rows of a range of load times aside, and correct vault and marts.
 
-    The corrections go by the rows that were moved aside, so a failed run is simply repeated. The raw
-    table must still hold all months from `since` on.
+    The corrections go by the rows that were moved aside, so a failed run is simply repeated. The
+    raw table must still hold all months from `since` on.
     """
     is_faulty = F.col("record_source").eqNullSafe(source) & in_range("load_date", since, until)
     aside = withdrawn_rows(warehouse, raw)
@@ -45,7 +45,9 @@ def withdraw(
 
 
 @scratch_scope()
-def _derive_again(table: Table, withdrawn: DataFrame, remaining: DataFrame, since: datetime) -> None:
+def _derive_again(
+    table: Table, withdrawn: DataFrame, remaining: DataFrame, since: datetime
+) -> None:
     """Correct the withdrawn keys alone. What was first seen before `since` cannot be affected."""
     spec: VaultSpec = table.spec
     keys = materialize(spec.hash_keys_in(withdrawn).distinct())
@@ -67,11 +69,11 @@ def vault_changes(before: dict[VaultSpec, DataFrame], warehouse: Warehouse) -> D
             rows.selectExpr(f"{spec.hash_key} as hash_key", "load_date", f"struct(*) as {name}")
             for name, rows in (("old", before[spec]), ("new", warehouse.read(spec)))
         )
-        change = "case when new is null then 'removed' when old is null then 'added' else 'changed' end"
+        change = "if(new is null, 'removed', if(old is null, 'added', 'changed')) as change"
         return (
             old.join(new, ["hash_key", "load_date"], "full")
             .where("old is distinct from new")
-            .selectExpr(f"'{spec.name}' as table_name", "hash_key", "load_date", f"{change} as change")
+            .selectExpr(f"'{spec.name}' as table_name", "hash_key", "load_date", change)
         )
 
     return reduce(DataFrame.union, map(compare, before))

@@ -153,7 +153,8 @@ class Table:
         """The current folders of the periods or shards that occur in `rows`."""
         if not (folders := self.folders()):
             return []
-        wanted = {number for (number,) in rows.select(self.spec.split.number()).distinct().collect()}
+        numbers = rows.select(self.spec.split.number()).distinct()
+        wanted = {number for (number,) in numbers.collect()}
         return [name for name in folders if _split_number(name) in wanted]
 
     def latest(self, condition: str = "true") -> datetime | None:
@@ -186,9 +187,8 @@ class Table:
 
     def view_text(self) -> str:
         """A SQL query of the table that finds the current version anew each time that it runs."""
-        data, pointers = (
-            files.qualified(self.spark, path) for path in (self.versions.data, self.versions.pointers)
-        )
+        data = files.qualified(self.spark, self.versions.data)
+        pointers = files.qualified(self.spark, self.versions.pointers)
         current = "max_by(value, bigint(get_json_object(value, '$.number')))"
         folders = f"json_object_keys(get_json_object({current}, '$.folders'))"
         split = self.spec.split.name
@@ -218,7 +218,7 @@ class Table:
         batch: str | None = None,
         label: str = "rows",
     ) -> None:
-        """Put `rows` in the place of the whole table, or of some folders. `label` names the write."""
+        """Put `rows` in the place of the whole table or some folders. `label` names the write."""
         self._commit(rows, self.folders() if folders is None else list(folders), batch, label)
 
     def clear(self) -> None:
@@ -277,9 +277,9 @@ class BatchTable(Table):
         rows = self.read_folders(
             folder for folder, marks in version.folders.items() if beyond(marks, taken)
         )
-        last_taken = F.create_map(*(F.lit(part) for mark in taken.items() for part in mark))
         if taken:
-            rows = rows.where(F.col("batch_number") > F.nvl(last_taken[rows.batch_writer], F.lit(-1)))
+            last_taken = F.create_map(*(F.lit(part) for mark in taken.items() for part in mark))
+            rows = rows.where(rows.batch_number > F.nvl(last_taken[rows.batch_writer], F.lit(-1)))
         return rows.select(*self.spec.columns), beyond(version.marks, taken)
 
     def hand_over_news(self, progress: str, consume: Callable[[DataFrame], None]) -> None:

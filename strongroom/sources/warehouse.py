@@ -47,13 +47,14 @@ class Warehouse:
         return table
 
     def tidy(self, grace: timedelta | None = None) -> list[str]:
-        """Tidy the versions of every table; gives the obsolete paths that other applications left."""
+        """Tidy the versions of every table; gives the obsolete paths of other applications."""
         paths = [
             self.path(layer, name)
             for layer in sorted(files.names_in(self.spark, self.root))
             for name in sorted(files.names_in(self.spark, f"{self.root}/{layer}"))
         ]
-        return [left for path in paths for left in Versions(self.spark, path, self.grace).tidy(grace)]
+        tables = (Versions(self.spark, path, self.grace) for path in paths)
+        return [left for versions in tables for left in versions.tidy(grace)]
 
     def expose(self, tables: Mapping[TableSpec, Table], prefix: str = "") -> None:
         """Let SQL users query each table as `<prefix><layer>.<name>` of the spec it is given for.
@@ -62,7 +63,7 @@ class Warehouse:
         """
         root = files.qualified(self.spark, self.root)
         for spec, table in tables.items():
-            namespace = f"`{prefix}{spec.layer}`"
+            namespace, folder = f"`{prefix}{spec.layer}`", f"{root}/{spec.layer}"
             table.create()
-            self.spark.sql(f"create database if not exists {namespace} location '{root}/{spec.layer}'")
+            self.spark.sql(f"create database if not exists {namespace} location '{folder}'")
             self.spark.sql(f"create or replace view {namespace}.{spec.name} as {table.view_text()}")

@@ -1,8 +1,8 @@
 """Scoring messages for fraud as they arrive, against each payer's history so far.
 
-A payer's latest row in that history sums it up, however many payments lie behind it. Beside it, every
-transaction is remembered, so that its updates and repeats are judged against the same past as its
-first message and do not look like further payments.
+A payer's latest row in that history sums it up, however many payments lie behind it. Beside it,
+every transaction is remembered, so that its updates and repeats are judged against the same past as
+its first message and do not look like further payments.
 
 A payment's time is its event time, as in training. Its past is what the topic received before it,
 so scores do not depend on where batches end.

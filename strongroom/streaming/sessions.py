@@ -63,7 +63,7 @@ _CORE = ["core_start", "core_end"]
 
 
 def current_sessions(log: DataFrame) -> DataFrame:
-    """The sessions that the rows of `SESSION_LOG` describe. An entry without an end withdraws one."""
+    """The sessions that rows of `SESSION_LOG` describe. An entry without an end withdraws one."""
     return _latest_entries(log).where(F.isnotnull("session_end")).drop("revision")
 
 

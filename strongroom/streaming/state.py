@@ -37,7 +37,7 @@ class StateLog:
         return self.table.read(since, until).where(self._is_earlier)
 
     def about(self, keys: DataFrame) -> DataFrame:
-        """What they wrote about some keys, and perhaps a few others. Only their shards are opened."""
+        """What they wrote about some keys, and perhaps a few others. Opens only their shards."""
         rows = self.table.read_folders(self.table.folders_holding(keys))
         return narrowed_to(rows.where(self._is_earlier), keys)
 

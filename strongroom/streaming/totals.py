@@ -57,7 +57,8 @@ MERCHANT_TOTALS = TableSpec(
 
 def current_totals(stored: DataFrame) -> DataFrame:
     """The rows of `MERCHANT_TOTALS` with their `completed_amount`, null where that is too large."""
-    return stored.withColumn("completed_amount", as_money("completed_cents")).drop("completed_cents")
+    amount = as_money("completed_cents")
+    return stored.withColumn("completed_amount", amount).drop("completed_cents")
 
 
 def start_merchant_totals(
