@@ -10,7 +10,7 @@ from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.joins import skew_join
 from strongroom.schema import PERSONAL_DETAILS, typed
 from strongroom.sources.scratch import materialize
-from strongroom.sources.table import TableSpec
+from strongroom.sources.table import LOAD_MONTH, TableSpec
 
 _FACTS = ("amount", "currency", "status", "category")
 _CUSTOMER = "customer_hash_key"
@@ -29,6 +29,7 @@ ANOMALY_TRANSACTIONS = TableSpec(
     ),
     key=("link_hash_key", "load_date", *PERSONAL_DETAILS),
     order=("transaction_id",),
+    split=LOAD_MONTH,
 )
 
 

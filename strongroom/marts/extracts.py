@@ -2,27 +2,28 @@
 
 What the marts need from that join is kept in two extracts: subtotals per merchant, and the
 anomalies with their owners. A raw row can alter only versions and links that were loaded no earlier
-than itself. So an extract's rows up to some load time, `settled_until`, are carried over, and only
-the versions since then are joined. A raw row from before that time makes the extract start afresh.
+than itself, so what an extract says of older versions stays, and only the later ones are joined.
 """
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.rules import is_anomaly
 from strongroom.functions.time import in_range, instant
 from strongroom.marts import spending
-from strongroom.marts.anomalies import owned_anomalies
+from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, owned_anomalies, with_customers
 from strongroom.marts.build import store_anomaly_mart, store_spending_marts
-from strongroom.operators.joins import narrowed_to
+from strongroom.operators.consolidate import consolidate
+from strongroom.operators.joins import narrowed_to, narrowing
+from strongroom.operators.merge import revise
 from strongroom.schema import typed
 from strongroom.session import side_by_side
-from strongroom.sources.table import TableSpec
+from strongroom.sources.scratch import materialize, scratch_scope
+from strongroom.sources.table import LOAD_MONTH, Table, TableSpec
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.model import LINK_TRANSACTION, SAT_TRANSACTION
+from strongroom.vault.model import HUB_CUSTOMER, LINK_TRANSACTION, SAT_CUSTOMER, SAT_TRANSACTION
 
 # A batch is dated when its write begins, so it can land after a later-dated one of another writer.
 SETTLING_TIME = timedelta(hours=1)
@@ -43,49 +44,22 @@ OWNED_ANOMALIES = TableSpec(
         *("link_hash_key", "load_date", "transaction_id", "customer_hash_key"),
         *("amount", "currency", "status", "category"),
         anomaly_reason="string",
-        settled_until="timestamp_ntz",
     ),
     key=("link_hash_key", "load_date"),
+    split=LOAD_MONTH,
 )
 
 
-@dataclass(frozen=True)
-class _Update:
-    """The rows that an extract keeps, and the parts of the vault from which its others follow."""
-
-    kept: DataFrame
-    link: DataFrame
-    details: DataFrame
-    settled_until: datetime
-
-    @classmethod
-    def of(cls, warehouse: Warehouse, spec: TableSpec, first: datetime, last: datetime) -> Self:
-        """The update after raw rows with load times from `first` to `last` have been merged."""
-        kept = warehouse.read(spec).where(F.col("settled_until") <= instant(first))
-        (since,) = kept.agg(F.max("settled_until")).first()
-        details = warehouse.table(SAT_TRANSACTION).read(since)
-        link, until = warehouse.read(LINK_TRANSACTION), last - SETTLING_TIME
-        if since is not None:
-            link, until = narrowed_to(link, details.select("link_hash_key")), max(since, until)
-        return cls(kept.withColumn("settled_until", instant(until)), link, details, until)
-
-    def mark(self, versions: DataFrame) -> DataFrame:
-        """Add `settled_until`, which is null for versions that are too recent to be settled."""
-        is_settled = in_range("load_date", until=self.settled_until)
-        return versions.withColumn("settled_until", F.when(is_settled, instant(self.settled_until)))
-
-
 def update_marts(warehouse: Warehouse, merged: DataFrame) -> None:
-    """Replace all marts, given the raw rows that the vault has taken in since the last call."""
+    """Update all marts, given the raw rows that the vault has taken in since the last call."""
     first, last = merged.agg(F.min("load_date"), F.max("load_date")).first()
     if first is None:
         return
-    updaters = {OWNED_ANOMALIES: _update_anomalies, MERCHANT_SUBTOTALS: _update_spending}
-
-    def update(spec: TableSpec) -> None:
-        updaters[spec](warehouse, _Update.of(warehouse, spec, first, last))
-
-    side_by_side(warehouse.spark, update, updaters)
+    updates = (
+        lambda: _update_anomalies(warehouse, first),
+        lambda: _update_spending(warehouse, first, last),
+    )
+    side_by_side(warehouse.spark, lambda update: update(), updates)
 
 
 def forget_extracts(warehouse: Warehouse) -> None:
@@ -94,13 +68,53 @@ def forget_extracts(warehouse: Warehouse) -> None:
         warehouse.table(spec).clear()
 
 
-def _update_anomalies(warehouse: Warehouse, update: _Update) -> None:
-    recent = update.mark(owned_anomalies(update.link, update.details))
-    owned = warehouse.store(OWNED_ANOMALIES, update.kept.unionByName(recent)).read()
-    store_anomaly_mart(warehouse, owned, like=owned)
-
-
-def _update_spending(warehouse: Warehouse, update: _Update) -> None:
-    recent = spending.merchant_subtotals(update.link, update.mark(update.details), "settled_until")
-    parts = spending.combine(update.kept.unionByName(recent), *MERCHANT_SUBTOTALS.key)
+@scratch_scope()
+def _update_anomalies(warehouse: Warehouse, first: datetime) -> None:
+    """Write only what differs: new rows are appended, and a month is rewritten if it loses one."""
+    extract, versions = warehouse.table(OWNED_ANOMALIES), warehouse.table(SAT_TRANSACTION)
+    link = warehouse.read(LINK_TRANSACTION)
+    if extract.folders():
+        details = versions.read(first).where(is_anomaly())
+        recent = owned_anomalies(narrowed_to(link, details.select("link_hash_key")), details)
+        revise(extract, extract.stored(first), recent)
+        consolidate(extract)
+        _revise_anomaly_mart(warehouse, first)
+    else:
+        owned = materialize(owned_anomalies(link, versions.read()))
+        # The mart goes first, since a filled extract tells later updates that it is complete.
+        store_anomaly_mart(warehouse, owned, like=owned)
+        extract.replace(owned)
+
+
+def _revise_anomaly_mart(warehouse: Warehouse, first: datetime) -> None:
+    """Redo the anomalies from `first` on, and the older ones of customers who changed since."""
+    extract, mart = warehouse.table(OWNED_ANOMALIES), warehouse.table(ANOMALY_TRANSACTIONS)
+    changed = warehouse.table(SAT_CUSTOMER).stored(first).select("customer_hash_key")
+    reopened = narrowed_to(extract.stored(until=first), changed).select("link_hash_key")
+    of_reopened = narrowing(materialize(reopened.distinct()))
+
+    def open_rows(table: Table) -> DataFrame:
+        return table.stored(first).unionByName(of_reopened(table.stored(until=first)))
+
+    owned = materialize(open_rows(extract))
+    of_owners = narrowing(owned.select("customer_hash_key"))
+    hub, info = (of_owners(warehouse.read(spec)) for spec in (HUB_CUSTOMER, SAT_CUSTOMER))
+    revise(mart, open_rows(mart), with_customers(owned, hub, materialize(info), like=owned))
+    consolidate(mart)
+
+
+def _update_spending(warehouse: Warehouse, first: datetime, last: datetime) -> None:
+    """Carry over the subtotals up to `settled_until`, unless a merged row is older than that."""
+    kept = warehouse.read(MERCHANT_SUBTOTALS).where(F.col("settled_until") <= instant(first))
+    (since,) = kept.agg(F.max("settled_until")).first()
+    details = warehouse.table(SAT_TRANSACTION).read(since)
+    link, until = warehouse.read(LINK_TRANSACTION), last - SETTLING_TIME
+    if since is not None:
+        link, until = narrowed_to(link, details.select("link_hash_key")), max(since, until)
+
+    is_settled = in_range("load_date", until=until)
+    marked = details.withColumn("settled_until", F.when(is_settled, instant(until)))
+    recent = spending.merchant_subtotals(link, marked, "settled_until")
+    carried = kept.withColumn("settled_until", instant(until))
+    parts = spending.combine(carried.unionByName(recent), *MERCHANT_SUBTOTALS.key)
     store_spending_marts(warehouse, warehouse.store(MERCHANT_SUBTOTALS, parts).read())

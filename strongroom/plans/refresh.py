@@ -46,7 +46,7 @@ def refresh(warehouse: Warehouse, raw: DataFrame, layers: Collection[str] = LAYE
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
-    if not {"links", "satellites"}.isdisjoint(layers):
+    if not {"hubs", "links", "satellites"}.isdisjoint(layers):
         forget_extracts(warehouse)
     for layer in LAYERS:
         if layer in layers:
