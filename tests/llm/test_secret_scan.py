@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from strongroom.llm.bloom import BloomFilter
 from strongroom.llm.jobs import secret_findings
 from strongroom.llm.secret_scan import BASE_RULES, FORMAT_RULES, Ledger, Rule, scan_secrets
 from tests.llm.support import (
@@ -105,5 +106,20 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert scan(history, revised) == (outdated, 3 * 3 + 3 * 2)
 
 
+@pytest.mark.parametrize("overfull", [False, True])
+def test_blobs_that_are_due_different_rules_get_each_once(spark, ledger, monkeypatch, overfull):
+    if overfull:
+        monkeypatch.setattr(BloomFilter, "split", lambda self, rows, key: (rows.limit(0), rows))
+    rows = [(number, f"{number} {ACCESS} {HEX}") for number in range(8)]
+    scan_secrets(documents(spark, rows[:6]), ledger, rules=BASE_RULES[:2])
+
+    # Most blobs lack one rule and the last two lack all. One of either sort has a copy.
+    rows += [rows[0], rows[-1]]
+    scanned = scan_secrets(documents(spark, rows), ledger, rules=BASE_RULES)
+    assert findings_by_path(scanned) == Counter((row[0], *plain_findings(row[1])) for row in rows)
+    scans = Counter((row.blob, rule) for row in ledger.read().collect() for rule in row.rules)
+    assert list(scans.values()) == [1] * 8 * len(BASE_RULES)
+
+
 def test_no_rows(spark, ledger):
     assert scan_secrets(documents(spark, []), ledger).isEmpty()
