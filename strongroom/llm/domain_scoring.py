@@ -1,15 +1,20 @@
 """How much each document resembles a target corpus, by cross-entropy difference.
 
 The method is that of Moore and Lewis (2010). One model is counted on all of the target and one on
-all of the documents, with the same order and smoothing and with the target's vocabulary, so that
-their losses compare token for token.
+all of the documents, with the same order and smoothing and over all words of both, so that their
+losses compare token for token.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, MODELS, NgramModels, Ngrams
-from strongroom.llm.vocabulary import Vocabulary
+from strongroom.llm.ngram_model import (
+    MAX_BROADCAST_ENTRIES,
+    MODELS,
+    NgramModels,
+    WordNgrams,
+    cross_entropies,
+)
 
 _TARGET, _BACKGROUND = MODELS
 
@@ -19,23 +24,25 @@ def cross_entropy_difference(
     target: DataFrame,
     *,
     order: int = 3,
-    min_word_share: float = 1e-4,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `target_loss`, `background_loss` and their difference `score`.
 
     Losses are in nats per token, and the lower the score, the more a document is like the target.
-    Words below `min_word_share` of the target's `text` count as their shape in both models.
+    Every word has a token of its own in both models, however rare it is.
 
     Only `doc_id` and `text` are read. A null or empty text is scored by its end alone, and a text
     of any length whole. Repeated rows count as often as they occur and get equal scores; ids may be
     null. An empty target takes all tokens for equally likely. No documents give no rows.
     """
-    ngrams = Ngrams(Vocabulary.count(target, min_word_share), order)
-    losses = {"target_loss": lambda words: _TARGET, "background_loss": lambda words: _BACKGROUND}
-    counts = ngrams.count(target, losses["target_loss"]).union(
-        ngrams.count(docs, losses["background_loss"])
+    ngrams = WordNgrams(order)
+    counts = ngrams.count(target, lambda words: _TARGET).union(
+        ngrams.count(docs, lambda words: _BACKGROUND)
     )
     models = NgramModels(ngrams, counts, max_broadcast_entries)
-    scored = models.cross_entropies(docs.select("doc_id", "text"), losses)
+    losses = {
+        "target_loss": (models, lambda words: _TARGET),
+        "background_loss": (models, lambda words: _BACKGROUND),
+    }
+    scored = cross_entropies(docs.select("doc_id", "text"), losses)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

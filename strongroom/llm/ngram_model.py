@@ -1,8 +1,7 @@
 """Word n-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts every n-gram of every text and estimates the probabilities; nothing is pruned. An
-n-gram's hash is the number that has its tokens as digits, so hashes never collide, and context and
-suffix follow by division.
+Spark counts every n-gram of every text and estimates the probabilities; nothing is pruned.
+`WordNgrams` gives every word a token of its own, and `Ngrams` uses those of a closed vocabulary.
 
 A model is stored so that the log-probability of a token is a plain sum. Each seen context adds the
 log of its backoff weight, and each seen n-gram the log of what it gains over backing off. Entries
@@ -11,6 +10,7 @@ broadcast as sorted hash arrays and found by binary search; a join adds the rare
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,12 +18,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import measure_texts, summarize_texts
 from strongroom.llm.vocabulary import END, START, Vocabulary
-from strongroom.llm.words import Pieces, running_total, split_words
+from strongroom.llm.words import Pieces, hash_strings, running_total, split_words
 from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
 
@@ -39,60 +39,132 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Gives the model for all texts of a batch, or for each.
 ModelChoice = Callable[[Pieces], np.ndarray | int]
 
+_XXH64_SEED = 42
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
-@dataclass(frozen=True)
-class Ngrams:
+
+class NgramScheme(ABC):
     """Cuts texts into the n-grams that end at each word and at the end of the text.
 
-    A key is twice the hash of an n-gram plus the number of a model.
+    An n-gram's fields are the number of a model and then its tokens, from the last one backwards.
+    Its context has the same fields, but 0 for the last token.
     """
 
-    vocabulary: Vocabulary
     order: int
 
-    def __post_init__(self):
-        if self.order < 1 or self.base**self.order >= 1 << 62:
-            raise ValueError(f"cannot hash {self.order}-grams of {self.base} tokens in 62 bits")
+    @abstractmethod
+    def tokens(self, words: Pieces) -> np.ndarray:
+        """The token of each word."""
 
-    @property
-    def base(self) -> int:
-        """The base of the hash. The digit 0 is no token; as the last one it marks a context."""
-        return self.vocabulary.last_token + 1
+    @abstractmethod
+    def keys(self, *fields: np.ndarray) -> np.ndarray:
+        """The number under which each of some n-grams is stored."""
+
+    @abstractmethod
+    def key_column(self, *fields: Column) -> Column:
+        """The same as `keys`, computed by Spark."""
+
+    @abstractmethod
+    def outcomes(self, unigrams: DataFrame) -> int:
+        """The number of tokens that can come next, given those that were counted."""
 
     @property
-    def outcomes(self) -> int:
-        """The number of tokens that can come next, which is all but the start."""
-        return self.vocabulary.last_token - 1
+    def field_names(self) -> list[str]:
+        """The columns that hold the fields."""
+        return ["model", "token", *(f"before_{distance}" for distance in range(1, self.order))]
 
-    def keys(self, words: Pieces, model: np.ndarray | int) -> np.ndarray:
-        """The keys of all texts in order, one more for each than it has words."""
+    def cut(self, words: Pieces, model: np.ndarray | int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The fields of the distinct n-grams, and which of them ends at each token of the texts."""
         lengths = words.counts + 1
-        tokens = np.insert(self.vocabulary.tokens(words).astype(np.int64), words.offsets[1:], END)
         firsts = running_total(lengths)[:-1]
-        hashes = tokens.copy()
-        for distance in range(1, self.order):
-            tokens = np.roll(tokens, 1)
-            tokens[firsts] = START
-            hashes += tokens * self.base**distance
-        return 2 * hashes + np.repeat(np.broadcast_to(model, len(lengths)), lengths)
-
-    def parts(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        fields = [
+            np.repeat(np.broadcast_to(model, len(lengths)).astype(np.int64), lengths),
+            np.insert(self.tokens(words), words.offsets[1:], END),
+        ]
+        for _ in range(1, self.order):
+            fields.append(np.roll(fields[-1], 1))
+            fields[-1][firsts] = START
+        encoded = pc.dictionary_encode(pa.array(self.keys(*fields)))
+        codes = encoded.indices.to_numpy()
+        places = np.empty(len(encoded.dictionary), np.int64)
+        places[codes] = np.arange(len(codes))
+        return [field[places] for field in fields], codes
+
+    def parts(self, model: np.ndarray, *tokens: np.ndarray) -> Iterator[np.ndarray]:
         """The keys of all entries that add to the log-probability of some n-grams."""
-        hashes, model = np.divmod(keys, 2)
         for length in range(1, self.order + 1):
-            suffix = hashes % self.base**length
-            yield 2 * suffix + model
-            yield 2 * (suffix - suffix % self.base) + model
+            yield self.keys(model, *tokens[:length])
+            yield self.keys(model, np.zeros_like(model), *tokens[1:length])
 
     def count(self, docs: DataFrame, model_of: ModelChoice) -> DataFrame:
-        """Partial counts of the n-grams in `text`, as `key` and `count`."""
+        """Partial counts of the n-grams in `text`, as their fields and `count`."""
 
         def tally(texts: pa.Array) -> dict[str, object]:
             words = split_words(texts)
-            counted = pc.value_counts(pa.array(self.keys(words, model_of(words))))
-            return {"key": counted.field("values"), "count": counted.field("counts")}
+            fields, codes = self.cut(words, model_of(words))
+            return dict(zip(self.field_names, fields), count=np.bincount(codes))
+
+        schema = ", ".join(f"{name} bigint" for name in [*self.field_names, "count"])
+        return summarize_texts(docs, tally, schema)
+
+
+@dataclass(frozen=True)
+class WordNgrams(NgramScheme):
+    """N-grams of all words, however rare. Tokens and keys are 64-bit hashes, so no list is kept."""
+
+    order: int
+
+    def __post_init__(self):
+        if self.order < 1:
+            raise ValueError(f"cannot hash {self.order}-grams")
+
+    def tokens(self, words: Pieces) -> np.ndarray:
+        return hash_strings(words.distinct).view(np.int64)[words.codes]
+
+    def keys(self, *fields: np.ndarray) -> np.ndarray:
+        return reduce(_xxhash64, fields, np.full(1, _XXH64_SEED, np.uint64)).view(np.int64)
+
+    def key_column(self, *fields: Column) -> Column:
+        return F.xxhash64(*fields)
+
+    def outcomes(self, unigrams: DataFrame) -> int:
+        # One more stands for any word that neither model has seen.
+        return unigrams.select("token").distinct().count() + 1
+
+
+@dataclass(frozen=True)
+class Ngrams(NgramScheme):
+    """N-grams of a closed vocabulary. A key has the fields as its digits, so none collide."""
 
-        return summarize_texts(docs, tally, "key bigint, count bigint")
+    vocabulary: Vocabulary
+    order: int
+
+    def __post_init__(self):
+        if self.order < 1 or self.base**self.order >= 1 << 62:
+            raise ValueError(f"cannot hash {self.order}-grams of {self.base} tokens in 62 bits")
+
+    @property
+    def base(self) -> int:
+        """The base of the digits that are tokens."""
+        return self.vocabulary.last_token + 1
+
+    def tokens(self, words: Pieces) -> np.ndarray:
+        return self.vocabulary.tokens(words).astype(np.int64)
+
+    def keys(self, *fields: np.ndarray) -> np.ndarray:
+        model, *tokens = fields
+        return 2 * sum(token * self.base**place for place, token in enumerate(tokens)) + model
+
+    key_column = keys
+
+    def outcomes(self, unigrams: DataFrame) -> int:
+        return self.vocabulary.last_token - 1
 
 
 @dataclass(frozen=True)
@@ -118,64 +190,57 @@ class SortedHashArrays:
 
 
 class NgramModels:
-    """Two models, estimated from the partial counts that `Ngrams.count` gives.
+    """Two models, estimated from the partial counts that `NgramScheme.count` gives.
 
     A model without any counts takes all tokens for equally likely. `max_broadcast` decides only
     where entries are looked up, never what a text scores.
     """
 
     def __init__(
-        self, ngrams: Ngrams, counts: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES
+        self, ngrams: NgramScheme, counts: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES
     ):
         self.ngrams = ngrams
-        entries = _estimate(counts, ngrams)
-        head, self._tail = _most_used_and_rest(entries, max_broadcast)
-        self._head = counts.sparkSession.sparkContext.broadcast(SortedHashArrays.collect(head))
-
-    def cross_entropies(
-        self,
-        docs: DataFrame,
-        columns: Mapping[str, ModelChoice],
-        also: Callable[[pa.Array, Pieces], Mapping[str, object]] = lambda texts, words: {},
-        also_schema: Sequence[str] = (),
-    ) -> DataFrame:
-        """Replace `text` by `n_words` and, for each of `columns`, its loss per token in nats.
-
-        The end of a text is a token too. `also` adds the columns of `also_schema` in the same pass.
-        """
-        ngrams, head, has_tail = self.ngrams, self._head, self._tail is not None
-
-        def score(texts: pa.Array) -> dict[str, object]:
-            words = split_words(texts)
-            found = {"n_words": words.counts, **also(texts, words)}
-            for name, model_of in columns.items():
-                keys = ngrams.keys(words, model_of(words))
-                found[name], found[f"{name}_open"] = _look_up(
-                    keys, running_total(words.counts + 1), ngrams, head.value, has_tail
-                )
-            return found
-
-        sums = [f"{name} double, {name}_open array<bigint>" for name in columns]
-        scored = measure_texts(docs, score, ", ".join(["n_words bigint", *also_schema, *sums]))
-        if has_tail:
-            scored = self._add_tail(scored, list(columns))
-        uniform = math.log(ngrams.outcomes)
-        losses = {name: uniform - F.col(name) / (F.col("n_words") + 1) for name in columns}
-        return scored.withColumns(losses).drop(*(f"{name}_open" for name in columns))
-
-    def _add_tail(self, scored: DataFrame, names: list[str]) -> DataFrame:
-        """Add the weights of the keys that the broadcast arrays left open."""
-        scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
-        lists = [f"{name}_open" for name in names]
-        wanted = scored.select("_row", F.posexplode(F.array(*lists)).alias("place", "keys"))
-        wanted = wanted.select("_row", "place", F.explode("keys").alias("key"))
-        sums = (
-            F.sum(F.when(F.col("place") == place, F.col("weight"))).alias(f"{name}_open")
-            for place, name in enumerate(names)
-        )
-        rest = skew_join(wanted, self._tail, ["key"]).groupBy("_row").agg(*sums)
-        totals = {name: F.col(name) + F.coalesce(f"{name}_open", F.lit(0)) for name in names}
-        return scored.drop(*lists).join(rest, "_row", "left").withColumns(totals).drop("_row")
+        levels = _adjusted_counts(counts, ngrams)
+        self.outcomes = ngrams.outcomes(levels[0])
+        entries = _estimate(levels, ngrams, self.outcomes)
+        head, self.tail = _most_used_and_rest(entries, max_broadcast)
+        self.head = counts.sparkSession.sparkContext.broadcast(SortedHashArrays.collect(head))
+
+
+def cross_entropies(
+    docs: DataFrame,
+    columns: Mapping[str, tuple[NgramModels, ModelChoice]],
+    also: Callable[[pa.Array, Pieces], Mapping[str, object]] = lambda texts, words: {},
+    also_schema: Sequence[str] = (),
+) -> DataFrame:
+    """Replace `text` by `n_words` and, for each of `columns`, its loss per token in nats.
+
+    The end of a text is a token too. `also` adds the columns of `also_schema` in the same pass.
+    """
+    look_ups = {
+        name: (model_of, pair.ngrams, pair.head, pair.tail is not None)
+        for name, (pair, model_of) in columns.items()
+    }
+
+    def score(texts: pa.Array) -> dict[str, object]:
+        words = split_words(texts)
+        found = {"n_words": words.counts, **also(texts, words)}
+        for name, (model_of, ngrams, head, has_tail) in look_ups.items():
+            found[name], found[f"{name}_open"] = _look_up(
+                words, model_of(words), ngrams, head.value, has_tail
+            )
+        return found
+
+    sums = [f"{name} double, {name}_open array<bigint>" for name in columns]
+    scored = measure_texts(docs, score, ", ".join(["n_words bigint", *also_schema, *sums]))
+    pairs = dict.fromkeys(pair for pair, _ in columns.values())
+    if tails := [pair.tail for pair in pairs if pair.tail is not None]:
+        scored = _add_tail(scored, reduce(DataFrame.union, tails), list(columns))
+    losses = {
+        name: math.log(pair.outcomes) - F.col(name) / (F.col("n_words") + 1)
+        for name, (pair, _) in columns.items()
+    }
+    return scored.withColumns(losses).drop(*(f"{name}_open" for name in columns))
 
 
 def discounts(count_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -188,15 +253,36 @@ def discounts(count_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
+def _xxhash64(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """XXH64 of 64-bit integers. Spark's `xxhash64` seeds each column with the hash so far."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH64_PRIMES)
+    lane = values.view(np.uint64) * p2
+    state = (seeds + p5 + 8) ^ ((lane << 31 | lane >> 33) * p1)
+    state = (state << 27 | state >> 37) * p1 + p4
+    state = (state ^ state >> 33) * p2
+    state = (state ^ state >> 29) * p3
+    return state ^ state >> 32
+
+
 def _look_up(
-    keys: np.ndarray, offsets: np.ndarray, ngrams: Ngrams, head: SortedHashArrays, has_tail: bool
+    words: Pieces,
+    model: np.ndarray | int,
+    ngrams: NgramScheme,
+    head: SortedHashArrays,
+    has_tail: bool,
 ) -> tuple[np.ndarray, pa.Array]:
     """Each text's sum over the entries in `head`, and the keys to look for in the tail."""
-    encoded = pc.dictionary_encode(pa.array(keys))
-    codes = encoded.indices.to_numpy()
-    parts = np.stack(list(ngrams.parts(encoded.dictionary.to_numpy())), axis=1)
-    found, weights = (each.reshape(parts.shape) for each in head.find(parts.ravel()))
-    sums = np.add.reduceat(weights.sum(axis=1, dtype=float)[codes], offsets[:-1])
+    fields, codes = ngrams.cut(words, model)
+    offsets = running_total(words.counts + 1)
+    parts = np.empty((len(fields[0]), 2 * ngrams.order), np.int64)
+    found, weights = np.empty(parts.shape, bool), np.zeros(len(parts))
+    for place, keys in enumerate(ngrams.parts(*fields)):
+        # Ascending keys keep the binary search within the processor's cache.
+        ascending = np.argsort(keys)
+        found[ascending, place], part_weights = head.find(keys[ascending])
+        weights[ascending] += part_weights
+        parts[:, place] = keys
+    sums = np.add.reduceat(weights[codes], offsets[:-1])
 
     missing = ~found & has_tail
     incomplete = np.flatnonzero(missing.any(axis=1)[codes])
@@ -205,49 +291,69 @@ def _look_up(
     return sums, pa.ListArray.from_arrays(bounds, parts[codes[incomplete]][missed])
 
 
-def _estimate(partial_counts: DataFrame, ngrams: Ngrams) -> DataFrame:
+def _add_tail(scored: DataFrame, tail: DataFrame, names: list[str]) -> DataFrame:
+    """Add the weights of the keys that the broadcast arrays left open."""
+    scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()))
+    lists = [f"{name}_open" for name in names]
+    wanted = scored.select("_row", F.posexplode(F.array(*lists)).alias("place", "keys"))
+    wanted = wanted.select("_row", "place", F.explode("keys").alias("key"))
+    sums = (
+        F.sum(F.when(F.col("place") == place, F.col("weight"))).alias(f"{name}_open")
+        for place, name in enumerate(names)
+    )
+    rest = skew_join(wanted, tail, ["key"]).groupBy("_row").agg(*sums)
+    totals = {name: F.col(name) + F.coalesce(f"{name}_open", F.lit(0)) for name in names}
+    return scored.drop(*lists).join(rest, "_row", "left").withColumns(totals).drop("_row")
+
+
+def _estimate(levels: list[DataFrame], ngrams: NgramScheme, outcomes: int) -> DataFrame:
     """All entries as `key` and `weight`, with the number of `uses` in the counted texts."""
-    levels = _adjusted_counts(partial_counts, ngrams)
     discount_of = _discount_columns(levels)
+    model, *tokens = map(F.col, ngrams.field_names)
     entries, shorter = [], None
     for length, level in enumerate(levels, 1):
-        # A context has at most one row per token of the vocabulary, so none is hot.
-        context = Window.partitionBy("model", "context")
-        total = F.sum("count").over(context)
-        shares = level.withColumn("context", F.col("hash") - F.col("hash") % ngrams.base).select(
-            "model",
-            "hash",
+        keyed = level.select(
+            ngrams.key_column(model, *tokens[:length]).alias("key"),
+            ngrams.key_column(model, F.lit(0).cast("bigint"), *tokens[1:length]).alias("context"),
+            ngrams.key_column(model, *tokens[: length - 1]).alias("suffix"),
+            discount_of[length].alias("discount"),
+            "count",
             "uses",
-            ((F.col("count") - discount_of[length]) / total).alias("own"),
-            (F.sum(discount_of[length]).over(context) / total).alias("backoff"),
-            F.when(F.col("hash") == F.min("hash").over(context), F.sum("uses").over(context)).alias(
-                "context_uses"
-            ),
+        )
+        contexts = materialize(
+            keyed.groupBy("context").agg(
+                F.sum("count").alias("total"),
+                (F.sum("discount") / F.sum("count")).alias("backoff"),
+                F.sum("uses").alias("uses"),
+            )
+        )
+        # A common word has ever more distinct neighbours, so both contexts and suffixes can be hot.
+        shares = skew_join(keyed, contexts.drop("uses"), ["context"]).selectExpr(
+            "key", "suffix", "uses", "backoff", "(count - discount) / total own"
         )
         if shorter is None:
-            shares = shares.withColumn("fallback", F.lit(1 / ngrams.outcomes))
+            shares = shares.withColumn("fallback", F.lit(1 / outcomes))
+        else:
+            shares = skew_join(shares, shorter, ["suffix"], like=keyed)
+        stored = ["key", "float(log1p(own / (backoff * fallback))) weight", "uses"]
+        if length < ngrams.order:
+            gains = materialize(shares.selectExpr(*stored, "own + backoff * fallback fallback"))
+            shorter = gains.selectExpr("key suffix", "fallback")
         else:
-            suffix = F.col("hash") % ngrams.base ** (length - 1)
-            shares = shares.withColumn("suffix", suffix).join(shorter, ["model", "suffix"])
-        shares = materialize(shares.drop("suffix"))
-        shorter = shares.selectExpr("model", "hash suffix", "own + backoff * fallback fallback")
+            gains = materialize(shares.selectExpr(*stored))
         entries += [
-            shares.selectExpr("2 * hash + model", "log1p(own / (backoff * fallback))", "uses"),
-            shares.where("context_uses is not null").selectExpr(
-                f"2 * (hash - hash % {ngrams.base}) + model", "ln(backoff)", "context_uses"
-            ),
+            gains.drop("fallback"),
+            contexts.selectExpr("context key", "float(ln(backoff)) weight", "uses"),
         ]
-    together = reduce(DataFrame.union, entries).toDF("key", "weight", "uses")
-    return together.withColumn("weight", F.col("weight").cast("float"))
+    return reduce(DataFrame.union, entries)
 
 
-def _adjusted_counts(partial_counts: DataFrame, ngrams: Ngrams) -> list[DataFrame]:
+def _adjusted_counts(partial_counts: DataFrame, ngrams: NgramScheme) -> list[DataFrame]:
     """One table per length from 1 up. Below the longest, `count` is of distinct tokens before."""
-    totals = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
-    longest = materialize(totals)
-    levels = [longest.selectExpr("key % 2 model", "key div 2 hash", "count", "count uses")]
+    totals = partial_counts.groupBy(ngrams.field_names).agg(F.sum("count").alias("count"))
+    levels = [materialize(totals).withColumn("uses", F.col("count"))]
     for length in reversed(range(1, ngrams.order)):
-        suffixes = levels[0].groupBy("model", (F.col("hash") % ngrams.base**length).alias("hash"))
+        suffixes = levels[0].groupBy(ngrams.field_names[: length + 1])
         continued = suffixes.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
         levels.insert(0, materialize(continued))
     return levels
@@ -255,7 +361,10 @@ def _adjusted_counts(partial_counts: DataFrame, ngrams: Ngrams) -> list[DataFram
 
 def _discount_columns(levels: list[DataFrame]) -> dict[int, Column]:
     """For each length of n-gram, the discount that goes with a row's `model` and `count`."""
-    numbered = (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1))
+    numbered = (
+        level.select(F.lit(length).alias("length"), "model", "count")
+        for length, level in enumerate(levels, 1)
+    )
     rare = reduce(DataFrame.union, numbered).where("count <= 4")
     having = {(length, model): {} for length in range(1, len(levels) + 1) for model in MODELS}
     for length, model, count, ngrams in rare.groupBy("length", "model", "count").count().collect():

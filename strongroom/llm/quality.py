@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.bloom import without
-from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, NgramModels, Ngrams
+from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, NgramModels, Ngrams, cross_entropies
 from strongroom.llm.tables import identity
 from strongroom.llm.vocabulary import Vocabulary
 from strongroom.llm.words import Pieces, min_hashes, number_pairs, split_lines
@@ -85,9 +85,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     rows = docs.select(
         identity("text", "lang").alias("row"), F.struct("lang").alias("language"), "text"
     )
-    scored = halves.cross_entropies(
+    scored = cross_entropies(
         rows,
-        {"loss": lambda words: 1 - _half(words)},
+        {"loss": (halves, lambda words: 1 - _half(words))},
         also=_counts,
         also_schema=[f"{name} bigint" for name in COUNTS],
     )

@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -24,6 +25,18 @@ def tokens_of(vocabulary, text):
     return vocabulary.tokens(split_words(pa.array([text or ""]))).tolist()
 
 
+class EveryWord:
+    """Numbers all words of some texts without hashing, and leaves one token for unseen ones."""
+
+    def __init__(self, texts):
+        words = sorted({word for text in texts for word in words_of(text)})
+        self.numbers = {word: number for number, word in enumerate(words, END + 1)}
+        self.last_token = END + len(words) + 1
+
+    def tokens(self, words):
+        return np.array([self.numbers[word] for word in words.distinct.to_pylist()])[words.codes]
+
+
 class PlainKneserNey:
     """The textbook recursion, over dictionaries."""
 
@@ -56,11 +69,9 @@ class PlainKneserNey:
         return -sum(n * math.log(self.probability(g)) for g, n in ngrams.items()) / ngrams.total()
 
 
-def assert_plain_losses(scores, rows, target, order, min_share):
-    counts = Counter(word for text in target for word in words_of(text))
-    least = max(2, min_share * counts.total())
-    vocabulary = Vocabulary(tuple(sorted(word for word in counts if counts[word] >= least)))
+def assert_plain_losses(scores, rows, target, order):
     texts = [row[1] for row in rows]
+    vocabulary = EveryWord(target + texts)
     for name, corpus in {"target_loss": target, "background_loss": texts}.items():
         model = PlainKneserNey(corpus, vocabulary, order)
         assert sorted(row[name] for row in scores) == pytest.approx(
@@ -105,22 +116,42 @@ def test_losses_match_the_recursion_wherever_entries_are_kept(spark):
             docs,
             documents(spark, enumerate(target)),
             order=order,
-            min_word_share=0.01,
             max_broadcast_entries=limit,
         )
-        assert_plain_losses(scores.collect(), rows, target, order, 0.01)
+        assert_plain_losses(scores.collect(), rows, target, order)
 
     cases = [(1, 10**6), (2, 0), (3, 500), (4, 10**6)]
     together(*(lambda case=case: check(*case) for case in cases))
 
 
+def test_rare_words_of_one_shape_are_told_apart(spark):
+    # Made-up texts. Each animal of the target is one word in 30,000.
+    target = [prose(0, 30_000), "otter heron stoat"]
+    rows = [(1, "otter heron stoat"), (2, "valve rotor shaft")]
+    scores = cross_entropy_difference(documents(spark, rows), documents(spark, enumerate(target)))
+    alike, unlike = sorted(scores.collect())
+    assert alike.score < unlike.score - 1
+    assert_plain_losses([alike, unlike], rows, target, 3)
+
+
+def test_losses_match_the_recursion_around_a_hot_word(spark_at_scale):
+    texts = [" ".join(f"the w{n}x{place}" for place in range(50)) for n in range(40)]
+    rows, target = list(enumerate(texts)), texts[:10]
+    scores = cross_entropy_difference(
+        documents(spark_at_scale, rows),
+        documents(spark_at_scale, enumerate(target)),
+        max_broadcast_entries=20,
+    )
+    assert_plain_losses(scores.collect(), rows, target, 3)
+
+
 def test_empty_tables(spark):
     rows, nothing = [(1, prose(1)), (2, None)], documents(spark, [])
     no_target, no_documents = together(
         lambda: cross_entropy_difference(documents(spark, rows), nothing).collect(),
         lambda: cross_entropy_difference(nothing, nothing).collect(),
     )
-    assert_plain_losses(no_target, rows, [], 3, 1e-4)
+    assert_plain_losses(no_target, rows, [], 3)
     assert no_documents == []
 
 
