@@ -2,8 +2,13 @@
 
 The language model is counted on the corpus itself, so it would rate highest whatever is copied
 most. To prevent that, a MinHash deals the documents into two halves, copies into the same one, and
-each half is scored by the model of the other. Text far below its language's usual perplexity is
-lists, menus and decorated words; text far above it is word salad.
+each half is scored by the model of the other. Every word has a token of its own, and text far above
+its language's usual perplexity is garbled. Text far below it may be sound prose that shares a
+passage with the other half, so that is no reason to reject it.
+
+An added check measures form alone, by a second model that sees the common words and the shapes of
+the others. Text far below its usual perplexity is lists, menus and decorated words; text far above
+it is word salad.
 
 A null or empty text has no words, and fails the fixed limits. Texts of any length are read whole.
 A null `lang` is a language of its own. `doc_id` plays no part, so it may be null or repeated, and
@@ -19,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.bloom import without
-from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, NgramModels, Ngrams, cross_entropies
+from strongroom.llm.ngram_model import (
+    MAX_BROADCAST_ENTRIES,
+    NgramModels,
+    Ngrams,
+    NgramScheme,
+    WordNgrams,
+    cross_entropies,
+)
 from strongroom.llm.tables import identity
 from strongroom.llm.vocabulary import Vocabulary
 from strongroom.llm.words import Pieces, min_hashes, number_pairs, split_lines
@@ -36,8 +48,9 @@ class QualityRules:
 
     A language's band reaches from its median perplexity divided by `lower_ratio` to that median
     times `upper_ratio`. Short texts stray by chance, so a document is rejected only if its loss per
-    token misses the band by more than `leeway` nats divided by the root of its length. That is
-    three standard errors of ordinary prose. Words below `min_word_share` count as their shape.
+    token misses the band by more than `leeway` nats divided by the root of its length.
+    `lower_ratio` and `common_word_share`, from which on a word is a shape of its own, apply only to
+    the check of shapes.
     """
 
     min_words: int = 10
@@ -46,7 +59,7 @@ class QualityRules:
     upper_ratio: float = 2.0
     leeway: float = 7.0
     order: int = 2
-    min_word_share: float = 5e-5
+    common_word_share: float = 5e-5
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
 
 
@@ -57,8 +70,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Data
     """Per row: `doc_id`, its figures, `base_failed` for the fixed limits, and the verdict `kept`.
 
     `n_dup_lines` counts the lines that hold a word and equal an earlier one, and `n_repeat_words`
-    the words in any five-word window that occurs twice or more. `lower_band` and `upper_band` are
-    null in a language of which no document meets the fixed limits.
+    the words in any five-word window that occurs twice or more. `perplexity` and `upper_band` are
+    over all words, and the `shape_` columns are of the added check. The bands are null in a
+    language of which no document meets the fixed limits.
     """
     return _verdicts(docs, rules).select(
         "row.doc_id",
@@ -68,8 +82,10 @@ def assess_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Data
         "kept",
         "language.lang",
         "perplexity",
-        "lower_band",
         "upper_band",
+        "shape_perplexity",
+        "shape_lower_band",
+        "shape_upper_band",
     )
 
 
@@ -80,14 +96,17 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    ngrams = Ngrams(Vocabulary.count(docs, rules.min_word_share), rules.order)
-    halves = NgramModels(ngrams, ngrams.count(docs, _half), rules.max_broadcast_entries)
+    def halves(ngrams: NgramScheme) -> NgramModels:
+        return NgramModels(ngrams, ngrams.count(docs, _half), rules.max_broadcast_entries)
+
+    of_words = halves(WordNgrams(rules.order))
+    of_shapes = halves(Ngrams(Vocabulary.count(docs, rules.common_word_share), rules.order))
     rows = docs.select(
         identity("text", "lang").alias("row"), F.struct("lang").alias("language"), "text"
     )
     scored = cross_entropies(
         rows,
-        {"loss": (halves, lambda words: 1 - _half(words))},
+        {"loss": (of_words, _other_half), "shape_loss": (of_shapes, _other_half)},
         also=_counts,
         also_schema=[f"{name} bigint" for name in COUNTS],
     )
@@ -97,28 +116,39 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     scored = materialize(scored.withColumn("base_failed", failed))
 
     chance = F.exp(rules.leeway / F.sqrt(words + 1))
-    in_band = F.exp("loss").between(F.col("lower_band") / chance, F.col("upper_band") * chance)
-    return skew_join(scored, _bands(scored, rules), ["language"], "left").withColumns(
-        {"perplexity": F.exp("loss"), "kept": ~F.col("base_failed") & in_band}
+    in_band = F.col("perplexity") <= F.col("upper_band") * chance
+    in_shape_band = F.col("shape_perplexity").between(
+        F.col("shape_lower_band") / chance, F.col("shape_upper_band") * chance
+    )
+    return (
+        skew_join(scored, _bands(scored, rules), ["language"], "left")
+        .withColumns({"perplexity": F.exp("loss"), "shape_perplexity": F.exp("shape_loss")})
+        .withColumn("kept", ~F.col("base_failed") & in_band & in_shape_band)
     )
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from its distinct texts that meet the fixed limits."""
+    """Each language's bands, from its distinct texts that meet the fixed limits."""
     # Rounding leaves the exact median a few thousand values to hold, however large the language.
-    losses = scored.where("not base_failed").select(
-        "language", "row.content", F.round("loss", 3).alias("loss")
+    rounded = (F.round(name, 3).alias(name) for name in ("loss", "shape_loss"))
+    losses = scored.where("not base_failed").select("language", "row.content", *rounded)
+    usual, usual_shape = F.exp(F.median("loss")), F.exp(F.median("shape_loss"))
+    bands = (
+        (usual * rules.upper_ratio).alias("upper_band"),
+        (usual_shape / rules.lower_ratio).alias("shape_lower_band"),
+        (usual_shape * rules.upper_ratio).alias("shape_upper_band"),
     )
-    usual = F.exp(F.median("loss"))
-    lower = (usual / rules.lower_ratio).alias("lower_band")
-    upper = (usual * rules.upper_ratio).alias("upper_band")
-    return materialize(losses.distinct().groupBy("language").agg(lower, upper))
+    return materialize(losses.distinct().groupBy("language").agg(*bands))
 
 
 def _half(words: Pieces) -> np.ndarray:
     return (min_hashes(words) % 2).astype(np.int64)
 
 
+def _other_half(words: Pieces) -> np.ndarray:
+    return 1 - _half(words)
+
+
 def _counts(texts: pa.Array, words: Pieces) -> dict[str, np.ndarray]:
     def total(per_word: pa.Array) -> np.ndarray:
         return words.sums(per_word.to_numpy()[words.codes])

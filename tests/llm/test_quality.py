@@ -5,7 +5,7 @@ from statistics import median
 import pytest
 
 from strongroom.llm.jobs import quality_verdicts
-from strongroom.llm.quality import COUNTS, assess_quality, drop_low_quality
+from strongroom.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality
 from tests.llm.support import (
     CLASHING_NAMES,
     bag,
@@ -84,9 +84,34 @@ def test_bands_reject_both_extremes_of_each_language_but_not_copies(spark):
     rejected = {row.doc_id: row for row in verdicts if not row.kept}
     assert rejected.keys() == {500, *range(600, 612)}
     assert rejected[500].perplexity > rejected[500].upper_band
-    assert rejected[600].perplexity < rejected[600].lower_band
-    usual = median({row.perplexity for row in verdicts if row.lang == "en"})
-    assert rejected[500].upper_band == pytest.approx(2 * usual, rel=0.05)
+    assert rejected[500].shape_perplexity > rejected[500].shape_upper_band
+    assert rejected[600].shape_perplexity < rejected[600].shape_lower_band
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    distinct = {texts[row.doc_id]: row for row in verdicts if row.lang == "en"}.values()
+    for model in ("", "shape_"):
+        usual = median(row[f"{model}perplexity"] for row in distinct)
+        assert rejected[500][f"{model}upper_band"] == pytest.approx(2 * usual, rel=0.001)
+
+
+def test_garbled_rare_words_are_rejected_in_a_small_language(spark):
+    # Made-up texts: each noun is rarer than one word in 20,000, and the last text garbles them all.
+    def phrases(seed, nouns):
+        return " ".join(f"el {noun}" for noun in random.Random(seed).sample(nouns, len(nouns)))
+
+    nouns = [f"{first}a{second}o" for first in "bcdfglmp" for second in "dlmnrstv"]
+    rows = [(seed, prose(seed, 300), "en") for seed in range(1500)]
+    rows += [(2000 + seed, phrases(seed, nouns), "es") for seed in range(20)]
+    rows += [(3000, phrases(0, [noun[::-1] for noun in nouns]), "es")]
+    docs = documents(spark, rows)
+    verdicts, joined, kept = together(
+        lambda: sorted(assess_quality(docs).collect()),
+        lambda: sorted(assess_quality(docs, QualityRules(max_broadcast_entries=500)).collect()),
+        lambda: bag(drop_low_quality(docs), "doc_id"),
+    )
+    assert [row.doc_id for row in verdicts if not row.kept] == [3000]
+    assert kept == Counter(row[:1] for row in rows[:-1])
+    for name in ("perplexity", "shape_perplexity"):
+        assert [row[name] for row in joined] == pytest.approx([row[name] for row in verdicts])
 
 
 def test_no_rows(spark):
