@@ -28,7 +28,7 @@ PLAIN_RULES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18)
 
 def plain_findings(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,6 +70,12 @@ def test_odd_rows(spark, ledger):
     assert findings_by_path(scanned) == Counter((row[0], *plain_findings(row[1])) for row in rows)
 
 
+def test_an_assignment_is_found_from_its_name_on_but_judged_by_its_value(spark, ledger):
+    docs = documents(spark, [(1, f"é token = {HEX}"), (2, "password = elevenchars")])
+    expected = Counter([(1, ("assign", 2, 26), ("hex", 10, 26)), (2,)])
+    assert findings_by_path(scan_secrets(docs, ledger)) == expected
+
+
 def test_known_formats(spark, ledger):
     secrets = {
         "private_key": "-----BEGIN " + "RSA PRIVATE KEY-----\nTWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
