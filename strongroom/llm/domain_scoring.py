@@ -8,13 +8,11 @@ losses compare token for token.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.ngram_model import (
-    MAX_BROADCAST_ENTRIES,
-    MODELS,
-    NgramModels,
-    WordNgrams,
-    cross_entropies,
-)
+from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, MODELS
+from strongroom.llm.word_model import OTHER_MODEL, OWN_MODEL, text_digest, word_losses
+from strongroom.llm.word_shards import SHARD_NGRAMS
+from strongroom.operators.joins import skew_join
+from strongroom.sources.scratch import materialize
 
 _TARGET, _BACKGROUND = MODELS
 
@@ -25,24 +23,27 @@ def cross_entropy_difference(
     *,
     order: int = 3,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    shard_ngrams: int = SHARD_NGRAMS,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `target_loss`, `background_loss` and their difference `score`.
 
     Losses are in nats per token, and the lower the score, the more a document is like the target.
-    Every word has a token of its own in both models, however rare it is.
+    Every word has a token of its own in both models, however rare it is. `max_broadcast_entries`
+    and `shard_ngrams` bound the memory of the driver and of a task, and change no result.
 
     Only `doc_id` and `text` are read. A null or empty text is scored by its end alone, and a text
     of any length whole. Repeated rows count as often as they occur and get equal scores; ids may be
     null. An empty target takes all tokens for equally likely. No documents give no rows.
     """
-    ngrams = WordNgrams(order)
-    counts = ngrams.count(target, lambda words: _TARGET).union(
-        ngrams.count(docs, lambda words: _BACKGROUND)
+    losses = word_losses(
+        docs,
+        lambda words: _BACKGROUND,
+        {"target_loss": OTHER_MODEL, "background_loss": OWN_MODEL},
+        order,
+        also_counted=[(target, lambda words: _TARGET)],
+        max_broadcast=max_broadcast_entries,
+        shard_ngrams=shard_ngrams,
     )
-    models = NgramModels(ngrams, counts, max_broadcast_entries)
-    losses = {
-        "target_loss": (models, lambda words: _TARGET),
-        "background_loss": (models, lambda words: _BACKGROUND),
-    }
-    scored = cross_entropies(docs.select("doc_id", "text"), losses)
+    rows = materialize(docs.select("doc_id", text_digest()))
+    scored = skew_join(rows, losses, ["digest"]).drop("digest")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

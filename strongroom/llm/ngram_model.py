@@ -1,7 +1,7 @@
 """Word n-gram models with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Spark counts every n-gram of every text and estimates the probabilities; nothing is pruned.
-`WordNgrams` gives every word a token of its own, and `Ngrams` uses those of a closed vocabulary.
+The tokens are those of a closed vocabulary. For models over all words, see `word_model`.
 
 A model is stored so that the log-probability of a token is a plain sum. Each seen context adds the
 log of its backoff weight, and each seen n-gram the log of what it gains over backing off. Entries
@@ -10,7 +10,6 @@ broadcast as sorted hash arrays and found by binary search; a join adds the rare
 """
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.batches import measure_texts, summarize_texts
 from strongroom.llm.vocabulary import END, START, Vocabulary
-from strongroom.llm.words import Pieces, hash_strings, running_total, split_words
+from strongroom.llm.words import Pieces, running_total, split_words
 from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
 
@@ -39,40 +38,38 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Gives the model for all texts of a batch, or for each.
 ModelChoice = Callable[[Pieces], np.ndarray | int]
 
-_XXH64_SEED = 42
-_XXH64_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
 
-
-class NgramScheme(ABC):
+@dataclass(frozen=True)
+class Ngrams:
     """Cuts texts into the n-grams that end at each word and at the end of the text.
 
     An n-gram's fields are the number of a model and then its tokens, from the last one backwards.
-    Its context has the same fields, but 0 for the last token.
+    Its context has the same fields, but 0 for the last token. A key has the fields as its digits,
+    so none collide.
     """
 
+    vocabulary: Vocabulary
     order: int
 
-    @abstractmethod
+    def __post_init__(self):
+        if self.order < 1 or self.base**self.order >= 1 << 62:
+            raise ValueError(f"cannot hash {self.order}-grams of {self.base} tokens in 62 bits")
+
+    @property
+    def base(self) -> int:
+        """The base of the digits that are tokens."""
+        return self.vocabulary.last_token + 1
+
     def tokens(self, words: Pieces) -> np.ndarray:
         """The token of each word."""
+        return self.vocabulary.tokens(words).astype(np.int64)
 
-    @abstractmethod
     def keys(self, *fields: np.ndarray) -> np.ndarray:
         """The number under which each of some n-grams is stored."""
+        model, *tokens = fields
+        return 2 * sum(token * self.base**place for place, token in enumerate(tokens)) + model
 
-    @abstractmethod
-    def key_column(self, *fields: Column) -> Column:
-        """The same as `keys`, computed by Spark."""
-
-    @abstractmethod
-    def outcomes(self, unigrams: DataFrame) -> int:
-        """The number of tokens that can come next, given those that were counted."""
+    key_column = keys
 
     @property
     def field_names(self) -> list[str]:
@@ -114,59 +111,6 @@ class NgramScheme(ABC):
         return summarize_texts(docs, tally, schema)
 
 
-@dataclass(frozen=True)
-class WordNgrams(NgramScheme):
-    """N-grams of all words, however rare. Tokens and keys are 64-bit hashes, so no list is kept."""
-
-    order: int
-
-    def __post_init__(self):
-        if self.order < 1:
-            raise ValueError(f"cannot hash {self.order}-grams")
-
-    def tokens(self, words: Pieces) -> np.ndarray:
-        return hash_strings(words.distinct).view(np.int64)[words.codes]
-
-    def keys(self, *fields: np.ndarray) -> np.ndarray:
-        return reduce(_xxhash64, fields, np.full(1, _XXH64_SEED, np.uint64)).view(np.int64)
-
-    def key_column(self, *fields: Column) -> Column:
-        return F.xxhash64(*fields)
-
-    def outcomes(self, unigrams: DataFrame) -> int:
-        # One more stands for any word that neither model has seen.
-        return unigrams.select("token").distinct().count() + 1
-
-
-@dataclass(frozen=True)
-class Ngrams(NgramScheme):
-    """N-grams of a closed vocabulary. A key has the fields as its digits, so none collide."""
-
-    vocabulary: Vocabulary
-    order: int
-
-    def __post_init__(self):
-        if self.order < 1 or self.base**self.order >= 1 << 62:
-            raise ValueError(f"cannot hash {self.order}-grams of {self.base} tokens in 62 bits")
-
-    @property
-    def base(self) -> int:
-        """The base of the digits that are tokens."""
-        return self.vocabulary.last_token + 1
-
-    def tokens(self, words: Pieces) -> np.ndarray:
-        return self.vocabulary.tokens(words).astype(np.int64)
-
-    def keys(self, *fields: np.ndarray) -> np.ndarray:
-        model, *tokens = fields
-        return 2 * sum(token * self.base**place for place, token in enumerate(tokens)) + model
-
-    key_column = keys
-
-    def outcomes(self, unigrams: DataFrame) -> int:
-        return self.vocabulary.last_token - 1
-
-
 @dataclass(frozen=True)
 class SortedHashArrays:
     """Model entries as ascending keys and their weights."""
@@ -190,20 +134,20 @@ class SortedHashArrays:
 
 
 class NgramModels:
-    """Two models, estimated from the partial counts that `NgramScheme.count` gives.
+    """Two models, estimated from the partial counts that `Ngrams.count` gives.
 
     A model without any counts takes all tokens for equally likely. `max_broadcast` decides only
     where entries are looked up, never what a text scores.
     """
 
     def __init__(
-        self, ngrams: NgramScheme, counts: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES
+        self, ngrams: Ngrams, counts: DataFrame, max_broadcast: int = MAX_BROADCAST_ENTRIES
     ):
         self.ngrams = ngrams
         levels = _adjusted_counts(counts, ngrams)
-        self.outcomes = ngrams.outcomes(levels[0])
+        self.outcomes = ngrams.vocabulary.last_token - 1
         entries = _estimate(levels, ngrams, self.outcomes)
-        head, self.tail = _most_used_and_rest(entries, max_broadcast)
+        head, self.tail = most_used_and_rest(entries, max_broadcast)
         self.head = counts.sparkSession.sparkContext.broadcast(SortedHashArrays.collect(head))
 
 
@@ -253,21 +197,10 @@ def discounts(count_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _xxhash64(seeds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """XXH64 of 64-bit integers. Spark's `xxhash64` seeds each column with the hash so far."""
-    p1, p2, p3, p4, p5 = map(np.uint64, _XXH64_PRIMES)
-    lane = values.view(np.uint64) * p2
-    state = (seeds + p5 + 8) ^ ((lane << 31 | lane >> 33) * p1)
-    state = (state << 27 | state >> 37) * p1 + p4
-    state = (state ^ state >> 33) * p2
-    state = (state ^ state >> 29) * p3
-    return state ^ state >> 32
-
-
 def _look_up(
     words: Pieces,
     model: np.ndarray | int,
-    ngrams: NgramScheme,
+    ngrams: Ngrams,
     head: SortedHashArrays,
     has_tail: bool,
 ) -> tuple[np.ndarray, pa.Array]:
@@ -306,7 +239,7 @@ def _add_tail(scored: DataFrame, tail: DataFrame, names: list[str]) -> DataFrame
     return scored.drop(*lists).join(rest, "_row", "left").withColumns(totals).drop("_row")
 
 
-def _estimate(levels: list[DataFrame], ngrams: NgramScheme, outcomes: int) -> DataFrame:
+def _estimate(levels: list[DataFrame], ngrams: Ngrams, outcomes: int) -> DataFrame:
     """All entries as `key` and `weight`, with the number of `uses` in the counted texts."""
     discount_of = _discount_columns(levels)
     model, *tokens = map(F.col, ngrams.field_names)
@@ -348,7 +281,7 @@ def _estimate(levels: list[DataFrame], ngrams: NgramScheme, outcomes: int) -> Da
     return reduce(DataFrame.union, entries)
 
 
-def _adjusted_counts(partial_counts: DataFrame, ngrams: NgramScheme) -> list[DataFrame]:
+def _adjusted_counts(partial_counts: DataFrame, ngrams: Ngrams) -> list[DataFrame]:
     """One table per length from 1 up. Below the longest, `count` is of distinct tokens before."""
     totals = partial_counts.groupBy(ngrams.field_names).agg(F.sum("count").alias("count"))
     levels = [materialize(totals).withColumn("uses", F.col("count"))]
@@ -376,13 +309,13 @@ def _discount_columns(levels: list[DataFrame]) -> dict[int, Column]:
     }
 
 
-def _most_used_and_rest(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def most_used_and_rest(entries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """At most `limit` entries, used more often than the others; and those, if there are any."""
     grade = F.floor(4 * F.log2("uses"))
     taken = 0
     for grade_value, size in sorted(entries.groupBy(grade).count().collect(), reverse=True):
         taken += size
         if taken > limit:
-            rest = entries.where(grade <= grade_value).select("key", "weight")
+            rest = entries.where(grade <= grade_value).drop("uses")
             return entries.where(grade > grade_value), rest
     return entries, None

@@ -24,16 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.bloom import without
-from strongroom.llm.ngram_model import (
-    MAX_BROADCAST_ENTRIES,
-    NgramModels,
-    Ngrams,
-    NgramScheme,
-    WordNgrams,
-    cross_entropies,
-)
+from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, NgramModels, Ngrams, cross_entropies
 from strongroom.llm.tables import identity
 from strongroom.llm.vocabulary import Vocabulary
+from strongroom.llm.word_model import OTHER_MODEL, text_digest, word_losses
 from strongroom.llm.words import Pieces, min_hashes, number_pairs, split_lines
 from strongroom.operators.joins import skew_join
 from strongroom.sources.scratch import materialize
@@ -96,17 +90,13 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    def halves(ngrams: NgramScheme) -> NgramModels:
-        return NgramModels(ngrams, ngrams.count(docs, _half), rules.max_broadcast_entries)
-
-    of_words = halves(WordNgrams(rules.order))
-    of_shapes = halves(Ngrams(Vocabulary.count(docs, rules.common_word_share), rules.order))
-    rows = docs.select(
-        identity("text", "lang").alias("row"), F.struct("lang").alias("language"), "text"
-    )
+    limit = rules.max_broadcast_entries
+    shapes = Ngrams(Vocabulary.count(docs, rules.common_word_share), rules.order)
+    of_shapes = NgramModels(shapes, shapes.count(docs, _half), limit)
+    row, language = identity("text", "lang").alias("row"), F.struct("lang").alias("language")
     scored = cross_entropies(
-        rows,
-        {"loss": (of_words, _other_half), "shape_loss": (of_shapes, _other_half)},
+        docs.select(row, language, text_digest(), "text"),
+        {"shape_loss": (of_shapes, _other_half)},
         also=_counts,
         also_schema=[f"{name} bigint" for name in COUNTS],
     )
@@ -114,6 +104,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | too_repetitive
     scored = materialize(scored.withColumn("base_failed", failed))
+    of_words = word_losses(docs, _half, {"loss": OTHER_MODEL}, rules.order, max_broadcast=limit)
+    scored = materialize(skew_join(scored, of_words.drop("n_words"), ["digest"]).drop("digest"))
 
     chance = F.exp(rules.leeway / F.sqrt(words + 1))
     in_band = F.col("perplexity") <= F.col("upper_band") * chance

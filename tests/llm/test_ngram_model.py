@@ -8,7 +8,9 @@ import pytest
 from strongroom.llm.domain_scoring import cross_entropy_difference
 from strongroom.llm.jobs import domain_scores
 from strongroom.llm.ngram_model import FALLBACK_DISCOUNTS, Ngrams, discounts
+from strongroom.llm.parcels import Records
 from strongroom.llm.vocabulary import END, START, Vocabulary
+from strongroom.llm.word_shards import Layout, cut
 from strongroom.llm.words import split_words
 from tests.llm.support import (
     documents,
@@ -19,6 +21,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import shuffled_bytes
 
 
 def tokens_of(vocabulary, text):
@@ -145,6 +148,50 @@ def test_losses_match_the_recursion_around_a_hot_word(spark_at_scale):
     assert_plain_losses(scores.collect(), rows, target, 3)
 
 
+def crowded_texts():
+    """Made-up texts with a very common word, word pair and passage."""
+    texts = [" ".join(f"the w{n}x{place} of the" for place in range(20)) for n in range(40)]
+    return texts + ["so it goes " * 10] * 60 + [prose(seed) for seed in range(20)]
+
+
+def test_losses_do_not_depend_on_the_shards(spark):
+    texts = [*crowded_texts(), None]
+    rows, target = list(enumerate(texts)), [*texts[:3], "and so it goes on", prose(77)]
+
+    def scores(order, shard_ngrams):
+        docs, wanted = documents(spark, rows), documents(spark, enumerate(target))
+        found = cross_entropy_difference(docs, wanted, order=order, shard_ngrams=shard_ngrams)
+        assert_plain_losses(found := sorted(found.collect()), rows, target, order)
+        return found
+
+    cases = [(3, 10**6), (3, 1000), (1, 2000), (2, 1500), (4, 1500)]
+    in_one, in_many, *_ = together(*(lambda case=case: scores(*case) for case in cases))
+    assert in_one == in_many
+
+
+def test_no_word_or_passage_overfills_a_shard(spark):
+    texts = crowded_texts()
+    layout = Layout.of(documents(spark, enumerate(texts)), 3, 100, shard_ngrams=200)
+    homes = layout.homes(cut(split_words(pa.array(texts)), 3), seed=1)
+    assert max(Counter(homes.tolist()).values()) < 2 * 200
+
+
+def test_parcels_give_back_numbers_of_every_width():
+    numbers = np.array([0, 255, 256, 2**16, 2**32 - 1, 2**32, 2**64 - 1], np.uint64)
+    fields, records = [numbers, *[numbers[::-1]] * 4], Records(1, 5, rising=True)
+    origins, found = records.unpack(records.pack(9, np.arange(7) // 3, fields))
+    assert np.array_equal(found, fields) and origins.tolist() == [9] * 7
+
+
+def test_scoring_shuffles_few_bytes_per_word(spark):
+    # Made-up texts in which hardly any two words follow each other twice.
+    numbers = np.random.default_rng(0).integers(3000, size=(200, 1000))
+    docs = documents(spark, enumerate(" ".join(map(str, text)) for text in numbers))
+    target = documents(spark, [(1, "1 2 3")])
+    shuffled = shuffled_bytes(spark, lambda: cross_entropy_difference(docs, target).collect())
+    assert shuffled < 12 * numbers.size
+
+
 def test_empty_tables(spark):
     rows, nothing = [(1, prose(1)), (2, None)], documents(spark, [])
     no_target, no_documents = together(

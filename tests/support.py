@@ -173,6 +173,22 @@ def shuffles_in(rows) -> int:
     return plan_of(rows).count(") Exchange")
 
 
+def shuffled_bytes(spark, job) -> int:
+    """What the Spark jobs of a function write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def largest_task_share(rows) -> float:
     """The share of a result that its fullest partition holds, before small ones are merged."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
