@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators import bloom
-from strongroom.operators.size import is_small
+from strongroom.operators.size import are_few, is_small
 from strongroom.operators.skew import HotKeys
 
 # Lets through one other key in a thousand at 60 million keys, and one in six at 180 million.
@@ -64,11 +64,11 @@ def narrowing(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that cuts a large table down, during its scan, to about the keys in one column.
 
     It lets an increment meet its history without shuffling all of that. What is broadcast is the
-    keys if they are within the limit, and else a Bloom filter of at most `MAX_FILTER_BYTES`. So
-    other keys can get through, each with all its rows, and must do no harm later.
+    keys if they are few, and else a Bloom filter of two bytes per distinct key and at most
+    `MAX_FILTER_BYTES`. So other keys can get through, each with all its rows, and must do no harm.
     """
     (column,) = keys.columns
-    if is_small(keys):
+    if are_few(keys):
         return lambda history: history.join(F.broadcast(keys), column, "left_semi")
     block_count = min(bloom.blocks_needed(keys, column), MAX_FILTER_BYTES // bloom.BYTES_PER_BLOCK)
     blocks = F.broadcast(bloom.build_blocks(keys, column, block_count))

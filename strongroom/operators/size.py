@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.sources.scratch import materialize
 
+# Spark puts one column of compressed files at a few bytes per row; a hash table takes a hundred.
+_KEY_INFLATION = 32
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
@@ -23,6 +26,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether a column of keys is within the broadcast limit even as the driver's hash table."""
+    return estimated_bytes(keys) * _KEY_INFLATION <= broadcast_limit(keys.sparkSession)
+
+
 def with_true_size(rows: DataFrame) -> DataFrame:
     """Write an aggregate out if it seems large, as Spark estimates it by the size of its input."""
     return rows if is_small(rows) else materialize(rows)

@@ -18,6 +18,7 @@ from strongroom.operators.joins import narrowed_to, skew_join
 from strongroom.operators.merge import upsert
 from strongroom.operators.pick import first_per_key, mark_all_but_first, top_per_key
 from strongroom.operators.quantiles import medians
+from strongroom.operators.size import is_small
 from strongroom.operators.skew import in_one_shuffle
 from strongroom.operators.trailing import Trailing, trailing_sums
 from strongroom.sources.scratch import materialize
@@ -142,6 +143,16 @@ def test_narrowing_keeps_every_key_and_shuffles_no_history(
     assert wanted == 4000 and total <= most_kept
 
 
+def test_keys_that_are_small_only_on_disk_are_not_broadcast_row_by_row(spark):
+    history = materialize(spark.range(1000).selectExpr("md5(string(id)) as key"))
+    keys = materialize(spark.range(200_000).selectExpr("md5(string(id % 500)) as key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert is_small(keys)
+        kept = narrowed_to(history, keys)
+        assert "bit_or" in plan_of(kept)
+        assert 500 <= kept.count() < 520
+
+
 def test_several_steps_share_one_shuffle_unless_a_key_is_hot(skewed):
     def steps(rows):
         firsts = first_per_key(rows, ["key", "value"], ["turn"])
