@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.joins import narrowing
+from strongroom.operators.size import are_few
 from strongroom.session import side_by_side
 
 
@@ -144,7 +145,8 @@ def _check_key(
     else:
         # Narrowing spares the shuffle, but lets other keys through if the scope is large.
         roughly = narrowing(scope)(keys).groupBy(*key).agg(*per_table)
-        census = roughly.join(scope.distinct(), key[0], "left_semi")
+        exact = scope.distinct().hint("broadcast" if are_few(scope) else "merge")
+        census = roughly.join(exact, key[0], "left_semi")
     counts = {check.name: (f"sum({check.table})", f"sum({check.failures()})") for check in checks}
     return _tally(census, counts)
 
