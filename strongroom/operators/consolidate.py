@@ -16,6 +16,9 @@ from strongroom.sources.versions import ConcurrentChangeError
 CROWDED_WRITES = 50
 LARGE_FILE_BYTES = 256 << 20
 
+# One task sorts a sealed file, and rows are several times larger there than compressed on disk.
+SEALED_FILE_ROWS = 1_000_000
+
 _SEALED = "sealed"
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -53,8 +56,8 @@ def seal(table: Table, now: datetime) -> None:
 
     def rewrite(folders: list[str]) -> None:
         rows = table.read_folders(folders)
-        file_count = estimated_bytes(rows) // LARGE_FILE_BYTES + 1
-        ordered = rows.repartitionByRange(file_count, *table.spec.order)
+        full = max(estimated_bytes(rows) // LARGE_FILE_BYTES, rows.count() // SEALED_FILE_ROWS)
+        ordered = rows.repartitionByRange(full + 1, *table.spec.order)
         table.replace(ordered, folders, label=_SEALED)
 
     closed = by_split(table.closed_folders(now))

@@ -189,3 +189,15 @@ def test_kafka_records_become_messages_in_utc(spark):
     messages = from_kafka_records(records)
     assert dict(messages.dtypes) == MESSAGE_COLUMNS
     assert rows_of(messages) == [(3, 7, datetime(2025, 7, 1, 12), b"k", b"v")]
+
+
+def test_a_month_that_compresses_well_is_not_sealed_by_one_task(spark, warehouse):
+    february = "timestamp_ntz '2025-02-01 00:00:00' as load_date"
+    rows = spark.range(1_100_000).selectExpr("string(id % 1000) as note", february)
+    table = warehouse.store(NOTES, rows)
+    seal(table, datetime(2025, 3, 1))
+    first, second = sorted(
+        pq.read_table(file)["note"].to_pylist() for file in table.read().inputFiles()
+    )
+    assert max(len(first), len(second)) < 1_000_000
+    assert first + second == sorted(str(number % 1000) for number in range(1_100_000))
