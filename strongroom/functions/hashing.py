@@ -24,3 +24,35 @@ def hashdiff(*attributes: Column | str, separator: str = "") -> Column:
     hashdiffs need not match those already stored.
     """
     return F.md5(F.array_join(F.array(*attributes), separator, null_replacement=""))
+
+
+def compact_key(name: str) -> Column:
+    """A text column for a shuffle, with a hash key as its 16 bytes. It is no longer readable text.
+
+    Other texts are padded where they could pass for such bytes, so different values stay different.
+    """
+    key = F.col(name)
+    is_hash = (F.octet_length(key) == 32) & (F.lower(F.hex(F.unhex(key))) == key)
+    return (
+        F.when(is_hash, F.unhex(key).cast("string"))
+        .when(F.octet_length(key) >= 16, F.concat(F.lit("."), key))
+        .otherwise(key)
+        .alias(name)
+    )
+
+
+def restored_key(name: str) -> Column:
+    """The reverse of `compact_key`."""
+    key = F.col(name)
+    return (
+        F.when(F.octet_length(key) == 16, F.lower(F.hex(key)))
+        .when(F.octet_length(key) > 16, F.substr(key, F.lit(2)))
+        .otherwise(key)
+        .alias(name)
+    )
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash that tells whether two rows of one key are the same; null equals null."""
+    # Each column is hashed by itself, since a joint hash skips nulls and so loses their place.
+    return F.xxhash64(*map(F.xxhash64, columns))

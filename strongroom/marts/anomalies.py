@@ -7,7 +7,8 @@ from strongroom.functions.rules import anomaly_reason, is_anomaly
 from strongroom.functions.time import day_of
 from strongroom.operators.asof import asof_join
 from strongroom.operators.fanout import fan_out_join
-from strongroom.operators.joins import skew_join
+from strongroom.operators.joins import narrowed_to, skew_join
+from strongroom.operators.size import is_small
 from strongroom.schema import PERSONAL_DETAILS, typed
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import LOAD_MONTH, TableSpec
@@ -41,6 +42,8 @@ def _anomalous(details: DataFrame) -> DataFrame:
 
 def _with_owner(anomalies: DataFrame, link: DataFrame) -> DataFrame:
     owners = link.select("link_hash_key", "transaction_id", _CUSTOMER)
+    if not is_small(owners):
+        owners = narrowed_to(owners, anomalies.select("link_hash_key"))
     return skew_join(anomalies, owners, ["link_hash_key"])
 
 

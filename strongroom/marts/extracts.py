@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.rules import is_anomaly
 from strongroom.functions.time import in_range, instant
 from strongroom.marts import spending
 from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, owned_anomalies, with_customers
@@ -74,9 +73,7 @@ def _update_anomalies(warehouse: Warehouse, first: datetime) -> None:
     extract, versions = warehouse.table(OWNED_ANOMALIES), warehouse.table(SAT_TRANSACTION)
     link = warehouse.read(LINK_TRANSACTION)
     if extract.folders():
-        details = versions.read(first).where(is_anomaly())
-        recent = owned_anomalies(narrowed_to(link, details.select("link_hash_key")), details)
-        revise(extract, extract.stored(first), recent)
+        revise(extract, extract.stored(first), owned_anomalies(link, versions.read(first)))
         consolidate(extract)
         _revise_anomaly_mart(warehouse, first)
     else:

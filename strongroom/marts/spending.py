@@ -7,6 +7,7 @@ currencies as they are. For money that really moved, see `strongroom.analytics`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import compact_key, restored_key
 from strongroom.functions.rules import has_status
 from strongroom.operators.joins import skew_join
 from strongroom.schema import typed
@@ -92,10 +93,11 @@ def merchant_subtotals(link: DataFrame, details: DataFrame, *finer: str) -> Data
     This is the only join of the two largest tables that the marts need. A dominant merchant
     shrinks to a few rows per task right after it, before anything is shuffled by merchant.
     """
-    versions = details.select("link_hash_key", *_FACTS, *finer)
-    merchants = link.select("link_hash_key", "merchant_hash_key")
+    versions = details.select(compact_key("link_hash_key"), *_FACTS, *finer)
+    merchants = link.select(compact_key("link_hash_key"), compact_key("merchant_hash_key"))
     linked = skew_join(versions, merchants, ["link_hash_key"])
-    return subtotals(linked, "merchant_hash_key", "category", *finer)
+    parts = subtotals(linked, "merchant_hash_key", "category", *finer)
+    return parts.withColumn("merchant_hash_key", restored_key("merchant_hash_key"))
 
 
 def category_subtotals(link: DataFrame, details: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import compact_key
 from strongroom.operators.joins import narrowing
 from strongroom.operators.size import are_few
 from strongroom.session import side_by_side
@@ -141,16 +142,21 @@ def _check_key(
     keys = reduce(DataFrame.unionByName, labelled)
     per_table = (F.expr(f"count_if(_table = '{name}') as {name}") for name in tables)
     if scope is None:
-        census = keys.groupBy(*key).agg(*per_table)
+        census = _compacted(keys).groupBy(*key).agg(*per_table)
     else:
         # Narrowing spares the shuffle, but lets other keys through if the scope is large.
-        roughly = narrowing(scope)(keys).groupBy(*key).agg(*per_table)
-        exact = scope.distinct().hint("broadcast" if are_few(scope) else "merge")
+        roughly = _compacted(narrowing(scope)(keys)).groupBy(*key).agg(*per_table)
+        exact = _compacted(scope).distinct().hint("broadcast" if are_few(scope) else "merge")
         census = roughly.join(exact, key[0], "left_semi")
     counts = {check.name: (f"sum({check.table})", f"sum({check.failures()})") for check in checks}
     return _tally(census, counts)
 
 
+def _compacted(keys: DataFrame) -> DataFrame:
+    texts = (name for name, kind in keys.dtypes if kind == "string" and name.endswith("hash_key"))
+    return keys.withColumns({name: compact_key(name) for name in texts})
+
+
 def _tally(rows: DataFrame, counts: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Evaluate each test's two SQL aggregates in one pass and give them as a row per test."""
     tests = ", ".join(

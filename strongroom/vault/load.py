@@ -3,7 +3,7 @@
 A stored row can only be displaced by one that was loaded no later than itself. So of the rows
 stored before the incoming ones begin, a load reads nothing but the keys, and an ordinary load of
 the newest rows is a plain append. Only late arrivals and too many small files make it rewrite
-months.
+months. Of a rescan, only the keys with news are shuffled with all their columns.
 """
 
 from collections.abc import Iterable
@@ -12,11 +12,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import compact_key, fingerprint, restored_key
 from strongroom.functions.time import in_range
 from strongroom.operators.consolidate import consolidate
-from strongroom.operators.joins import narrowing
+from strongroom.operators.joins import narrowing, skew_join
 from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
+from strongroom.operators.size import is_small
 from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
@@ -29,6 +31,7 @@ def earliest_load(rows: DataFrame) -> datetime | None:
     return rows.agg(F.min("load_date")).first()[0]
 
 
+@scratch_scope()
 def merge(
     table: Table, raw: DataFrame, since: datetime | None = None, stored_wins_ties: bool = False
 ) -> None:
@@ -46,13 +49,17 @@ def merge(
     if (start := earliest_load(raw)) is None:
         return
 
-    incoming, concerned = spec.sightings(raw), narrowing(spec.hash_keys_in(raw))
-    settled, recent = concerned(table.stored(until=start)), table.stored(since=start)
+    concerned, recent = narrowing(spec.hash_keys_in(raw)), table.stored(since=start)
+    is_newest = recent.isEmpty()
+    if not (is_newest or spec.recurs or is_small(raw)):
+        concerned = narrowing(_keys_with_news(spec, concerned(recent), spec.sightings(raw)))
+        raw = concerned(spec.keyed(raw))
+    incoming, settled = spec.sightings(raw), concerned(table.stored(until=start))
 
     def unless_settled(winners: DataFrame) -> DataFrame:
         return spec.to_stored(winners.join(settled, list(spec.identity), "left_anti"))
 
-    if recent.isEmpty():
+    if is_newest:
         table.append(unless_settled(spec.converge(incoming)))
     else:
         winners = _contest(spec, concerned(recent), incoming, stored_wins_ties)
@@ -60,6 +67,21 @@ def merge(
     consolidate(table)
 
 
+def _keys_with_news(spec: VaultSpec, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The hash keys of the sightings that are neither stored nor later than a stored one."""
+
+    def in_brief(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(
+            *map(compact_key, spec.identity),
+            F.col("load_date").alias(f"{side}_date"),
+            fingerprint(*spec.columns).alias(f"{side}_row"),
+        )
+
+    met = skew_join(in_brief(incoming, "new"), in_brief(stored, "old"), spec.identity, "left")
+    news = met.where("(old_date < new_date or old_row = new_row) is not true")
+    return materialize(news.select(restored_key(spec.hash_key)))
+
+
 def _standing(spec: VaultSpec) -> Column:
     """Where and how a row is stored, which is all that can change about it while it stays."""
     return F.struct("load_date", *(spec.file_columns.keys() - spec.columns.keys()))

@@ -1,8 +1,36 @@
 """What loads, data tests and corrections broadcast and shuffle. All payments here are made up."""
 
+from pyspark.sql import functions as F
+
+from strongroom.functions.hashing import compact_key, restored_key
+from strongroom.ingest.raw import to_raw_rows
+from strongroom.marts.anomalies import owned_anomalies
 from strongroom.quality.checks import Report, Unique
+from strongroom.schema import HASH_KEYS
 from strongroom.sources.scratch import materialize
-from tests.support import plan_of, rows_of, settings
+from strongroom.vault.load import merge
+from strongroom.vault.model import LINK_TRANSACTION, SAT_TRANSACTION
+from tests.support import (
+    assert_same_rows,
+    frame,
+    md5,
+    plan_of,
+    raw_frame,
+    raw_row,
+    rows_of,
+    settings,
+    shuffled_bytes,
+)
+
+PAYMENTS = 10_000
+
+
+def many_payments(spark, first=0, after=PAYMENTS):
+    """Stored raw rows that share no business key; that of the transaction is its number."""
+    rows = spark.range(first, after, 1, 2).crossJoin(F.broadcast(raw_frame(spark, raw_row())))
+    ids = {name: F.concat(F.lit(name[0]), "id") for name in HASH_KEYS.values()}
+    named = rows.withColumns(ids | {"transaction_id": F.col("id").cast("string")}).drop("id")
+    return materialize(to_raw_rows(named, F.col("load_date")))
 
 
 def test_the_keys_of_a_large_update_stay_off_the_driver(spark):
@@ -12,3 +40,30 @@ def test_the_keys_of_a_large_update_stay_off_the_driver(spark):
         report = Report({"hub": hub}, [Unique("unique", "hub", ("key",))], {"key": touched})
         assert "HashedRelationBroadcastMode(List(input[0, string" not in plan_of(report.results)
         assert rows_of(report.results, "rows_checked", "failures") == [(20_010, 10)]
+
+
+def test_compact_keys_stay_apart_and_can_be_restored(spark):
+    sixteen, key = "sixteen letters.", md5("a")
+    keys = [key, key.upper(), f"{key}\n", sixteen, f".{sixteen}", sixteen.encode().hex(), "é" * 8]
+    rows = frame(spark, [(each,) for each in (*keys, "", None)], key="string")
+    compact = materialize(rows.select(compact_key("key")).distinct())
+    assert_same_rows(compact.select(restored_key("key")), rows)
+
+
+def test_a_rescan_shuffles_whole_rows_only_for_keys_with_news(spark, warehouse, no_broadcast):
+    link, known = warehouse.table(LINK_TRANSACTION), many_payments(spark)
+    merge(link, known)
+    rival = known.where("transaction_id = '7'").withColumn("record_source", F.lit("app"))
+    rescan = materialize(many_payments(spark, after=PAYMENTS + 5).union(rival))
+    assert shuffled_bytes(spark, lambda: merge(link, rescan)) < 120 * PAYMENTS
+    assert_same_rows(link.read(), LINK_TRANSACTION.derive(rescan))
+
+
+def test_only_the_links_of_anomalies_are_shuffled(spark, no_broadcast):
+    raw = many_payments(spark).withColumn("is_suspicious", F.expr("transaction_id = '7'"))
+
+    def find():
+        owned = owned_anomalies(LINK_TRANSACTION.sightings(raw), SAT_TRANSACTION.sightings(raw))
+        assert rows_of(owned, "transaction_id") == [("7",)]
+
+    assert shuffled_bytes(spark, find) < 5 * PAYMENTS
