@@ -67,13 +67,23 @@ def narrowing(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     keys if they are few, and else a Bloom filter of two bytes per distinct key and at most
     `MAX_FILTER_BYTES`. So other keys can get through, each with all its rows, and must do no harm.
     """
+    partners, passes = _sieve(keys)
+    return lambda history: history.join(partners, passes, "left_semi")
+
+
+def sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `narrowing` keeps, and all others. Neither part is shuffled."""
+    partners, passes = _sieve(keys)
+    return rows.join(partners, passes, "left_semi"), rows.join(partners, passes, "left_anti")
+
+
+def _sieve(keys: DataFrame) -> tuple[DataFrame, Column | str]:
     (column,) = keys.columns
     if are_few(keys):
-        return lambda history: history.join(F.broadcast(keys), column, "left_semi")
+        return F.broadcast(keys), column
     block_count = min(bloom.blocks_needed(keys, column), MAX_FILTER_BYTES // bloom.BYTES_PER_BLOCK)
     blocks = F.broadcast(bloom.build_blocks(keys, column, block_count))
-    passes = (bloom.block_of(column, block_count) == F.col("block")) & bloom.may_hold(column)
-    return lambda history: history.join(blocks, passes, "left_semi")
+    return blocks, (bloom.block_of(column, block_count) == F.col("block")) & bloom.may_hold(column)
 
 
 def narrowed_to(history: DataFrame, keys: DataFrame) -> DataFrame:

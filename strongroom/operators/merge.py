@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.joins import matching, not_matching
-from strongroom.operators.size import with_true_size
+from strongroom.operators.joins import matching, not_matching, sifted
+from strongroom.operators.size import is_small, with_true_size
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 
@@ -19,12 +19,22 @@ def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
     in the same commit. `outgoing` is read several times, and needs the table's splitting column.
     """
     if touched := table.folders_holding(outgoing):
-        kept = not_matching(table.read_folders(touched), with_true_size(outgoing), outgoing.columns)
+        kept = _without(table.read_folders(touched), with_true_size(outgoing))
         table.replace(kept.unionByName(table.conform(incoming)), touched)
     else:
         table.append(incoming)
 
 
+def _without(stored: DataFrame, outgoing: DataFrame) -> DataFrame:
+    """Like `not_matching`, but hardly any of the rows that stay are shuffled."""
+    if is_small(outgoing):
+        return not_matching(stored, outgoing, outgoing.columns)
+    kinds = dict(stored.dtypes)
+    mark = F.xxhash64(*(F.col(name).cast(kinds[name]) for name in outgoing.columns)).alias("_mark")
+    suspects, cleared = sifted(stored.select("*", mark), outgoing.select(mark))
+    return cleared.unionByName(not_matching(suspects, outgoing, outgoing.columns)).drop("_mark")
+
+
 @scratch_scope()
 def revise(table: Table, stored: DataFrame, wanted: DataFrame) -> None:
     """Put the distinct `wanted` rows in the place of `stored`, a part of the table's rows.

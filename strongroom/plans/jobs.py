@@ -146,7 +146,7 @@ def vault_rollback_run(
     warehouse = Warehouse.scratch(spark)
     raw = import_raw(warehouse, data_dir)
     refresh(warehouse, raw.read())
-    before = {spec: warehouse.read(spec) for spec in VAULT_TABLES}
+    before = {spec: warehouse.table(spec).folders() for spec in VAULT_TABLES}
     withdraw(warehouse, raw, source, since, until)
     return vault_changes(before, warehouse)
 

@@ -6,12 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import fingerprint
 from strongroom.functions.time import in_range
 from strongroom.ingest.raw import move_rows, withdrawn_rows
 from strongroom.marts.build import build_marts
 from strongroom.marts.extracts import forget_extracts
-from strongroom.operators.joins import skew_join
+from strongroom.operators.joins import narrowing, skew_join
 from strongroom.operators.merge import revise
+from strongroom.operators.size import is_small
 from strongroom.plans.refresh import STAGING
 from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
@@ -61,13 +63,22 @@ def _derive_again(
     revise(table, theirs(table.stored(since)), wanted)
 
 
-def vault_changes(before: dict[VaultSpec, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """The rows that were 'removed', 'added' or 'changed' since some vault tables were read."""
+def vault_changes(before: dict[VaultSpec, list[str]], warehouse: Warehouse) -> DataFrame:
+    """The rows that were 'removed', 'added' or 'changed' since vault tables had some `folders`.
+
+    Folders never change, so those that a table still has are not opened.
+    """
 
     def compare(spec: VaultSpec) -> DataFrame:
+        table = warehouse.table(spec)
+        former, current = set(before[spec]), set(table.folders())
+        sides = (
+            table.read_folders(sorted(folders)).where(spec.visibility).select(*spec.columns)
+            for folders in (former - current, current - former)
+        )
         old, new = (
             rows.selectExpr(f"{spec.hash_key} as hash_key", "load_date", f"struct(*) as {name}")
-            for name, rows in (("old", before[spec]), ("new", warehouse.read(spec)))
+            for name, rows in zip(("old", "new"), _of_differing_keys(spec, *sides), strict=True)
         )
         change = "if(new is null, 'removed', if(old is null, 'added', 'changed')) as change"
         return (
@@ -76,4 +87,15 @@ def vault_changes(before: dict[VaultSpec, DataFrame], warehouse: Warehouse) -> D
             .selectExpr(f"'{spec.name}' as table_name", "hash_key", "load_date", change)
         )
 
-    return reduce(DataFrame.union, map(compare, before))
+    return reduce(DataFrame.union, side_by_side(warehouse.spark, compare, before))
+
+
+def _of_differing_keys(spec: VaultSpec, old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Both sides cut down to about the keys whose rows differ, by shuffling only fingerprints."""
+    if is_small(old.union(new)):
+        return [old, new]
+    key, row = F.xxhash64(spec.hash_key).alias("_key"), fingerprint(*spec.columns).alias("_row")
+    marks = old.select(key, row, F.lit(-1).alias("sign")).union(new.select(key, row, F.lit(1)))
+    balances = marks.groupBy("_key", "_row").agg(F.sum("sign").alias("balance"))
+    differing = narrowing(materialize(balances.where("balance != 0").select("_key")))
+    return [differing(rows.select("*", key)).drop("_key") for rows in (old, new)]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import compact_key, restored_key
 from strongroom.ingest.raw import to_raw_rows
 from strongroom.marts.anomalies import owned_anomalies
+from strongroom.operators.merge import exchange
+from strongroom.plans.rollback import vault_changes
 from strongroom.quality.checks import Report, Unique
 from strongroom.schema import HASH_KEYS
 from strongroom.sources.scratch import materialize
@@ -67,3 +69,18 @@ def test_only_the_links_of_anomalies_are_shuffled(spark, no_broadcast):
         assert rows_of(owned, "transaction_id") == [("7",)]
 
     assert shuffled_bytes(spark, find) < 5 * PAYMENTS
+
+
+def test_a_correction_and_its_report_shuffle_no_rows_that_stay(spark, warehouse, no_broadcast):
+    link = warehouse.store(LINK_TRANSACTION, LINK_TRANSACTION.sightings(many_payments(spark)))
+    before, rows = {LINK_TRANSACTION: link.folders()}, link.read()
+    altered = rows.where("transaction_id = '2'").withColumn("account_hash_key", F.lit(None))
+    added = LINK_TRANSACTION.sightings(raw_frame(spark, raw_row()))
+
+    def correct():
+        exchange(link, rows.where("transaction_id in ('1', '2')"), altered.unionByName(added))
+        changes = dict(rows_of(vault_changes(before, warehouse), "hash_key", "change"))
+        assert changes == {md5("1"): "removed", md5("2"): "changed", md5("T1"): "added"}
+
+    assert shuffled_bytes(spark, correct) < 80 * PAYMENTS
+    assert link.read().count() == PAYMENTS
