@@ -8,6 +8,7 @@ months. Of a rescan, only the keys with news are shuffled with all their columns
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from strongroom.operators.joins import narrowing, skew_join
 from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
 from strongroom.operators.size import is_small
+from strongroom.operators.skew import in_one_shuffle
 from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.model import HUBS, LINKS, SATELLITES, VaultSpec
+from strongroom.vault.model import HUBS, LINKS, SATELLITES, Satellite, VaultSpec
 
 
 def earliest_load(rows: DataFrame) -> datetime | None:
@@ -54,16 +56,26 @@ def merge(
     if not (is_newest or spec.recurs or is_small(raw)):
         concerned = narrowing(_keys_with_news(spec, concerned(recent), spec.sightings(raw)))
         raw = concerned(spec.keyed(raw))
-    incoming, settled = spec.sightings(raw), concerned(table.stored(until=start))
-
-    def unless_settled(winners: DataFrame) -> DataFrame:
-        return spec.to_stored(winners.join(settled, list(spec.identity), "left_anti"))
 
+    # A settled row has no `is_new`. It takes part only to rule out the others of its identity.
+    sides = [
+        spec.sightings(raw).withColumn("is_new", F.lit(True)),
+        concerned(table.stored(until=start)).select(*spec.identity),
+        (recent.limit(0) if is_newest else concerned(recent)).select(
+            *spec.columns, F.lit(False).alias("is_new"), _standing(spec).alias("standing")
+        ),
+    ]
+    rivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+    contest = partial(_contest, spec, stored_wins_ties=stored_wins_ties)
+    if isinstance(spec, Satellite) and not is_small(raw):
+        keys = spec.hash_keys_in(raw).union(concerned(table.stored().select(spec.hash_key)))
+        winners = in_one_shuffle(rivals, [spec.hash_key], contest, like=keys)
+    else:
+        winners = contest(rivals)
     if is_newest:
-        table.append(unless_settled(spec.converge(incoming)))
+        table.append(winners)
     else:
-        winners = _contest(spec, concerned(recent), incoming, stored_wins_ties)
-        _store_changes(table, unless_settled(winners))
+        _store_changes(table, winners)
     consolidate(table)
 
 
@@ -87,21 +99,17 @@ def _standing(spec: VaultSpec) -> Column:
     return F.struct("load_date", *(spec.file_columns.keys() - spec.columns.keys()))
 
 
-def _contest(
-    spec: VaultSpec, stored: DataFrame, incoming: DataFrame, stored_wins_ties: bool
-) -> DataFrame:
-    """The first of all sightings, whether it `is_new`, and the `former` standing of the stored."""
-    holders = stored.select(
-        *spec.columns, F.lit(False).alias("is_new"), _standing(spec).alias("standing")
-    )
-    challengers = incoming.withColumn("is_new", F.lit(True))
+def _contest(spec: VaultSpec, rivals: DataFrame, stored_wins_ties: bool) -> DataFrame:
+    """Each unsettled first sighting, whether it `is_new`, and the stored's `former` standing."""
     ties = ["is_new", *spec.ties] if stored_wins_ties else [*spec.ties, "is_new"]
-    return first_per_key(
-        holders.unionByName(challengers, allowMissingColumns=True),
+    firsts = first_per_key(
+        rivals,
         key=spec.identity,
         order=["load_date", *ties],
         former=F.min("standing"),
-    ).drop("standing")
+        is_settled=F.bool_or(F.isnull("is_new")),
+    )
+    return spec.to_stored(firsts.where("not is_settled").drop("standing", "is_settled"))
 
 
 @scratch_scope()

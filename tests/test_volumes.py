@@ -84,3 +84,11 @@ def test_a_correction_and_its_report_shuffle_no_rows_that_stay(spark, warehouse,
 
     assert shuffled_bytes(spark, correct) < 80 * PAYMENTS
     assert link.read().count() == PAYMENTS
+
+
+def test_newer_versions_are_shuffled_once(spark, warehouse, no_broadcast):
+    satellite, known = warehouse.table(SAT_TRANSACTION), many_payments(spark, after=100)
+    merge(satellite, known)
+    later = many_payments(spark).withColumn("load_date", F.expr("load_date + interval 1 day"))
+    assert shuffled_bytes(spark, lambda: merge(satellite, later)) < 80 * PAYMENTS
+    assert_same_rows(satellite.read(), SAT_TRANSACTION.derive(known.union(later)))
