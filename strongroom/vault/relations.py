@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import hash_key
+from strongroom.functions.hashing import compact_key, hash_key, restored_key
 from strongroom.functions.text import trimmed_lower
 from strongroom.operators.joins import skew_join
 from strongroom.operators.pick import first_per_key
+from strongroom.operators.size import with_true_size
 from strongroom.schema import HASH_KEYS, typed
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import TableSpec
@@ -22,6 +23,7 @@ from strongroom.vault.model import (
     SAT_CUSTOMER,
     SAT_TRANSACTION,
     Satellite,
+    VaultSpec,
 )
 
 _BRIDGE_KEY = ("customer_hash_key", "account_hash_key", "merchant_hash_key")
@@ -75,21 +77,30 @@ def who_pays_whom(link: DataFrame, hubs: Iterable[DataFrame]) -> DataFrame:
 def link_overview(warehouse: Warehouse) -> DataFrame:
     """Each stored link with its parties by name and the lengths of the histories attached to it."""
 
+    def keyed(spec: VaultSpec, *columns: Column | str) -> DataFrame:
+        return warehouse.read(spec).select(compact_key(spec.hash_key), *columns)
+
     def version_counts(satellite: Satellite, name: str) -> DataFrame:
-        return warehouse.read(satellite).groupBy(satellite.hash_key).agg(F.count("*").alias(name))
+        return keyed(satellite).groupBy(satellite.hash_key).agg(F.count("*").alias(name))
 
+    # The links are shuffled at most once per key, and leave each party's key behind as they go.
+    customers = keyed(HUB_CUSTOMER, "customer_id").join(
+        version_counts(SAT_CUSTOMER, "customer_versions"), "customer_hash_key", "full"
+    )
     lookups = [
-        warehouse.read(HUB_CUSTOMER).select("customer_hash_key", "customer_id"),
-        warehouse.read(HUB_ACCOUNT).select("account_hash_key", "account_id"),
-        warehouse.read(HUB_MERCHANT).select("merchant_hash_key", "merchant_name"),
+        keyed(HUB_MERCHANT, "merchant_name"),
+        with_true_size(customers),
+        keyed(HUB_ACCOUNT, "account_id"),
         version_counts(SAT_TRANSACTION, "transaction_versions"),
-        version_counts(SAT_CUSTOMER, "customer_versions"),
     ]
-    links = warehouse.read(LINK_TRANSACTION).select("link_hash_key", "transaction_id", *PARTIES)
-    named = links
+    named = links = keyed(LINK_TRANSACTION, "transaction_id", *map(compact_key, PARTIES))
     for lookup in lookups:
         named = skew_join(named, lookup, lookup.columns[:1], "left", like=links)
-    return named.select("link_hash_key", "transaction_id", *(each.columns[1] for each in lookups))
+    return named.select(
+        restored_key("link_hash_key"),
+        *("transaction_id", "customer_id", "account_id", "merchant_name"),
+        *("transaction_versions", "customer_versions"),
+    )
 
 
 def master_spellings(raw: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from strongroom.plans.rollback import vault_changes
 from strongroom.quality.checks import Report, Unique
 from strongroom.schema import HASH_KEYS
 from strongroom.sources.scratch import materialize
-from strongroom.vault.load import merge
+from strongroom.vault.load import load_vault, merge
 from strongroom.vault.model import LINK_TRANSACTION, SAT_TRANSACTION
+from strongroom.vault.relations import link_overview
 from tests.support import (
     assert_same_rows,
     frame,
@@ -92,3 +93,14 @@ def test_newer_versions_are_shuffled_once(spark, warehouse, no_broadcast):
     later = many_payments(spark).withColumn("load_date", F.expr("load_date + interval 1 day"))
     assert shuffled_bytes(spark, lambda: merge(satellite, later)) < 80 * PAYMENTS
     assert_same_rows(satellite.read(), SAT_TRANSACTION.derive(known.union(later)))
+
+
+def test_the_overview_shuffles_the_links_once_per_key(spark, warehouse):
+    load_vault(warehouse, raw_frame(spark, raw_row(), raw_row(transaction_id="T2", account_id=None)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        overview = link_overview(warehouse)
+        assert plan_of(overview).count(") SortMergeJoin") == 4
+        assert set(rows_of(overview)) == {
+            (md5("T1"), "T1", "C1", "A1", "Corner Shop", 1, 1),
+            (md5("T2"), "T2", "C1", None, "Corner Shop", 1, 1),
+        }
