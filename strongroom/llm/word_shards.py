@@ -69,7 +69,7 @@ class Layout:
             order,
             (total or 0) // shard_ngrams + 1,
             hot["key"].to_numpy().view(np.uint64),
-            np.append(START, common["key"].to_numpy()).view(np.uint64),
+            np.append([START, END], common["key"].to_numpy()).view(np.uint64),
         )
 
     def is_hot(self, keys: np.ndarray) -> np.ndarray:
