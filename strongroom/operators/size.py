@@ -6,6 +6,7 @@ from strongroom.sources.scratch import materialize
 
 # Spark puts one column of compressed files at a few bytes per row; a hash table takes a hundred.
 _KEY_INFLATION = 32
+_BYTES_PER_KEY = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -28,7 +29,10 @@ def is_small(rows: DataFrame) -> bool:
 
 def are_few(keys: DataFrame) -> bool:
     """Whether a column of keys is within the broadcast limit even as the driver's hash table."""
-    return estimated_bytes(keys) * _KEY_INFLATION <= broadcast_limit(keys.sparkSession)
+    estimate, limit = estimated_bytes(keys), broadcast_limit(keys.sparkSession)
+    if estimate * _KEY_INFLATION <= limit:
+        return True
+    return estimate <= limit and keys.count() * _BYTES_PER_KEY <= limit
 
 
 def with_true_size(rows: DataFrame) -> DataFrame:
