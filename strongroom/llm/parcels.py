@@ -1,11 +1,14 @@
 """Records of a few whole numbers, bundled into one Spark row per sender and receiver.
 
 A row of its own would cost such a record several times its size in a shuffle, and more time than
-all the arithmetic on it. In a parcel each number takes 1, 2, 4 or 8 bytes, and two bits say which.
+all the arithmetic on it. A parcel holds the `widths` of its numbers in bits, which compress well,
+and apart from those their `digits` after the leading one, which hardly would.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,46 +18,60 @@ from strongroom.llm.words import as_numpy, running_total
 
 PARCEL = "kind bigint, origin bigint, address bigint, widths binary, digits binary"
 
-# The bytes and the bits that a number uses, by its two bits; and the four such pairs in a byte.
-_USED = (np.arange(8) < 1 << np.arange(4)[:, None]).view("<u8").ravel()
-_MASKS = _USED * 0xFF
-_POWERS_OF_FOUR = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.uint8).view("<u4")
+# Added to the width of a number that is sent as a quotient.
+_DIVIDED = np.uint8(128)
 
 
 @dataclass(frozen=True)
 class Records:
-    """A `kind` of record with some `fields`. If the first is `rising`, only its steps are sent."""
+    """A `kind` of record with some `fields`. If the first is `rising`, only its steps are sent.
+
+    Of a number that leaves its address when divided by `modulus`, only the quotient is sent.
+    """
 
     kind: int
     fields: int
     rising: bool = False
+    modulus: int | None = None
 
     def pack(self, origin: int, addresses: np.ndarray, fields: Sequence[np.ndarray]) -> pa.Table:
         """One parcel for each of the records' addresses, in which they keep their order."""
         narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
-        addresses = addresses[order].astype(np.int64)
+        addresses = narrow.take(order).astype(np.int64)
         firsts = np.flatnonzero(np.diff(addresses, prepend=-1))
         bounds = np.append(firsts, len(order))
-        values = np.empty((len(order), self.fields), "<u8")
-        for place, field in enumerate(fields):
-            values[:, place] = field[order]
-        if self.rising:
-            before = np.roll(values[:, 0], 1)
-            before[firsts] = 0
-            values[:, 0] -= before
-
-        powers = (values > 0xFF).view(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFFFF)
-        fours = np.pad(powers, ((0, 0), (0, -self.fields % 4))).view("<u4")
-        widths = (fours | fours >> 6 | fours >> 12 | fours >> 18).astype(np.uint8)
-        digits = values.view(np.uint8).ravel().compress(_USED.take(powers).view(bool).ravel())
-        ends = running_total(1 << powers.ravel())[bounds * self.fields]
+        values = [field.take(order).astype(np.uint64, copy=False) for field in fields]
+        widths = np.zeros((self.fields, len(order)), np.uint8)
+        for place, (numbers, width) in enumerate(zip(values, widths, strict=True)):
+            if self.rising and place == 0:
+                before = np.roll(numbers, 1)
+                before[firsts] = 0
+                numbers -= before
+            elif self.modulus:
+                quotients = numbers // self.modulus
+                divided = numbers - quotients * self.modulus == addresses.view(np.uint64)
+                numbers -= (numbers - quotients) * divided
+                width += divided * _DIVIDED
+            width += _bit_lengths(numbers)
+
+        lengths = _digit_counts(widths)
+        positions = _positions(lengths, bounds)
+        ends, positions = positions[bounds] >> 3, positions[:-1]
+        digits = np.zeros(ends[-1] // 8 + 2, "<u8")
+        for numbers, length in zip(values, lengths):
+            numbers &= ~(np.uint64(1) << length)
+            cells, shifts = positions >> 6, positions.astype(np.uint8) & 63
+            np.add.at(digits, cells, numbers << shifts)
+            np.add.at(digits[1:], cells, numbers >> 64 - shifts)
+            positions += length
+        compressed = [_compress(widths[:, first:after]) for first, after in pairwise(bounds)]
         return pa.table(
             {
                 "kind": np.full(len(firsts), self.kind, np.int64),
                 "origin": np.full(len(firsts), origin, np.int64),
                 "address": addresses[firsts],
-                "widths": _cut(widths.ravel(), bounds * self._width_bytes),
+                "widths": pa.array(compressed, pa.binary()),
                 "digits": _cut(digits, ends),
             }
         )
@@ -66,27 +83,69 @@ class Records:
     def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The origin of each record of this kind, in ascending order, and an array per field."""
         own = self.among(parcels).sort_by("origin")
-        sizes = pc.binary_length(own["widths"]).to_numpy() // self._width_bytes
-        powers = _POWERS_OF_FOUR.take(_joined(own["widths"])).view(np.uint8)
-        powers = powers.reshape(-1, 4 * self._width_bytes)[:, : self.fields].ravel()
-        digits = np.append(_joined(own["digits"]), np.zeros(8, np.uint8))
-        eights = np.ndarray(len(digits) - 7, "<u8", digits, strides=1)
-        values = eights[running_total(1 << powers)[:-1]] & _MASKS[powers]
-        fields = np.ascontiguousarray(values.reshape(-1, self.fields).T)
-        if self.rising:
-            totals = running_total(fields[0].view(np.int64))
-            fields[0] = totals[1:] - np.repeat(totals[running_total(sizes)[:-1]], sizes)
+        parts = [_decompress(each).reshape(self.fields, -1) for each in as_numpy(own["widths"])]
+        sizes = np.array([part.shape[1] for part in parts], np.int64)
+        widths = np.hstack([np.empty((self.fields, 0), np.uint8), *parts])
+        lengths, bounds = _digit_counts(widths), running_total(sizes)
+        positions = _positions(lengths, bounds)[:-1]
+        joined = b"".join([*as_numpy(own["digits"]), bytes(16)])
+        digits = np.frombuffer(joined, "<u8", len(joined) // 8)
+
+        fields = np.empty(widths.shape, np.uint64)
+        for place, (numbers, width, length) in enumerate(zip(fields, widths, lengths)):
+            cells, shifts = positions >> 6, positions.astype(np.uint8) & 63
+            np.right_shift(digits.take(cells), shifts, out=numbers)
+            numbers |= digits[1:].take(cells) << 64 - shifts
+            numbers &= (np.uint64(1) << length) - 1
+            numbers |= np.uint64(1) << (width & ~_DIVIDED) - 1
+            positions += length
+            if self.rising and place == 0:
+                totals = running_total(numbers.view(np.int64))
+                numbers[:] = totals[1:] - np.repeat(totals[bounds[:-1]], sizes)
+            elif self.modulus:
+                addresses = np.repeat(own["address"].to_numpy().view(np.uint64), sizes)
+                numbers += (numbers * (self.modulus - 1) + addresses) * (width >= _DIVIDED)
         return np.repeat(own["origin"].to_numpy(), sizes), fields
 
-    @property
-    def _width_bytes(self) -> int:
-        return (self.fields + 3) // 4
+
+def sent_to(parcels: pa.Table, address: int) -> pa.Table:
+    """The parcels for one address."""
+    return parcels.filter(pc.equal(parcels["address"], address))
+
+
+def by_address(parcels: pa.Table) -> Iterator[pa.Table]:
+    """The parcels for one address after another."""
+    return (sent_to(parcels, address) for address in parcels["address"].unique().to_pylist())
+
+
+def _bit_lengths(numbers: np.ndarray) -> np.ndarray:
+    # With the bit after the leading one cleared, rounding cannot reach the next power of two.
+    exponents = (numbers & ~(numbers >> 1)).astype(np.float32).view(np.uint32) >> 23
+    return np.maximum(exponents.astype(np.uint8), 126) - 126
+
+
+def _digit_counts(widths: np.ndarray) -> np.ndarray:
+    return np.maximum(widths & ~_DIVIDED, 1) - 1
+
+
+def _positions(lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bit at which each record's digits begin, and the end. Parcels begin at whole bytes."""
+    steps = lengths.sum(axis=0, dtype=np.uint16).astype(np.int64)
+    steps[bounds[1:] - 1] += -np.add.reduceat(steps, bounds[:-1]) % 8
+    return running_total(steps)
+
+
+def _compress(widths: np.ndarray) -> bytes:
+    """Each field makes a block, and so gets a code of its own."""
+    coder = zlib.compressobj(wbits=-zlib.MAX_WBITS, strategy=zlib.Z_HUFFMAN_ONLY)
+    blocks = [coder.compress(field) + coder.flush(zlib.Z_BLOCK) for field in widths]
+    return b"".join([*blocks, coder.flush()])
+
+
+def _decompress(widths: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(widths, -zlib.MAX_WBITS), np.uint8)
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
-
-
-def _joined(pieces: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(as_numpy(pieces)), np.uint8)

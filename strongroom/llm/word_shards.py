@@ -2,16 +2,17 @@
 
 An n-gram goes to the shard of its last word but one. There it meets all that Kneser-Ney smoothing
 needs beyond single words: its copies, and the n-grams with the same ending or the same context.
-Where that word is too frequent for one shard, ever longer endings decide instead. An ending that is
-too frequent itself is called spread, as is a single word of that frequency.
+Where that word is too frequent for one shard, the last word decides instead, and after that ever
+longer endings. An ending that is too frequent itself is called spread, as is a single word of that
+frequency.
 
 Tokens and keys are 64-bit hashes, and the tokens of an n-gram are listed from the last backwards.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.batches import summarize_texts
 from strongroom.llm.ngram_model import most_used_and_rest
 from strongroom.llm.vocabulary import END, START
-from strongroom.llm.words import Pieces, as_numpy, hash_strings, running_total, split_words
+from strongroom.llm.words import Pieces, as_numpy, running_total, split_words
 from strongroom.sources.scratch import materialize, scratch_scope
 
 # A task needs about 300 bytes for each.
@@ -65,48 +66,59 @@ class Layout:
         hot = counts.where(f"length > 0 and uses > {shard_ngrams // 4}").toArrow()
         words, _ = most_used_and_rest(counts.where("length = 1").drop("length"), max_common)
         common = words.toArrow().sort_by([("uses", "descending")])
+        hot_keys = hot["key"].to_numpy()
+        # No n-gram ends in the start of a text, but there are as many starts as ends.
+        if END in hot_keys:
+            hot_keys = np.append(hot_keys, START)
         return cls(
             order,
             (total or 0) // shard_ngrams + 1,
-            hot["key"].to_numpy().view(np.uint64),
-            np.append([START, END], common["key"].to_numpy()).view(np.uint64),
+            hot_keys.view(np.uint64),
+            np.append(np.arange(END + 1), common["key"].to_numpy()).view(np.uint64),
         )
 
     def is_hot(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key is among the hot ones."""
-        return as_numpy(pc.is_in(pa.array(keys), pa.array(self.hot)))
+        found = self._may_be_hot.take(keys.astype(np.uint16))
+        places = np.flatnonzero(found)
+        found[places] = as_numpy(pc.is_in(pa.array(keys.take(places)), pa.array(self.hot)))
+        return found
 
     def is_spread(self, tokens: np.ndarray) -> np.ndarray:
         """Whether each n-gram is spread. If it is, so are its shorter endings."""
         places = np.flatnonzero(self.is_hot(tokens[0]))
-        likely = tokens[:, places]
-        keys = [*likely[1:2], *accumulate(likely, mix)]
+        if len(tokens) > 1:
+            places = places.compress(self.is_hot(tokens[1].take(places)))
+        keys = accumulate(tokens.take(places, axis=1), mix)
         spread = np.zeros(tokens.shape[1], bool)
         spread[places] = np.logical_and.reduce([self.is_hot(key) for key in keys])
         return spread
 
-    def homes(self, tokens: np.ndarray, seed: int) -> np.ndarray:
-        """The shard of each n-gram."""
-        deciding = np.arange(tokens.shape[1], dtype=np.uint64) + np.uint64(seed)
-        places, keys = np.arange(tokens.shape[1]), tokens[0]
+    def homes(self, short: np.ndarray, seed: int) -> np.ndarray:
+        """The shard of each n-gram, from its tokens as they travel."""
+        deciding, places = short[min(1, self.order - 1)].copy(), np.arange(short.shape[1])
         if self.order > 1:
-            hot = self.is_hot(tokens[1])
-            deciding, places, keys = np.where(hot, deciding, tokens[1]), places[hot], keys[hot]
+            places = np.flatnonzero(self.is_hot(self.restore(deciding)))
+            deciding[places] = last = short[0].take(places)
+            places = places.compress(self.is_hot(self.restore(last)))
         for length in range(2, self.order + 1):
-            keys = mix(keys, tokens[length - 1, places])
-            spread = self.is_spread(tokens[:length, places])
-            deciding[places[~spread]] = keys[~spread]
-            places, keys = places[spread], keys[spread]
+            tokens = self.restore(short[:length].take(places, axis=1))
+            deciding[places] = reduce(mix, tokens)
+            places = places.compress(self.is_spread(tokens))
+        deciding[places] = mix(places.view(np.uint64), np.uint64(seed))
         return self.shard_of(deciding)
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard to which each key leads."""
-        return mix(keys, np.uint64(0)) % np.uint64(self.shards)
+        """The shard to which each key or short token leads: a remainder, which need not travel."""
+        return keys % np.uint64(self.shards)
 
     def shorten(self, tokens: np.ndarray) -> np.ndarray:
         """Tokens as they travel."""
         ranks, ascending = self._ascending
-        places = np.minimum(np.searchsorted(ascending, tokens), len(ranks) - 1)
+        # Tokens in roughly ascending order keep the binary search within the processor's cache.
+        order = np.argsort((tokens >> 48).astype(np.uint16), kind="stable")
+        places = np.empty(len(tokens), np.int64)
+        places[order] = np.minimum(np.searchsorted(ascending, tokens[order]), len(ranks) - 1)
         return np.where(ascending[places] == tokens, ranks[places], tokens)
 
     def restore(self, short: np.ndarray) -> np.ndarray:
@@ -114,6 +126,11 @@ class Layout:
         listed = self.common.take(short.view(np.int64), mode="clip")
         return np.where(short < len(self.common), listed, short)
 
+    @cached_property
+    def _may_be_hot(self) -> np.ndarray:
+        """By the last 16 bits of a key, which rule out most keys at little cost."""
+        return np.bincount(self.hot.astype(np.uint16), minlength=1 << 16) > 0
+
     @cached_property
     def _ascending(self) -> tuple[np.ndarray, np.ndarray]:
         ranks = np.argsort(self.common)
@@ -122,15 +139,17 @@ class Layout:
 
 def cut(words: Pieces, order: int, layout: Layout | None = None) -> np.ndarray:
     """The tokens of the n-grams that end at each word and text end, shortened by any `layout`."""
-    known = np.append(hash_strings(words.distinct), np.array([START, END], np.uint64))
+    known = np.append(words.hashes, np.array([START, END], np.uint64))
     if layout is not None:
         known = layout.shorten(known)
     start, end = known[-2:]
-    tokens = [np.insert(known[words.codes], words.offsets[1:], end)]
-    for _ in range(1, order):
-        tokens.append(np.roll(tokens[-1], 1))
-        tokens[-1][running_total(words.counts + 1)[:-1]] = start
-    return np.stack(tokens)
+    bounds = running_total(words.counts + 1)
+    tokens = np.empty((order, bounds[-1]), np.uint64)
+    tokens[0] = np.insert(known.take(words.codes), words.offsets[1:], end)
+    for later, earlier in pairwise(tokens):
+        earlier[1:] = later[:-1]
+        earlier[bounds[:-1]] = start
+    return tokens
 
 
 def mix(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:

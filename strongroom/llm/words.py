@@ -32,6 +32,11 @@ class Pieces:
         """The text that each piece belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each of the `distinct` pieces."""
+        return hash_strings(self.distinct)
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum over one integer or flag per piece."""
         return np.diff(running_total(values)[self.offsets])
@@ -82,7 +87,7 @@ def number_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def min_hashes(words: Pieces) -> np.ndarray:
     """Each text's least hash of two adjacent words. Copies share it, and most near copies do."""
-    hashes = hash_strings(words.distinct)[words.codes]
+    hashes = words.hashes.take(words.codes)
     filled = words.counts > 0
     firsts = words.offsets[:-1][filled]
     before = np.roll(hashes, 1)

@@ -65,6 +65,14 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished queries, before a step that needs the disk.
+
+    It does so once their plans are garbage collected, which may otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 

@@ -176,6 +176,13 @@ def test_no_word_or_passage_overfills_a_shard(spark):
     assert max(Counter(homes.tolist()).values()) < 2 * 200
 
 
+def test_the_starts_of_many_texts_do_not_overfill_a_shard(spark):
+    texts = [f"a{n} b{n}" for n in range(1000)]
+    layout = Layout.of(documents(spark, enumerate(texts)), 3, 100, shard_ngrams=200)
+    homes = layout.homes(cut(split_words(pa.array(texts)), 3), seed=1)
+    assert max(Counter(homes.tolist()).values()) < 2 * 200
+
+
 def test_parcels_give_back_numbers_of_every_width():
     numbers = np.array([0, 255, 256, 2**16, 2**32 - 1, 2**32, 2**64 - 1], np.uint64)
     fields, records = [numbers, *[numbers[::-1]] * 4], Records(1, 5, rising=True)
@@ -183,6 +190,15 @@ def test_parcels_give_back_numbers_of_every_width():
     assert np.array_equal(found, fields) and origins.tolist() == [9] * 7
 
 
+@pytest.mark.parametrize("modulus", [None, 1, 3, 1000])
+def test_parcels_give_back_numbers_around_every_power_of_two(modulus):
+    edges = [(2**bits + step) % 2**64 for bits in range(65) for step in (-1, 0, 1)]
+    numbers = np.array(sorted(edges, key=lambda number: number % (modulus or 7)), np.uint64)
+    fields, records = [numbers, numbers[::-1]], Records(1, 2, modulus=modulus)
+    _, found = records.unpack(records.pack(0, numbers % (modulus or 7), fields))
+    assert np.array_equal(found, fields)
+
+
 def test_scoring_shuffles_few_bytes_per_word(spark):
     # Made-up texts in which hardly any two words follow each other twice.
     numbers = np.random.default_rng(0).integers(3000, size=(200, 1000))
@@ -192,6 +208,17 @@ def test_scoring_shuffles_few_bytes_per_word(spark):
     assert shuffled < 12 * numbers.size
 
 
+def test_scoring_in_many_shards_shuffles_few_bytes_per_word(spark):
+    # Made-up texts in which, as in prose, a word's frequency falls with its rank.
+    numbers = (5000 ** np.random.default_rng(0).random((2000, 500))).astype(int)
+    docs = documents(spark, enumerate(" ".join(map(str, text)) for text in numbers)).coalesce(2)
+    target = documents(spark, [(1, "1 2 3")])
+    shuffled = shuffled_bytes(
+        spark, lambda: cross_entropy_difference(docs, target, shard_ngrams=50_000).collect()
+    )
+    assert shuffled < 6 * numbers.size
+
+
 def test_empty_tables(spark):
     rows, nothing = [(1, prose(1)), (2, None)], documents(spark, [])
     no_target, no_documents = together(
