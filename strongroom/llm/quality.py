@@ -16,6 +16,7 @@ equal rows get equal verdicts. No rows give no rows.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from strongroom.llm.ngram_model import MAX_BROADCAST_ENTRIES, NgramModels, Ngram
 from strongroom.llm.tables import identity
 from strongroom.llm.vocabulary import Vocabulary
 from strongroom.llm.word_model import OTHER_MODEL, text_digest, word_losses
+from strongroom.llm.word_shards import distinct, mix
 from strongroom.llm.words import Pieces, min_hashes, number_pairs, split_lines
 from strongroom.operators.joins import skew_join
-from strongroom.sources.scratch import materialize
+from strongroom.sources.scratch import materialize, release_shuffles
 
 SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,6 +93,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     limit = rules.max_broadcast_entries
+    # This step needs the most disk, so it runs while nothing else is stored.
+    of_words = word_losses(docs, _half, {"loss": OTHER_MODEL}, rules.order, max_broadcast=limit)
+    release_shuffles(docs.sparkSession)
     shapes = Ngrams(Vocabulary.count(docs, rules.common_word_share), rules.order)
     of_shapes = NgramModels(shapes, shapes.count(docs, _half), limit)
     row, language = identity("text", "lang").alias("row"), F.struct("lang").alias("language")
@@ -104,7 +109,6 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | too_repetitive
     scored = materialize(scored.withColumn("base_failed", failed))
-    of_words = word_losses(docs, _half, {"loss": OTHER_MODEL}, rules.order, max_broadcast=limit)
     scored = materialize(skew_join(scored, of_words.drop("n_words"), ["digest"]).drop("digest"))
 
     chance = F.exp(rules.leeway / F.sqrt(words + 1))
@@ -157,12 +161,13 @@ def _counts(texts: pa.Array, words: Pieces) -> dict[str, np.ndarray]:
 
 def _in_repeated_window(words: Pieces) -> np.ndarray:
     """Whether each word lies in a five-word window that its text has more than once."""
-    # A word's number includes its text, so a window that spans two texts equals no other.
-    ones = number_pairs(words.owners, words.codes)
-    twos = number_pairs(ones[:-1], ones[1:])
-    fours = number_pairs(twos[:-2], twos[2:])
-    fives = number_pairs(fours[:-1], ones[4:])
-    starts = np.flatnonzero(np.bincount(fives)[fives] > 1)
-    covered = np.zeros(len(ones), bool)
+    owners = words.owners[:-4]
+    fields = [owners, *(words.codes[step : step + len(owners)] for step in range(5))]
+    # Hashes rule out most windows at little cost, and the others are compared word for word.
+    _, alike = distinct(reduce(mix, (field.astype(np.uint64) for field in fields)))
+    starts = np.flatnonzero((np.bincount(alike) > 1)[alike] & (owners == words.owners[4:]))
+    equal = reduce(number_pairs, (field[starts] for field in fields))
+    starts = starts[np.bincount(equal)[equal] > 1]
+    covered = np.zeros(len(words.codes), bool)
     covered[starts[:, None] + np.arange(5)] = True
     return covered

@@ -1,5 +1,6 @@
 """The closed vocabulary of a language model: frequent words, and shapes that stand for the rest."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,12 +36,17 @@ class Vocabulary:
     def count(cls, docs: DataFrame, min_share: float) -> "Vocabulary":
         """The words that occur twice or more and make up at least `min_share` of all in `text`.
 
-        There cannot be more than `1 / min_share` of them, however large the corpus.
+        There cannot be more than `1 / min_share` of them, however large the corpus. The choice is
+        exact, although rare words are never shuffled: a first pass skips a word in the batches of
+        which it has under half that share, which hides less than half of the count that it needs.
+        The words that reach the other half, `2 / min_share` at most, are then counted in full.
         """
-        partial = summarize_texts(docs, _word_counts, "word string, count bigint")
-        counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        (total,) = counts.agg(F.sum("count")).first()
-        frequent = counts.where(F.col("count") >= max(2, min_share * (total or 0)))
+        likely = materialize(_word_counts(docs, lambda _, uses: uses >= min_share / 2 * uses.sum()))
+        (total,) = likely.where("word is null").agg(F.sum("count")).first()
+        needed = max(2, min_share * (total or 0))
+        candidates = likely.dropna().where(F.col("count") >= needed / 2).toArrow()["word"]
+        counts = _word_counts(docs, lambda words, _: as_numpy(pc.is_in(words, candidates)))
+        frequent = counts.dropna().where(F.col("count") >= needed)
         return cls(tuple(sorted(frequent.toArrow()["word"].to_pylist())))
 
     @property
@@ -56,9 +62,20 @@ class Vocabulary:
         return np.where(places < 0, shapes, _FIRST_WORD + places)[words.codes]
 
 
-def _word_counts(texts: pa.Array) -> dict[str, object]:
-    words = split_words(texts)
-    return {"word": words.distinct, "count": np.bincount(words.codes)}
+def _word_counts(
+    docs: DataFrame, wanted: Callable[[pa.Array, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each `word` with its `count` in the batches where it is `wanted`; null has that of all."""
+
+    def tally(texts: pa.Array) -> dict[str, object]:
+        words = split_words(texts)
+        uses = np.bincount(words.codes)
+        chosen = wanted(words.distinct, uses)
+        listed = [words.distinct.filter(chosen), pa.nulls(1, words.distinct.type)]
+        return {"word": pa.concat_arrays(listed), "count": np.append(uses[chosen], uses.sum())}
+
+    partial = summarize_texts(docs, tally, "word string, count bigint")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

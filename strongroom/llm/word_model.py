@@ -304,13 +304,15 @@ def _probabilities(layout: Layout, levels: list[_Level], totals: pa.Table) -> np
             figures = _figures(contexts, counts, len(places), _CONTEXT_CLASSES)
             partial = np.flatnonzero(layout.is_hot(level.tokens[1, places]))
             figures[:, partial] = shared[1:, _places(keys[places[partial]], shared[0])]
+        del keys
         for model, own in zip(MODELS, np.split(figures, len(MODELS))):
             taken = np.array([0, *discounts(dict(enumerate(tally[model, 1:].tolist(), 1)))])
             # A context that was never seen passes the shorter probability on as it is.
             total, unseen = np.maximum(own[0], 1), own[0] == 0
             freed = sum(map(np.multiply, taken[1:], own[1:])) + unseen
-            kept = counts[model] - taken.take(counts[model], mode="clip")
-            found[model] = (kept + freed[contexts] * found[model]) / total[contexts]
+            found[model] *= freed[contexts]
+            found[model] += counts[model] - taken.take(counts[model], mode="clip")
+            found[model] /= total[contexts]
     return found
 
 

@@ -173,8 +173,9 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order, ordered = order[exact], ordered[exact]
     is_first = np.ones(len(keys), bool)
     is_first[1:] = ordered[1:] != ordered[:-1]
-    codes = np.empty(len(keys), np.int64)
-    codes[order] = np.cumsum(is_first) - 1
+    del ordered
+    codes = np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_first, dtype=np.int32) - 1
     return order.compress(is_first), codes
 
 

@@ -2,10 +2,12 @@ import random
 from collections import Counter
 from statistics import median
 
+import numpy as np
 import pytest
 
 from strongroom.llm.jobs import quality_verdicts
 from strongroom.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality
+from strongroom.llm.vocabulary import Vocabulary
 from tests.llm.support import (
     CLASHING_NAMES,
     bag,
@@ -17,6 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import shuffled_bytes
 
 FIGURES = ("doc_id", "n_words", *COUNTS, "base_failed")
 
@@ -114,6 +117,24 @@ def test_garbled_rare_words_are_rejected_in_a_small_language(spark):
         assert [row[name] for row in joined] == pytest.approx([row[name] for row in verdicts])
 
 
+def test_common_words_are_found_without_shuffling_the_rare_ones(spark):
+    # Made-up texts in which every other word occurs only once.
+    numbers = np.random.default_rng(0).permutation(200_000).reshape(200, -1)
+    docs = documents(spark, enumerate(" the ".join(map(str, text)) for text in numbers))
+    found = []
+    shuffled = shuffled_bytes(spark, lambda: found.append(Vocabulary.count(docs, 0.01)))
+    assert found == [Vocabulary(("the",))]
+    assert shuffled < numbers.size / 10
+
+
+def test_common_words_count_also_where_they_are_rare(spark):
+    # Made-up texts of 1,000 words, each in a partition of its own. A word needs 40 uses.
+    uses = [(34, 33), (2, 2), (2, 2), (2, 2)]
+    texts = ["yes " * yes + "no " * no + "the " * (1000 - yes - no) for yes, no in uses]
+    docs = spark.sparkContext.parallelize([(text,) for text in texts], 4).toDF("text string")
+    assert Vocabulary.count(docs, 0.01).words == ("the", "yes")
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert all(together(assess_quality(docs).isEmpty, lambda: drop_low_quality(docs).isEmpty()))
