@@ -31,7 +31,7 @@ from strongroom.llm.parcels import PARCEL, Records, by_address, sent_to
 from strongroom.llm.tables import whole_text
 from strongroom.llm.word_shards import SHARD_NGRAMS, Layout, cut, distinct, mix, sums_by
 from strongroom.llm.words import as_numpy, split_words
-from strongroom.sources.scratch import materialize, release_shuffles
+from strongroom.sources.scratch import materialize, transient_shuffles
 
 # A text can be scored by the model that has counted it, and by the one that has not.
 OWN_MODEL, OTHER_MODEL = 0, 1
@@ -84,11 +84,11 @@ def word_losses(
         raise ValueError(f"cannot hash {order}-grams")
     corpora = [docs, *(corpus for corpus, _ in also_counted)]
     all_texts = reduce(DataFrame.union, (corpus.select("text") for corpus in corpora))
-    found = Layout.of(all_texts, order, max_broadcast, shard_ngrams)
+    with transient_shuffles(docs.sparkSession):
+        found = Layout.of(all_texts, order, max_broadcast, shard_ngrams)
     layout, shards = docs.sparkSession.sparkContext.broadcast(found), found.shards
     bundles = max(shards // _BUNDLE_SHARDS, docs.sparkSession.sparkContext.defaultParallelism)
     names, judges = list(columns), list(columns.values())
-    release_shuffles(docs.sparkSession)
 
     def dealt(corpus: DataFrame, model_of: ModelChoice, is_scored: bool = False) -> DataFrame:
         # A retried task must form the same batches, since texts are known by their place in one.
@@ -119,7 +119,8 @@ def word_losses(
     )
     schema = ", ".join(["digest binary", "n_words bigint", *(f"{name} double" for name in names)])
     losses = delivered(sums).applyInArrow(lambda parcels: _mean_losses(parcels, names), schema)
-    return materialize(losses.distinct())
+    with transient_shuffles(docs.sparkSession):
+        return materialize(losses.distinct())
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,12 @@ _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
 _scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scope", default=None)
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session, the number of open `transient_shuffles` blocks and the setting before the first.
+_cleanups: dict[SparkSession, tuple[int, str | None]] = {}
+_cleanups_lock = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -65,12 +71,28 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished queries, before a step that needs the disk.
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query inside the block as soon as that query ends.
 
-    It does so once their plans are garbage collected, which may otherwise take half an hour.
+    Otherwise they stay until its plan is garbage collected, which may take half an hour. The
+    setting holds for the whole session, and is put back when the last thread leaves such a block.
     """
-    spark._jvm.System.gc()
+    with _cleanups_lock:
+        blocks, before = _cleanups.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP, None))
+        spark.conf.set(SHUFFLE_CLEANUP, True)
+        _cleanups[spark] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _cleanups_lock:
+            blocks, before = _cleanups.pop(spark)
+            if blocks > 1:
+                _cleanups[spark] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

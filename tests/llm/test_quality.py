@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import shuffled_bytes
+from tests.support import lasting_shuffle_files, shuffle_files, shuffled_bytes
 
 FIGURES = ("doc_id", "n_words", *COUNTS, "base_failed")
 
@@ -135,6 +135,19 @@ def test_common_words_count_also_where_they_are_rare(spark):
     assert Vocabulary.count(docs, 0.01).words == ("the", "yes")
 
 
+def test_word_model_frees_its_disk_before_the_shapes_are_counted(spark, monkeypatch):
+    count, earlier, left = Vocabulary.count, shuffle_files(spark), []
+
+    def watched(*arguments):
+        left.append(len(lasting_shuffle_files(spark, earlier)))
+        return count(*arguments)
+
+    monkeypatch.setattr(Vocabulary, "count", watched)
+    verdicts = assess_quality(documents(spark, [(seed, prose(seed)) for seed in range(20)]))
+    assert left == [0]
+    assert verdicts.count() == 20
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert all(together(assess_quality(docs).isEmpty, lambda: drop_low_quality(docs).isEmpty()))

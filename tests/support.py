@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import math
+import time
 import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -225,3 +226,17 @@ def dying_before_commit_to(table):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Versions, "publish", publish_or_die)
         yield
+
+
+def shuffle_files(spark) -> set[Path]:
+    """The shuffle files that a local application has on disk."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {file for root in disk.localDirsString() for file in Path(root).glob("*/shuffle_*.data")}
+
+
+def lasting_shuffle_files(spark, earlier: set[Path]) -> set[Path]:
+    """The shuffle files besides `earlier` that stay, given some seconds for removals under way."""
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files(spark) - earlier) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left

@@ -1,4 +1,5 @@
 import time
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,10 +12,25 @@ from strongroom.ingest.messages import encode
 from strongroom.operators.consolidate import seal
 from strongroom.schema import MESSAGE_COLUMNS, PAYMENT_FIELDS
 from strongroom.sources import versions
-from strongroom.sources.scratch import materialize, scratch_path, scratch_scope
+from strongroom.sources.scratch import (
+    SHUFFLE_CLEANUP,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    transient_shuffles,
+)
 from strongroom.sources.table import LOAD_MONTH, TableSpec
 from strongroom.sources.topic import FolderTopic, from_kafka_records, open_topic
-from tests.support import data_files, dying_before_commit_to, frame, record, rows_of, settings
+from tests.support import (
+    data_files,
+    dying_before_commit_to,
+    frame,
+    lasting_shuffle_files,
+    record,
+    rows_of,
+    settings,
+    shuffle_files,
+)
 
 NOTES = TableSpec(
     name="notes",
@@ -155,6 +171,32 @@ def test_scratch_space_lies_in_the_shared_folder_and_frees_only_its_own(spark, t
     assert data_files(tmp_path) == {tmp_path / "foreign.parquet"}
 
 
+def test_transient_shuffles_go_while_their_plan_is_held_and_others_stay(spark):
+    earlier, other = shuffle_files(spark), spark.range(10).repartition(2)
+    other.collect()
+    of_other = shuffle_files(spark) - earlier
+    rows = spark.range(100).repartition(3)
+    with transient_shuffles(spark):
+        stored = materialize(rows)
+    assert not lasting_shuffle_files(spark, earlier | of_other)
+    assert of_other and of_other <= shuffle_files(spark)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("chosen", [None, "false", "true"])
+def test_the_last_of_overlapping_blocks_puts_the_cleanup_setting_back(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(SHUFFLE_CLEANUP, chosen)
+    with pytest.raises(ZeroDivisionError), ExitStack() as first:
+        first.enter_context(transient_shuffles(session))
+        with transient_shuffles(session):
+            first.close()
+            assert session.conf.get(SHUFFLE_CLEANUP) == "true"
+            raise ZeroDivisionError
+    assert session.conf.get(SHUFFLE_CLEANUP, None) == chosen
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
