warehouse_sql_trace: stop rescanning an update for its data tests

Symptom: The data tests after each update scanned the new rows 21 times.
Evidence: Each of seven groups of key tests sized and built its own Bloom filter and then joined the new keys again, even when every test passed or the stored keys took less room than the update.
Fix: A filter is sized once per key, and used only on stored keys that outweigh the update. The exact join runs only if a test shows failures, so the same failures are reported.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2450 -> 1719 s, shuffle 7.83 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 16.14 -> 12.46 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8777 -> 6298 s, shuffle 50.30 -> 43.99 GB, spill 0.00 -> 0.00 GB, read 94.83 -> 74.38 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2280 -> 1746 s, shuffle 7.81 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 12.28 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strongroom.ingest.raw import read_raw_at
 from strongroom.marts.build import MARTS, build_marts
 from strongroom.marts.extracts import forget_extracts, update_marts
+from strongroom.operators.size import estimated_bytes
 from strongroom.quality.suites import check_warehouse
 from strongroom.schema import RAW_COLUMNS
 from strongroom.session import side_by_side
@@ -61,9 +62,13 @@ def _run_layer(warehouse: Warehouse, raw: DataFrame, layer: str, incremental: bo
         update_marts(warehouse, warehouse.read(STAGING))
     elif layer == "gold":
         build_marts(warehouse)
+    elif layer == "tests" and incremental:
+        staged = warehouse.read(STAGING)
+        # Stored keys that take less room than the new rows are not worth a filter.
+        report = check_warehouse(warehouse, touched_by=staged, narrow_above=estimated_bytes(staged))
+        report.raise_on_failure()
     elif layer == "tests":
-        touched_by = warehouse.read(STAGING) if incremental else None
-        check_warehouse(warehouse, touched_by=touched_by).raise_on_failure()
+        check_warehouse(warehouse).raise_on_failure()
     else:
         load_tables(warehouse, LAYER_TABLES[layer], warehouse.read(STAGING))
 
@@ -83,7 +88,7 @@ def catch_up(warehouse: Warehouse, raw: BatchTable) -> None:
 
     Made for a schedule. Going by batch rather than by load time, it opens no older raw file and
     misses no row that a slow writer or a backfill dated into the past. The tables end as after a
-    `refresh`, but marts and tests shuffle only what the new rows have to do with.
+    `refresh`, but what marts and tests shuffle follows the new rows and not the history.
     """
 
     def take_in(rows: DataFrame) -> None:

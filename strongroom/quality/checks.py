@@ -5,17 +5,17 @@ counts each key's rows per table. Nothing is joined, so neither repeated nor hot
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import compact_key
 from strongroom.operators.joins import narrowing
-from strongroom.operators.size import are_few
-from strongroom.session import side_by_side
+from strongroom.operators.size import are_few, estimated_bytes
+from strongroom.session import once, side_by_side
 
 
 class DataTestError(Exception):
@@ -85,11 +85,16 @@ Scopes = Mapping[str, DataFrame]
 class Report:
     """The outcome of some checks on named tables. Every check runs, whether or not others fail.
 
-    `scopes` can give, for a key's first column, exactly the values that are to be tested.
+    `scopes` can give, for a key's first column, exactly the values that are to be tested. Keys of
+    more than `narrow_above` bytes are cut down to about their scope before they are shuffled.
     """
 
     def __init__(
-        self, tables: Mapping[str, DataFrame], checks: Iterable[Check], scopes: Scopes | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        checks: Iterable[Check],
+        scopes: Scopes | None = None,
+        narrow_above: int = 0,
     ):
         groups = defaultdict(list)
         for check in checks:
@@ -97,6 +102,10 @@ class Report:
         if not groups:
             raise ValueError("no data test is selected")
         self._tables, self._groups, self._scopes = tables, list(groups.values()), scopes or {}
+        self._narrow_above = narrow_above
+        self._narrowings = {
+            column: once(partial(narrowing, scope)) for column, scope in self._scopes.items()
+        }
         self._spark = next(iter(tables.values())).sparkSession
 
     @cached_property
@@ -108,7 +117,7 @@ class Report:
     @cached_property
     def failures(self) -> dict[str, int]:
         """The number of failing rows of every test."""
-        parts = side_by_side(self._spark, lambda each: self._evaluate(each).collect(), self._groups)
+        parts = side_by_side(self._spark, self._collect_failures, self._groups)
         return {test.test_name: test.failures for part in parts for test in part}
 
     @property
@@ -121,12 +130,25 @@ class Report:
         if failed := [f"{name} ({rows} rows)" for name, rows in self.failures.items() if rows]:
             raise DataTestError(f"data tests failed: {', '.join(failed)}")
 
-    def _evaluate(self, group: Sequence[Check]) -> DataFrame:
+    def _collect_failures(self, group: Sequence[Check]) -> list[Row]:
+        """Keys beyond the scope can only add failures, so they are sorted out only if any show."""
+        tests = self._evaluate(group, exactly=False).collect()
+        is_scoped = isinstance(group[0], KeyCheck) and group[0].key[0] in self._scopes
+        if is_scoped and any(test.failures for test in tests):
+            return self._evaluate(group).collect()
+        return tests
+
+    def _evaluate(self, group: Sequence[Check], exactly: bool = True) -> DataFrame:
         if isinstance(group[0], RowRule):
             return _apply_rules(self._tables[group[0].table], group)
         names = sorted(set().union(*(check.tables() for check in group)))
         tables = {name: self._tables[name] for name in names}
-        return _check_key(tables, group, self._scopes.get(group[0].key[0]))
+        key = group[0].key
+        if key[0] not in self._scopes:
+            return _check_key(tables, group)
+        size = sum(estimated_bytes(rows.select(*key)) for rows in tables.values())
+        narrow = self._narrowings[key[0]]() if size > self._narrow_above else None
+        return _check_key(tables, group, narrow, self._scopes[key[0]] if exactly else None)
 
 
 def _apply_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -135,19 +157,20 @@ def _apply_rules(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
 
 
 def _check_key(
-    tables: Mapping[str, DataFrame], checks: Sequence[KeyCheck], scope: DataFrame | None
+    tables: Mapping[str, DataFrame],
+    checks: Sequence[KeyCheck],
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
     key = checks[0].key
     labelled = (rows.selectExpr(*key, f"'{name}' as _table") for name, rows in tables.items())
     keys = reduce(DataFrame.unionByName, labelled)
     per_table = (F.expr(f"count_if(_table = '{name}') as {name}") for name in tables)
-    if scope is None:
-        census = _compacted(keys).groupBy(*key).agg(*per_table)
-    else:
+    census = _compacted(narrow(keys) if narrow else keys).groupBy(*key).agg(*per_table)
+    if scope is not None:
         # Narrowing spares the shuffle, but lets other keys through if the scope is large.
-        roughly = _compacted(narrowing(scope)(keys)).groupBy(*key).agg(*per_table)
         exact = _compacted(scope).distinct().hint("broadcast" if are_few(scope) else "merge")
-        census = roughly.join(exact, key[0], "left_semi")
+        census = census.join(exact, key[0], "left_semi")
     counts = {check.name: (f"sum({check.table})", f"sum({check.failures()})") for check in checks}
     return _tally(census, counts)
 

@@ -69,11 +69,13 @@ def check_warehouse(
     warehouse: Warehouse,
     selection: Collection[str] | None = None,
     touched_by: DataFrame | None = None,
+    narrow_above: int = 0,
 ) -> Report:
     """Test that all keys are unique, vault keys are filled, and filled foreign keys resolve.
 
     `selection` limits the tests to those of some tables, given by name. `touched_by` limits them
     to the hash keys in some raw rows, which are all that loading those can have spoilt.
+    `narrow_above` is as for `Report`.
     """
     specs = (*VAULT_TABLES, *MARTS)
     owners = {spec.hash_key: spec for spec in (*HUBS, *LINKS)}
@@ -89,4 +91,4 @@ def check_warehouse(
     scopes = {}
     if touched_by is not None:
         scopes = {key: owner.hash_keys_in(touched_by) for key, owner in owners.items()}
-    return Report(dict(tables), _selected(checks, selection), scopes)
+    return Report(dict(tables), _selected(checks, selection), scopes, narrow_above)

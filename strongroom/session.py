@@ -1,8 +1,10 @@
 """Creating a Spark session and sharing it between independent jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -72,3 +74,14 @@ def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
             for item in items
         ]
     return [future.result() for future in running]
+
+
+def once(job: Callable) -> Callable:
+    """Put a job off until its result is asked for, and share that among all threads that ask."""
+    remembered, lock = cache(job), threading.Lock()
+
+    def result():
+        with lock:
+            return remembered()
+
+    return result

@@ -176,6 +176,15 @@ def shuffles_in(rows) -> int:
 
 def shuffled_bytes(spark, job) -> int:
     """What the Spark jobs of a function write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def rows_read(spark, job) -> int:
+    """How many rows the Spark jobs of a function take from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job))
+
+
+def _stages_of(spark, job) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -187,7 +196,7 @@ def shuffled_bytes(spark, job) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for each in jobs for stage in each.stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [store.lastStageAttempt(stage) for stage in known]
 
 
 def largest_task_share(rows) -> float:

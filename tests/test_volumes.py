@@ -1,13 +1,15 @@
 """What loads, data tests and corrections broadcast and shuffle. All payments here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import compact_key, restored_key
 from strongroom.ingest.raw import to_raw_rows
 from strongroom.marts.anomalies import owned_anomalies
 from strongroom.operators.merge import exchange
+from strongroom.operators.size import estimated_bytes
 from strongroom.plans.rollback import vault_changes
-from strongroom.quality.checks import Report, Unique
+from strongroom.quality.checks import Filled, Report, Resolves, Unique
 from strongroom.schema import HASH_KEYS
 from strongroom.sources.scratch import materialize
 from strongroom.vault.load import load_vault, merge
@@ -21,6 +23,7 @@ from tests.support import (
     raw_frame,
     raw_row,
     rows_of,
+    rows_read,
     settings,
     shuffled_bytes,
 )
@@ -45,6 +48,36 @@ def test_the_keys_of_a_large_update_stay_off_the_driver(spark):
         assert rows_of(report.results, "rows_checked", "failures") == [(20_010, 10)]
 
 
+def test_passing_data_tests_read_their_scope_only_to_filter_larger_tables(spark, no_broadcast):
+    keys = materialize(spark.range(PAYMENTS).selectExpr("md5(string(id)) as key", "id"))
+    checks = [Unique("by_key", "hub", ("key",)), Unique("by_both", "hub", ("key", "id"))]
+
+    def scans(**options):
+        report = Report({"hub": keys}, checks, {"key": keys.select("key")}, **options)
+        read = rows_read(spark, report.raise_on_failure)
+        return read / PAYMENTS
+
+    # The filter is sized once; each test builds it and reads the table.
+    assert scans() == 1 + 2 * len(checks)
+    assert scans(narrow_above=estimated_bytes(keys)) == len(checks)
+
+
+@pytest.mark.parametrize("narrow_above", [0, 1 << 30], ids=["filtered", "unfiltered"])
+def test_null_and_repeated_keys_fail_only_within_the_scope(spark, no_broadcast, narrow_above):
+    def keys(*values):
+        return frame(spark, [(value,) for value in values], key="string")
+
+    tables = {"hub": keys("a", "a", "b", "b", None, None), "link": keys("a", "", "", "c", None)}
+    checks = [
+        Unique("unique", "hub", ("key",)),
+        Filled("filled", "hub", ("key",)),
+        Resolves("resolves", "link", ("key",), "hub"),
+    ]
+    report = Report(tables, checks, {"key": keys("a", "a", "", None)}, narrow_above)
+    assert report.failures == {"unique": 1, "filled": 0, "resolves": 2}
+    assert Report(tables, checks, {"key": keys()}, narrow_above).passed
+
+
 def test_compact_keys_stay_apart_and_can_be_restored(spark):
     sixteen, key = "sixteen letters.", md5("a")
     keys = [key, key.upper(), f"{key}\n", sixteen, f".{sixteen}", sixteen.encode().hex(), "é" * 8]
