raw_retention_run: stop rescanning a batch to prepare each vault merge

Symptom: Merging a batch into a loaded vault read it several times per table, and each satellite's history three times.
Evidence: All six merges looked up the same earliest load time and built a Bloom filter, even for hubs smaller than the batch. The satellites built theirs twice more while looking for hot keys.
Fix: A run looks up the earliest load time once. Recurring keys and rescans use no filter on a table smaller than the batch. A satellite keeps its filtered rows for both the hot-key search and the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1903 -> 1420 s, shuffle 6.98 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 8.79 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7400 -> 5234 s, shuffle 46.08 -> 36.99 GB, spill 0.00 -> 0.00 GB, read 77.04 -> 53.04 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1957 -> 1564 s, shuffle 7.01 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 12.59 -> 8.71 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,7 +5,7 @@ running its remaining layers, or simply by the next run.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import reduce
 
@@ -18,10 +18,10 @@ from strongroom.marts.extracts import forget_extracts, update_marts
 from strongroom.operators.size import estimated_bytes
 from strongroom.quality.suites import check_warehouse
 from strongroom.schema import RAW_COLUMNS
-from strongroom.session import side_by_side
+from strongroom.session import once, side_by_side
 from strongroom.sources.table import BatchTable, TableSpec
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.load import load_tables
+from strongroom.vault.load import Intake, load_tables
 from strongroom.vault.model import HUBS, LINKS, SATELLITES
 
 log = logging.getLogger(__name__)
@@ -49,12 +49,30 @@ def refresh(warehouse: Warehouse, raw: DataFrame, layers: Collection[str] = LAYE
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
     if not {"hubs", "links", "satellites"}.isdisjoint(layers):
         forget_extracts(warehouse)
+    _run_layers(warehouse, raw, layers, incremental=False)
+
+
+def _run_layers(
+    warehouse: Warehouse, raw: DataFrame, layers: Collection[str], incremental: bool
+) -> None:
+    @once
+    def intake() -> Intake:
+        staged = warehouse.read(STAGING)
+        # Stored rows that take less room than the new ones are not worth a filter.
+        return Intake(staged, narrow_above=estimated_bytes(staged))
+
     for layer in LAYERS:
         if layer in layers:
-            _run_layer(warehouse, raw, layer, incremental=False)
+            _run_layer(warehouse, raw, layer, incremental, intake)
 
 
-def _run_layer(warehouse: Warehouse, raw: DataFrame, layer: str, incremental: bool) -> None:
+def _run_layer(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    layer: str,
+    incremental: bool,
+    intake: Callable[[], Intake],
+) -> None:
     log.info("refreshing layer %s of %s", layer, warehouse.root)
     if layer == "raw":
         warehouse.store(STAGING, raw)
@@ -63,14 +81,12 @@ def _run_layer(warehouse: Warehouse, raw: DataFrame, layer: str, incremental: bo
     elif layer == "gold":
         build_marts(warehouse)
     elif layer == "tests" and incremental:
-        staged = warehouse.read(STAGING)
-        # Stored keys that take less room than the new rows are not worth a filter.
-        report = check_warehouse(warehouse, touched_by=staged, narrow_above=estimated_bytes(staged))
-        report.raise_on_failure()
+        staged, size = warehouse.read(STAGING), intake().narrow_above
+        check_warehouse(warehouse, touched_by=staged, narrow_above=size).raise_on_failure()
     elif layer == "tests":
         check_warehouse(warehouse).raise_on_failure()
     else:
-        load_tables(warehouse, LAYER_TABLES[layer], warehouse.read(STAGING))
+        load_tables(warehouse, LAYER_TABLES[layer], warehouse.read(STAGING), intake())
 
 
 def refresh_from(
@@ -92,8 +108,7 @@ def catch_up(warehouse: Warehouse, raw: BatchTable) -> None:
     """
 
     def take_in(rows: DataFrame) -> None:
-        for layer in LAYERS:
-            _run_layer(warehouse, rows, layer, incremental=True)
+        _run_layers(warehouse, rows, LAYERS, incremental=True)
 
     raw.hand_over_news(catch_up_progress(warehouse), take_in)
 

@@ -8,7 +8,7 @@ months. Of a rescan, only the keys with news are shuffled with all their columns
 
 from collections.abc import Iterable
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from strongroom.operators.consolidate import consolidate
 from strongroom.operators.joins import narrowing, skew_join
 from strongroom.operators.merge import exchange
 from strongroom.operators.pick import first_per_key
-from strongroom.operators.size import is_small
+from strongroom.operators.size import estimated_bytes, is_small
 from strongroom.operators.skew import in_one_shuffle
-from strongroom.session import side_by_side
+from strongroom.session import once, side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
@@ -33,9 +33,25 @@ def earliest_load(rows: DataFrame) -> datetime | None:
     return rows.agg(F.min("load_date")).first()[0]
 
 
+class Intake:
+    """What all merges of the same raw rows share: their `start` is looked up only once.
+
+    A table of at most `narrow_above` bytes is not filtered by keys that it mostly holds anyway,
+    which are those that recur and those of a rescan.
+    """
+
+    def __init__(self, raw: DataFrame, narrow_above: int = 0):
+        self.start = once(partial(earliest_load, raw))
+        self.narrow_above = narrow_above
+
+
 @scratch_scope()
 def merge(
-    table: Table, raw: DataFrame, since: datetime | None = None, stored_wins_ties: bool = False
+    table: Table,
+    raw: DataFrame,
+    since: datetime | None = None,
+    stored_wins_ties: bool = False,
+    intake: Intake | None = None,
 ) -> None:
     """Merge raw rows of any age, or those loaded from `since` on, into a hub, link or satellite.
 
@@ -48,30 +64,37 @@ def merge(
     if not table.folders():
         table.append(spec.first_load(raw))
         return
-    if (start := earliest_load(raw)) is None:
+    intake = intake or Intake(raw)
+    if (start := intake.start()) is None:
         return
 
-    concerned, recent = narrowing(spec.hash_keys_in(raw)), table.stored(since=start)
+    recent = table.stored(since=start)
     is_newest = recent.isEmpty()
+    brings_new_keys = is_newest and not spec.recurs
+    is_worth_a_filter = brings_new_keys or estimated_bytes(table.stored()) > intake.narrow_above
+    concerned = narrowing(spec.hash_keys_in(raw)) if is_worth_a_filter else lambda rows: rows
     if not (is_newest or spec.recurs or is_small(raw)):
         concerned = narrowing(_keys_with_news(spec, concerned(recent), spec.sightings(raw)))
         raw = concerned(spec.keyed(raw))
 
+    incoming = spec.sightings(raw).withColumn("is_new", F.lit(True))
     # A settled row has no `is_new`. It takes part only to rule out the others of its identity.
-    sides = [
-        spec.sightings(raw).withColumn("is_new", F.lit(True)),
-        concerned(table.stored(until=start)).select(*spec.identity),
-        (recent.limit(0) if is_newest else concerned(recent)).select(
-            *spec.columns, F.lit(False).alias("is_new"), _standing(spec).alias("standing")
-        ),
-    ]
-    rivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+    settled = concerned(table.stored(until=start)).select(*spec.identity)
+    unsettled = (recent.limit(0) if is_newest else concerned(recent)).select(
+        *spec.columns, F.lit(False).alias("is_new"), _standing(spec).alias("standing")
+    )
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    held = together(settled, unsettled)
     contest = partial(_contest, spec, stored_wins_ties=stored_wins_ties)
     if isinstance(spec, Satellite) and not is_small(raw):
-        keys = spec.hash_keys_in(raw).union(concerned(table.stored().select(spec.hash_key)))
-        winners = in_one_shuffle(rivals, [spec.hash_key], contest, like=keys)
+        # The search for hot keys reads the rivals as well, so all but a plain scan is written out.
+        if brings_new_keys:
+            rivals = together(incoming, materialize(held))
+        else:
+            rivals = materialize(together(incoming, held))
+        winners = in_one_shuffle(rivals, [spec.hash_key], contest, rivals.select(spec.hash_key))
     else:
-        winners = contest(rivals)
+        winners = contest(together(incoming, held))
     if is_newest:
         table.append(winners)
     else:
@@ -120,9 +143,12 @@ def _store_changes(table: Table, winners: DataFrame) -> None:
     exchange(table, displaced, changed)
 
 
-def load_tables(warehouse: Warehouse, specs: Iterable[VaultSpec], raw: DataFrame) -> None:
+def load_tables(
+    warehouse: Warehouse, specs: Iterable[VaultSpec], raw: DataFrame, intake: Intake | None = None
+) -> None:
     """Merge raw rows into some vault tables side by side, creating those that are absent."""
-    side_by_side(warehouse.spark, lambda spec: merge(warehouse.table(spec), raw), specs)
+    tables = map(warehouse.table, specs)
+    side_by_side(warehouse.spark, lambda table: merge(table, raw, intake=intake), tables)
 
 
 def load_vault(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -8,15 +8,18 @@ from strongroom.ingest.raw import to_raw_rows
 from strongroom.marts.anomalies import owned_anomalies
 from strongroom.operators.merge import exchange
 from strongroom.operators.size import estimated_bytes
+from strongroom.plans.refresh import refresh
 from strongroom.plans.rollback import vault_changes
 from strongroom.quality.checks import Filled, Report, Resolves, Unique
 from strongroom.schema import HASH_KEYS
+from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize
 from strongroom.vault.load import load_vault, merge
-from strongroom.vault.model import LINK_TRANSACTION, SAT_TRANSACTION
+from strongroom.vault.model import HUBS, LINK_TRANSACTION, SAT_TRANSACTION, VAULT_TABLES
 from strongroom.vault.relations import link_overview
 from tests.support import (
     assert_same_rows,
+    at,
     frame,
     md5,
     plan_of,
@@ -128,6 +131,37 @@ def test_newer_versions_are_shuffled_once(spark, warehouse, no_broadcast):
     assert_same_rows(satellite.read(), SAT_TRANSACTION.derive(known.union(later)))
 
 
+def test_hubs_read_a_larger_batch_once_each_and_once_for_its_start(spark, warehouse, no_broadcast):
+    refresh(warehouse, many_payments(spark, after=100), ["raw", "hubs"])
+    batch = many_payments(spark)
+    refresh(warehouse, batch, ["raw"])
+    scans = rows_read(spark, lambda: refresh(warehouse, batch, ["hubs"])) // PAYMENTS
+    # Storing a hub's new rows, which here are nearly all, reads them twice more.
+    assert scans <= 1 + len(HUBS) * (1 + 2)
+    assert [warehouse.read(hub).count() for hub in HUBS] == [PAYMENTS] * len(HUBS)
+
+
+def test_a_satellite_merge_scans_its_history_once(spark, warehouse, no_broadcast):
+    satellite, known = warehouse.table(SAT_TRANSACTION), many_payments(spark)
+    merge(satellite, known)
+    later = raw_frame(spark, raw_row(at(days=40), transaction_id="7", status="failed"))
+    assert rows_read(spark, lambda: merge(satellite, later)) < 2 * PAYMENTS
+    assert satellite.read().count() == PAYMENTS + 1
+
+
+def test_nulls_copies_and_empty_batches_end_like_one_load(spark, warehouse, no_broadcast):
+    blank = dict.fromkeys(("account_id", "customer_name", "status", "category", "record_source"))
+    first = [raw_row(**blank), raw_row(**blank), raw_row(), raw_row(transaction_id="")]
+    newer = [raw_row(at(days=1), **blank), raw_row(at(days=1), transaction_id=None, customer_id="")]
+    rescan = [*first, *newer, raw_row(at(days=-40), **blank), raw_row(customer_id=None, amount=1.0)]
+    for batch in (first, [], newer, rescan):
+        refresh(warehouse, raw_frame(spark, *batch), ["raw", "hubs", "links", "satellites"])
+    raw = raw_frame(spark, *rescan)
+    side_by_side(
+        spark, lambda spec: assert_same_rows(warehouse.read(spec), spec.derive(raw)), VAULT_TABLES
+    )
+
+
 def test_the_overview_shuffles_the_links_once_per_key(spark, warehouse):
     load_vault(warehouse, raw_frame(spark, raw_row(), raw_row(transaction_id="T2", account_id=None)))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
