@@ -8,7 +8,7 @@ from strongroom.functions.time import day_of
 from strongroom.operators.asof import asof_join
 from strongroom.operators.fanout import fan_out_join
 from strongroom.operators.joins import narrowed_to, skew_join
-from strongroom.operators.size import is_small
+from strongroom.operators.size import is_small, with_true_size
 from strongroom.schema import PERSONAL_DETAILS, typed
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import LOAD_MONTH, TableSpec
@@ -49,7 +49,8 @@ def _with_owner(anomalies: DataFrame, link: DataFrame) -> DataFrame:
 
 def owned_anomalies(link: DataFrame, details: DataFrame) -> DataFrame:
     """The anomalous ones among stored versions, with their transaction id and customer key."""
-    return _with_owner(_anomalous(details), link)
+    # Preparing the join reads the anomalies four times, which must not rescan all versions.
+    return _with_owner(with_true_size(_anomalous(details)), link)
 
 
 def with_customers(owned: DataFrame, hub: DataFrame, info: DataFrame, like: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from strongroom.marts import spending
 from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, owned_anomalies, with_customers
 from strongroom.marts.spending import SPENDING_BY_CATEGORY, TOP_MERCHANTS
+from strongroom.operators.size import with_true_size
 from strongroom.session import side_by_side
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import TableSpec
@@ -45,10 +46,12 @@ def store_spending_marts(
     side_by_side(warehouse.spark, store, marts)
 
 
+@scratch_scope()
 def build_anomaly_mart(warehouse: Warehouse) -> None:
     """Rebuild the anomaly mart from the whole vault."""
     link, details = warehouse.read(LINK_TRANSACTION), warehouse.read(SAT_TRANSACTION)
-    store_anomaly_mart(warehouse, owned_anomalies(link, details), like=link)
+    owned = with_true_size(owned_anomalies(link, details))
+    store_anomaly_mart(warehouse, owned, like=owned)
 
 
 @scratch_scope()

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import compact_key, restored_key
 from strongroom.ingest.raw import to_raw_rows
-from strongroom.marts.anomalies import owned_anomalies
+from strongroom.marts.anomalies import ANOMALY_TRANSACTIONS, owned_anomalies
+from strongroom.marts.build import ANOMALY_INPUTS, build_anomaly_mart
 from strongroom.operators.merge import exchange
 from strongroom.operators.size import estimated_bytes
 from strongroom.plans.refresh import refresh
@@ -108,6 +109,26 @@ def test_only_the_links_of_anomalies_are_shuffled(spark, no_broadcast):
     assert shuffled_bytes(spark, find) < 5 * PAYMENTS
 
 
+def test_the_anomaly_mart_scans_link_and_versions_once(spark, warehouse, no_broadcast):
+    raw = many_payments(spark).withColumn("is_suspicious", F.expr("transaction_id = '7'"))
+    for spec in ANOMALY_INPUTS:
+        warehouse.store(spec, spec.sightings(raw.where("is_suspicious") if spec.recurs else raw))
+    assert rows_read(spark, lambda: build_anomaly_mart(warehouse)) // PAYMENTS <= 2
+    assert rows_of(warehouse.read(ANOMALY_TRANSACTIONS), "customer_id") == [("c7",)]
+
+
+def test_anomalies_keep_their_nulls_and_copies(spark, no_broadcast):
+    blank = raw_row(amount=None, status=None, customer_id=None, is_suspicious=True)
+    keyless = raw_row(transaction_id=None, amount=6000.0)
+    raw = raw_frame(spark, blank, blank, keyless, raw_row(is_suspicious=None))
+    details = raw.withColumnRenamed("transaction_hash_key", "link_hash_key")
+    link = LINK_TRANSACTION.sightings(raw_frame(spark, blank))
+    shown = ("transaction_id", "customer_hash_key", "amount", "anomaly_reason")
+    flagged = ("T1", None, None, "flagged_by_system")
+    assert rows_of(owned_anomalies(link, details), *shown) == [flagged, flagged]
+    assert owned_anomalies(link, details.limit(0)).isEmpty()
+
+
 def test_a_correction_and_its_report_shuffle_no_rows_that_stay(spark, warehouse, no_broadcast):
     link = warehouse.store(LINK_TRANSACTION, LINK_TRANSACTION.sightings(many_payments(spark)))
     before, rows = {LINK_TRANSACTION: link.folders()}, link.read()
